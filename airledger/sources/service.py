@@ -1,0 +1,104 @@
+"""Fetching from the remote service on the executors, and landing each answer with its request."""
+
+import sys
+import time
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from datetime import datetime
+from http.client import HTTPException
+from urllib.error import HTTPError
+from urllib.parse import quote
+from urllib.request import urlopen
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from airledger.folders import Folder
+from airledger.operators.backfill import WINDOW_MS, cut_windows, is_pending
+from airledger.operators.ordering import number_globally
+from airledger.operators.responses import REQUEST_COLUMNS, classify_responses
+from airledger.operators.sessions import overlaps_year, usable_streams, with_bounds
+from airledger.schemas import API_RESPONSES
+
+# Tasks carry this module's code with them, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A transport takes a request's columns and gives the status and body. An OSError means no answer came.
+Transport = Callable[[dict], tuple[int, str]]
+
+
+@dataclass(frozen=True)
+class HttpTransport:
+    """GET requests to one URL template per endpoint, with the request's columns as ``{placeholders}``."""
+
+    urls: dict[str, str]
+    timeout_seconds: float = 30.0
+
+    def __call__(self, request: dict) -> tuple[int, str]:
+        values = {name: quote(str(value), safe="") for name, value in request.items()}
+        try:
+            answer = urlopen(self.urls[request["endpoint"]].format(**values), timeout=self.timeout_seconds)
+        except HTTPError as error:
+            answer = error
+        with answer:
+            return answer.status or 200, answer.read().decode(errors="replace")
+
+
+def measurement_requests(
+    sessions: DataFrame, streams: DataFrame, progress: DataFrame, now: datetime, window_ms: int = WINDOW_MS
+) -> DataFrame:
+    """One request per stream and window of this year's sessions, from the saved progress or the start."""
+    resumed = with_bounds(sessions).where(overlaps_year(now)).join(progress.drop("sensor_id"), "session_id", "left")
+    ranges = resumed.withColumn("start_ms", F.coalesce("next_start_ms", "session_start_ms")).where(is_pending(now))
+    windows = cut_windows(ranges.join(usable_streams(streams), "session_id"), window_ms)
+    return windows.withColumn("endpoint", F.lit("measurements")).select(*REQUEST_COLUMNS, "slot")
+
+
+def fetch(
+    requests: DataFrame, transport: Transport, landing_folder: str, connections: int = 8, pause_seconds: float = 1.0
+) -> DataFrame:
+    """Send the requests, append every answer or failure to the landing folder, and return the new rows.
+
+    The service sees at most ``connections`` clients, each pausing after every request. Requests are dealt
+    evenly, so one long session doesn't hold up the rest. A time range that has a good answer from after
+    its end is complete and isn't asked for again, so a second run fetches only what failed or is new.
+    """
+    spark = requests.sparkSession
+    Folder(spark, landing_folder).create()
+    landed = spark.read.schema(API_RESPONSES).parquet(landing_folder)
+    last_id = landed.agg(F.max("response_id")).first()[0]
+    if last_id is not None:
+        complete = classify_responses(landed.where("unix_millis(fetched_at) >= end_ms")).where("reason IS NULL")
+        requests = requests.join(complete.select(*REQUEST_COLUMNS).distinct(), list(REQUEST_COLUMNS), "left_anti")
+
+    numbered = number_globally(requests, REQUEST_COLUMNS, "response_id").repartition(connections, "response_id")
+    answers = numbered.mapInArrow(
+        lambda batches: _send(batches, transport, pause_seconds),
+        numbered.select("response_id", *REQUEST_COLUMNS).schema.toDDL() + ", fetched_us long, http_status int, body string",
+    )
+    answers.withColumns(
+        {"response_id": F.col("response_id") + (last_id or 0), "fetched_at": F.timestamp_micros("fetched_us")}
+    ).to(landed.schema).write.mode("append").parquet(landing_folder)
+    return spark.read.schema(API_RESPONSES).parquet(landing_folder).where(F.col("response_id") > (last_id or 0))
+
+
+def _send(batches: Iterator[pa.RecordBatch], transport: Transport, pause_seconds: float) -> Iterator[pa.RecordBatch]:
+    # Bodies can be megabytes each, so answers are handed back in much smaller batches than requests come in.
+    chunk_size = 256
+    outcome = pa.struct({"fetched_us": pa.int64(), "http_status": pa.int32(), "body": pa.string()})
+    for batch in batches:
+        for offset in range(0, batch.num_rows, chunk_size):
+            chunk, outcomes = batch.slice(offset, chunk_size), []
+            for request in chunk.to_pylist():
+                try:
+                    status, body = transport(request)
+                except (OSError, HTTPException):
+                    status, body = None, None
+                outcomes.append((time.time_ns() // 1000, status, body))
+                if pause_seconds:
+                    time.sleep(pause_seconds)
+            asked = chunk.select(["response_id", *REQUEST_COLUMNS])
+            columns = [*asked.columns, *pa.array(outcomes, outcome).flatten()]
+            yield pa.record_batch(columns, names=[*asked.schema.names, *outcome.names])

@@ -1,0 +1,207 @@
+"""Tables that follow the stream of single points.
+
+Points and corrections may come any time late, so no watermark could ever release their state. These
+jobs therefore keep it in day-partitioned tables instead of the state store, and a batch reads only
+the days that it touches. Each job keeps its tables and its checkpoint under one folder.
+"""
+
+from collections.abc import Callable
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from airledger.functions.layouts import SLOTS
+from airledger.functions.times import DAY_MS, HOUR_MS, epoch_ms, floor_ms
+from airledger.operators.alignment import SLOT_COLUMNS, measured_at, name_slots, pivot_slots, points_of, valid_points
+from airledger.operators.ordering import first_per
+from airledger.operators.sessions import usable_streams
+from airledger.operators.station_rows import STATION_KEY, accepted_rows, check_rows, rejected_rows, stored_ms
+from airledger.schemas import MEASUREMENTS, METRIC_TYPE, METRICS, columns_ddl
+from airledger.session import materialize
+from airledger.sinks.table import Table, TableSpec, by_day
+from airledger.streaming.batches import start_batches
+
+_DAY = by_day("measured_at")
+
+
+def _hour_start(time_ms):
+    return F.timestamp_millis(floor_ms(time_ms, HOUR_MS)).alias("hour_start")
+
+
+class StationRowStream:
+    """Wide station rows, when one time's slots and corrections arrive in different batches.
+
+    Each slot's winning ``seq`` is kept beside its value, so a later batch changes only the slots that
+    it really supersedes. A correction can move a row into the quarantine or out of it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        def table(name: str, columns: str) -> Table:
+            spec = TableSpec(f"sensor_id string, measured_at timestamp, {columns}", STATION_KEY, _DAY)
+            return Table(spark, f"{folder}/{name}", spec)
+
+        self._checkpoint = f"{folder}/_checkpoints/station_rows"
+        self._seqs = [f"seq_{slot}" for slot in SLOTS]
+        self.winners = table("slot_winners", f"{columns_ddl(SLOT_COLUMNS, 'double')}, {columns_ddl(self._seqs, 'bigint')}")
+        self.rows = table("station_rows", columns_ddl(METRICS, METRIC_TYPE))
+        self.quarantine = table("overflowing_rows", f"{columns_ddl(METRICS, 'double')}, bad_columns string")
+
+    def start(
+        self, points: DataFrame, sessions: DataFrame, streams: DataFrame, every_seconds: int | None = None
+    ) -> StreamingQuery:
+        """Follow the streams of the given sessions, one per sensor."""
+        slots = materialize(usable_streams(streams).join(sessions.select("session_id", "sensor_id"), "session_id"))
+        wanted = valid_points(points).select("seq", "stream_id", "time_ms", "val")
+        return start_batches(wanted, lambda batch: self.merge(points_of(batch, slots)), self._checkpoint, every_seconds)
+
+    def merge(self, slotted_points: DataFrame) -> None:
+        seqs = (F.expr(f"max(if(slot = {slot}, seq, NULL)) AS {name}") for slot, name in zip(SLOTS, self._seqs))
+        winners = self.winners.accumulate(
+            pivot_slots(slotted_points, ["sensor_id", measured_at()], *seqs),
+            *(F.max_by(value, seq).alias(value) for value, seq in zip(SLOT_COLUMNS, self._seqs)),
+            *(F.max(seq).alias(seq) for seq in self._seqs),
+        )
+        checked = check_rows(name_slots(winners).withColumn("time_ms", stored_ms()))
+        rejected = self.quarantine.upsert(rejected_rows(checked), delete=winners.select(STATION_KEY))
+        self.rows.upsert(accepted_rows(checked), delete=rejected.select(STATION_KEY))
+
+
+class HourlyStatsStream:
+    """Statistics per stream and hour. A correction replaces its value, so touched hours are recomputed."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        points = "stream_id bigint, measured_at timestamp, seq bigint, val double"
+        stats = f"point_count bigint, {columns_ddl(['min_val', 'max_val', 'mean_val'], 'double')}"
+        hours = TableSpec(f"stream_id bigint, hour_start timestamp, {stats}", ["stream_id", "hour_start"], by_day("hour_start"))
+        self._checkpoint = f"{folder}/_checkpoints/hourly_stats"
+        self.points = Table(spark, f"{folder}/latest_points", TableSpec(points, ["stream_id", "measured_at"], _DAY))
+        self.stats = Table(spark, f"{folder}/hourly_stats", hours)
+
+    def start(self, points: DataFrame, every_seconds: int | None = None) -> StreamingQuery:
+        wanted = valid_points(points).select("stream_id", measured_at(), "seq", "val")
+        return start_batches(wanted, self.merge, self._checkpoint, every_seconds)
+
+    def merge(self, batch: DataFrame) -> None:
+        is_first = self.points.is_empty()
+        latest = [F.max("seq").alias("seq"), F.max_by("val", "seq").alias("val")]
+        written = self.points.accumulate(batch.groupBy(self.points.key).agg(*latest), *latest)
+        columns = ["stream_id", _hour_start(stored_ms()), "val"]
+        counted = written.select(columns)
+        if not is_first:
+            touched = counted.select(self.stats.key).distinct()
+            counted = self.points.read_near(written).select(columns).join(touched, self.stats.key, "left_semi")
+        self.stats.upsert(
+            counted.groupBy(self.stats.key).agg(
+                F.count("*").alias("point_count"),
+                F.min("val").alias("min_val"),
+                F.max("val").alias("max_val"),
+                F.avg("val").alias("mean_val"),
+            )
+        )
+
+
+class FirstSeenStream:
+    """Each point's first value, for points within a horizon of their own fetch; the others go aside.
+
+    A watermark would let one wrong clock make every other point late. Here acceptance depends on the
+    row alone, and the horizon bounds the days that a batch is compared with.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, horizon_ms: int = DAY_MS):
+        points = "stream_id bigint, measured_at timestamp, seq bigint, sensor_id string, val double"
+        self._checkpoint = f"{folder}/_checkpoints/first_seen"
+        self._is_timely = F.expr(f"abs(time_ms * 1000 - unix_micros(fetched_at)) <= {horizon_ms * 1000}")
+        self.points = Table(spark, f"{folder}/first_seen_points", TableSpec(points, ["stream_id", "measured_at"], _DAY))
+        self.untimely = Table(spark, f"{folder}/untimely_points", TableSpec(MEASUREMENTS, ["seq"], by_day("fetched_at")))
+
+    def start(self, points: DataFrame, every_seconds: int | None = None) -> StreamingQuery:
+        """Follow points that arrive in ascending ``seq``."""
+        return start_batches(valid_points(points), self.merge, self._checkpoint, every_seconds)
+
+    def merge(self, batch: DataFrame) -> None:
+        self.untimely.insert_missing(batch.where(~self._is_timely).distinct())
+        timely = batch.where(self._is_timely).select("stream_id", measured_at(), "seq", "sensor_id", "val")
+        self.points.insert_missing(first_per(timely, self.points.key, "seq"))
+
+
+class ActivityStream:
+    """Each sensor's periods of activity: runs of instants that lie at most a pause apart.
+
+    Periods are rebuilt from one row per sensor and hour, so a late point can join two of them without
+    a sensor's instants ever being sorted together. The pause must be at least an hour.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, max_pause_ms: int = 2 * HOUR_MS):
+        if max_pause_ms < HOUR_MS:
+            raise ValueError("The pause that ends a period must be at least an hour.")
+        span = "sensor_id string, period_start timestamp, period_end timestamp, instant_count bigint"
+        instants = TableSpec("sensor_id string, measured_at timestamp", STATION_KEY, _DAY)
+        hours = TableSpec(f"{span}, hour_start timestamp", ["sensor_id", "hour_start"], by_day("hour_start"))
+        self._checkpoint, self._max_pause_ms = f"{folder}/_checkpoints/activity", max_pause_ms
+        self.instants = Table(spark, f"{folder}/instants", instants)
+        self.hours = Table(spark, f"{folder}/active_hours", hours)
+        self.periods = Table(spark, f"{folder}/activity_periods", TableSpec(span, ["sensor_id", "period_start"]))
+
+    def start(self, points: DataFrame, every_seconds: int | None = None) -> StreamingQuery:
+        wanted = valid_points(points).select("sensor_id", measured_at())
+        return start_batches(wanted, self.merge, self._checkpoint, every_seconds)
+
+    def merge(self, batch: DataFrame) -> None:
+        columns = [*STATION_KEY, _hour_start(stored_ms())]
+        if self.instants.is_empty():
+            counted = self.instants.append(batch.distinct()).select(columns)
+        else:
+            given = materialize(batch.distinct())
+            self.instants.insert_missing(given)
+            touched = given.select(columns).select(self.hours.key).distinct()
+            counted = self.instants.read_near(given).select(columns).join(touched, self.hours.key, "left_semi")
+        hours = counted.groupBy(self.hours.key).agg(
+            F.min("measured_at").alias("period_start"),
+            F.max("measured_at").alias("period_end"),
+            F.count("*").alias("instant_count"),
+        )
+        sensors = self.hours.upsert(hours).select("sensor_id").distinct()
+        self.periods.upsert(self._join_hours(self.hours.read().join(sensors, "sensor_id", "left_semi")), delete=sensors)
+
+    def _join_hours(self, hours: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("sensor_id").orderBy("hour_start")
+        pause = F.unix_millis("period_start") - F.unix_millis(F.lag("period_end").over(in_order))
+        return (
+            hours.withColumn("follows_pause", pause > self._max_pause_ms)
+            .withColumn("period", F.count_if("follows_pause").over(in_order))
+            .groupBy("sensor_id", "period")
+            .agg(
+                F.min("period_start").alias("period_start"),
+                F.max("period_end").alias("period_end"),
+                F.sum("instant_count").alias("instant_count"),
+            )
+        )
+
+
+class SensorStatusStream:
+    """Each station's high-water mark and liveness. The state is one row per sensor, in the state store."""
+
+    def __init__(self, spark: SparkSession, folder: str, silence_ms: int = 2 * HOUR_MS):
+        status = TableSpec("station string, last_at timestamp, last_fetched_at timestamp, liveness string", ["station"])
+        self._checkpoint, self._silence_ms = f"{folder}/_checkpoints/sensor_status", silence_ms
+        self.status = Table(spark, f"{folder}/sensor_status", status)
+
+    def start(
+        self, points: DataFrame, sensors: DataFrame, clock: Callable[[], datetime], every_seconds: int | None = None
+    ) -> StreamingQuery:
+        """Points timed after their own fetch don't count, so a clock running ahead keeps no station alive."""
+
+        def publish(marks: DataFrame) -> None:
+            is_silent = F.unix_millis("last_at") < epoch_ms(clock()) - self._silence_ms
+            liveness = F.when(F.col("last_at").isNull(), "never").when(is_silent, "silent").otherwise("live")
+            self.status.overwrite(sensors.join(marks, "sensor_id", "left").withColumn("liveness", liveness))
+
+        if self.status.is_empty():
+            publish(self.status.read().selectExpr("station AS sensor_id", "last_at", "last_fetched_at"))
+        counted = valid_points(points).select("sensor_id", measured_at(), "fetched_at").where("measured_at <= fetched_at")
+        marks = counted.groupBy("sensor_id").agg(
+            F.max("measured_at").alias("last_at"), F.max("fetched_at").alias("last_fetched_at")
+        )
+        return start_batches(marks, lambda batch: publish(materialize(batch)), self._checkpoint, every_seconds, "complete")

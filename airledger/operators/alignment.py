@@ -14,7 +14,9 @@ from airledger.operators.sessions import owned_sessions, usable_streams
 from airledger.schemas import METRICS
 
 SLOT_COLUMNS = tuple(f"slot_{slot}" for slot in SLOTS)
-_MASK_BITS = 64
+
+# The most slots that one aggregation handles: the bits of a bigint.
+_NARROW_SLOTS = 64
 
 
 def is_valid_point() -> Column:
@@ -37,8 +39,8 @@ def points_of(points: DataFrame, streams: DataFrame) -> DataFrame:
 
 
 def points_in_ranges(points: DataFrame, streams: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Each session's valid points from its ``start_ms`` through its ``end_ms``, with their slots."""
-    wanted = usable_streams(streams).join(ranges.select("session_id", "start_ms", "end_ms"), "session_id")
+    """Each session's valid points from its ``start_ms`` through its ``end_ms``, with the range's columns."""
+    wanted = usable_streams(streams).join(ranges, "session_id")
     return points_of(points, wanted).where("time_ms BETWEEN start_ms AND end_ms")
 
 
@@ -56,15 +58,29 @@ def pivot_slots(points: DataFrame, keys: Sequence[str | Column], *aggregates: Co
     return points.groupBy(*keys).agg(*winners, *aggregates)
 
 
-def pivot_slot_maps(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key with ``by_slot``, a map from each slot, however many, to its latest value."""
-    winners = points.groupBy(*keys, "slot").agg(F.max_by("val", "seq").alias("val"))
-    return winners.groupBy(*keys).agg(slot_map())
+def pivot_slot_lists(points: DataFrame, keys: Sequence[str], widest: int) -> DataFrame:
+    """One row per key with ``vals``: the latest value of each slot up to the points' ``slot_count``.
+
+    Sessions of ordinary width take one aggregation with a column per slot. If the ``widest`` session is
+    too wide for that, the winners are gathered in a second one.
+    """
+    if widest > _NARROW_SLOTS:
+        winners = points.groupBy(*keys, "slot_count", "slot").agg(F.max_by("val", "seq").alias("val"))
+        return gather_slots(winners, keys)
+    values = F.array(*(latest_value(F.col("slot") == slot) for slot in range(1, widest + 1)))
+    return points.groupBy(*keys, "slot_count").agg(F.slice(values, 1, "slot_count").alias("vals")).drop("slot_count")
+
+
+def gather_slots(winners: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """List the one ``val`` of each slot up to ``slot_count`` as ``vals``, with null for missing slots."""
+    by_slot = F.map_from_entries(F.collect_list(F.struct("slot", "val"))).alias("by_slot")
+    vals = F.expr("transform(sequence(1, slot_count), slot -> try_element_at(by_slot, slot))")
+    gathered = winners.groupBy(*keys, "slot_count").agg(by_slot, *aggregates)
+    return gathered.withColumn("vals", vals).drop("by_slot", "slot_count")
 
 
-def slot_map() -> Column:
-    """The aggregate map ``by_slot`` over rows that hold one ``val`` per ``slot``."""
-    return F.map_from_entries(F.collect_list(F.struct("slot", "val"))).alias("by_slot")
+def widest_session(streams: DataFrame) -> int:
+    return streams.agg(F.max("slot")).first()[0] or 1
 
 
 def name_slots(rows: DataFrame, layout: str | Column = DEFAULT_LAYOUT, zero_as_null: bool = True) -> DataFrame:
@@ -86,10 +102,10 @@ def pivot_sessions(points: DataFrame, streams: DataFrame) -> DataFrame:
     keys = ["session_id", "time_ms"]
     # A bit mask counts distinct slots without another shuffle, unless a session has more slots than bits.
     filled = F.bit_count(F.bit_or(F.expr("shiftleft(1L, slot)"))).alias("filled_slots")
-    if streams.where(F.col("slot") > _MASK_BITS).isEmpty():
+    if widest_session(streams) <= _NARROW_SLOTS:
         rows = pivot_slots(slotted, keys, filled)
     else:
-        parts = pivot_slots(slotted, [*keys, F.floor(F.col("slot") / _MASK_BITS)], filled)
+        parts = pivot_slots(slotted, [*keys, F.floor(F.col("slot") / _NARROW_SLOTS)], filled)
         total = F.sum("filled_slots").cast("int").alias("filled_slots")
         rows = parts.groupBy(keys).agg(*(F.max(name).alias(name) for name in SLOT_COLUMNS), total)
     return rows.select("session_id", measured_at(), *SLOT_COLUMNS, "filled_slots")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.session import materialize
+from airledger.session import estimated_bytes, materialize
 
 SALTS = 16
 
@@ -13,7 +13,7 @@ SALTS = 16
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows' known size is within the session's own broadcast threshold."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def attach(

@@ -36,8 +36,10 @@ def running_totals(
     offsets = sums.select(*bucket_key, carried.alias("_carried"))
 
     so_far = Window.partitionBy(*bucket_key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {name: F.col("_carried")[name] + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    return bucketed.join(offsets, bucket_key).withColumns(totals).drop("_bucket", "_carried")
+    inside = bucketed.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+    # The window has shuffled and sorted the rows by bucket, so a merge join costs them nothing more.
+    totals = {name: F.col("_carried")[name] + F.col(name) for name in amounts}
+    return inside.join(offsets.hint("merge"), bucket_key).withColumns(totals).drop("_bucket", "_carried")
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: str, bucket: Column, name: str) -> DataFrame:

@@ -12,7 +12,7 @@ from airledger.operators.joins import attach
 from airledger.operators.ordering import running_totals, with_previous
 from airledger.operators.sessions import usable_streams
 from airledger.operators.station_rows import session_labels, storable_coordinate
-from airledger.session import materialize
+from airledger.session import materialize, spread
 
 REQUEST_COLUMNS = ("endpoint", "sensor_id", "session_id", "stream_id", "start_ms", "end_ms")
 
@@ -36,7 +36,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         .when(document.isNull(), "bad_json")
         .when(variants.outer_shape(body, document) != expected_shape, "wrong_shape")
     )
-    parsed = responses.withColumn("document", once(variants.parse_document(F.when(status == 200, body))))
+    parsed = spread(responses).withColumn("document", once(variants.parse_document(F.when(status == 200, body))))
     return parsed.withColumn("reason", reason)
 
 
@@ -44,7 +44,7 @@ def answers(responses: DataFrame, endpoint: str, schema: str) -> DataFrame:
     """An endpoint's good responses, with the body read by its schema as ``answer``."""
     answered = responses.where((F.col("endpoint") == endpoint) & (F.col("http_status") == 200))
     answer = variants.read_as(variants.parse_document(F.col("body")), schema)
-    return answered.withColumn("answer", once(answer)).where("answer IS NOT NULL").drop("body")
+    return spread(answered).withColumn("answer", once(answer)).where("answer IS NOT NULL").drop("body")
 
 
 def _length(elements: Column) -> Column:
@@ -118,7 +118,8 @@ def answered_rows(responses: DataFrame, sensors: DataFrame, sessions: DataFrame,
     latest point.
     """
     known_streams = usable_streams(streams).join(sessions, "session_id", "left_semi")
-    registered = attach(responses, sensors.select("sensor_id"), "sensor_id", spread_by="response_id")
+    asked = spread(responses.where("endpoint = 'measurements'"))
+    registered = attach(asked, sensors.select("sensor_id"), "sensor_id", spread_by="response_id")
     slotted = attach(registered, known_streams, ["session_id", "stream_id"], spread_by="response_id")
     answer_order = F.expr("CAST(response_id AS decimal(19, 0)) * 2147483648 + point_pos")
     points = answered_points(slotted).where("is_valid").withColumn("seq", answer_order)

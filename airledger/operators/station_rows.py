@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.layouts import DEFAULT_LAYOUT
-from airledger.functions.numbers import leading_number, zero_to_null
+from airledger.functions.numbers import leading_number, overflows, to_decimal, zero_to_null
 from airledger.functions.text import table_session_name
 from airledger.functions.times import HOUR_MS, calendar_time, period_number
 from airledger.operators.alignment import name_slots, pivot_slots
@@ -58,21 +58,21 @@ def candidate_rows(
     return attach(rows, labels, "session_id", spread_by="time_ms")
 
 
+def _numeric_types(rows: DataFrame) -> dict[str, str]:
+    return {name: data_type for name, data_type in NUMERIC_TYPES.items() if name in rows.columns}
+
+
 def check_rows(candidates: DataFrame) -> DataFrame:
     """Add ``measured_at``, and ``bad_columns``: the columns that can't hold their value, or null."""
     faults = [F.when(F.col("measured_at").isNull(), "measured_at")]
-    for name, data_type in NUMERIC_TYPES.items():
-        if name in candidates.columns:
-            overflows = F.expr(f"{name} IS NOT NULL AND try_cast({name} AS {data_type}) IS NULL")
-            faults.append(F.when(overflows, name))
+    faults += [F.when(overflows(name, data_type), name) for name, data_type in _numeric_types(candidates).items()]
     timed = candidates.withColumn("measured_at", calendar_time(F.col("time_ms")))
     return timed.withColumn("bad_columns", F.nullif(F.concat_ws(",", *faults), F.lit("")))
 
 
 def accepted_rows(checked: DataFrame) -> DataFrame:
     """The checked rows that fit, rounded half away from zero to the table's types."""
-    present = [name for name in NUMERIC_TYPES if name in checked.columns]
-    typed = {name: F.col(name).try_cast(NUMERIC_TYPES[name]) for name in present}
+    typed = {name: to_decimal(name, data_type) for name, data_type in _numeric_types(checked).items()}
     return checked.where("bad_columns IS NULL").withColumns(typed).drop("bad_columns")
 
 

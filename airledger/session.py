@@ -22,6 +22,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_TRIVIAL_BYTES = 64 << 10
+_FULL_SPLIT_BYTES = 32 << 20
+
 _scoped_folders: ContextVar[list[WorkFolder] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -31,6 +34,23 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate, which is the true size for files and an overestimate for derived rows."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows over all cores before costly parsing, if their files give too few splits for that.
+
+    JSON and CSV text compresses so well that one split can hold minutes of work. Large inputs have
+    splits enough and aren't shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or not _TRIVIAL_BYTES < estimated_bytes(rows) < cores * _FULL_SPLIT_BYTES:
+        return rows
+    return rows.repartition(cores)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> WorkFolder:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
 

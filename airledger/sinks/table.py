@@ -20,6 +20,9 @@ from airledger.session import materialize
 # A piece is the folder that one write made for one partition: [write id, partition value].
 Pieces = list[list[str]]
 
+# One partition, such as the current day, is written by at least this many tasks unless it is small.
+_WRITE_LANES = 8
+
 
 def by_day(column: str) -> str:
     """Partition by the UTC day of a timestamp column."""
@@ -183,7 +186,8 @@ class Table:
         """Write to a new folder. Rebalancing splits a large partition and merges small ones."""
         write_id = uuid4().hex
         placed = rows.select(self.schema.names).to(self.schema).select("*", self._partition())
-        arranged = placed.hint("rebalance", "part").sortWithinPartitions("part", *self.key)
+        lanes = placed.withColumn("lane", F.pmod(F.hash(*self.key), F.lit(_WRITE_LANES)))
+        arranged = lanes.hint("rebalance", "part", "lane").drop("lane").sortWithinPartitions("part", *self.key)
         arranged.write.partitionBy("part").parquet(f"{self.data_path}/write_id={write_id}")
         return self._pieces_of(write_id)
 

@@ -10,25 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.folders import Folder
+from airledger.functions.evaluation import once
 from airledger.operators.joins import attach
 from airledger.session import materialize
-from airledger.sinks.task_files import LINE_END
+from airledger.sinks.task_files import LINE_END, NAME_BREAK
 
 # A volume stays within the number of rows that a spreadsheet can open.
 VOLUME_LINES = 1_000_000
 
-# File systems allow 255 bytes per name. A longer name goes on in a subfolder, marked with a tilde.
-_NAME_LENGTH = 200
-_NAME_BREAK = "/~"
-
-
-def encode_name(file_name: Column) -> Column:
-    """A relative path that any file system takes, that isn't hidden and that can't leave the folder."""
-    encoded = F.url_encode(file_name)
-    for pattern, escape in ((r"\+", "%20"), (r"\*", "%2A"), (r"^\.", "%2E"), ("^_", "%5F")):
-        encoded = F.regexp_replace(encoded, pattern, escape)
-    return F.regexp_replace(encoded, f"(.{{{_NAME_LENGTH}}})(?=.{{5}})", f"$1{_NAME_BREAK}")
-
 
 def _percent_decode(text: Column) -> Column:
     return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
@@ -36,7 +25,7 @@ def _percent_decode(text: Column) -> Column:
 
 def decode_name(stored_name: Column) -> Column:
     """Undo `encode_name`. A file that another program named without encoding keeps its name."""
-    return F.coalesce(_percent_decode(F.replace(stored_name, F.lit(_NAME_BREAK))), stored_name)
+    return F.coalesce(_percent_decode(F.replace(stored_name, F.lit(NAME_BREAK))), stored_name)
 
 
 class ArchiveScan(NamedTuple):
@@ -63,15 +52,16 @@ def scan_archive(spark: SparkSession, folder: str) -> ArchiveScan:
         )
     )
 
-    volume_path = rf"([^/]+(?:{_NAME_BREAK}[^/]+)*\.csv)(?:\.([0-9]{{1,9}}))?\z"
+    volume_path = rf"/([^/]+(?:{NAME_BREAK}[^/]+)*\.csv)(?:\.([0-9]{{1,9}}))?\z"
     stored_name = _percent_decode(F.regexp_extract("file_path", volume_path, 1))
     volume = F.coalesce(F.regexp_extract("file_path", volume_path, 2).try_cast("bigint"), F.lit(0))
     so_far = Window.partitionBy("file_name").orderBy("volume", *split_key)
     splits = materialize(
         raw.groupBy(*split_key, "file_size")
         .agg(F.min("serial").alias("first_serial"), F.count("*").alias("size"))
-        .withColumns({"stored_name": stored_name, "file_name": decode_name(stored_name), "volume": volume})
+        .withColumn("stored_name", once(stored_name))
         .where("stored_name != ''")
+        .withColumns({"file_name": decode_name(F.col("stored_name")), "volume": volume})
         .withColumn("shift", F.sum("size").over(so_far) - F.col("size") - F.col("first_serial") + 1)
     )
 

@@ -1,11 +1,36 @@
-"""Every plan with an SQL statement gives exactly that statement's rows on the sample dataset."""
+"""Every plan that has an SQL statement gives exactly that statement's rows."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests.awkward import awkward_tables
+from tests.building import dataset
 from tests.comparing import PLANS, STATEMENTS, assert_matches_sql
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def checks(request, spark, data_root, tmp_path_factory):
+    """Run the selected plans on one dataset, several at a time. The awkward one allows no broadcast."""
+    if request.param == "sample":
+        folder = str(data_root / "sf0.001")
+    else:
+        tables = awkward_tables(seed=1) if request.param == "awkward" else {}
+        folder = dataset(spark, tmp_path_factory.mktemp(request.param), **tables).folder
+
+    def check(name: str) -> None:
+        assert_matches_sql(PLANS[name](spark, folder), STATEMENTS[name], folder)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [case["name"] for case in cases if case["checks"] == request.param]
+    if request.param == "awkward":
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with ThreadPoolExecutor(6) as pool:
+        results = {name: pool.submit(check, name) for name in names}
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return results
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_dataset(spark, data_root, name):
-    folder = data_root / "sf0.01"
-    assert_matches_sql(PLANS[name](spark, str(folder)), STATEMENTS[name], folder)
+def test_plan_matches_its_statement(checks, name):
+    checks[name].result()

@@ -54,5 +54,5 @@ def to_decimal(column: str, decimal_type: str) -> Column:
     """
     precision, scale = _precision_and_scale(decimal_type)
     below = f"floor(least(abs({column}) * 1e{scale}, 1e{precision}))"
-    units = f"bigint(sign({column})) * ({below} + int(abs({column}) >= ({below} + 0.5D) / 1e{scale}))"
+    units = f"if({column} < 0, -1, 1) * ({below} + int(abs({column}) >= ({below} + 0.5D) / 1e{scale}))"
     return F.expr(f"CAST(try_cast({units} AS decimal({precision}, 0)) * {10**-scale:.{scale}f} AS {decimal_type})")

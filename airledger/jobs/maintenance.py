@@ -10,8 +10,21 @@ from airledger.operators.joins import attach
 from airledger.operators.profiles import count_and_span, count_station_rows
 from airledger.operators.station_rows import STATION_KEY, continue_ids
 from airledger.sinks.catalog import COLUMN_DEFAULTS, REQUIRED_COLUMNS, StationCatalog, list_columns
-from airledger.sinks.stores import StationStore
-from airledger.sources.dataset import Dataset
+from airledger.sinks.stores import NodeStore, StationStore
+from airledger.sources.dataset import Dataset, Source
+
+
+def import_targets(source: Source, node_store: NodeStore, station_store: StationStore) -> None:
+    """Take over existing readings, station rows, cursor and progress into the tables that were never written."""
+    targets = {
+        "readings": node_store.readings,
+        "sync_cursor": node_store.cursors,
+        "station_readings": station_store.rows,
+        "download_progress": station_store.progress,
+    }
+    for name, table in targets.items():
+        if table.state().version == 0:
+            table.overwrite(source[name])
 
 
 def insert_rows(store: StationStore, rows: DataFrame, now: datetime) -> DataFrame:

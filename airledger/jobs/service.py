@@ -17,6 +17,7 @@ from airledger.operators.joins import union_labelled
 from airledger.sinks.stores import NodeStore, StationStore
 from airledger.sinks.table import Table
 from airledger.sources.dataset import Dataset
+from airledger.sources.remote import RemoteService
 from airledger.streaming import nodes
 
 _FIRST_START = "_service_start.json"
@@ -36,6 +37,7 @@ class IngestService:
     clock: Callable[[], datetime] = utc_now
     station_settings: stations.SyncSettings = stations.MAIN_SYNC
     node_poll_seconds: int = nodes.POLL_SECONDS
+    remote: RemoteService | None = None
 
     def run(self, once: bool = False, stop: Event | None = None) -> None:
         """Poll both flows at their own intervals until stopped, or run each once.
@@ -48,20 +50,16 @@ class IngestService:
 
         def node_flow() -> None:
             interval = None if once else self.node_poll_seconds
-            query = nodes.start_node_sync(self.source.stream("nodes"), self.node_store, interval)
-            while not query.awaitTermination(1):
-                if stop.is_set():
-                    query.stop()
+            nodes.run_node_sync(self.source.stream("nodes"), self.node_store, interval, stop)
+
+        def station_poll() -> None:
+            stations.sync(self.source, self.station_store, self.clock(), self.station_settings, self.remote)
 
         def station_flow() -> None:
-            stations.sync(self.source, self.station_store, self.clock(), self.station_settings)
-
-        pauses = {node_flow: self.node_poll_seconds, station_flow: self.station_settings.poll_seconds}
-        with ThreadPoolExecutor(len(pauses)) as pool:
-            flows = [
-                pool.submit(inheritable_thread_target(self.source.spark)(poll), flow, None if once else pause, stop)
-                for flow, pause in pauses.items()
-            ]
+            poll(station_poll, None if once else self.station_settings.poll_seconds, stop)
+
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            flows = [pool.submit(inheritable_thread_target(self.source.spark)(flow)) for flow in (node_flow, station_flow)]
             try:
                 failures = [failure for flow in flows if (failure := flow.exception())]
             finally:

@@ -1,4 +1,4 @@
-"""Tables that are derived whole from other data. Each function returns what it wrote."""
+"""Tables that are derived whole from other data. Each function returns its table as written."""
 
 from pyspark.sql import DataFrame
 
@@ -35,4 +35,6 @@ def reload_history(source: Source, path: str) -> DataFrame:
 def import_points(archive_lines: DataFrame, path: str) -> DataFrame:
     """Upsert the archives' values as single labelled points, so that importing again adds nothing."""
     rows = labelled_points(archive_lines)
-    return _table_for(rows, path, ["file_name", "measured_at", "slot"], by_day("measured_at")).upsert(rows)
+    table = _table_for(rows, path, ["file_name", "measured_at", "slot"], by_day("measured_at"))
+    table.upsert(rows)
+    return table.read()

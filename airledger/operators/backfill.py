@@ -92,6 +92,10 @@ def pending_ranges(resume_points: DataFrame) -> DataFrame:
     return resume_points.where("pending").select("sensor_id", "session_id", "start_ms", "end_ms")
 
 
+def pending_stream_ranges(resume_points: DataFrame, streams: DataFrame) -> DataFrame:
+    return pending_ranges(resume_points).join(usable_streams(streams), "session_id")
+
+
 def plan_windows(resume_points: DataFrame, streams: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
     """The windows of every pending session that has streams, and the requests that each takes."""
     ranges = pending_ranges(resume_points).join(stream_counts(streams), "session_id")
@@ -114,7 +118,7 @@ def count_window_points(
     points: DataFrame, resume_points: DataFrame, streams: DataFrame, window_ms: int = WINDOW_MS
 ) -> DataFrame:
     """Count the distinct points, and the valid ones, of every planned window and stream."""
-    ranges = pending_ranges(resume_points).join(usable_streams(streams), "session_id")
+    ranges = pending_stream_ranges(resume_points, streams)
     key = ["session_id", "window_no", "slot"]
     placed = points_in_windows(points, ranges.drop("sensor_id"), window_ms)
     counts = (

@@ -9,7 +9,7 @@ from airledger.functions.numbers import leading_number
 from airledger.functions.times import HOUR_MS, parse_instant_ms, period_number
 from airledger.operators.alignment import is_valid_point, name_slots, pivot_slots
 from airledger.operators.joins import attach
-from airledger.operators.ordering import running_totals, with_previous
+from airledger.operators.ordering import first_per, running_totals, with_previous
 from airledger.operators.sessions import usable_streams
 from airledger.operators.station_rows import session_labels, storable_coordinate
 from airledger.session import materialize, spread
@@ -99,6 +99,53 @@ def detailed_streams(responses: DataFrame) -> DataFrame:
     )
 
 
+def _newest_details(responses: DataFrame) -> DataFrame:
+    details = answers(responses, "streams", SESSION_DETAIL).where("session_id IS NOT NULL")
+    return first_per(details, ["session_id"], F.desc("response_id")).select("session_id", "answer.*")
+
+
+def session_table(responses: DataFrame) -> DataFrame:
+    """The ``sessions`` table, from each sensor's newest good list and each session's newest good detail."""
+    lists = answers(responses, "sessions", SESSION_LIST)
+    newest = lists.groupBy("sensor_id").agg(F.max("response_id").alias("response_id"))
+    listed = listed_sessions(responses.join(newest, "response_id", "left_semi")).where("session_id IS NOT NULL")
+    sessions = first_per(listed, ["session_id"], F.desc("response_id"), "list_pos")
+    return sessions.join(_newest_details(responses), "session_id", "left").select(
+        "session_id",
+        "sensor_id",
+        "list_pos",
+        "title",
+        F.col("start_ms").cast("string").alias("start_datetime"),
+        F.col("end_ms").cast("string").alias("end_datetime"),
+        "session_type",
+        "username",
+        "latitude",
+        "longitude",
+    )
+
+
+def stream_table(responses: DataFrame) -> DataFrame:
+    """The ``session_streams`` table, embedded points included, from each session's newest good detail."""
+
+    def typed(point: Column) -> Column:
+        return F.struct(
+            variants.integer_value(point["time"]).alias("time_ms"),
+            variants.number_value(point["value"]).alias("val"),
+            *(variants.number_value(point[name]).alias(name) for name in ("latitude", "longitude")),
+        )
+
+    entries = _newest_details(responses).select("session_id", F.posexplode("streams").alias("position", "entry"))
+    return entries.select(
+        "session_id",
+        (F.col("position") + 1).alias("slot"),
+        variants.integer_value(F.col("entry.stream_id")).alias("stream_id"),
+        "entry.sensor_name",
+        "entry.measurement_type",
+        "entry.sensor_unit",
+        F.transform("entry.measurements", typed).alias("points"),
+    )
+
+
 def answered_points(responses: DataFrame) -> DataFrame:
     """One row per element of every good measurement answer, with its request and two flags."""
     elements = answers(responses, "measurements", MEASUREMENT_LIST).select(
@@ -111,6 +158,11 @@ def answered_points(responses: DataFrame) -> DataFrame:
     return points.withColumns({"is_valid": is_valid_point(), "in_range": in_range}).drop("answer", "element")
 
 
+def answer_order() -> Column:
+    """A number that orders answered points by response and then by their place in it."""
+    return F.expr("CAST(response_id AS decimal(19, 0)) * 2147483648 + point_pos")
+
+
 def answered_rows(responses: DataFrame, sensors: DataFrame, sessions: DataFrame, streams: DataFrame) -> DataFrame:
     """Candidate station rows from the measurement answers of known sensors, sessions and streams.
 
@@ -121,8 +173,7 @@ def answered_rows(responses: DataFrame, sensors: DataFrame, sessions: DataFrame,
     asked = spread(responses.where("endpoint = 'measurements'"))
     registered = attach(asked, sensors.select("sensor_id"), "sensor_id", spread_by="response_id")
     slotted = attach(registered, known_streams, ["session_id", "stream_id"], spread_by="response_id")
-    answer_order = F.expr("CAST(response_id AS decimal(19, 0)) * 2147483648 + point_pos")
-    points = answered_points(slotted).where("is_valid").withColumn("seq", answer_order)
+    points = answered_points(slotted).where("is_valid").withColumn("seq", answer_order())
     rows = pivot_slots(points, ["sensor_id", "time_ms"], F.max_by("session_id", "seq").alias("session_id"))
     labels = session_labels(sessions, storable_coordinate).drop("sensor_id")
     return attach(name_slots(rows), labels, "session_id", spread_by="time_ms")

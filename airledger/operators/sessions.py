@@ -49,6 +49,13 @@ def chosen_sessions(sensors: DataFrame, sessions: DataFrame, now: datetime) -> D
     return first_per(current_sessions(sensors, sessions, now), ["sensor_id"], "list_pos")
 
 
+def judge_sessions(sensors: DataFrame, sessions: DataFrame, now: datetime) -> DataFrame:
+    """Sessions of registered sensors, with ``is_owned``, ``is_this_year`` and ``is_chosen``."""
+    chosen = chosen_sessions(sensors, sessions, now).select("session_id", F.lit(True).alias("is_chosen"))
+    dated = registered_sessions(sensors, sessions).withColumn("is_this_year", overlaps_year(now))
+    return dated.join(chosen, "session_id", "left").fillna(False, ["is_chosen"])
+
+
 def usable_streams(streams: DataFrame) -> DataFrame:
     """``session_id``, ``slot`` and ``stream_id`` of streams with an id. The others leave their slot empty."""
     return streams.where("stream_id != 0").select("session_id", "slot", "stream_id")

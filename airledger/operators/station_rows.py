@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.layouts import DEFAULT_LAYOUT
+from airledger.functions.layouts import DEFAULT_LAYOUT, named_metric
 from airledger.functions.numbers import leading_number, overflows, to_decimal, zero_to_null
 from airledger.functions.text import table_session_name
 from airledger.functions.times import HOUR_MS, calendar_time, period_number
@@ -50,6 +50,14 @@ def session_labels(sessions: DataFrame, coordinate_rule=coordinate_or_zero, also
     return placed.select("session_id", "sensor_id", "session_name", *COORDINATE_TYPES, *also)
 
 
+def enrich_points(points: DataFrame, sessions: DataFrame, streams: DataFrame) -> DataFrame:
+    """Every valid point of a known stream, with its slot, its stream's named metric and its session's labels."""
+    named = streams.where("stream_id != 0").select(
+        "session_id", "slot", "stream_id", named_metric(F.col("sensor_name")).alias("named_metric")
+    )
+    return points_of(points, named.join(session_labels(sessions), "session_id"))
+
+
 def candidate_rows(
     slotted_points: DataFrame, labels: DataFrame, layout: str = DEFAULT_LAYOUT, zero_as_null: bool = True
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airledger.jobs import archives, stations, summaries
 from airledger.operators import archive
+from airledger.operators.archive_rows import embedded_points
 from airledger.operators.reconcile import compare_with_archive
 from airledger.plans.copies import SNAPSHOT_TIME, archive_folder, station_store, work_folder
 from airledger.schemas import METRICS
@@ -34,6 +35,11 @@ def archive_embedded_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.append_embedded(data, archive_folder(data)).select(_ROW_COLUMNS)
 
 
+def embedded_measurement_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timed points nested in session details as flat rows, with their own coordinates."""
+    return embedded_points(Dataset(spark, data_dir)["session_streams"])
+
+
 def archive_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine header lines that would open each session's archive."""
     data = Dataset(spark, data_dir)

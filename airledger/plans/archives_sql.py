@@ -85,6 +85,11 @@ WITH {_LINES}, shifted AS (
 SELECT file_name, object_id, session_name, time_text, first.latitude, first.longitude, vals FROM appended
 """
 
+EMBEDDED_MEASUREMENT_SCAN = """
+SELECT session_id, slot, CAST(place - 1 AS INT) AS point_pos, point.time_ms, point.val, point.latitude, point.longitude
+FROM session_streams, unnest(points) WITH ORDINALITY AS listed(point, place) WHERE point.time_ms <> 0
+"""
+
 ARCHIVE_HEADERS = r"""
 WITH cells AS (
     SELECT session_id, slot, CAST(place AS INT) AS line_no, coalesce(cell, '') AS field

@@ -30,6 +30,13 @@ SELECT sensor_id,
 FROM sensors r
 """
 
+REGISTERED_SESSIONS = f"""
+WITH {SESSIONS}
+SELECT session_id, station, list_pos, session_start_ms, end_ms, session_id IN (SELECT session_id FROM owned) AS is_owned,
+    this_year AS is_this_year, session_id IN (SELECT session_id FROM chosen) AS is_chosen
+FROM bounded JOIN sensors USING (sensor_id)
+"""
+
 RESUME_POINTS = f"""
 WITH {RESUMED}
 SELECT sensor_id, session_id, mark_ms, start_ms,
@@ -54,6 +61,14 @@ LEFT JOIN measurements m ON m.stream_id = s.stream_id AND time_ms >= start_ms AN
 WHERE s.stream_id <> 0 GROUP BY ALL
 """
 
+MEASUREMENTS_IN_WINDOWS = f"""
+WITH {_WINDOWS}
+SELECT w.sensor_id, session_id, window_no, slot, seq, time_ms, val
+FROM windows w JOIN session_streams s USING (session_id)
+JOIN measurements m ON m.stream_id = s.stream_id AND time_ms >= start_ms AND time_ms < end_ms + if(is_last, 1, 0)
+WHERE s.stream_id <> 0
+"""
+
 
 def _bound(name: str) -> str:
     return f"coalesce({json_integer('entry', name)}, {instant_ms(json_string('entry', name))})"
@@ -69,6 +84,19 @@ FROM responses, unnest(json_extract(document, '$.sessions[*]')) WITH ORDINALITY
 WHERE endpoint = 'sessions' AND reason IS NULL
 """
 
+SESSIONS_FROM_RESPONSES = f"""
+WITH {RESPONSES}, newest AS (
+    SELECT * FROM responses WHERE reason IS NULL QUALIFY response_id = max(response_id)
+        OVER (PARTITION BY endpoint, if(endpoint = 'sessions', sensor_id, CAST(session_id AS VARCHAR)))
+)
+SELECT DISTINCT ON (s.session_id) s.session_id, s.sensor_id, list_pos, title,
+    CAST(s.start_ms AS VARCHAR) AS start_datetime, CAST(s.end_ms AS VARCHAR) AS end_datetime, session_type,
+    {each("d.document ->> '$.@' AS @", "username, latitude, longitude")}
+FROM ({PARSE_SESSION_LISTS}) s LEFT JOIN newest d ON d.endpoint = 'streams' AND d.session_id = s.session_id
+WHERE s.session_id IS NOT NULL AND s.response_id IN (SELECT response_id FROM newest)
+ORDER BY s.session_id, s.response_id DESC, list_pos
+"""
+
 _COORDINATE = leading_number("document ->> '$.@'")
 
 PARSE_SESSION_DETAILS = f"""

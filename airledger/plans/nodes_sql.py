@@ -58,6 +58,15 @@ SELECT node_key, coalesce(texts[7], '2025-03-10T00:00:00.000Z') AS observed_at,
 FROM flagged WHERE {_IN_BACKLOG}
 """
 
+DECODE_READINGS = f"WITH {_NODES} SELECT node_key, {_READING} FROM decoded WHERE has_date"
+
+DATE_COVERAGE = f"""
+WITH {_NODES}
+SELECT coalesce({_IN_BACKLOG}, false) AS in_backlog, min(node_key) AS first_key, max(node_key) AS last_key,
+    count(*) AS node_count, count(*) FILTER (has_date) AS dated_count, count(*) FILTER (NOT has_date) AS undated_count
+FROM flagged GROUP BY in_backlog
+"""
+
 NODE_PAGE_PLAN = f"""
 WITH {_NODES}
 SELECT page_no, min(node_key) AS first_key, max(node_key) AS last_key, count(*) AS node_count,

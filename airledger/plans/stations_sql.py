@@ -44,6 +44,13 @@ def loaded_rows(start: str, metrics: str = slot_metrics(), coordinates: str = _C
     )"""
 
 
+ENRICH_MEASUREMENTS = f"""
+WITH {SLOTTED}
+SELECT session_id, slot, seq, sensor_id, regexp_replace({_TITLE}, ' ', '_') AS session_name, {_COORDINATES_OR_ZERO},
+    {NAMED_METRIC} AS named_metric, epoch_ms(time_ms) AS measured_at, val
+FROM slotted JOIN session_streams USING (session_id, slot) JOIN sessions USING (session_id)
+"""
+
 PIVOT_STREAMS = f"""
 WITH {SLOTTED}
 SELECT session_id, epoch_ms(time_ms) AS measured_at, {_SLOT_VALUES}, CAST(count(DISTINCT slot) AS INT) AS filled_slots

@@ -6,8 +6,10 @@ before that record leaves the table as it was, and DataFrames read earlier stay
 deleted here: `Table.unused_folders` lists what a retention job may expire. Use one writer per table.
 """
 
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,9 +19,6 @@ from pyspark.sql.types import StructType
 from airledger.folders import Folder, Journal
 from airledger.session import materialize
 
-# A piece is the folder that one write made for one partition: [write id, partition value].
-Pieces = list[list[str]]
-
 # One partition, such as the current day, is written by at least this many tasks unless it is small.
 _WRITE_LANES = 8
 
@@ -42,6 +41,16 @@ class TableSpec:
     partition: str = "0"
 
 
+class Piece(NamedTuple):
+    """The folder that one write made for one partition."""
+
+    write_id: str
+    part: str
+
+
+Pieces = list[Piece]
+
+
 @dataclass(frozen=True)
 class TableState:
     """One journal record: the table after ``version`` changes."""
@@ -66,7 +75,11 @@ class Table:
 
     def state(self, version: int | None = None) -> TableState:
         version = self._journal.length() if version is None else version
-        return TableState(**self._journal.read(version)) if version else TableState()
+        if not version:
+            return TableState()
+        record = self._journal.read(version)
+        pieces = {name: [Piece(*piece) for piece in record[name]] for name in ("pieces", "written")}
+        return TableState(**record | pieces)
 
     def is_empty(self) -> bool:
         return not self.state().pieces
@@ -87,20 +100,20 @@ class Table:
     def overwrite(self, rows: DataFrame, tags: dict | None = None) -> DataFrame:
         """Replace all rows and return them. Tags are recorded in the same step, to mark work as done."""
         state, written = self.state(), self._write(rows)
-        tags = state.tags | (tags or {})
-        self._publish(state, pieces=written, written=written, last_removal=state.version + 1, tags=tags)
+        self._publish(state, tags, pieces=written, written=written, last_removal=state.version + 1)
         return self._load(written)
 
     def truncate(self) -> None:
         """Empty the table and forget its tags."""
         state = self.state()
-        self._publish(state, pieces=[], written=[], last_removal=state.version + 1, tags={})
+        self._publish(replace(state, tags={}), pieces=[], written=[], last_removal=state.version + 1)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows whose keys are known to be new, and return them."""
         state, written = self.state(), self._write(rows)
         if written:
             self._publish(state, pieces=state.pieces + written, written=written)
+            self.compact()
         return self._load(written)
 
     def insert_missing(self, rows: DataFrame) -> DataFrame:
@@ -110,7 +123,7 @@ class Table:
             rows = rows.join(self.read_near(rows), self.key, "left_anti")
         return self.append(rows)
 
-    def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> DataFrame:
+    def upsert(self, rows: DataFrame, delete: DataFrame | None = None, tags: dict | None = None) -> DataFrame:
         """Insert rows or overwrite them by key, and return them.
 
         Stored rows that equal a row of ``delete`` in all its columns are removed in the same step.
@@ -118,17 +131,18 @@ class Table:
         """
         state, written = self.state(), self._write(rows)
         if delete is None:
-            stale, exposed = self._load(written).select(self.key), _within(state.pieces, {p for _, p in written})
+            stale = self._load(written).select(self.key)
+            exposed = _within(state.pieces, {piece.part for piece in written})
         else:
             stale = delete.unionByName(self._load(written).select(delete.columns))
-            exposed = _within(state.pieces, self._partitions_of(stale)) if state.pieces else []
-        hit = self._partitions_of(self._load(exposed).join(stale, stale.columns, "left_semi")) if exposed else set()
-        pieces = [piece for piece in state.pieces if piece[1] not in hit] + written
-        if hit:
-            pieces += self._write(self._load(_within(exposed, hit)).join(stale, stale.columns, "left_anti"))
+            exposed = state.pieces and _within(state.pieces, self._partitions_of(stale))
+        hit = exposed and self._partitions_of(self._load(exposed).join(stale, stale.columns, "left_semi"))
+        kept = self._write(self._load(_within(exposed, hit)).join(stale, stale.columns, "left_anti")) if hit else []
         if hit or written:
             last_removal = state.version + 1 if hit and delete is not None else state.last_removal
-            self._publish(state, pieces=pieces, written=written, last_removal=last_removal)
+            pieces = _outside(state.pieces, hit) + kept + written
+            self._publish(state, tags, pieces=pieces, written=written, last_removal=last_removal)
+            self.compact()
         return self._load(written)
 
     def accumulate(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
@@ -142,14 +156,13 @@ class Table:
             rows = stored.unionByName(rows).groupBy(self.key).agg(*aggregates)
         return self.upsert(rows)
 
-    def compact(self, max_pieces: int = 8) -> None:
-        """Rewrite the partitions that frequent small writes have split into many folders."""
+    def compact(self, max_pieces: int = 32) -> None:
+        """Rewrite the partitions that many small writes have split up. Appends and upserts end with this."""
         state = self.state()
-        partitions = [partition for _, partition in state.pieces]
-        split = {partition for partition in set(partitions) if partitions.count(partition) > max_pieces}
+        split = {part for part, pieces in Counter(piece.part for piece in state.pieces).items() if pieces > max_pieces}
         if split:
             merged = self._write(self._load(_within(state.pieces, split)))
-            self._publish(state, pieces=_within(state.pieces, set(partitions) - split) + merged, written=[])
+            self._publish(state, pieces=_outside(state.pieces, split) + merged, written=[])
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced rows and of writes that were never published."""
@@ -170,12 +183,12 @@ class Table:
         distinct = rows.select(self._partition()).distinct()
         return {row.part for row in distinct.selectExpr("string(part) AS part").collect()}
 
-    def _folder(self, piece: list[str]) -> str:
-        return f"{self.data_path}/write_id={piece[0]}/part={piece[1]}"
+    def _folder(self, piece: Piece) -> str:
+        return f"{self.data_path}/write_id={piece.write_id}/part={piece.part}"
 
     def _pieces_of(self, write_id: str) -> Pieces:
         names = Folder(self.spark, f"{self.data_path}/write_id={write_id}").names()
-        return [[write_id, name.removeprefix("part=")] for name in sorted(names) if name.startswith("part=")]
+        return [Piece(write_id, name.removeprefix("part=")) for name in sorted(names) if name.startswith("part=")]
 
     def _load(self, pieces: Pieces) -> DataFrame:
         if not pieces:
@@ -191,21 +204,25 @@ class Table:
         arranged.write.partitionBy("part").parquet(f"{self.data_path}/write_id={write_id}")
         return self._pieces_of(write_id)
 
-    def _publish(self, previous: TableState, **changes) -> None:
-        state = replace(previous, version=previous.version + 1, **changes)
+    def _publish(self, previous: TableState, new_tags: dict | None = None, **changes) -> None:
+        state = replace(previous, version=previous.version + 1, tags=previous.tags | (new_tags or {}), **changes)
         self._journal.write(state.version, asdict(state))
         if state.catalog_name and self.spark.catalog.tableExists(state.catalog_name):
             _set_catalog_partitions(self.spark, state.catalog_name, state.pieces)
 
 
 def _within(pieces: Pieces, partitions: Collection[str]) -> Pieces:
-    return [piece for piece in pieces if piece[1] in partitions]
+    return [piece for piece in pieces if piece.part in partitions]
+
+
+def _outside(pieces: Pieces, partitions: Collection[str]) -> Pieces:
+    return [piece for piece in pieces if piece.part not in partitions]
 
 
 def _set_catalog_partitions(spark: SparkSession, name: str, pieces: Pieces) -> None:
     listed = spark.sql(f"SHOW PARTITIONS {name}").collect()
-    present = {tuple(level.split("=")[1] for level in row.partition.split("/")) for row in listed}
-    wanted = set(map(tuple, pieces))
+    present = {Piece(*(level.split("=")[1] for level in row.partition.split("/"))) for row in listed}
+    wanted = set(pieces)
     for action, separator, changed in (("DROP", ", ", present - wanted), ("ADD", " ", wanted - present)):
         if changed:
             clauses = (f"PARTITION (write_id = '{write_id}', part = '{part}')" for write_id, part in changed)

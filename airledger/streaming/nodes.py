@@ -1,12 +1,13 @@
 """The node sync: keeping the readings table in step with the tree."""
 
 import logging
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airledger.jobs.polling import retry
+from airledger.jobs.polling import poll, retry
 from airledger.operators.nodes import date_coverage, decode_nodes, follows, live_cursor
 from airledger.session import materialize
 from airledger.sinks.stores import NodeStore
@@ -17,6 +18,19 @@ log = logging.getLogger(__name__)
 POLL_SECONDS = 120
 
 
+def run_node_sync(nodes: DataFrame, store: NodeStore, every_seconds: int | None = None, stop: Event | None = None) -> None:
+    """Run the sync until caught up or, with an interval, until stopped. It is restarted after a failure."""
+    stop = stop or Event()
+
+    def follow() -> None:
+        query = start_node_sync(nodes, store, every_seconds)
+        while not query.awaitTermination(1):
+            if stop.is_set():
+                query.stop()
+
+    poll(follow, every_seconds, stop)
+
+
 def start_node_sync(nodes: DataFrame, store: NodeStore, every_seconds: int | None = None) -> StreamingQuery:
     """Upsert the dated nodes that follow the cursor, and move the cursor to the greatest key seen.
 

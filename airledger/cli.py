@@ -46,7 +46,8 @@ class Deployment:
 
     def service(self) -> DataFrame:
         """Sync nodes every 2 minutes and stations every 10, side by side."""
-        service = IngestService(self.data, self.nodes, self.stations, self._now, self._settings(), remote=self._remote())
+        settings, remote = self._settings(), self._remote()
+        service = IngestService(self.data, self.nodes, self.stations, self._now, settings, remote=remote)
         service.run(self.options.once)
         return service.account()
 
@@ -101,6 +102,12 @@ class Deployment:
         """Recreate the station table and its views, and load every session from its start."""
         return maintenance.rebuild(self.data, StationCatalog(self.stations), self._now())
 
+    def unused_folders(self) -> None:
+        """List the folders of replaced rows, which may be expired once no job reads them."""
+        for table in (*self.nodes.tables, *self.stations.tables):
+            for folder in table.unused_folders():
+                print(folder)
+
     def _now(self) -> datetime:
         return self.options.now or utc_now()
 
@@ -152,6 +159,7 @@ _JOBS = {
     Deployment.export: (),
     Deployment.truncate: (),
     Deployment.rebuild: (),
+    Deployment.unused_folders: (),
 }
 
 

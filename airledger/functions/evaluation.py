@@ -1,5 +1,7 @@
 """Control over how often Spark evaluates an expression."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def once(value: Column) -> Column:
     push a filter below a generator. Use the result as a whole column of ``withColumn``.
     """
     return F.explode(F.array(value))
+
+
+def using(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """Evaluate a costly value once, however often the expression mentions it."""
+    return F.transform(F.array(value), expression)[0]

@@ -35,24 +35,12 @@ def positive(value: Column) -> Column:
     return F.when(value > 0, value)
 
 
-def _precision_and_scale(decimal_type: str) -> tuple[int, int]:
-    precision, scale = re.findall("[0-9]+", decimal_type)
-    return int(precision), int(scale)
+def to_decimal(value: Column, decimal_type: str) -> Column:
+    """Round a double's shortest decimal form half away from zero, so 1.005 gives 1.01. Null if it overflows."""
+    return value.try_cast(decimal_type)
 
 
-def overflows(column: str, decimal_type: str) -> Column:
-    """Whether a double, once rounded, is too large for a decimal type. It is null for null."""
-    precision, scale = _precision_and_scale(decimal_type)
-    return F.expr(f"abs({column}) >= {(10**precision - 0.5) / 10**scale!r}D")
-
-
-def to_decimal(column: str, decimal_type: str) -> Column:
-    """Round a double's shortest decimal form half away from zero, so 1.005 gives 1.01. Null if it overflows.
-
-    A cast does the same by printing every value. Comparing with the double nearest to the half-way
-    point decides exactly alike, for precisions up to 14, at a fraction of the cost.
-    """
-    precision, scale = _precision_and_scale(decimal_type)
-    below = f"floor(least(abs({column}) * 1e{scale}, 1e{precision}))"
-    units = f"if({column} < 0, -1, 1) * ({below} + int(abs({column}) >= ({below} + 0.5D) / 1e{scale}))"
-    return F.expr(f"CAST(try_cast({units} AS decimal({precision}, 0)) * {10**-scale:.{scale}f} AS {decimal_type})")
+def overflows(value: Column, decimal_type: str) -> Column:
+    """Whether `to_decimal` would overflow, told by one comparison. It is null for null."""
+    precision, scale = map(int, re.findall("[0-9]+", decimal_type))
+    return F.abs(value) >= (10**precision - 0.5) / 10**scale

@@ -36,6 +36,10 @@ def period_number(time_ms: Column, period_ms: int) -> Column:
     return F.floor(time_ms / period_ms)
 
 
+def hour_start(timestamp: str) -> Column:
+    return F.timestamp_millis(floor_ms(F.unix_millis(timestamp), HOUR_MS)).alias("hour_start")
+
+
 def hour_of_day(time_ms: Column) -> Column:
     return F.pmod(period_number(time_ms, HOUR_MS), F.lit(24)).cast("int")
 

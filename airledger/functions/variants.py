@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from airledger.functions.evaluation import using
+
 _END_MARK = "\ufdd0end of document"
 _NUMBER_MARK = "\ufdd1"
 _NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
@@ -21,14 +23,17 @@ def parse_document(text: Column) -> Column:
     Spark's parser ignores whatever follows the first value. Parsing the text as the first element
     of a pair shows whether the parser got exactly to its end.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    reached_end = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
-    return F.when(reached_end, F.try_variant_get(pair, "$[0]", "variant"))
+
+    def first_if_whole(pair: Column) -> Column:
+        reached_end = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
+        return F.when(reached_end, F.try_variant_get(pair, "$[0]", "variant"))
+
+    return using(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))), first_if_whole)
 
 
 def outer_shape(text: Column, document: Column) -> Column:
     """``array``, ``object`` or ``scalar`` for JSON text and its parsed document; null if that is null."""
-    opening = F.left(F.ltrim(text, F.lit(" \t\r\n")), F.lit(1))
+    opening = F.left(F.btrim(text, F.lit(" \t\r\n")), F.lit(1))
     shape = F.when(opening == "[", "array").when(opening == "{", "object").otherwise("scalar")
     return F.when(document.isNotNull(), shape)
 

@@ -58,8 +58,9 @@ class IngestService:
         def station_flow() -> None:
             poll(station_poll, None if once else self.station_settings.poll_seconds, stop)
 
+        spark = self.source.spark
         with ThreadPoolExecutor(max_workers=2) as pool:
-            flows = [pool.submit(inheritable_thread_target(self.source.spark)(flow)) for flow in (node_flow, station_flow)]
+            flows = [pool.submit(inheritable_thread_target(spark)(flow)) for flow in (node_flow, station_flow)]
             try:
                 failures = [failure for flow in flows if (failure := flow.exception())]
             finally:

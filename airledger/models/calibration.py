@@ -8,7 +8,7 @@ system ``(L + I) x = b``, with the links' graph Laplacian ``L`` and each sensor'
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,12 +36,13 @@ def calibrate(links: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFra
     placed = materialize(attach(links, networks.toDF("sensor_a", "network"), "sensor_a", spread_by="sensor_b"))
     large = materialize(placed.groupBy("network").count().where(F.col("count") > max_task_links))
     sized = attach(placed, large, "network", spread_by="sensor_b", how="left")
-    offsets = sized.where("count IS NULL").groupBy("network").applyInPandas(_solve_in_task, OFFSETS)
+    offsets = sized.where("count IS NULL").groupBy("network").applyInArrow(_solve_in_task, OFFSETS)
     return offsets if large.isEmpty() else offsets.unionByName(_solve_distributed(sized.where("count IS NOT NULL")))
 
 
-def _solve_in_task(links: pd.DataFrame) -> pd.DataFrame:
-    ends, sensors = pd.factorize(pd.concat([links["sensor_a"], links["sensor_b"]]))
+def _solve_in_task(links: pa.Table) -> pa.Table:
+    numbered = pa.concat_arrays([*links["sensor_a"].chunks, *links["sensor_b"].chunks]).dictionary_encode()
+    sensors, ends = numbered.dictionary, numbered.indices.to_numpy()
     a, b = np.split(ends, 2)
 
     def outflow(per_link: np.ndarray) -> np.ndarray:
@@ -54,7 +55,7 @@ def _solve_in_task(links: pd.DataFrame) -> pd.DataFrame:
         step = length / (direction @ image)
         offsets, residual = offsets + step * direction, residual - step * image
         direction = residual + (residual @ residual) / length * direction
-    return pd.DataFrame({"sensor_id": sensors, "link_count": np.bincount(ends), "pm25_offset": offsets})
+    return pa.table({"sensor_id": sensors, "link_count": np.bincount(ends), "pm25_offset": offsets})
 
 
 def _solve_distributed(links: DataFrame) -> DataFrame:

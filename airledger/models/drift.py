@@ -1,6 +1,6 @@
 """Ranking stations whose PM2.5 drifts away from their surroundings and their own weather."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.times import HOUR_MS, period_number
@@ -10,17 +10,22 @@ from airledger.operators.ordering import number_globally
 from airledger.operators.station_rows import stored_ms
 from airledger.session import materialize
 
-# The least noise that a station is credited with, as a log ratio, and the weather fit's ridge penalty.
+# The least noise that a station is credited with, as a log ratio. Without peers, haze can't be told
+# from drift, so the floor is as high as haze.
 _NOISE_FLOOR = 0.05
-_RIDGE = 25.0
+_LONE_NOISE_FLOOR = 0.7
+
 _MEDIAN_TO_DEVIATION = 1.4826
+_WEATHER_PENALTY = 25.0
+_HOURS_PER_DAY_PART = 3
 
 
 def _hourly_excess(rows: DataFrame, area_m: float) -> DataFrame:
-    """Per sensor and hour, its weather and how far its PM2.5 stands above what its area's others show.
+    """Per sensor and hour, its weather and how far its PM2.5 stands above its area's, as a log ratio.
 
     Each sensor is measured against its own mean first, so the comparison doesn't jump when a neighbour
-    with another usual level goes silent. An area's total minus the sensor's part needs no pairs.
+    with another usual level goes silent. An area speaks through its median, which one broken sensor
+    can't move, or through the other sensors' mean if it has only a few. Neither needs pairs.
     """
     hours = rows.where("pm25 > 0").groupBy("sensor_id", period_number(stored_ms(), HOUR_MS).alias("hour")).agg(
         F.expr("avg(ln(pm25)) AS level"),
@@ -30,68 +35,68 @@ def _hourly_excess(rows: DataFrame, area_m: float) -> DataFrame:
     areas = sensor_positions(rows).select("sensor_id", cube_of(area_m).alias("area"))
     swing = F.col("level") - F.avg("level").over(Window.partitionBy("sensor_id"))
     placed = materialize(hours.join(areas, "sensor_id", "left").withColumn("swing", swing))
-    totals = placed.groupBy("area", "hour").agg(F.sum("swing").alias("area_swing"), F.count("*").alias("sensors"))
-    compared = attach(placed, totals, ["area", "hour"], spread_by="sensor_id", how="left")
-    return compared.selectExpr(
-        "sensor_id",
-        "hour",
-        "humidity",
-        "temperature",
-        "coalesce(sensors - 1, 0) AS peers",
-        "swing - coalesce(try_divide(area_swing - swing, sensors - 1), 0) AS excess",
+    totals = placed.groupBy("area", "hour").agg(
+        F.sum("swing").alias("area_total"),
+        F.percentile_approx("swing", 0.5, 1_000).alias("area_median"),
+        (F.count("*") - 1).alias("peers"),
     )
+    others = "if(peers > 2, area_median, coalesce(try_divide(area_total - swing, peers), 0))"
+    compared = attach(placed, totals, ["area", "hour"], spread_by="sensor_id", how="left").fillna(0, ["peers"])
+    return compared.selectExpr("sensor_id", "hour", "humidity", "temperature", "peers", f"swing - {others} AS excess")
 
 
-def score_drift(rows: DataFrame, sensors: DataFrame, area_m: float = 20_000.0, min_hours: int = 12) -> DataFrame:
-    """One row per registered station with enough hours, ranked by how far it has drifted.
+def _with_residuals(hours: DataFrame) -> DataFrame:
+    """Add ``residual``: the excess that the station's normal hours don't explain.
 
-    The first half of a station's hours teaches how it normally stands to its area, given its humidity
-    and temperature. ``drift_pct`` is the median departure from that in its last quarter, and
-    ``drift_score`` the size of that departure in units of its normal noise. A station without peers
-    is judged against its own past alone; ``peer_count`` tells.
+    They teach its usual excess at each time of day, and a ridge regression on humidity and temperature.
     """
+    station = Window.partitionBy("sensor_id")
+    day_part = Window.partitionBy("sensor_id", F.floor(F.pmod("hour", F.lit(24)) / _HOURS_PER_DAY_PART))
 
-    def over_station(aggregate: str) -> str:
-        return f"{aggregate} OVER (PARTITION BY sensor_id)"
+    def normal_mean(value: Column, window=station) -> Column:
+        return F.avg(F.when(F.col("is_normal"), value)).over(window)
 
-    def normally(value: str) -> str:
-        return over_station(f"avg(if(is_normal, {value}, NULL))")
+    def unusual(name: str) -> Column:
+        usual = F.coalesce(normal_mean(F.col(name), day_part), normal_mean(F.col(name)))
+        return F.coalesce(F.col(name) - usual, F.lit(0.0))
 
-    def defined(**expressions: str) -> dict:
-        return {name: F.expr(expression) for name, expression in expressions.items()}
+    excess, wet, warm = F.col("excess"), F.col("humidity"), F.col("temperature")
+    moments = {
+        "hh": normal_mean(wet * wet) + _WEATHER_PENALTY,
+        "tt": normal_mean(warm * warm) + _WEATHER_PENALTY,
+        "ht": normal_mean(wet * warm),
+        "he": normal_mean(wet * excess),
+        "te": normal_mean(warm * excess),
+    }
+    weather = F.expr("((he * tt - te * ht) * humidity + (te * hh - he * ht) * temperature) / (hh * tt - ht * ht)")
+    centred = hours.withColumns({name: unusual(name) for name in ("excess", "humidity", "temperature")})
+    return centred.withColumns(moments).withColumn("residual", excess - weather)
 
-    age = "percent_rank() OVER (PARTITION BY sensor_id ORDER BY hour)"
-    centred = {name: f"coalesce({name} - {normally(name)}, 0)" for name in ("excess", "humidity", "temperature")}
-    moments = defined(
-        hh=f"{normally('humidity * humidity')} + {_RIDGE}",
-        tt=f"{normally('temperature * temperature')} + {_RIDGE}",
-        ht=normally("humidity * temperature"),
-        he=normally("humidity * excess"),
-        te=normally("temperature * excess"),
-    )
-    weather = "((he * tt - te * ht) * humidity + (te * hh - he * ht) * temperature) / (hh * tt - ht * ht)"
-    stations = (
-        _hourly_excess(rows, area_m)
-        .withColumns(defined(is_normal=f"{age} <= 0.5", is_recent=f"{age} >= 0.75"))
-        .withColumns(defined(**centred))
-        .withColumns(moments)
-        .withColumn("residual", F.expr(f"excess - {weather}"))
-        .groupBy("sensor_id")
-        .agg(
-            F.count("*").alias("hour_count"),
-            F.max("peers").alias("peer_count"),
-            F.expr("median(if(is_normal, abs(residual), NULL)) AS noise"),
-            F.expr("median(if(is_recent, residual, NULL)) - median(if(is_normal, residual, NULL)) AS shift"),
-            F.expr("100 * expm1(24 * regr_slope(residual, hour)) AS trend_pct_per_day"),
-        )
+
+def score_drift(rows: DataFrame, sensors: DataFrame, area_m: float = 20_000.0, min_hours: int = 36) -> DataFrame:
+    """One row per registered station with enough hours, ranked by how far it has drifted.
+
+    The first half of a station's hours teaches how it normally stands to its area. ``drift_pct`` is the
+    median departure from that in its last quarter, and ``drift_score`` the size of that departure in
+    units of its normal noise. A station whose ``peer_count`` is 0 is judged against its own past alone.
+    """
+    age = F.percent_rank().over(Window.partitionBy("sensor_id").orderBy("hour"))
+    hours = _hourly_excess(rows, area_m).withColumns({"is_normal": age <= 0.5, "is_recent": age >= 0.75})
+    stations = _with_residuals(hours).groupBy("sensor_id").agg(
+        F.count("*").alias("hour_count"),
+        F.max("peers").alias("peer_count"),
+        F.expr("median(if(is_normal, abs(residual), NULL)) AS noise"),
+        F.expr("median(if(is_recent, residual, NULL)) - median(if(is_normal, residual, NULL)) AS shift"),
+        F.expr("100 * expm1(24 * regr_slope(residual, hour)) AS trend_pct_per_day"),
     )
-    scored = stations.where(F.col("hour_count") >= min_hours).join(sensors, "sensor_id").selectExpr(
+    floor = F.when(F.col("peer_count") > 0, _NOISE_FLOOR).otherwise(_LONE_NOISE_FLOOR)
+    scored = stations.where(F.col("hour_count") >= min_hours).join(sensors, "sensor_id").select(
         "station",
         "sensor_id",
         "hour_count",
         "peer_count",
-        "100 * expm1(shift) AS drift_pct",
+        (100 * F.expm1("shift")).alias("drift_pct"),
         "trend_pct_per_day",
-        f"abs(shift) / greatest({_MEDIAN_TO_DEVIATION} * noise, {_NOISE_FLOOR}) AS drift_score",
+        (F.abs("shift") / F.greatest(_MEDIAN_TO_DEVIATION * F.col("noise"), floor)).alias("drift_score"),
     )
     return number_globally(materialize(scored), [F.desc("drift_score"), F.col("station")], "drift_rank")

@@ -36,7 +36,7 @@ def fit_pm25_model(training: DataFrame) -> tuple[DataFrame, dict[str, float]]:
         for name, value in _PREDICTORS.items()
     )
     errors = attach(training, factors, "sensor_id", spread_by="measured_at").groupBy("sensor_id").agg(*weights)
-    untrained = {**fleet, "own_median": fleet["factor_level"], "weight_pm1": 1.0, "weight_pm10": 1.0, "weight_level": 0.0}
+    untrained = dict(fleet, own_median=fleet["factor_level"], weight_pm1=1.0, weight_pm10=1.0, weight_level=0.0)
     return materialize(factors.join(errors, "sensor_id")), untrained
 
 
@@ -50,8 +50,9 @@ def impute(rows: DataFrame, holdout_divisor: int = 5) -> DataFrame:
     )
     model, untrained = fit_pm25_model(usable.where("pm25 > 0 AND NOT held_out"))
     wanted = attach(usable.where("held_out OR pm25 IS NULL"), model, "sensor_id", "measured_at", how="left")
-    weighted = " + ".join(f"coalesce(weight_{name} * factor_{name} * {value}, 0)" for name, value in _PREDICTORS.items())
-    weight = " + ".join(f"nvl2({value}, weight_{name}, 0)" for name, value in _PREDICTORS.items())
+    answers = (f"coalesce(weight_{name} * factor_{name} * {value}, 0)" for name, value in _PREDICTORS.items())
+    weights = (f"nvl2({value}, weight_{name}, 0)" for name, value in _PREDICTORS.items())
+    estimate = f"({' + '.join(answers)}) / ({' + '.join(weights)})"
     return wanted.fillna(untrained).selectExpr(
-        "sensor_id", "measured_at", "held_out", "pm25", f"({weighted}) / ({weight}) AS estimate", "own_median AS baseline"
+        "sensor_id", "measured_at", "held_out", "pm25", f"{estimate} AS estimate", "own_median AS baseline"
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.numbers import positive, zero_to_null
+from airledger.functions.numbers import zero_to_null
 from airledger.functions.times import DAY_MS, HOUR_MS, floor_ms, hour_of_day, parse_iso, utc_day
 from airledger.operators.joins import union_labelled
 from airledger.operators.station_rows import stored_ms
@@ -78,7 +78,8 @@ def profile_clipped(rows: DataFrame, deviations: int = 3, max_passes: int = 10)
 
 def count_and_span() -> list[Column]:
     """Aggregates for the number of rows and their first and last time."""
-    return [F.count("*").alias("row_count"), F.min("measured_at").alias("first_at"), F.max("measured_at").alias("last_at")]
+    time = F.col("measured_at")
+    return [F.count("*").alias("row_count"), F.min(time).alias("first_at"), F.max(time).alias("last_at")]
 
 
 def count_station_rows(rows: DataFrame, sensors: DataFrame) -> DataFrame:

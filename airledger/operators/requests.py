@@ -27,8 +27,10 @@ def session_detail_requests(sessions: DataFrame) -> DataFrame:
 
 def measurement_requests(ranges: DataFrame, streams: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
     """One request per stream and window of each session's range from ``start_ms`` to ``end_ms``."""
-    stream_ranges = ranges.select("sensor_id", "session_id", "start_ms", "end_ms").join(usable_streams(streams), "session_id")
-    return _requests("measurements", cut_windows(stream_ranges, window_ms))
+    stream_ranges = usable_streams(streams).join(ranges["sensor_id", "session_id", "start_ms", "end_ms"], "session_id")
+    # A few ranges become very many windows, so they are dealt over all cores first.
+    dealt = stream_ranges.repartition(streams.sparkSession.sparkContext.defaultParallelism, "session_id", "slot")
+    return _requests("measurements", cut_windows(dealt, window_ms))
 
 
 def unfetched_ranges(sessions: DataFrame, progress: DataFrame, now: datetime) -> DataFrame:

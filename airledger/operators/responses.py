@@ -183,7 +183,7 @@ def flag_recovered(failed: DataFrame, good: DataFrame) -> DataFrame:
     """Add ``recovered`` to failed responses: whether the same request got a good answer later."""
     request = F.struct(*REQUEST_COLUMNS).alias("request")
     latest_good = good.groupBy(request).agg(F.max("response_id").alias("latest_good_id"))
-    matched = failed.select("*", request).join(latest_good, "request", "left")
+    matched = attach(failed.select("*", request), latest_good, "request", spread_by="response_id", how="left")
     recovered = F.expr("coalesce(latest_good_id > response_id, false)")
     return matched.withColumn("recovered", recovered).drop("request", "latest_good_id")
 

@@ -10,7 +10,7 @@ from airledger.functions.layouts import DEFAULT_LAYOUT, named_metric
 from airledger.functions.numbers import leading_number, overflows, to_decimal, zero_to_null
 from airledger.functions.text import table_session_name
 from airledger.functions.times import HOUR_MS, calendar_time, period_number
-from airledger.operators.alignment import name_slots, pivot_slots
+from airledger.operators.alignment import name_slots, pivot_slots, points_of
 from airledger.operators.joins import attach
 from airledger.operators.ordering import running_totals
 from airledger.schemas import COORDINATE_TYPES, METRICS, NUMERIC_TYPES
@@ -35,7 +35,7 @@ def coordinate_or_null(value: Column, data_type: str) -> Column:
 
 def storable_coordinate(value: Column, data_type: str) -> Column:
     """A coordinate that is unknown or too large for its column is 0."""
-    return F.when(value.try_cast(data_type).isNotNull(), value).otherwise(0.0)
+    return F.when(~overflows(value, data_type), value).otherwise(0.0)
 
 
 def read_coordinates(rule=coordinate_or_zero) -> dict[str, Column]:
@@ -73,14 +73,15 @@ def _numeric_types(rows: DataFrame) -> dict[str, str]:
 def check_rows(candidates: DataFrame) -> DataFrame:
     """Add ``measured_at``, and ``bad_columns``: the columns that can't hold their value, or null."""
     faults = [F.when(F.col("measured_at").isNull(), "measured_at")]
-    faults += [F.when(overflows(name, data_type), name) for name, data_type in _numeric_types(candidates).items()]
+    for name, data_type in _numeric_types(candidates).items():
+        faults.append(F.when(overflows(F.col(name), data_type), name))
     timed = candidates.withColumn("measured_at", calendar_time(F.col("time_ms")))
     return timed.withColumn("bad_columns", F.nullif(F.concat_ws(",", *faults), F.lit("")))
 
 
 def accepted_rows(checked: DataFrame) -> DataFrame:
     """The checked rows that fit, rounded half away from zero to the table's types."""
-    typed = {name: to_decimal(name, data_type) for name, data_type in _numeric_types(checked).items()}
+    typed = {name: to_decimal(F.col(name), data_type) for name, data_type in _numeric_types(checked).items()}
     return checked.where("bad_columns IS NULL").withColumns(typed).drop("bad_columns")
 
 

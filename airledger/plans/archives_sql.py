@@ -61,7 +61,9 @@ def _synced(sessions: str) -> str:
 
 SYNC_ARCHIVE = f"""
 WITH {_synced("chosen")}
-SELECT file_name, object_id, session_name, time_text, latitude, longitude, vals FROM appended
+SELECT file_name, object_id, session_name, time_text,
+    coalesce(latitude, '') AS latitude, coalesce(longitude, '') AS longitude, vals
+FROM appended
 """
 
 ARCHIVE_ALL_SESSIONS = f"""
@@ -74,7 +76,8 @@ WITH {_LINES}, shifted AS (
     SELECT session_id, slot, place, point, point.time_ms - 3600000 AS time_ms, {TIME_TEXT} AS time_text
     FROM session_streams, unnest(points) WITH ORDINALITY AS listed(point, place) WHERE point.time_ms <> 0
 ), winners AS (
-    SELECT session_id, time_text, slot, arg_max(point, place).val AS val FROM shifted GROUP BY session_id, time_text, slot
+    SELECT session_id, time_text, slot, arg_max(point, place).val AS val
+    FROM shifted GROUP BY session_id, time_text, slot
 ), {SLOT_LISTS}, offers AS (
     SELECT * FROM slot_lists
     JOIN (SELECT session_id, time_text, arg_min(point, (slot, place)) AS first FROM shifted GROUP BY ALL)
@@ -98,8 +101,8 @@ WITH cells AS (
             'Measurement_Units', sensor_unit, slot || ':Measurement_Value']) WITH ORDINALITY AS listed(cell, place)
 )
 SELECT session_id, line_no, if(line_no = 9, 'ObjectID,Session_Name,Timestamp,Latitude,Longitude,', ',,,,,')
-    || string_agg(if(regexp_matches(field, '[,"\r\n]'), '"' || replace(field, '"', '""') || '"', field), ',' ORDER BY slot)
-    AS line
+    || string_agg(if(regexp_matches(field, '[,"\r\n]'), '"' || replace(field, '"', '""') || '"', field),
+        ',' ORDER BY slot) AS line
 FROM cells GROUP BY session_id, line_no
 """
 
@@ -131,7 +134,8 @@ FROM (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY time_ms) AS p
 
 
 def _header_field(line_no: int) -> str:
-    return f"(SELECT nullif(h.fields[5 + slot], '') FROM records h WHERE h.file_name = p.file_name AND h.line_no = {line_no})"
+    line = f"records h WHERE h.file_name = p.file_name AND h.line_no = {line_no}"
+    return f"(SELECT nullif(h.fields[5 + slot], '') FROM {line})"
 
 
 IMPORT_ARCHIVE_POINTS = f"""

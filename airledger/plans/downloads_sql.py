@@ -32,8 +32,9 @@ FROM sensors r
 
 REGISTERED_SESSIONS = f"""
 WITH {SESSIONS}
-SELECT session_id, station, list_pos, session_start_ms, end_ms, session_id IN (SELECT session_id FROM owned) AS is_owned,
-    this_year AS is_this_year, session_id IN (SELECT session_id FROM chosen) AS is_chosen
+SELECT session_id, station, list_pos, session_start_ms, end_ms,
+    session_id IN (SELECT session_id FROM owned) AS is_owned, this_year AS is_this_year,
+    session_id IN (SELECT session_id FROM chosen) AS is_chosen
 FROM bounded JOIN sensors USING (sensor_id)
 """
 

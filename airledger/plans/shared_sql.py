@@ -68,9 +68,8 @@ STORED = f"""stored AS (
     SELECT * REPLACE ({utc("measured_at")} AS measured_at, {utc("created_at")} AS created_at) FROM station_readings
 )"""
 
-CELLS = f"""{STORED}, cells AS (
-    {each("SELECT sensor_id, measured_at, '@' AS metric, @ AS val FROM stored WHERE @ IS NOT NULL", separator=" UNION ALL ")}
-)"""
+_METRIC_CELLS = "SELECT sensor_id, measured_at, '@' AS metric, @ AS val FROM stored WHERE @ IS NOT NULL"
+CELLS = f"{STORED}, cells AS ({each(_METRIC_CELLS, separator=' UNION ALL ')})"
 
 VALID = "valid AS (SELECT * FROM measurements WHERE time_ms <> 0 AND val IS NOT NULL)"
 

@@ -9,7 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airledger.folders import WorkFolder
 
+# The one setting that results depend on: JSON may hold a key twice, and then the last value counts.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 SETTINGS = {
+    **REQUIRED_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -17,8 +21,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Spark's default timestamp encoding has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # JSON allows a key twice in one object; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -34,6 +36,17 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change one session setting for the length of the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size estimate, which is the true size for files and an overestimate for derived rows."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -5,9 +5,11 @@ through the store, which keeps the catalog in step.
 """
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airledger.folders import Folder
 from airledger.schemas import SENSORS
 from airledger.sinks.stores import StationStore
 
@@ -23,8 +25,12 @@ def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _schema_folder(schema: str, folder: str) -> str:
+    return f"{folder}/_schemas/{schema}"
+
+
 def create_schema(spark: SparkSession, schema: str, folder: str) -> None:
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_name(schema)} LOCATION {_text(f'{folder}/_schemas/{schema}')}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_name(schema)} LOCATION {_text(_schema_folder(schema, folder))}")
 
 
 def register_parquet(spark: SparkSession, table: str, columns: str, path: str) -> None:
@@ -98,13 +104,18 @@ class StationCatalog:
     def drop(self) -> None:
         """Drop the views, the tables and the serving schema, whether or not they exist.
 
-        The schema is dropped without CASCADE, so the call fails if someone has put a table into it.
+        Spark deletes a dropped schema's folder. So the schema goes only if it is the empty one that
+        `publish` made for this store; from any other, just the store's own view is dropped.
         """
         serving = _name(self.serving_schema)
         if self.spark.catalog.databaseExists(serving):
-            for view in self.spark.sql(f"SHOW VIEWS IN {serving}").where("NOT isTemporary").collect():
-                self.spark.sql(f"DROP VIEW IF EXISTS {serving}.{_name(view.viewName)}")
-            self.spark.sql(f"DROP SCHEMA {serving} RESTRICT")
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.view}")
+            own = Folder(self.spark, _schema_folder(self.serving_schema, self.store.folder))
+            location = self.spark.catalog.getDatabase(serving).locationUri
+            if unquote(location) == unquote(own.uri) and not own.names():
+                for view in self.spark.sql(f"SHOW VIEWS IN {serving}").where("NOT isTemporary").collect():
+                    self.spark.sql(f"DROP VIEW IF EXISTS {serving}.{_name(view.viewName)}")
+                self.spark.sql(f"DROP SCHEMA {serving} RESTRICT")
         for table in (self.table, self.registry):
             if self.spark.catalog.tableExists(table):
                 if self.spark.catalog.getTable(table).tableType != "EXTERNAL":

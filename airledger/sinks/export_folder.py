@@ -1,19 +1,12 @@
 """Writing backups of the node tree as a folder of ``<export_id>.json`` files."""
 
-import posixpath
-
 from pyspark.sql import DataFrame
 
-from airledger.folders import Folder, WorkFolder
-from airledger.sinks.task_files import StagedFiles
+from airledger.sinks.task_files import staging_area
 
 
 def write_exports(exports: DataFrame, folder: str) -> None:
     """Write each ``body`` as one file. A missing body gives a blank file, which readers set aside."""
-    spark = exports.sparkSession
-    staging = WorkFolder(spark, folder, "_staging")
-    staging.create()
-    files = StagedFiles(Folder(spark, folder).uri, posixpath.basename(staging.path))
 
     def write_files(batches):
         for batch in batches:
@@ -21,8 +14,6 @@ def write_exports(exports: DataFrame, folder: str) -> None:
                 files.publish(files.stage(f"{export['body'] or ''}\n"), f"{export['export_id']}.json")
             yield batch.select(["export_id"])
 
-    try:
+    with staging_area(exports.sparkSession, folder) as files:
         written = exports.select("export_id", "body").mapInArrow(write_files, "export_id bigint")
         written.write.format("noop").mode("append").save()
-    finally:
-        staging.remove()

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from airledger.folders import Journal
 from airledger.schemas import STATION_READINGS
+from airledger.session import setting
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def write_station_folders(routed_rows: DataFrame, folder: str) -> str:
@@ -28,6 +31,8 @@ def read_station_folders(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the folder's latest complete export."""
     journal = Journal(spark, f"{folder}/_journal")
     name = journal.read(journal.length())["export"]
-    rows = spark.read.schema(f"{STATION_READINGS}, station string").parquet(f"{folder}/{name}")
+    # Spark would otherwise start a task for each station's folder, just to list it.
+    with setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        rows = spark.read.schema(f"{STATION_READINGS}, station string").parquet(f"{folder}/{name}")
     # Spark gives the empty name the folder of null, and no station is null.
     return rows.withColumn("station", F.coalesce("station", F.lit("")))

@@ -44,6 +44,7 @@ class StationStore:
         self.quarantine = Table(spark, f"{folder}/rejected_station_rows", REJECTED_ROWS)
         self.load_report = Table(spark, f"{folder}/station_load_report", LOAD_REPORT)
         self._marks = Table(spark, f"{folder}/station_marks", MARKS)
+        self.tables = [self.rows, self.progress, self.quarantine, self.load_report, self._marks]
 
     def marks(self) -> DataFrame:
         """Each sensor's newest time and greatest id.
@@ -83,6 +84,7 @@ class NodeStore:
         self.spark, self.folder = spark, folder
         self.readings = Table(spark, f"{folder}/readings", READINGS)
         self.cursors = Table(spark, f"{folder}/sync_cursor", CURSOR)
+        self.tables = [self.readings, self.cursors]
 
     def cursor(self) -> Cursor | None:
         return live_cursor(self.cursors.read())

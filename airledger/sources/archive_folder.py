@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from airledger.folders import Folder
 from airledger.functions.evaluation import once
 from airledger.operators.joins import attach
-from airledger.session import materialize
+from airledger.session import materialize, spread
 from airledger.sinks.task_files import LINE_END, NAME_BREAK
 
 # A volume stays within the number of rows that a spreadsheet can open.
@@ -65,7 +65,7 @@ def scan_archive(spark: SparkSession, folder: str) -> ArchiveScan:
         .withColumn("shift", F.sum("size").over(so_far) - F.col("size") - F.col("first_serial") + 1)
     )
 
-    placed = attach(raw, splits.select(*split_key, "file_name", "shift"), split_key, spread_by="serial")
+    placed = attach(spread(raw), splits.select(*split_key, "file_name", "shift"), split_key, spread_by="serial")
     volumes = splits.groupBy("file_name", "stored_name", "volume", "file_size").agg(F.sum("size").alias("size"))
     last_volume = F.struct(
         F.col("volume").alias("last_volume"),

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.schemas import INPUT_TABLES
+from airledger.session import REQUIRED_SETTINGS
 
 
 @dataclass(frozen=True)
@@ -15,6 +16,10 @@ class Dataset:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        for name, value in REQUIRED_SETTINGS.items():
+            self.spark.conf.set(name, value)
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

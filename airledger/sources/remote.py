@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from airledger.folders import Folder
 from airledger.operators import requests as asking
 from airledger.operators import responses
-from airledger.operators.ordering import number_globally
 from airledger.schemas import API_RESPONSES
 from airledger.session import materialize
 from airledger.sources.transport import OUTCOME_COLUMNS, Transport, send_all
@@ -45,11 +44,14 @@ class RemoteService:
             final = landed.where("unix_millis(fetched_at) >= end_ms").join(requests, _REQUEST, "left_semi")
             requests = requests.join(responses.classify_responses(final).where("reason IS NULL"), _REQUEST, "left_anti")
 
-        response_id = F.col("place") + (last_id or 0)
-        numbered = number_globally(requests, _REQUEST, "place").withColumn("response_id", response_id)
+        dealt = requests.repartition(self.connections, *_REQUEST).sortWithinPartitions("start_ms", *_REQUEST)
+        # The connections take turns at the ids, so that later requests get greater ones.
+        turn = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+        response_id = (last_id or 0) + 1 + turn * self.connections + F.spark_partition_id()
+        numbered = dealt.withColumn("response_id", response_id)
         kept = numbered.select("response_id", *_REQUEST).schema
         send = partial(send_all, transport=self.transport, pause_seconds=self.pause_seconds, kept_columns=kept.names)
-        outcomes = numbered.repartition(self.connections, "place").mapInArrow(send, f"{kept.toDDL()}, {OUTCOME_COLUMNS}")
+        outcomes = numbered.mapInArrow(send, f"{kept.toDDL()}, {OUTCOME_COLUMNS}")
         timed = outcomes.withColumn("fetched_at", F.timestamp_micros("fetched_us"))
         timed.to(landed.schema).write.mode("append").parquet(self.landing_folder)
         return self.landed().where(F.col("response_id") > (last_id or 0))

@@ -1 +1,6 @@
-"""Structured Streaming jobs that keep stored tables and archives current."""
+"""Structured Streaming jobs that keep stored tables and archives current.
+
+Points and corrections may come any time late, so no watermark could ever release their state. Jobs that
+need state per point therefore keep it in day-partitioned tables instead of the state store, and a batch
+reads only the days that it touches. Each job keeps its tables and its checkpoint under one folder.
+"""

@@ -18,7 +18,9 @@ log = logging.getLogger(__name__)
 POLL_SECONDS = 120
 
 
-def run_node_sync(nodes: DataFrame, store: NodeStore, every_seconds: int | None = None, stop: Event | None = None) -> None:
+def run_node_sync(
+    nodes: DataFrame, store: NodeStore, every_seconds: int | None = None, stop: Event | None = None
+) -> None:
     """Run the sync until caught up or, with an interval, until stopped. It is restarted after a failure."""
     stop = stop or Event()
 

@@ -34,14 +34,14 @@ class DownloadProgressStream:
 
     def start(self, responses: DataFrame, sessions: DataFrame, every_seconds: int | None = None) -> StreamingQuery:
         ranged = responses.where("endpoint = 'measurements'").dropna(subset=self.requests.key)
-        outcomes = classify_responses(ranged).selectExpr(
+        return start_batches(ranged, lambda batch: self.merge(batch, sessions), self._checkpoint, every_seconds)
+
+    def merge(self, responses: DataFrame, sessions: DataFrame) -> None:
+        outcomes = classify_responses(responses).selectExpr(
             *self.requests.key,
             "reason IS NULL AS is_good",
             "reason IS NULL AND try_variant_get(document, '$[0]') IS NOT NULL AS has_points",
         )
-        return start_batches(outcomes, lambda batch: self.merge(batch, sessions), self._checkpoint, every_seconds)
-
-    def merge(self, outcomes: DataFrame, sessions: DataFrame) -> None:
         best = [F.bool_or(name).alias(name) for name in ("is_good", "has_points")]
         touched = self.requests.accumulate(outcomes.groupBy(self.requests.key).agg(*best), *best)
         windows = (

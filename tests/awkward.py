@@ -16,6 +16,7 @@ OFFSETS = [0, 0, 0, 1, -1, 999, 30 * SECOND, -30 * SECOND, 30 * SECOND + 1, MINU
 HOURS = [0, 1, 2, 4, 12, 13, 24, 25, 29, 30, 36, 48, 49]
 SLOT_VALUES = [None, 0, 1.5, -3, "", " 7", "1,5", "1e", "-Infinity", "infinity", "NaN", ".5x", "0x10", True, [1], {}]
 DATES = [None, "", " ", "0", 0, 0.0, False, True, "false", 1741000000000, "2025-03-01T00:00:00Z", [], {"a": 1}]
+STORED_DATES = [None, "2025-03-09T02:30:00.25Z", "2025-02-30T00:00:00Z", "1741000000000", "174100000000", "x"]
 BROKEN_BODIES = [None, "", "null", "[]", "{}", "[] x", "{} {}", "[NaN", '[{"time":1', "<html>", "7", '"[]"']
 
 
@@ -43,16 +44,13 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "nodes": [{"node_key": key, "payload": _payload_text(random)} for key in random.sample(keys, 700)],
         "node_exports": _exports(random, keys),
         "readings": [
-            {"node_key": key, "observed_at": random.choice(_STORED_DATES), "pm25": random.choice(VALUES)}
+            {"node_key": key, "observed_at": random.choice(STORED_DATES), "pm25": random.choice(VALUES)}
             for key in random.sample(keys, 150)
         ],
         "sync_cursor": [{"id": 9, "last_key": None}, {"id": 4, "last_key": "A50"}],
     }
 
 
-_STORED_DATES = [None, "2025-03-09T02:30:00.25Z", "2025-02-30T00:00:00Z", "1741000000000", "174100000000", "x"]
-
-
 def _time(random: Random, hours=HOURS) -> int:
     return T0 + random.choice(hours) * HOUR + random.choice(OFFSETS)
 
@@ -109,8 +107,8 @@ def _points(random: Random, sessions: list[dict], streams: list[dict]) -> list[d
     for seq in range(6000):
         stream = random.choice(streams)
         name = sensors.get(stream["session_id"], "a") if random.random() < 0.97 else random.choice(SENSORS)
-        fetched_ms = T0 + seq // 1500 * 12 * HOUR
-        points.append(point(seq, stream["stream_id"] or 5555, _point_time(random), random.choice(VALUES), name, fetched_ms))
+        stream_id, fetched_ms = stream["stream_id"] or 5555, T0 + seq // 1500 * 12 * HOUR
+        points.append(point(seq, stream_id, _point_time(random), random.choice(VALUES), name, fetched_ms))
     points += random.sample(points, 300)
     random.shuffle(points)
     return points
@@ -125,23 +123,15 @@ def _responses(random: Random, sessions: list[dict], streams: list[dict]) -> lis
 
     bounds = [T0, str(T0), -5, 1.5, None, "2025-03-08T00:00:00.1239Z", "2025-13-01T00:00:00Z", "2025-03-08T00:00:00"]
     texts, lists = ["x", "", None], [[], [1, None], None, {"a": 1}]
+
+    def listed() -> dict:
+        return pick(id=[1, "2", 2.5], title=[*texts, 5], start_datetime=bounds, end_datetime=bounds, streams=lists)
+
     bodies = {
         "measurements": lambda: elements(
             lambda: pick(time=[_point_time(random)] * 8 + [str(T0), 1.5], value=VALUES + ["4", "NaN", True, 7])
         ),
-        "sessions": lambda: pick(
-            sessions=[
-                None,
-                *[
-                    elements(
-                        lambda: pick(
-                            id=[1, "2", 2.5], title=[*texts, 5], start_datetime=bounds, end_datetime=bounds, streams=lists
-                        )
-                    )
-                ]
-                * 5,
-            ]
-        ),
+        "sessions": lambda: pick(sessions=[None] + [elements(listed)] * 5),
         "streams": lambda: pick(
             username=texts,
             latitude=[*COORDINATES, 3.25, True],

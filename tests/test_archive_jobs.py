@@ -129,12 +129,14 @@ def test_compaction_writes_clean_files_and_is_stable(spark, folder, tmp_path):
     assert tuples(compact_lines(clean)) == tuples(clean)
 
 
-def test_task_that_runs_again_after_publishing_gives_the_same_file(folder):
+def test_task_that_runs_again_after_publishing_gives_the_same_file_and_replaces_no_other(folder):
     (folder / "_staging").mkdir()
     (folder / NAME).write_bytes(b"old\r\n")
     files = StagedFiles(folder.as_uri(), "_staging")
     for _ in range(2):
         staged = files.stage("new\r\n", after=NAME, kept_bytes=5)
-        files.publish(staged, NAME)
-        files.publish(staged, NAME)
+        files.publish(staged, NAME, kept_bytes=5)
+        files.publish(staged, NAME, kept_bytes=5)
+    with pytest.raises(FileExistsError):
+        files.publish(files.stage("other\r\n"), NAME)
     assert (folder / NAME).read_bytes() == b"old\r\nnew\r\n"

@@ -98,8 +98,8 @@ def test_rounding_agrees_with_exact_decimal_arithmetic(spark, precision, scale):
 
     data_type, expected = f"decimal({precision},{scale})", [*map(exactly, values), None, None, None]
     values += [1e300, -math.inf, math.nan]
-    assert evaluate(spark, lambda _: numbers.to_decimal("value", data_type), values, pa.float64()) == expected
-    overflows = evaluate(spark, lambda _: numbers.overflows("value", data_type), values, pa.float64())
+    assert evaluate(spark, lambda value: numbers.to_decimal(value, data_type), values, pa.float64()) == expected
+    overflows = evaluate(spark, lambda value: numbers.overflows(value, data_type), values, pa.float64())
     assert overflows == [value is None for value in expected]
 
 

@@ -29,7 +29,8 @@ def test_imputation_beats_the_median_and_never_sees_held_out_values(sample):
     estimates = imputation.impute(rows)
     errors = report_errors("test", estimates.where("held_out"), "pm25", "estimate", "baseline")
     assert errors["estimate"] < 0.4 * errors["baseline"]
-    wanted = """SELECT sensor_id, make_timestamp(epoch_us(measured_at)) AS measured_at, pm25 IS NOT NULL AS held_out, pm25
+    wanted = """SELECT sensor_id, make_timestamp(epoch_us(measured_at)) AS measured_at,
+            pm25 IS NOT NULL AS held_out, pm25
         FROM station_readings WHERE (pm1 > 0 OR pm10 > 0) AND (pm25 IS NULL OR pm25 > 0 AND id % 5 = 0)"""
     assert_matches_sql(estimates.where("estimate >= 0").drop("estimate", "baseline"), wanted, sample.folder)
 
@@ -50,8 +51,9 @@ def test_forecast_beats_both_baselines_and_never_looks_ahead(sample):
     assert_matches_sql(forecasts.where("forecast >= 0").drop("forecast", "training_mean"), wanted, sample.folder)
 
     cut = "TIMESTAMP '2025-03-07 00:00:00Z'"
-    altered = forecast.forecast_hours(rows.withColumn("pm25", F.expr(f"if(measured_at >= {cut} AND pm25 > 0, 500, pm25)")), learning.FORECAST_FROM)
-    first, second = (tuples(result.where(f"hour_start <= {cut}"), "sum(forecast)")[0] for result in (forecasts, altered))
+    other_future = rows.withColumn("pm25", F.expr(f"if(measured_at >= {cut} AND pm25 > 0, 500, pm25)"))
+    results = forecasts, forecast.forecast_hours(other_future, learning.FORECAST_FROM)
+    first, second = (tuples(result.where(f"hour_start <= {cut}"), "sum(forecast)")[0] for result in results)
     assert first == pytest.approx(second, rel=1e-9)
 
 
@@ -67,7 +69,8 @@ def test_streams_are_recognised_from_their_values(sample):
 
 def test_every_daily_profile_is_nearest_to_its_own_cluster(sample):
     rows = sample["station_readings"]
-    clustered = records(daily_shapes.cluster_profiles(rows).join(daily_shapes.daily_profiles(rows), ["sensor_id", "peak_hour"]))
+    shapes = daily_shapes.daily_profiles(rows).drop("peak_hour")
+    clustered = records(daily_shapes.cluster_profiles(rows).join(shapes, "sensor_id"))
     profiles, labels = (np.array([row[name] for row in clustered]) for name in ("profile", "cluster_no"))
     centres = np.array([profiles[labels == number].mean(axis=0) for number in range(4)])
     distances = np.linalg.norm(profiles[:, None] - centres, axis=2)
@@ -78,7 +81,7 @@ def test_every_daily_profile_is_nearest_to_its_own_cluster(sample):
 
 def test_fewer_distinct_profiles_give_fewer_clusters(spark):
     shapes = {"flat": lambda _: 0.1, "also_flat": lambda _: 0.7, "peaked": lambda hour: 9 if hour in (3, 5) else 1}
-    rows = [stored(hour, T0 + hour * HOUR, name, pm25=shape(hour)) for name, shape in shapes.items() for hour in range(24)]
+    rows = [stored(h, T0 + h * HOUR, name, pm25=shape(h)) for name, shape in shapes.items() for h in range(24)]
     clustered = daily_shapes.cluster_profiles(frame(spark, "station_readings", [*rows, stored(1, T0, "short", pm25=1)]))
     also_flat, flat, peaked = tuples(clustered)
     assert also_flat[1:] == flat[1:] == (1 - peaked[1], 0, 0) and peaked[2:] == (3, 0)
@@ -87,7 +90,8 @@ def test_fewer_distinct_profiles_give_fewer_clusters(spark):
 @pytest.mark.parametrize("max_task_links", [calibration.MAX_TASK_LINKS, 2])
 def test_calibration_matches_the_exact_solution_in_a_task_and_distributed(spark, max_task_links):
     random = Random(6)
-    links = [(a, b, random.uniform(-50, 50)) for a, b in [(0, 1), (0, 2), (1, 2), (2, 3), (3, 4), (5, 6)]] + [(7, 8, 0.0)]
+    pairs = [(0, 1), (0, 2), (1, 2), (2, 3), (3, 4), (5, 6)]
+    links = [(a, b, random.uniform(-50, 50)) for a, b in pairs] + [(7, 8, 0.0)]
     incidence = np.zeros((len(links), 9))
     for row, (a, b, _) in enumerate(links):
         incidence[row, [a, b]] = 1, -1
@@ -103,7 +107,8 @@ def test_planted_column_swap_is_found_and_repaired_once(spark, tmp_path):
         endings = ["PM1", "F", "PM2.5", "PM10", "RH"]
         named += [stream | {"sensor_name": f"Kit-{ending}"} for stream, ending in zip(streams(number), endings)]
         for hour in range(96):
-            values = {metric: round(level * random.uniform(0.9, 1.1), 2) for metric, level in zip(METRICS, (5, 70, 9, 14, 55))}
+            levels = zip(METRICS, (5, 70, 9, 14, 55))
+            values = {metric: round(level * random.uniform(0.9, 1.1), 2) for metric, level in levels}
             if hour >= 48:
                 sent = enumerate(values.values(), start=100 * number + 1)
                 points += [point(1000 * hour + stream, stream, T0 + hour * HOUR, val, name) for stream, val in sent]
@@ -135,7 +140,8 @@ def test_drifting_station_ranks_above_a_shared_haze_and_a_constant_bias(spark):
         for hour in range(96)
     ]
     sensors = frame(spark, "sensors", [sensor(name) for name in names])
-    ranked = tuples(drift.score_drift(frame(spark, "station_readings", rows), sensors), "drift_rank", "sensor_id", "drift_pct")
+    scores = drift.score_drift(frame(spark, "station_readings", rows), sensors)
+    ranked = tuples(scores, "drift_rank", "sensor_id", "drift_pct")
     assert ranked[0] == (1, "s3", pytest.approx(33, abs=6)) and all(abs(pct) < 8 for _, _, pct in ranked[1:])
 
 

@@ -88,7 +88,7 @@ def answers(tmp_path):
 @pytest.fixture
 def remote(spark, tmp_path):
     base = (tmp_path / "answers").as_uri()
-    paths = {"sessions": "{sensor_id}-{year_start}", "streams": "{session_id}", "measurements": "{stream_id}-{start_ms}"}
+    paths = dict(sessions="{sensor_id}-{year_start}", streams="{session_id}", measurements="{stream_id}-{start_ms}")
     transport = HttpTransport({endpoint: f"{base}/{path}" for endpoint, path in paths.items()})
     return RemoteService(spark, transport, str(tmp_path / "landing"), connections=1, pause_seconds=0.05)
 
@@ -102,7 +102,8 @@ def test_fetch_pauses_lands_failures_and_asks_again_only_for_those(data, remote,
     landed = remote.fetch(requests)
     windows = [(0, 12), (12, 24), (24, 30)]
     expected = [(stream, *window, status) for stream, status in ((101, 200), (102, None)) for window in windows]
-    assert tuples(landed, "stream_id", f"(start_ms - {T0}) / {HOUR}", f"(end_ms - {T0}) / {HOUR}", "http_status") == expected
+    bounds = (f"({bound} - {T0}) / {HOUR}" for bound in ("start_ms", "end_ms"))
+    assert tuples(landed, "stream_id", *bounds, "http_status") == expected
     times = [seconds for (seconds,) in tuples(landed, "double(fetched_at)")]
     assert times[0] > started and all(later - earlier > 0.049 for earlier, later in zip(times, times[1:]))
     assert tuples(remote.fetch(requests), "response_id", "stream_id") == [(7, 102), (8, 102), (9, 102)]

@@ -9,9 +9,14 @@ from pyspark.errors import StreamingQueryException
 from airledger.operators.sessions import chosen_sessions
 from airledger.plans import streams_sql
 from airledger.session import scratch_scope
-from airledger.streaming import batches, points
+from airledger.streaming import batches
+from airledger.streaming.activity import ActivityStream
 from airledger.streaming.archives import SessionArchiveStream
+from airledger.streaming.first_seen import FirstSeenStream
+from airledger.streaming.hourly_stats import HourlyStatsStream
 from airledger.streaming.progress import DownloadProgressStream
+from airledger.streaming.station_rows import StationRowStream
+from airledger.streaming.status import SensorStatusStream
 from tests.awkward import awkward_tables
 from tests.building import NOW, T0, dataset, land, point, sensor, session, streams
 from tests.comparing import assert_matches_sql, tuples
@@ -36,7 +41,8 @@ def feed(spark, tmp_path):
         polls = sorted({row["fetched_at"] for row in rows})
         files = [rows[part::3] for part in range(3)]
         if in_poll_order:
-            files = [[row for row in rows if row["fetched_at"] in group] for group in (polls[:1], polls[1:3], polls[3:])]
+            groups = polls[:1], polls[1:3], polls[3:]
+            files = [[row for row in rows if row["fetched_at"] in group] for group in groups]
         data = dataset(spark, tmp_path, **tables, **{table: files[0]})
         stream = data.stream(table, files_per_batch=1)
         start(stream, data).awaitTermination()
@@ -51,7 +57,7 @@ def feed(spark, tmp_path):
 
 
 def test_station_rows(spark, tmp_path, feed):
-    job = points.StationRowStream(spark, str(tmp_path / "job"))
+    job = StationRowStream(spark, str(tmp_path / "job"))
 
     def start(stream, data):
         return job.start(stream, chosen_sessions(data["sensors"], data["sessions"], NOW), data["session_streams"])
@@ -62,8 +68,12 @@ def test_station_rows(spark, tmp_path, feed):
 
 def test_correction_moves_a_row_into_and_out_of_the_quarantine(spark, tmp_path):
     data = dataset(spark, tmp_path, sensors=[sensor()], sessions=[session()], session_streams=streams())
-    job = points.StationRowStream(spark, str(tmp_path / "job"))
-    steps = [(point(1, 102, T0, 7.0), [(None, 7)], 0), (point(2, 101, T0, 1e9), [], 1), (point(3, 101, T0, 2.0), [(2, 7)], 0)]
+    job = StationRowStream(spark, str(tmp_path / "job"))
+    steps = [
+        (point(1, 102, T0, 7.0), [(None, 7)], 0),
+        (point(2, 101, T0, 1e9), [], 1),
+        (point(3, 101, T0, 2.0), [(2, 7)], 0),
+    ]
     for arrival, rows, quarantined in steps:
         land(data, "measurements", [arrival])
         job.start(data.stream("measurements"), data["sessions"], data["session_streams"]).awaitTermination()
@@ -71,13 +81,13 @@ def test_correction_moves_a_row_into_and_out_of_the_quarantine(spark, tmp_path):
 
 
 def test_hourly_stats(spark, tmp_path, feed):
-    job = points.HourlyStatsStream(spark, str(tmp_path / "job"))
+    job = HourlyStatsStream(spark, str(tmp_path / "job"))
     data = feed(lambda stream, _: job.start(stream))
     assert_matches_sql(job.stats.read(), streams_sql.STREAM_HOURLY_STATS, data.folder)
 
 
 def test_first_seen_points(spark, tmp_path, feed):
-    job = points.FirstSeenStream(spark, str(tmp_path / "job"))
+    job = FirstSeenStream(spark, str(tmp_path / "job"))
     data = feed(lambda stream, _: job.start(stream), in_poll_order=True)
     assert_matches_sql(job.points.read(), streams_sql.STREAM_FIRST_SEEN_POINTS, data.folder)
     untimely = """SELECT DISTINCT seq FROM measurements
@@ -86,14 +96,14 @@ def test_first_seen_points(spark, tmp_path, feed):
 
 
 def test_activity_periods(spark, tmp_path, feed):
-    job = points.ActivityStream(spark, str(tmp_path / "job"))
+    job = ActivityStream(spark, str(tmp_path / "job"))
     data = feed(lambda stream, _: job.start(stream))
     assert_matches_sql(job.periods.read(), streams_sql.STREAM_ACTIVITY_PERIODS, data.folder)
 
 
 def test_sensor_status(spark, tmp_path, feed):
-    job = points.SensorStatusStream(spark, str(tmp_path / "job"))
-    data = feed(lambda stream, data: job.start(stream, data["sensors"], lambda: NOW))
+    job = SensorStatusStream(spark, str(tmp_path / "job"), clock=lambda: NOW)
+    data = feed(lambda stream, data: job.start(stream, data["sensors"]))
     assert_matches_sql(job.status.read(), streams_sql.STREAM_SENSOR_STATUS, data.folder)
 
 

@@ -34,7 +34,9 @@ def data(spark, tmp_path):
         session_streams=streams(),
         measurements=[point(1, 101, T0 + 5, 1.0)],
         download_progress=[{"session_id": 1, "sensor_id": "s1", "next_start_ms": T0 + DAY}],
-        station_readings=[stored(1, T0 + 1, name, "屋上 🌫", latitude="1.23456789", **VALUES) for name in ("s1", "s2", "x")],
+        station_readings=[
+            stored(1, T0 + 1, name, "屋上 🌫", latitude="1.23456789", **VALUES) for name in ("s1", "s2", "x")
+        ],
     )
 
 
@@ -61,7 +63,7 @@ def test_views_show_later_writes_and_survive_truncation(spark, data, store, cata
 
 
 def test_insert_enforces_constraints_and_fills_defaults(spark, store):
-    given = [stored(0, T0 + 1), stored(0, T0 + 2), stored(0, T0 + 2), stored(0, T0 + 3, session_name=None), stored(0, T0)]
+    given = [stored(0, T0 + offset) for offset in (0, 1, 2, 2)] + [stored(0, T0 + 3, session_name=None)]
     rows = frame(spark, "station_readings", given).select("sensor_id", "session_name", "measured_at")
     assert tuples(maintenance.insert_rows(store, rows, NOW), "reason") == [("null_required",)] + [("repeated_key",)] * 3
     added = tuples(store.rows.read().where("id > 1"), "id", "latitude", "pm1", "created_at")
@@ -78,6 +80,17 @@ def test_rebuild_gives_the_same_state_from_any_start(spark, data, store, catalog
     assert spark.table(catalog.table).schema["latitude"].metadata["CURRENT_DEFAULT"] == "0"
 
 
+def test_drop_removes_its_own_serving_schema_but_not_a_foreign_one(spark, data, catalog, tmp_path):
+    catalog.publish(data.path("sensors"))
+    catalog.drop()
+    assert not spark.catalog.databaseExists(catalog.serving_schema) and not spark.catalog.tableExists(catalog.table)
+    spark.sql(f"CREATE SCHEMA {catalog.serving_schema} LOCATION '{tmp_path}/foreign'")
+    catalog.publish(data.path("sensors"))
+    catalog.drop()
+    assert (tmp_path / "foreign").exists() and not spark.catalog.tableExists(catalog.view)
+    assert catalog.store.rows.read().count() == 3
+
+
 def test_repairs_are_applied_once_even_after_a_stop(data, store):
     sensors = miswired_sensors(data["sensors"])
     with failing(store.rows, "overwrite", after=1), pytest.raises(Stop):

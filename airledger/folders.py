@@ -1,6 +1,7 @@
 """Small file operations through Hadoop, so that they work wherever Spark can read and write."""
 
 import json
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -20,7 +21,8 @@ class Folder:
     @property
     def uri(self) -> str:
         """The folder's full address, which means the same on every machine."""
-        return self._fs.makeQualified(self._at("")).toUri().toASCIIString()
+        address = self._fs.makeQualified(self._at("")).toUri()
+        return f"{address.getScheme()}://{address.getAuthority() or ''}{quote(address.getPath())}"
 
     def create(self) -> None:
         self._fs.mkdirs(self._at(""))

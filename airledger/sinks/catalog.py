@@ -5,7 +5,6 @@ through the store, which keeps the catalog in step.
 """
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -111,8 +110,8 @@ class StationCatalog:
         if self.spark.catalog.databaseExists(serving):
             self.spark.sql(f"DROP VIEW IF EXISTS {self.view}")
             own = Folder(self.spark, _schema_folder(self.serving_schema, self.store.folder))
-            location = self.spark.catalog.getDatabase(serving).locationUri
-            if unquote(location) == unquote(own.uri) and not own.names():
+            actual = Folder(self.spark, self.spark.catalog.getDatabase(serving).locationUri)
+            if actual.uri == own.uri and not own.names():
                 for view in self.spark.sql(f"SHOW VIEWS IN {serving}").where("NOT isTemporary").collect():
                     self.spark.sql(f"DROP VIEW IF EXISTS {serving}.{_name(view.viewName)}")
                 self.spark.sql(f"DROP SCHEMA {serving} RESTRICT")

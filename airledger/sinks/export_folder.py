@@ -11,7 +11,8 @@ def write_exports(exports: DataFrame, folder: str) -> None:
     def write_files(batches):
         for batch in batches:
             for export in batch.to_pylist():
-                files.publish(files.stage(f"{export['body'] or ''}\n"), f"{export['export_id']}.json")
+                staged, _ = files.stage(f"{export['body'] or ''}\n")
+                files.publish(staged, f"{export['export_id']}.json")
             yield batch.select(["export_id"])
 
     with staging_area(exports.sparkSession, folder) as files:

@@ -127,7 +127,7 @@ class Table:
         """Insert rows or overwrite them by key, and return them.
 
         Stored rows that equal a row of ``delete`` in all its columns are removed in the same step.
-        Only partitions that lose a row are rewritten; the others just gain files.
+        Only the folders that lose a row are rewritten.
         """
         state, written = self.state(), self._write(rows)
         if delete is None:
@@ -136,11 +136,11 @@ class Table:
         else:
             stale = delete.unionByName(self._load(written).select(delete.columns))
             exposed = state.pieces and _within(state.pieces, self._partitions_of(stale))
-        hit = exposed and self._partitions_of(self._load(exposed).join(stale, stale.columns, "left_semi"))
-        kept = self._write(self._load(_within(exposed, hit)).join(stale, stale.columns, "left_anti")) if hit else []
+        hit = self._pieces_holding(stale, exposed)
+        kept = self._write(self._load(hit).join(stale, stale.columns, "left_anti")) if hit else []
         if hit or written:
             last_removal = state.version + 1 if hit and delete is not None else state.last_removal
-            pieces = _outside(state.pieces, hit) + kept + written
+            pieces = sorted(set(state.pieces) - set(hit)) + kept + written
             self._publish(state, tags, pieces=pieces, written=written, last_removal=last_removal)
             self.compact()
         return self._load(written)
@@ -162,7 +162,8 @@ class Table:
         split = {part for part, pieces in Counter(piece.part for piece in state.pieces).items() if pieces > max_pieces}
         if split:
             merged = self._write(self._load(_within(state.pieces, split)))
-            self._publish(state, pieces=_outside(state.pieces, split) + merged, written=[])
+            others = [piece for piece in state.pieces if piece.part not in split]
+            self._publish(state, pieces=others + merged, written=[])
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced rows and of writes that were never published."""
@@ -183,6 +184,13 @@ class Table:
         distinct = rows.select(self._partition()).distinct()
         return {row.part for row in distinct.selectExpr("string(part) AS part").collect()}
 
+    def _pieces_holding(self, keys: DataFrame, pieces: Pieces) -> Pieces:
+        if not pieces:
+            return []
+        files = self._load(pieces).select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "left_semi")
+        levels = (F.regexp_extract("file_path", r"write_id=(\w+)/part=([^/]+)/[^/]+$", level) for level in (1, 2))
+        return [Piece(*row) for row in files.select("file_path").distinct().select(*levels).distinct().collect()]
+
     def _folder(self, piece: Piece) -> str:
         return f"{self.data_path}/write_id={piece.write_id}/part={piece.part}"
 
@@ -215,10 +223,6 @@ def _within(pieces: Pieces, partitions: Collection[str]) -> Pieces:
     return [piece for piece in pieces if piece.part in partitions]
 
 
-def _outside(pieces: Pieces, partitions: Collection[str]) -> Pieces:
-    return [piece for piece in pieces if piece.part not in partitions]
-
-
 def _set_catalog_partitions(spark: SparkSession, name: str, pieces: Pieces) -> None:
     listed = spark.sql(f"SHOW PARTITIONS {name}").collect()
     present = {Piece(*(level.split("=")[1] for level in row.partition.split("/"))) for row in listed}

@@ -6,18 +6,25 @@ volumes ``<name>.1``, ``<name>.2`` and so on, so that no task has to write a who
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.folders import Folder
 from airledger.functions.evaluation import once
 from airledger.operators.joins import attach
+from airledger.operators.ordering import first_per
 from airledger.session import materialize, spread
 from airledger.sinks.task_files import LINE_END, NAME_BREAK
 
 # A volume stays within the number of rows that a spreadsheet can open.
 VOLUME_LINES = 1_000_000
 
+# The fingerprint of an empty folder.
+NO_FILES = 0
+
+# Where an archive ends: its encoded name and its length, and its last volume's number and size.
+TAIL_COLUMNS = ("stored_name", "line_count", "last_volume", "last_volume_lines", "last_volume_bytes")
+
 
 def _percent_decode(text: Column) -> Column:
     return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
@@ -28,12 +35,24 @@ def decode_name(stored_name: Column) -> Column:
     return F.coalesce(_percent_decode(F.replace(stored_name, F.lit(NAME_BREAK))), stored_name)
 
 
-class ArchiveScan(NamedTuple):
-    """A folder at one moment.
+def _reader(spark: SparkSession, folder: str) -> DataFrameReader:
+    Folder(spark, folder).create()
+    return spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.[0-9]*}")
+
+
+def fingerprint(spark: SparkSession, folder: str) -> int:
+    """A number that changes when any archive is added, removed or written to. No file is opened for it."""
+    files = _reader(spark, folder).format("binaryFile").load(folder)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or NO_FILES
 
-    ``lines`` has ``file_name``, ``line_no`` and ``line``. ``tails`` tells where each archive ends: its
-    ``stored_name`` and ``line_count``, and its last volume's number, lines and bytes.
-    """
+
+def tails_of(volumes: DataFrame) -> DataFrame:
+    """Each archive's last volume, given rows with the `TAIL_COLUMNS` that would hold if theirs were the last."""
+    return first_per(volumes.select("file_name", *TAIL_COLUMNS), ["file_name"], F.desc("line_count"))
+
+
+class ArchiveScan(NamedTuple):
+    """A folder at one moment: its ``file_name``, ``line_no`` and ``line`` rows, and each archive's tail."""
 
     lines: DataFrame
     tails: DataFrame
@@ -41,8 +60,7 @@ class ArchiveScan(NamedTuple):
 
 def scan_archive(spark: SparkSession, folder: str) -> ArchiveScan:
     """Read all archives in parallel splits, and number the lines from the sizes of the splits."""
-    Folder(spark, folder).create()
-    text = spark.read.text(folder, lineSep=LINE_END, recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.[0-9]*}")
+    text = _reader(spark, folder).text(folder, lineSep=LINE_END)
     split_key = ["file_path", "file_block_start"]
     raw = materialize(
         text.select(
@@ -62,19 +80,14 @@ def scan_archive(spark: SparkSession, folder: str) -> ArchiveScan:
         .withColumn("stored_name", once(stored_name))
         .where("stored_name != ''")
         .withColumns({"file_name": decode_name(F.col("stored_name")), "volume": volume})
-        .withColumn("shift", F.sum("size").over(so_far) - F.col("size") - F.col("first_serial") + 1)
+        .withColumn("line_count", F.sum("size").over(so_far))
     )
 
-    placed = attach(spread(raw), splits.select(*split_key, "file_name", "shift"), split_key, spread_by="serial")
-    volumes = splits.groupBy("file_name", "stored_name", "volume", "file_size").agg(F.sum("size").alias("size"))
-    last_volume = F.struct(
-        F.col("volume").alias("last_volume"),
-        "stored_name",
-        F.col("size").alias("last_volume_lines"),
-        F.col("file_size").alias("last_volume_bytes"),
-    )
-    tails = volumes.groupBy("file_name").agg(F.sum("size").alias("line_count"), F.max(last_volume).alias("last"))
-    return ArchiveScan(
-        placed.select("file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line"),
-        tails.select("file_name", "line_count", "last.*"),
+    shifts = splits.selectExpr(*split_key, "file_name", "line_count - size + 1 - first_serial AS shift")
+    placed = attach(spread(raw), shifts, split_key, spread_by="serial")
+    volumes = splits.groupBy("file_name", "stored_name", F.col("volume").alias("last_volume")).agg(
+        F.max("line_count").alias("line_count"),
+        F.sum("size").alias("last_volume_lines"),
+        F.max("file_size").alias("last_volume_bytes"),
     )
+    return ArchiveScan(placed.selectExpr("file_name", "serial + shift AS line_no", "line"), tails_of(volumes))

@@ -65,8 +65,8 @@ def folder(tmp_path) -> Path:
 
 def test_new_file_has_the_exact_format_and_a_second_run_adds_nothing(data, folder):
     for _ in range(2):
-        archives.sync(data, str(folder), NOW)
-        assert {file.name: file.read_bytes() for file in folder.iterdir()} == {NAME: as_file(HEADER + ROWS)}
+        archives.sync(data, str(folder), NOW, windows_per_write=1)
+        assert {file.name: file.read_bytes() for file in folder.glob("[!_]*")} == {NAME: as_file(HEADER + ROWS)}
 
 
 def test_append_keeps_old_bytes_and_ends_a_torn_line(data, folder):
@@ -76,6 +76,18 @@ def test_append_keeps_old_bytes_and_ends_a_torn_line(data, folder):
     assert (folder / NAME).read_bytes() == old + as_file(["", "3" + ROWS[1][1:]])
 
 
+def test_poll_reads_the_files_again_only_after_someone_changed_them(data, folder):
+    archives.sync(data, str(folder), NOW)
+    land(data, "measurements", [point(5, 102, T0 + 26 * HOUR, 1.0)])
+    with failing(archives, "scan_archive"):
+        archives.sync(data, str(folder), NOW)
+    whole = as_file([*HEADER, *ROWS, "3,Roof_north_side,2025-03-09T02:00:00.000,10.5,-20.25,,1"])
+    assert (folder / NAME).read_bytes() == whole
+    (folder / NAME).write_bytes(as_file(HEADER[:4]))
+    archives.sync(data, str(folder), NOW)
+    assert (folder / NAME).read_bytes() == whole
+
+
 def test_stop_between_windows_resumes_from_the_file(data, folder):
     with failing(archives, "write_lines", after=1), pytest.raises(Stop):
         archives.sync(data, str(folder), NOW, windows_per_write=1)
@@ -134,9 +146,9 @@ def test_task_that_runs_again_after_publishing_gives_the_same_file_and_replaces_
     (folder / NAME).write_bytes(b"old\r\n")
     files = StagedFiles(folder.as_uri(), "_staging")
     for _ in range(2):
-        staged = files.stage("new\r\n", after=NAME, kept_bytes=5)
+        staged, _ = files.stage("new\r\n", after=NAME, kept_bytes=5)
         files.publish(staged, NAME, kept_bytes=5)
         files.publish(staged, NAME, kept_bytes=5)
     with pytest.raises(FileExistsError):
-        files.publish(files.stage("other\r\n"), NAME)
+        files.publish(files.stage("other\r\n")[0], NAME)
     assert (folder / NAME).read_bytes() == b"old\r\nnew\r\n"

@@ -99,6 +99,7 @@ def test_preview_keeps_numbers_as_written(spark):
     assert rows == [("k", "1741000000.0", "1.50", "1E3", "-0", ' 2 "3"', '{"b":[1.0,"4"],"a":true}', None, True)]
 
 
+# The damaged backups are made up for the tests.
 EXPORTS = [
     {"export_id": 1, "body": '{"k": [1,2,3,4,5,6,"old"], "K": {"6": "d", "0": null}, "x": {"6": 1}, "n": null}'},
     {"export_id": 2, "body": '{\n"k": "é"}'},

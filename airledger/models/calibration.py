@@ -59,26 +59,27 @@ def _solve_in_task(links: pa.Table) -> pa.Table:
 
 
 def _solve_distributed(links: DataFrame) -> DataFrame:
+    """Every step is a Spark job here, so residuals are scaled by the diagonal, which saves most steps."""
     both_ways = "stack(2, sensor_a, sensor_b, difference, sensor_b, sensor_a, -difference)"
     arcs = materialize(links.selectExpr(f"{both_ways} AS (sensor_id, neighbour, difference)"))
     sums = arcs.groupBy("sensor_id").agg(F.count("*").alias("link_count"), F.sum("difference").alias("residual"))
-    state = materialize(sums.selectExpr("*", "residual AS direction", "0D AS pm25_offset"))
-    length = state.selectExpr("sum(residual * residual)").first()[0]
-    while length > TOLERANCE**2:
+    state = materialize(sums.selectExpr("*", "0D AS direction", "0D AS pm25_offset"))
+
+    residual, direction, diagonal = F.col("residual"), F.col("direction"), F.col("link_count") + 1
+    previous_weight = 1.0
+    while True:
+        length, weight = state.agg(F.sum(residual**2), F.sum(residual**2 / diagonal)).first()
+        if length <= TOLERANCE**2:
+            return state.select("sensor_id", "link_count", "pm25_offset")
+        state = state.withColumn("direction", residual / diagonal + weight / previous_weight * direction)
         pulls = (
             arcs.join(state.selectExpr("sensor_id AS neighbour", "direction"), "neighbour")
             .groupBy("sensor_id")
-            .agg(F.sum("direction").alias("pull"))
+            .agg(F.sum(direction).alias("pull"))
         )
-        image = F.expr("(link_count + 1) * direction - pull")
+        image = diagonal * direction - F.col("pull")
         state = materialize(state.join(pulls, "sensor_id").withColumn("image", image).drop("pull"))
-        step = length / state.selectExpr("sum(direction * image)").first()[0]
+        step, previous_weight = weight / state.agg(F.sum(direction * F.col("image"))).first()[0], weight
         state = state.withColumns(
-            {
-                "pm25_offset": F.col("pm25_offset") + step * F.col("direction"),
-                "residual": F.col("residual") - step * F.col("image"),
-            }
+            {"pm25_offset": F.col("pm25_offset") + step * direction, "residual": residual - step * F.col("image")}
         )
-        length, previous = state.selectExpr("sum(residual * residual)").first()[0], length
-        state = state.withColumn("direction", F.col("residual") + length / previous * F.col("direction"))
-    return state.select("sensor_id", "link_count", "pm25_offset")

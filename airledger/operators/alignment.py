@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.layouts import DEFAULT_LAYOUT, LAYOUTS, SLOTS, by_layout, named_metric
+from airledger.functions.lists import dense_list
 from airledger.functions.numbers import zero_to_null
 from airledger.functions.times import HOUR_MS, SECOND_MS, period_number
 from airledger.operators.joins import attach
@@ -73,10 +74,8 @@ def pivot_slot_lists(points: DataFrame, keys: Sequence[str], widest: int) -> Dat
 
 def gather_slots(winners: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """List the one ``val`` of each slot up to ``slot_count`` as ``vals``, with null for missing slots."""
-    by_slot = F.map_from_entries(F.collect_list(F.struct("slot", "val"))).alias("by_slot")
-    vals = F.expr("transform(sequence(1, slot_count), slot -> try_element_at(by_slot, slot))")
-    gathered = winners.groupBy(*keys, "slot_count").agg(by_slot, *aggregates)
-    return gathered.withColumn("vals", vals).drop("by_slot", "slot_count")
+    vals = dense_list(F.col("slot"), F.col("val"), F.max("slot_count")).alias("vals")
+    return winners.groupBy(*keys).agg(vals, *aggregates)
 
 
 def widest_session(streams: DataFrame) -> int:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.geo import AXES, cartesian, chord_m, great_circle_m
+from airledger.functions.lists import dense_list
 from airledger.operators.graph import connected_components
 from airledger.operators.joins import attach
 from airledger.operators.series import hourly_means
@@ -18,8 +19,8 @@ from airledger.session import materialize
 NEIGHBOUR_RADIUS_M = 1_000.0
 MIN_SHARED_HOURS = 24
 
-_SHARD_SIZE = 256
-_BLOCK_HOURS = 168
+_SHARD_SIZE = 64
+_WEEK_HOURS = 168
 
 
 def sensor_positions(rows: DataFrame) -> DataFrame:
@@ -70,14 +71,9 @@ def compare_neighbours(
     Hourly values travel as one array per sensor and week, so a pair costs one row a week, not 168.
     """
     hour = F.col("hour")
-    by_hour = F.map_from_entries(F.collect_list(F.struct(F.pmod(hour, F.lit(_BLOCK_HOURS)), "val")))
-    weeks = materialize(
-        hourly_means(rows)
-        .groupBy("sensor_id", F.floor(hour / _BLOCK_HOURS).alias("week"))
-        .agg(by_hour.alias("by_hour"), F.count("*").alias("hours"))
-        .withColumn("vals", F.expr(f"transform(sequence(0L, {_BLOCK_HOURS - 1}L), h -> try_element_at(by_hour, h))"))
-        .drop("by_hour")
-    )
+    vals = dense_list(F.pmod(hour, F.lit(_WEEK_HOURS)) + 1, F.col("val"), F.lit(_WEEK_HOURS))
+    by_week = hourly_means(rows).groupBy("sensor_id", F.floor(hour / _WEEK_HOURS).alias("week"))
+    weeks = materialize(by_week.agg(vals.alias("vals"), F.count("*").alias("hours")))
     active = weeks.groupBy("sensor_id").agg(F.sum("hours").alias("hours")).where(F.col("hours") >= min_hours)
     positions = materialize(sensor_positions(rows).join(active, "sensor_id", "left_semi"))
     series = weeks.select("sensor_id", "week", "vals")

@@ -6,124 +6,15 @@ Input tables are read from --data. Jobs keep their tables, archives and state un
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import replace
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from airledger.jobs import archives, maintenance, repairs, stations
-from airledger.jobs import nodes as node_jobs
-from airledger.jobs.polling import poll
-from airledger.jobs.service import IngestService, utc_now
-from airledger.operators.nodes import lookup_nodes, reached_by
-from airledger.operators.repairs import miswired_sensors
-from airledger.operators.station_rows import route_to_stations
+from airledger.commands import ENDPOINTS, STREAM_JOBS, Deployment
+from airledger.jobs.service import utc_now
 from airledger.plans.index import all_plans
 from airledger.session import build_session
-from airledger.sinks.catalog import StationCatalog
-from airledger.sinks.station_folders import write_station_folders
-from airledger.sinks.stores import NodeStore, StationStore
-from airledger.sources.dataset import Dataset
-from airledger.sources.remote import RemoteService
-from airledger.sources.transport import HttpTransport
-from airledger.streaming import nodes as node_stream
-
-ENDPOINTS = ("sessions", "streams", "measurements")
-
-
-class Deployment:
-    """The source, targets and clock that the command line describes. Each command is one method."""
-
-    def __init__(self, spark: SparkSession, options: argparse.Namespace):
-        self.spark, self.options = spark, options
-        self.data = Dataset(spark, options.data)
-        self.nodes, self.stations = NodeStore(spark, options.target), StationStore(spark, options.target)
-
-    def import_tables(self) -> None:
-        """Copy the dataset's readings, station rows, cursor and progress into a new target."""
-        maintenance.import_targets(self.data, self.nodes, self.stations)
-
-    def service(self) -> DataFrame:
-        """Sync nodes every 2 minutes and stations every 10, side by side."""
-        settings, remote = self._settings(), self._remote()
-        service = IngestService(self.data, self.nodes, self.stations, self._now, settings, remote=remote)
-        service.run(self.options.once)
-        return service.account()
-
-    def sync_nodes(self) -> None:
-        """Load the nodes after the cursor, every 2 minutes."""
-        node_stream.run_node_sync(self.data.stream("nodes"), self.nodes, self._pause(node_stream.POLL_SECONDS))
-
-    def sync_stations(self) -> DataFrame:
-        """Catch every station up, every 10 minutes, or every minute with --legacy."""
-        settings, remote = self._settings(), self._remote()
-        pause = self._pause(settings.poll_seconds)
-        poll(lambda: stations.sync(self.data, self.stations, self._now(), settings, remote), pause)
-        return self.stations.load_report.read()
-
-    def sync_archive(self) -> None:
-        """Append new rows to the CSV files in TARGET/archive, every minute."""
-        folder, options = f"{self.options.target}/archive", self.options
-        choices = {"all_sessions": options.all_sessions, "windows_per_write": options.windows_per_write}
-        pause = self._pause(archives.POLL_SECONDS)
-        poll(lambda: archives.sync(self.data, folder, self._now(), remote=self._remote(), **choices), pause)
-
-    def bootstrap_cursor(self) -> DataFrame:
-        """Start the node sync anew from the first dated node."""
-        return node_jobs.bootstrap(self.data["nodes"], self.nodes)
-
-    def replay_nodes(self) -> DataFrame:
-        """Insert the missing readings of nodes up to the cursor, or of the given keys."""
-        nodes = self.data["nodes"]
-        if self.options.keys:
-            keys = self.spark.createDataFrame([(key,) for key in self.options.keys], "node_key string")
-            return node_jobs.replay(lookup_nodes(nodes, keys), self.nodes)
-        return node_jobs.replay(nodes.where(reached_by(self.nodes.cursor())), self.nodes)
-
-    def recover_late(self) -> DataFrame:
-        """Merge in the points that arrived behind each station's newest row."""
-        return stations.recover_late(self.data, self.stations, self._now())
-
-    def repair(self) -> DataFrame:
-        """Put the metrics of miswired stations into the right columns, once."""
-        return repairs.repair_and_profile(self.stations, miswired_sensors(self.data["sensors"]))
-
-    def export(self) -> None:
-        """Write one folder per station under TARGET/export."""
-        rows = route_to_stations(self.stations.rows.read(), self.data["sensors"])
-        print(write_station_folders(rows, f"{self.options.target}/export"))
-
-    def truncate(self) -> DataFrame:
-        """Empty the station table and the saved progress."""
-        return maintenance.truncate(self.stations, self.data["sensors"])
-
-    def rebuild(self) -> DataFrame:
-        """Recreate the station table and its views, and load every session from its start."""
-        return maintenance.rebuild(self.data, StationCatalog(self.stations), self._now())
-
-    def unused_folders(self) -> None:
-        """List the folders of replaced rows, which may be expired once no job reads them."""
-        for table in (*self.nodes.tables, *self.stations.tables):
-            for folder in table.unused_folders():
-                print(folder)
-
-    def _now(self) -> datetime:
-        return self.options.now or utc_now()
-
-    def _pause(self, seconds: int) -> int | None:
-        return None if self.options.once else seconds
-
-    def _settings(self) -> stations.SyncSettings:
-        if self.options.legacy:
-            return stations.LEGACY_SYNC
-        return replace(stations.MAIN_SYNC, windows_per_write=self.options.windows_per_write)
-
-    def _remote(self) -> RemoteService | None:
-        if not self.options.urls:
-            return None
-        transport = HttpTransport(dict(zip(ENDPOINTS, self.options.urls)))
-        return RemoteService(self.spark, transport, f"{self.options.target}/api_responses.parquet")
 
 
 def _instant(text: str) -> datetime:
@@ -142,7 +33,11 @@ _OPTIONS = {
     "--all-sessions": dict(action="store_true", help="every owned session of the year, not only the first"),
     "--windows-per-write": dict(type=int, help="store a long backfill after every so many 12-hour windows"),
     "--urls": dict(nargs=3, metavar=ENDPOINTS, help="URL templates, to fetch from the service instead of --data"),
-    "--keys": dict(nargs="+", help="node keys; write --keys=KEY for a key that starts with a hyphen"),
+    "--keys": dict(nargs="+", action="extend", help="node keys; write --keys=KEY for one that starts with a hyphen"),
+    "--exports": dict(required=True, help="folder of ID.json backups of the node tree"),
+    "--into": dict(required=True, help="new folder for the files"),
+    "--jdbc-url": dict(required=True, help="address of a database that the executors can reach"),
+    "name": dict(choices=STREAM_JOBS),
 }
 _COMMON = ("--data", "--now", "--rows", "--output")
 _FETCHING = ("--once", "--windows-per-write", "--urls")
@@ -152,10 +47,19 @@ _JOBS = {
     Deployment.sync_nodes: ("--once",),
     Deployment.sync_stations: (*_FETCHING, "--legacy"),
     Deployment.sync_archive: (*_FETCHING, "--all-sessions"),
+    Deployment.stream: ("name", "--once"),
     Deployment.bootstrap_cursor: (),
     Deployment.replay_nodes: ("--keys",),
+    Deployment.restore_readings: ("--exports",),
+    Deployment.load_responses: (),
+    Deployment.refetch: ("--urls",),
+    Deployment.restore_stations: (),
+    Deployment.archive_embedded: (),
+    Deployment.compact_archive: ("--into",),
     Deployment.recover_late: (),
     Deployment.repair: (),
+    Deployment.repair_coordinates: (),
+    Deployment.load_database: ("--jdbc-url",),
     Deployment.export: (),
     Deployment.truncate: (),
     Deployment.rebuild: (),
@@ -163,16 +67,12 @@ _JOBS = {
 }
 
 
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0]
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="airledger", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def add(name: str, summary: str, flags: Sequence[str]) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=summary, description=summary)
+    def add(name: str, description: str, flags: Sequence[str]) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for flag in flags:
             command.add_argument(flag, **_OPTIONS[flag])
         return command
@@ -181,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", "Run a plan. Jobs work on scratch copies.", _COMMON)
     run.add_argument("plan", choices=all_plans(), metavar="PLAN")
     for job, flags in _JOBS.items():
-        add(job.__name__.replace("_", "-"), _summary(job), (*_COMMON, "--target", *flags)).set_defaults(job=job)
+        add(job.__name__.replace("_", "-"), job.__doc__, (*_COMMON, "--target", *flags)).set_defaults(job=job)
     return parser
 
 
@@ -189,7 +89,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, plan in all_plans().items():
-            print(f"{name:31} {_summary(plan)}")
+            print(f"{name:31} {plan.__doc__.splitlines()[0]}")
         return
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

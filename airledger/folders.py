@@ -18,9 +18,14 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def full_path(self) -> str:
+        """The absolute path with its file system, which means the same on every machine."""
+        return self._fs.makeQualified(self._at("")).toString()
+
     @property
     def uri(self) -> str:
-        """The folder's full address, which means the same on every machine."""
+        """The full path, percent-encoded."""
         address = self._fs.makeQualified(self._at("")).toUri()
         return f"{address.getScheme()}://{address.getAuthority() or ''}{quote(address.getPath())}"
 

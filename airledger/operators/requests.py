@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from airledger.functions.times import format_iso, year_bounds
 from airledger.operators.backfill import WINDOW_MS, cut_windows, is_pending
+from airledger.operators.joins import attach
+from airledger.operators.ordering import first_per
+from airledger.operators.responses import uncovered_ranges
 from airledger.operators.sessions import overlaps_year, usable_streams, with_bounds
 
 
@@ -33,6 +36,13 @@ def measurement_requests(ranges: DataFrame, streams: DataFrame, window_ms: int =
     return _requests("measurements", cut_windows(dealt, window_ms))
 
 
+def retry_requests(responses: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
+    """Requests for the ranges that failed and that no good answer has covered."""
+    askers = first_per(responses, ["stream_id"], F.desc("response_id")).select("stream_id", "sensor_id", "session_id")
+    ranges = attach(uncovered_ranges(responses), askers, "stream_id", spread_by="start_ms")
+    return _requests("measurements", cut_windows(ranges, window_ms))
+
+
 def unfetched_ranges(sessions: DataFrame, progress: DataFrame, now: datetime) -> DataFrame:
     """This year's sessions that have time left to fetch, from their saved progress or else their start."""
     resumed = with_bounds(sessions).where(overlaps_year(now)).join(progress.drop("sensor_id"), "session_id", "left")

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.jobs import archives, stations, summaries
+from airledger.jobs.archives import ArchiveSettings
 from airledger.operators import archive
 from airledger.operators.archive_rows import embedded_points
 from airledger.operators.reconcile import compare_with_archive
@@ -19,13 +20,13 @@ _ROW_COLUMNS = ["file_name", "object_id", "session_name", "time_text", "latitude
 def sync_archive(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Bring each sensor's archive up to date from its own latest stamp. Returns the appended rows."""
     data = Dataset(spark, data_dir)
-    return archives.sync(data, archive_folder(data), now, remember=False).select(_ROW_COLUMNS)
+    return archives.sync(data, archive_folder(data), now, ArchiveSettings(remembers_marks=False)).select(_ROW_COLUMNS)
 
 
 def archive_all_sessions(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Archive all of this year's owned sessions, into one file per title. Returns the appended rows."""
     data = Dataset(spark, data_dir)
-    appended = archives.sync(data, archive_folder(data), now, all_sessions=True, remember=False)
+    appended = archives.sync(data, archive_folder(data), now, ArchiveSettings(all_sessions=True, remembers_marks=False))
     return appended.select("file_name", "object_id", "session_id", "session_name", "time_text", "vals")
 
 

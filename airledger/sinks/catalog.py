@@ -5,6 +5,7 @@ through the store, which keeps the catalog in step.
 """
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,17 +25,22 @@ def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _location(spark: SparkSession, path: str) -> str:
+    """The catalog would take a relative path as relative to its warehouse, so it gets the full one."""
+    return f"LOCATION {_text(Folder(spark, path).full_path)}"
+
+
 def _schema_folder(schema: str, folder: str) -> str:
     return f"{folder}/_schemas/{schema}"
 
 
 def create_schema(spark: SparkSession, schema: str, folder: str) -> None:
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_name(schema)} LOCATION {_text(_schema_folder(schema, folder))}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_name(schema)} {_location(spark, _schema_folder(schema, folder))}")
 
 
 def register_parquet(spark: SparkSession, table: str, columns: str, path: str) -> None:
     """Name existing Parquet files in the catalog, without copying them."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION {_text(path)}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {_location(spark, path)}")
     spark.catalog.refreshTable(table)
 
 
@@ -70,7 +76,7 @@ class StationCatalog:
         create_schema(self.spark, self.storage_schema, self.store.folder)
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.table} ({columns}, write_id string, part string)
-            USING parquet PARTITIONED BY (write_id, part) LOCATION {_text(self.store.rows.data_path)}"""
+            USING parquet PARTITIONED BY (write_id, part) {_location(self.spark, self.store.rows.data_path)}"""
         )
         self.store.rows.mirror_to(self.table)
 
@@ -110,8 +116,7 @@ class StationCatalog:
         if self.spark.catalog.databaseExists(serving):
             self.spark.sql(f"DROP VIEW IF EXISTS {self.view}")
             own = Folder(self.spark, _schema_folder(self.serving_schema, self.store.folder))
-            actual = Folder(self.spark, self.spark.catalog.getDatabase(serving).locationUri)
-            if actual.uri == own.uri and not own.names():
+            if unquote(self.spark.catalog.getDatabase(serving).locationUri) == own.full_path and not own.names():
                 for view in self.spark.sql(f"SHOW VIEWS IN {serving}").where("NOT isTemporary").collect():
                     self.spark.sql(f"DROP VIEW IF EXISTS {serving}.{_name(view.viewName)}")
                 self.spark.sql(f"DROP SCHEMA {serving} RESTRICT")

@@ -64,7 +64,11 @@ class TableState:
 
 
 class Table:
-    """A keyed table at a path. Rows given to a write must be unique by key."""
+    """A keyed table at a path. Rows given to a write must be unique by key.
+
+    A write shuffles its rows into well-sized files. Rows that come one for one from a table with the same
+    partitioning have those already, and ``is_laid_out`` spares them the shuffle.
+    """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark, self.path, self.spec = spark, path, spec
@@ -97,9 +101,9 @@ class Table:
         later = range(version + 1, self.state().version + 1)
         return self._load([piece for number in later for piece in self.state(number).written])
 
-    def overwrite(self, rows: DataFrame, tags: dict | None = None) -> DataFrame:
+    def overwrite(self, rows: DataFrame, tags: dict | None = None, is_laid_out: bool = False) -> DataFrame:
         """Replace all rows and return them. Tags are recorded in the same step, to mark work as done."""
-        state, written = self.state(), self._write(rows)
+        state, written = self.state(), self._write(rows, is_laid_out)
         self._publish(state, tags, pieces=written, written=written, last_removal=state.version + 1)
         return self._load(written)
 
@@ -123,13 +127,15 @@ class Table:
             rows = rows.join(self.read_near(rows), self.key, "left_anti")
         return self.append(rows)
 
-    def upsert(self, rows: DataFrame, delete: DataFrame | None = None, tags: dict | None = None) -> DataFrame:
+    def upsert(
+        self, rows: DataFrame, delete: DataFrame | None = None, tags: dict | None = None, is_laid_out: bool = False
+    ) -> DataFrame:
         """Insert rows or overwrite them by key, and return them.
 
         Stored rows that equal a row of ``delete`` in all its columns are removed in the same step.
         Only the folders that lose a row are rewritten.
         """
-        state, written = self.state(), self._write(rows)
+        state, written = self.state(), self._write(rows, is_laid_out)
         if delete is None:
             stale = self._load(written).select(self.key)
             exposed = _within(state.pieces, {piece.part for piece in written})
@@ -165,13 +171,14 @@ class Table:
             others = [piece for piece in state.pieces if piece.part not in split]
             self._publish(state, pieces=others + merged, written=[])
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced rows and of writes that were never published."""
+    def unused_folders(self, keep_versions: int = 20) -> list[str]:
+        """The folders that none of the latest versions needs. Ask while no job is writing to the table."""
         if not Folder(self.spark, self.path).has("data"):
             return []
         writes = [name.removeprefix("write_id=") for name in Folder(self.spark, self.data_path).names()]
-        present = {self._folder(piece) for write_id in writes for piece in self._pieces_of(write_id)}
-        return sorted(present - {self._folder(piece) for piece in self.state().pieces})
+        present = {piece for write_id in writes for piece in self._pieces_of(write_id)}
+        recent = map(self.state, range(self.state().version + 1)[-keep_versions:])
+        return sorted(map(self._folder, present.difference(*(state.pieces + state.written for state in recent))))
 
     def mirror_to(self, catalog_name: str) -> None:
         """From now on keep the partitions of an external catalog table over `data_path` in step."""
@@ -203,13 +210,15 @@ class Table:
             return self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in self.schema))
         return self.spark.read.schema(self.schema).parquet(*map(self._folder, pieces))
 
-    def _write(self, rows: DataFrame) -> Pieces:
+    def _write(self, rows: DataFrame, is_laid_out: bool = False) -> Pieces:
         """Write to a new folder. Rebalancing splits a large partition and merges small ones."""
         write_id = uuid4().hex
         placed = rows.select(self.schema.names).to(self.schema).select("*", self._partition())
-        lanes = placed.withColumn("lane", F.pmod(F.hash(*self.key), F.lit(_WRITE_LANES)))
-        arranged = lanes.hint("rebalance", "part", "lane").drop("lane").sortWithinPartitions("part", *self.key)
-        arranged.write.partitionBy("part").parquet(f"{self.data_path}/write_id={write_id}")
+        if not is_laid_out:
+            lane = F.pmod(F.hash(*self.key), F.lit(_WRITE_LANES))
+            placed = placed.withColumn("lane", lane).hint("rebalance", "part", "lane").drop("lane")
+        in_order = placed.sortWithinPartitions("part", *self.key)
+        in_order.write.partitionBy("part").parquet(f"{self.data_path}/write_id={write_id}")
         return self._pieces_of(write_id)
 
     def _publish(self, previous: TableState, new_tags: dict | None = None, **changes) -> None:

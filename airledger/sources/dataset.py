@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airledger.folders import Folder
 from airledger.schemas import INPUT_TABLES
 from airledger.session import REQUIRED_SETTINGS
 
@@ -28,6 +29,8 @@ class Dataset:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, oldest first, including files that land later."""
+        if not Folder(self.spark, self.folder).has(f"{name}.parquet"):
+            raise FileNotFoundError(self.path(name))
         reader = self.spark.readStream.schema(INPUT_TABLES[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -56,6 +56,10 @@ class RemoteService:
         timed.to(landed.schema).write.mode("append").parquet(self.landing_folder)
         return self.landed().where(F.col("response_id") > (last_id or 0))
 
+    def refetch(self) -> DataFrame:
+        """Ask again for the time that failed requests left uncovered, and return the newly landed rows."""
+        return self.fetch(materialize(asking.retry_requests(self.landed())))
+
     def sessions_and_streams(self, sensors: DataFrame, now: datetime) -> dict[str, DataFrame]:
         """Fetch the sensors' session lists and each session's detail, as the tables that a sync reads."""
         lists = self.fetch(asking.session_list_requests(sensors, now))

@@ -40,7 +40,10 @@ def start_node_sync(nodes: DataFrame, store: NodeStore, every_seconds: int | Non
     after a restart, and not with the moving one. Setting the cursor by hand starts a new sync from it.
     """
     origin = store.sync_origin()
-    backlog = nodes.where(follows(live_cursor(store.cursors.read(origin))))
+    first_cursor = live_cursor(store.cursors.read(origin))
+    if first_cursor is None:
+        log.warning("%s has no row, so no node is loaded. Import or bootstrap the cursor.", store.cursors.path)
+    backlog = nodes.where(follows(first_cursor))
 
     def load(batch: DataFrame) -> None:
         decoded = materialize(decode_nodes(batch)).withColumn("has_date", F.col("observed_at").isNotNull())

@@ -42,7 +42,7 @@ class StationRowStream:
     def start(
         self, points: DataFrame, sessions: DataFrame, streams: DataFrame, every_seconds: int | None = None
     ) -> StreamingQuery:
-        """Follow the streams of the given sessions, one per sensor."""
+        """Follow the streams of the given sessions, one per sensor. They are read once, at the start."""
         slots = materialize(usable_streams(streams).join(sessions.select("session_id", "sensor_id"), "session_id"))
         wanted = valid_points(points).select("seq", "stream_id", "time_ms", "val")
         return start_batches(wanted, lambda batch: self.merge(points_of(batch, slots)), self._checkpoint, every_seconds)
@@ -56,4 +56,4 @@ class StationRowStream:
         )
         checked = check_rows(name_slots(winners).withColumn("time_ms", stored_ms()))
         rejected = self.quarantine.upsert(rejected_rows(checked), delete=winners.select(STATION_KEY))
-        self.rows.upsert(accepted_rows(checked), delete=rejected.select(STATION_KEY))
+        self.rows.upsert(accepted_rows(checked), delete=rejected.select(STATION_KEY), is_laid_out=True)

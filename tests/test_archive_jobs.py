@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from airledger.jobs import archives
+from airledger.jobs.archives import ArchiveSettings
 from airledger.operators.archive import compact_lines, typed_rows
 from airledger.sinks.task_files import StagedFiles
 from airledger.sources.archive_folder import scan_archive
@@ -65,7 +66,7 @@ def folder(tmp_path) -> Path:
 
 def test_new_file_has_the_exact_format_and_a_second_run_adds_nothing(data, folder):
     for _ in range(2):
-        archives.sync(data, str(folder), NOW, windows_per_write=1)
+        archives.sync(data, str(folder), NOW, ArchiveSettings(windows_per_write=1))
         assert {file.name: file.read_bytes() for file in folder.glob("[!_]*")} == {NAME: as_file(HEADER + ROWS)}
 
 
@@ -90,9 +91,9 @@ def test_poll_reads_the_files_again_only_after_someone_changed_them(data, folder
 
 def test_stop_between_windows_resumes_from_the_file(data, folder):
     with failing(archives, "write_lines", after=1), pytest.raises(Stop):
-        archives.sync(data, str(folder), NOW, windows_per_write=1)
+        archives.sync(data, str(folder), NOW, ArchiveSettings(windows_per_write=1))
     assert (folder / NAME).read_bytes() == as_file(HEADER + ROWS[:1])
-    archives.sync(data, str(folder), NOW, windows_per_write=1)
+    archives.sync(data, str(folder), NOW, ArchiveSettings(windows_per_write=1))
     assert (folder / NAME).read_bytes() == as_file(HEADER + ROWS)
 
 
@@ -101,15 +102,15 @@ def test_hostile_titles_stay_inside_the_folder_and_are_found_again(data, folder)
     land(data, "sessions", [session(n, title=title) for n, title in titles.items()] + [session(5, start="pending")])
     land(data, "session_streams", [stream for n in (*titles, 5) for stream in streams(n)])
     land(data, "measurements", [point(10 + n, 100 * n + 1, T0, 1.0) for n in (*titles, 5)])
-    assert archives.sync(data, str(folder), NOW, all_sessions=True).count() == 5
-    assert archives.sync(data, str(folder), NOW, all_sessions=True).isEmpty()
+    assert archives.sync(data, str(folder), NOW, ArchiveSettings(all_sessions=True)).count() == 5
+    assert archives.sync(data, str(folder), NOW, ArchiveSettings(all_sessions=True)).isEmpty()
     assert len(list(folder.rglob("*.csv"))) == len(list(folder.parent.rglob("*.csv"))) == 4
 
 
 def test_long_archive_goes_on_in_volumes(spark, data, folder):
-    archives.sync(data, str(folder), NOW, volume_lines=10)
+    archives.sync(data, str(folder), NOW, ArchiveSettings(volume_lines=10))
     land(data, "measurements", [point(10 + n, 101, T0 + 26 * HOUR + n * MINUTE, float(n)) for n in range(100)])
-    archives.sync(data, str(folder), NOW, volume_lines=10)
+    archives.sync(data, str(folder), NOW, ArchiveSettings(volume_lines=10))
     volumes = [folder / NAME, *(folder / f"{NAME}.{n}" for n in range(1, 12))]
     assert [volume.read_bytes().count(b"\r\n") for volume in volumes] == [10] * 11 + [1]
     rows = tuples(typed_rows(scan_archive(spark, str(folder)).lines), "file_name", "line_no", "object_id")

@@ -10,6 +10,7 @@ from airledger.operators import nodes as tree
 from airledger.plans.copies import node_store
 from airledger.plans.nodes import node_tree_scan
 from airledger.sinks.table import Table
+from airledger.sources.dataset import Dataset
 from airledger.streaming.nodes import run_node_sync
 from tests.building import NOW, dataset, frame, land
 from tests.comparing import tuples
@@ -126,3 +127,8 @@ def test_restoring_sets_unreadable_backups_aside_and_adds_nothing_twice(spark, s
     assert tuples(store.readings.read(), "node_key", "humidity") == [("K", None), ("b", 8), ("x", 9)]
     unreadable = Table(spark, f"{store.folder}/unreadable_exports", jobs.UNREADABLE_EXPORTS)
     assert tuples(unreadable.read()) == [(3, '{"cut": [1,'), (4, None)]
+
+
+def test_missing_table_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Dataset(spark, str(tmp_path)).stream("nodes")

@@ -15,6 +15,7 @@ from airledger.plans.copies import node_store, station_store
 from airledger.sinks.stores import NodeStore, StationStore
 from airledger.sources.remote import RemoteService
 from airledger.sources.transport import HttpTransport
+from airledger.streaming.status import SensorStatusStream
 from tests.building import HOUR, NOW, T0, dataset, point, sensor, session, stored, streams
 from tests.comparing import tuples
 from tests.failing import Stop, failing
@@ -109,16 +110,21 @@ def test_fetch_pauses_lands_failures_and_asks_again_only_for_those(data, remote,
     assert tuples(remote.fetch(requests), "response_id", "stream_id") == [(7, 102), (8, 102), (9, 102)]
 
 
-def test_station_sync_straight_from_the_service(spark, data, remote, answers, tmp_path):
+def test_station_sync_straight_from_the_service_with_a_failed_stream(spark, data, remote, answers, tmp_path):
     bounds = {"start_datetime": "2025-03-08T00:00:00Z", "end_datetime": T0 + 13 * HOUR}
     answers("s1-2025-01-01T00:00:00.000Z", {"sessions": [{"id": n, "title": "A b", **bounds} for n in (4, 5, 6)]})
     answers("5", {"username": "someone else", "streams": [{"stream_id": 50}]})
-    answers("6", {"username": "owner", "latitude": 1.5, "streams": [{}, {"stream_id": 60}]})
+    answers("6", {"username": "owner", "latitude": 1.5, "streams": [{}, {"stream_id": 60}, {"stream_id": 61}]})
     answers(f"60-{T0}", [{"time": T0, "value": 3}, {"time": T0 + 12 * HOUR, "value": 4}])
     answers(f"60-{T0 + 12 * HOUR}", [{"time": T0 + 12 * HOUR, "value": 5}])
-    written = stations.sync({"sensors": data["sensors"]}, StationStore(spark, f"{tmp_path}/target"), NOW, remote=remote)
+    store = StationStore(spark, f"{tmp_path}/target")
+    written = stations.sync({"sensors": data["sensors"]}, store, NOW, remote=remote)
     assert tuples(written, "id", "session_name", "latitude", "pm25") == [(1, "A_b", 1.5, 3), (2, "A_b", 1.5, 5)]
 
+    answers(f"61-{T0}", [{"time": T0, "value": 55}])
+    assert tuples(stations.reload_failed(data["sensors"], store, NOW, remote), "outcome") == [("filled",)]
+    assert tuples(store.rows.read(), "id", "pm25", "humidity") == [(1, 3, 55), (2, 5, None)]
+
 
 def test_command_line(spark, data, tmp_path, capsys):
     target = tmp_path / "target"
@@ -134,6 +140,11 @@ def test_command_line(spark, data, tmp_path, capsys):
     assert "conflict" in run("replay-nodes", "--keys", "a", "unknown")
     run("sync-archive", "--once")
     assert (target / "archive" / "s1_Roof_north_side.csv").read_bytes().count(b"\r\n") == 11
+    run("compact-archive", "--into", f"{tmp_path}/clean")
+    assert (tmp_path / "clean" / "s1_Roof_north_side.csv").exists()
+    run("stream", "sensor-status", "--once")
+    status = SensorStatusStream(spark, f"{target}/sensor-status", lambda: NOW).status
+    assert tuples(status.read(), "liveness") == [("silent",)]
     run("truncate", "--output", f"{tmp_path}/counts")
     assert tuples(spark.read.parquet(f"{tmp_path}/counts")) == [("station_s1", 2, 0, 1)]
 

@@ -30,7 +30,7 @@ def test_upsert_rewrites_only_folders_that_lose_a_row(spark, table):
     table.upsert(rows(spark, (1, None), (12, "new")))
     assert tuples(table.read()) == [(1, None), (2, "b"), (3, "e"), (11, "c"), (12, "new"), (21, "d")]
     assert [piece.part for piece in before.pieces if piece not in table.state().pieces] == ["0"]
-    assert [Path(folder).name for folder in table.unused_folders()] == ["part=0"]
+    assert [Path(folder).name for folder in table.unused_folders(keep_versions=1)] == ["part=0"]
     assert tuples(table.read(before.version), "v") == [("a",), ("b",), ("c",), ("d",), ("e",)]
     assert tuples(table.written_since(before.version), "k") == [(1,), (12,)]
 

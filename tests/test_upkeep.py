@@ -1,5 +1,6 @@
 """The catalog, repairs, exports and the database."""
 
+import os
 from decimal import Decimal
 from pathlib import Path
 
@@ -42,7 +43,8 @@ def data(spark, tmp_path):
 
 @pytest.fixture
 def store(data, tmp_path):
-    return station_store(data, str(tmp_path / "target"), with_progress=True)
+    """A store at a relative path with a space in it."""
+    return station_store(data, os.path.relpath(tmp_path / "my target"), with_progress=True)
 
 
 @pytest.fixture

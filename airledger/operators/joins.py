@@ -31,7 +31,8 @@ def attach(
         lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    # The partition number also parts identical rows. Unlike a random salt, it is the same in a retried task.
+    dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by, F.spark_partition_id()), F.lit(SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
 

@@ -10,6 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.folders import Folder
+from airledger.operators.joins import SALTS, fits_broadcast
 from airledger.schemas import SENSORS
 from airledger.sinks.stores import StationStore
 
@@ -65,6 +66,7 @@ class StationCatalog:
         self.table = f"{_name(storage_schema)}.station_readings"
         self.registry = f"{_name(storage_schema)}.sensors"
         self.view = f"{_name(serving_schema)}.station_readings"
+        self._served_columns = ", ".join(name for name in store.rows.schema.names if name != "sensor_id")
 
     def create_table(self) -> None:
         """Create the typed table if it is missing. It shows whatever the store holds."""
@@ -83,28 +85,34 @@ class StationCatalog:
     def publish(self, sensors_path: str) -> None:
         """Create or replace the view of all registered stations, which is filtered by ``station``.
 
-        One view serves a fleet of any size; a view for each station would take one statement each.
+        One view serves a fleet of any size; a view for each station would take one statement each. If the
+        registry is too large to broadcast, the view's join is salted.
         """
         self.create_table()
         register_parquet(self.spark, self.registry, SENSORS, sensors_path)
         create_schema(self.spark, self.serving_schema, self.store.folder)
-        columns = ", ".join(name for name in self.store.rows.schema.names if name != "sensor_id")
+        salts = 1 if fits_broadcast(self.spark.table(self.registry)) else SALTS
         self.spark.sql(
-            f"""CREATE OR REPLACE VIEW {self.view} AS
-            SELECT station, {columns} FROM {self.table} JOIN {self.registry} USING (sensor_id)"""
+            f"""CREATE OR REPLACE VIEW {self.view} AS SELECT station, {self._served_columns}
+            FROM (SELECT *, pmod(hash(measured_at), {salts}) AS salt FROM {self.table})
+            JOIN (SELECT *, explode(sequence(0, {salts - 1})) AS salt FROM {self.registry}) USING (sensor_id, salt)"""
         )
 
     def publish_station(self, station: str, columns: Sequence[str] = ("*",)) -> str:
         """Also give one station a view under its own name, and return the view's full name."""
         view = f"{_name(self.serving_schema)}.{_name(station)}"
-        selection = f"SELECT {', '.join(columns)} FROM {self.view} WHERE station = {_text(station)}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {selection}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(columns)} FROM ({self._select(station)})")
         return view
 
     def served(self, station: str | None = None) -> DataFrame:
-        """What the view shows, for all stations or for one. An unknown station has no rows."""
-        rows = self.spark.table(self.view)
-        return rows if station is None else rows.where(rows.station == station)
+        """What is served for all stations, or for one. An unknown station has no rows."""
+        return self.spark.table(self.view) if station is None else self.spark.sql(self._select(station))
+
+    def _select(self, station: str) -> str:
+        """Select a station by its sensor. Files are sorted by sensor, so the scan skips the others' rows."""
+        entry = self.spark.table(self.registry).where(f"station = {_text(station)}").first()
+        condition = f"sensor_id = {_text(entry.sensor_id)}" if entry else "false"
+        return f"SELECT {_text(station)} AS station, {self._served_columns} FROM {self.table} WHERE {condition}"
 
     def drop(self) -> None:
         """Drop the views, the tables and the serving schema, whether or not they exist.

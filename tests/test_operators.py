@@ -33,10 +33,11 @@ def test_global_numbers_have_no_gaps(spark):
     assert tuples(numbered) == [(n, 1000 - n) for n in range(1000)]
 
 
-def test_hot_key_is_shared_out_when_the_lookup_is_too_large_to_broadcast(spark, set_conf):
+@pytest.mark.parametrize("serial", ["id", "0"], ids=["distinct rows", "copies of one row"])
+def test_hot_key_is_shared_out_when_the_lookup_is_too_large_to_broadcast(spark, set_conf, serial):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "1")
-    facts = spark.range(9000).selectExpr("id", "if(id < 8990, 0, id) AS key")
-    joined = attach(facts, spark.range(3).selectExpr("id AS key", "'known' AS label"), "key", "id", how="left")
+    facts = spark.range(9000, numPartitions=50).selectExpr(f"{serial} AS serial", "if(id < 8990, 0, id) AS key")
+    joined = attach(facts, spark.range(3).selectExpr("id AS key", "'known' AS label"), "key", "serial", how="left")
     assert tuples(joined.groupBy("label").count()) == [("known", 8990), (None, 10)]
     assert max(tuples(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")) < (3000,)
 

@@ -59,7 +59,7 @@ def test_views_show_later_writes_and_survive_truncation(spark, data, store, cata
     assert tuples(spark.table(view)) == [(1, 10)]
     store.rows.upsert(frame(spark, "station_readings", [stored(1, T0 + 1, pm1=11), stored(2, T0 + DAY)]))
     assert tuples(spark.table(view)) == [(1, 11), (2, None)]
-    assert (catalog.served(ODD_STATION).count(), catalog.served("station_idle").count()) == (1, 0)
+    assert [catalog.served(name).count() for name in (None, ODD_STATION, "station_idle", "unknown")] == [3, 1, 0, 0]
     maintenance.clear(store)
     assert catalog.served().isEmpty() and spark.table(view).columns == ["id", "pm1"]
 

@@ -41,7 +41,7 @@ class RemoteService:
         landed = self.landed()
         last_id = landed.agg(F.max("response_id")).first()[0]
         if last_id is not None:
-            final = landed.where("unix_millis(fetched_at) >= end_ms").join(requests, _REQUEST, "left_semi")
+            final = self._landed_for(requests).where("unix_millis(fetched_at) >= end_ms")
             requests = requests.join(responses.classify_responses(final).where("reason IS NULL"), _REQUEST, "left_anti")
 
         dealt = requests.repartition(self.connections, *_REQUEST).sortWithinPartitions("start_ms", *_REQUEST)
@@ -74,5 +74,10 @@ class RemoteService:
         """Fetch the sessions' ranges window by window, as ``measurements``. A failed window gives no points."""
         requests = materialize(asking.measurement_requests(ranges, streams, window_ms))
         self.fetch(requests)
-        answered = responses.answered_points(self.landed().join(requests, _REQUEST, "left_semi"))
+        answered = responses.answered_points(self._landed_for(requests))
         return answered.select(responses.answer_order().alias("seq"), "sensor_id", "stream_id", "time_ms", "val")
+
+    def _landed_for(self, requests: DataFrame) -> DataFrame:
+        """The outcomes of these range requests. The time filter lets the scan skip the files of older polls."""
+        earliest = F.lit(requests.agg(F.min("start_ms")).first()[0])
+        return self.landed().where(F.col("start_ms") >= earliest).join(requests, _REQUEST, "left_semi")

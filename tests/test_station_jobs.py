@@ -77,6 +77,18 @@ def test_progress_follows_the_stored_windows_and_a_restart_goes_on(data, store):
     assert_caught_up(store)
 
 
+def test_stop_after_the_first_window_loses_no_point_right_behind_it(data, store):
+    store.progress.truncate()
+    window_end = T0 + 2 * MINUTE + 12 * HOUR
+    land(data, "measurements", [point(8, 101, window_end - 1, 1.0), point(9, 101, window_end + 1, 2.0)])
+    stepwise = replace(stations.MAIN_SYNC, windows_per_write=1)
+    with failing(store.progress, "overwrite", after=1), pytest.raises(Stop):
+        stations.sync(data, store, NOW, stepwise)
+    assert store.rows.read().count() == 2
+    stations.sync(data, store, NOW, stepwise)
+    assert tuples(store.rows.read(), "id", "pm10") == [(7, 1), (8, 1), (9, 2), (10, None)]
+
+
 def test_stop_between_write_and_progress_doubles_nothing(data, store):
     with failing(store.progress, "overwrite"), pytest.raises(Stop):
         stations.sync(data, store, NOW)

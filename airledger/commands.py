@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airledger.jobs import archives, maintenance, repairs, stations
 from airledger.jobs import nodes as node_jobs
-from airledger.jobs.polling import poll
 from airledger.jobs.service import IngestService, utc_now
 from airledger.operators.nodes import lookup_nodes, reached_by
 from airledger.operators.repairs import miswired_sensors
 from airledger.operators.sessions import chosen_sessions
 from airledger.operators.station_rows import route_to_stations
+from airledger.polling import poll
 from airledger.sinks.catalog import StationCatalog
 from airledger.sinks.database import StationDatabase
 from airledger.sinks.station_folders import write_station_folders

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from airledger.folders import Folder
 from airledger.jobs import stations
-from airledger.jobs.polling import poll
 from airledger.operators.joins import union_labelled
+from airledger.polling import poll
 from airledger.sinks.stores import NodeStore, StationStore
 from airledger.sinks.table import Table
 from airledger.sources.dataset import Dataset

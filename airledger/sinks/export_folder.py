@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from airledger.sinks.task_files import staging_area
+from airledger.task_files import staging_area
 
 
 def write_exports(exports: DataFrame, folder: str) -> None:

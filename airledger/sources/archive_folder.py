@@ -14,7 +14,7 @@ from airledger.functions.evaluation import once
 from airledger.operators.joins import attach
 from airledger.operators.ordering import first_per
 from airledger.session import materialize, spread
-from airledger.sinks.task_files import LINE_END, NAME_BREAK
+from airledger.task_files import LINE_END, NAME_BREAK
 
 # A volume stays within the number of rows that a spreadsheet can open.
 VOLUME_LINES = 1_000_000

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airledger.jobs.polling import poll, retry
 from airledger.operators.nodes import date_coverage, decode_nodes, follows, live_cursor
+from airledger.polling import poll, retry
 from airledger.session import materialize
 from airledger.sinks.stores import NodeStore
 from airledger.streaming.batches import start_batches

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from airledger.jobs import polling
+from airledger import polling
 from airledger.session import build_session
 
 
@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
         # A zone with an odd offset, whose clocks change within the data's week. No result may depend on it.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    # A task may fail once, as it may on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

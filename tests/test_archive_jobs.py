@@ -3,12 +3,13 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from airledger.jobs import archives
 from airledger.jobs.archives import ArchiveSettings
 from airledger.operators.archive import compact_lines, typed_rows
-from airledger.sinks.task_files import StagedFiles
 from airledger.sources.archive_folder import scan_archive
+from airledger.task_files import StagedFiles
 from tests.building import HOUR, MINUTE, NOW, T0, dataset, land, point, sensor, session, streams
 from tests.comparing import tuples
 from tests.failing import Stop, failing
@@ -98,7 +99,7 @@ def test_stop_between_windows_resumes_from_the_file(data, folder):
 
 
 def test_hostile_titles_stay_inside_the_folder_and_are_found_again(data, folder):
-    titles = {2: "/../../escape", 3: "屋上" * 50, 4: "two\r\nlines"}
+    titles = {2: "/../../escape", 3: "屋上" * 50, 4: "two\r\nlines", 6: "x" * 5000}
     land(data, "sessions", [session(n, title=title) for n, title in titles.items()] + [session(5, start="pending")])
     land(data, "session_streams", [stream for n in (*titles, 5) for stream in streams(n)])
     land(data, "measurements", [point(10 + n, 100 * n + 1, T0, 1.0) for n in (*titles, 5)])
@@ -142,6 +143,21 @@ def test_compaction_writes_clean_files_and_is_stable(spark, folder, tmp_path):
     assert tuples(compact_lines(clean)) == tuples(clean)
 
 
+def test_task_that_dies_after_publishing_is_retried_without_doubling_lines(data, folder, monkeypatch):
+    publish, died = StagedFiles.publish, folder.parent / "died"
+
+    def publish_and_die_once(files, *arguments):
+        publish(files, *arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            died.touch()
+            raise OSError("lost")
+
+    monkeypatch.setattr(StagedFiles, "publish", publish_and_die_once)
+    (folder / NAME).write_bytes(as_file(HEADER + ROWS[:1]))
+    archives.sync(data, str(folder), NOW)
+    assert died.exists() and (folder / NAME).read_bytes() == as_file(HEADER + ROWS)
+
+
 def test_task_that_runs_again_after_publishing_gives_the_same_file_and_replaces_no_other(folder):
     (folder / "_staging").mkdir()
     (folder / NAME).write_bytes(b"old\r\n")

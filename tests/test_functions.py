@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from airledger.functions import csv_text, numbers, text, times, variants
 from airledger.functions.layouts import named_metric
-from airledger.sinks.task_files import encode_name
 from airledger.sources.archive_folder import decode_name
+from airledger.task_files import encode_name
 
 
 def evaluate(spark, expression, values, data_type=pa.string()) -> list:

@@ -8,10 +8,10 @@ import pytest
 
 from airledger.cli import main
 from airledger.jobs import stations
-from airledger.jobs.polling import poll
 from airledger.jobs.service import IngestService
 from airledger.operators.requests import measurement_requests, unfetched_ranges
 from airledger.plans.copies import node_store, station_store
+from airledger.polling import poll
 from airledger.sinks.stores import NodeStore, StationStore
 from airledger.sources.remote import RemoteService
 from airledger.sources.transport import HttpTransport

@@ -1,6 +1,7 @@
 """The catalog, repairs, exports and the database."""
 
 import os
+from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 
@@ -153,3 +154,19 @@ def test_database_upsert_is_an_exact_round_trip_and_safe_to_repeat(spark, data,
     later = rows.withColumn("measured_at", F.timestamp_millis(F.lit(T0 + 2)))
     database.upsert(changed.unionByName(later))
     assert tuples(database.read(), "pm1", "pm25") == [(10, 30)] * 2 + [(None, Decimal("0.01"))] * 2
+
+
+def test_database_retry_sends_only_the_batches_that_did_not_arrive(spark, data, tmp_path):
+    database = replace(embedded_database(spark, str(tmp_path / "database")), isolation_level="NONE")
+    database.create_table()
+    insert, sent = database._insert, []
+
+    def lose_the_connection_once(rows, table):
+        sent.append(rows.count())
+        insert(rows.where("sensor_id = 's1'") if len(sent) == 1 else rows, table)
+        if len(sent) == 1:
+            raise Stop
+
+    database._insert = lose_the_connection_once
+    database.upsert(route_to_stations(data["station_readings"], data["sensors"]))
+    assert (sent, database.read().count()) == ([2, 1], 2)

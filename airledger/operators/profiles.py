@@ -20,10 +20,8 @@ UNIT_LABELS = {
     "pm10": "pm10_ugm3",
 }
 
-
-def metric_values(rows: DataFrame, *keys: str | Column) -> DataFrame:
-    """One row per non-null cell, as the keys, ``metric`` and ``val``."""
-    return rows.unpivot(list(keys), list(METRICS), "metric", "val").where("val IS NOT NULL")
+# Squares are summed in a high and a low part, so that both sums fit a bigint.
+_SQUARE_SPLIT = 10**8
 
 
 def _totals(metric: str) -> Column:
@@ -32,8 +30,9 @@ def _totals(metric: str) -> Column:
     return F.expr(f"struct({parts})").alias(metric)
 
 
-def _one_row_per_metric(totals: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
-    return totals.unpivot(list(keys), list(metrics), "metric", "totals").select(*keys, "metric", "totals.*")
+def one_row_per_metric(rows: DataFrame, keys: Sequence[str], metrics: Sequence[str] = METRICS) -> DataFrame:
+    """Turn a struct column per metric into rows of the keys, ``metric`` and the struct's fields."""
+    return rows.unpivot(list(keys), list(metrics), "metric", "fields").select(*keys, "metric", "fields.*")
 
 
 def _with_mean(totals: DataFrame) -> DataFrame:
@@ -43,36 +42,51 @@ def _with_mean(totals: DataFrame) -> DataFrame:
 def profile_metrics(rows: DataFrame, sensors: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
     """Count, least, greatest and mean of the values above zero, for every station and metric."""
     totals = sensors.join(rows.groupBy("sensor_id").agg(*map(_totals, metrics)), "sensor_id", "left")
-    return _with_mean(_one_row_per_metric(totals, ["station"], metrics).fillna(0, ["value_count"]))
+    return _with_mean(one_row_per_metric(totals, ["station"], metrics).fillna(0, ["value_count"]))
+
+
+def _is_far(deviations: int) -> Column:
+    """Whether ``cents`` is over so many deviations from the mean of ``n`` values with the given sums.
+
+    In whole numbers that is ``(n x - total)^2 + k^2 total^2 > k^2 n squares``. Doubles rule out most
+    values cheaply, and decimals decide the rest exactly, so a value right at the limit stays.
+    """
+
+    def exceeds(number_type: str, share: str) -> str:
+        distance, total, high = (f"CAST({term} AS {number_type})" for term in ("n * cents - total", "total", "high"))
+        squares, factor = f"({high} * {_SQUARE_SPLIT} + low)", deviations**2
+        return f"{distance} * {distance} + {factor} * {total} * {total} > {factor} * n * {squares} * {share}"
+
+    return F.expr(f"{exceeds('double', '0.999999D')} AND {exceeds('decimal(19, 0)', '1')}")
 
 
 def profile_clipped(rows: DataFrame, deviations: int = 3, max_passes: int = 10) -> DataFrame:
     """Describe each sensor's positive values after repeatedly dropping those far from their mean.
 
     The passes run over counts of distinct values, which two decimal places keep small however many
-    rows a sensor has, and they share one shuffle. The test is exact: it uses whole hundredths.
+    rows a sensor has, and they share one shuffle.
     """
-    counts = metric_values(rows, "sensor_id").where("val > 0").groupBy("sensor_id", "metric", "val").count()
-    values = counts.selectExpr("*", "CAST(val * 100 AS bigint) AS cents", "0 AS dropped_in").selectExpr(
-        "*", "count * cents AS total", "CAST(count AS decimal(12, 0)) * (cents * cents) AS squares"
-    )
-    kept_sums = {
-        f"kept_{name}": F.expr(f"sum(if(dropped_in = 0, {name}, 0)) OVER (PARTITION BY sensor_id, metric)")
-        for name in ("count", "total", "squares")
-    }
-    distance = "CAST(kept_count * cents - kept_total AS decimal(19, 0))"
-    spread = "kept_count * kept_squares - CAST(kept_total AS decimal(19, 0)) * kept_total"
-    is_far = F.expr(f"dropped_in = 0 AND {distance} * {distance} > {deviations**2} * ({spread})")
+    cells = rows.unpivot("sensor_id", list(METRICS), "metric", "val")
+    counts = cells.where("val > 0").groupBy("sensor_id", "metric", "val").count()
+    values = counts.selectExpr("*", "bigint(val * 100) AS cents", "0 AS dropped_in")
+
+    def kept_sum(term: str) -> Column:
+        return F.sum(F.expr(f"if(dropped_in = 0, count * ({term}), 0)"))
+
+    high, low = (f"cents * cents {part} {_SQUARE_SPLIT}" for part in ("DIV", "%"))
+    terms = {"n": "1", "total": "cents", "high": high, "low": low}
+    sums = {name: kept_sum(term).over(Window.partitionBy("sensor_id", "metric")) for name, term in terms.items()}
+    is_kept, is_far = F.col("dropped_in") == 0, _is_far(deviations)
     for number in range(1, max_passes + 1):
-        dropped_in = F.when(is_far, number).otherwise(F.col("dropped_in"))
-        values = values.withColumns(kept_sums).withColumn("dropped_in", dropped_in).drop(*kept_sums)
+        dropped_in = F.when(is_kept & is_far, number).otherwise(F.col("dropped_in"))
+        values = values.withColumns(sums).withColumn("dropped_in", dropped_in).drop(*sums)
     return values.groupBy("sensor_id", "metric").agg(
-        F.expr("sum(count) AS value_count"),
-        F.expr("sum(count) FILTER (WHERE dropped_in = 0) AS kept_count"),
-        F.expr("max(dropped_in) AS round_count"),
-        F.expr("min(val) FILTER (WHERE dropped_in = 0) AS min_val"),
-        F.expr("max(val) FILTER (WHERE dropped_in = 0) AS max_val"),
-        F.expr("sum(if(dropped_in = 0, total, 0)) / sum(if(dropped_in = 0, count, 0)) / 100 AS mean_val"),
+        F.sum("count").alias("value_count"),
+        kept_sum("1").alias("kept_count"),
+        F.max("dropped_in").alias("round_count"),
+        F.min(F.when(is_kept, F.col("val"))).alias("min_val"),
+        F.max(F.when(is_kept, F.col("val"))).alias("max_val"),
+        (kept_sum("cents") / kept_sum("100")).alias("mean_val"),
     )
 
 
@@ -129,7 +143,7 @@ def roll_up(rows: DataFrame) -> DataFrame:
     The rows are aggregated once, by sensor and hour; the three coarser levels come from that result.
     """
     hourly = rows.groupBy("sensor_id", floor_ms(stored_ms(), HOUR_MS).alias("hour_ms")).agg(*map(_totals, METRICS))
-    finest = _one_row_per_metric(hourly, ["sensor_id", "hour_ms"], METRICS).where("value_count > 0")
+    finest = one_row_per_metric(hourly, ["sensor_id", "hour_ms"], METRICS).where("value_count > 0")
     levels = [[*sensor, period, "metric"] for period in ("hour_ms", "day_ms") for sensor in (["sensor_id"], [])]
     totals = (
         finest.withColumn("day_ms", floor_ms(F.col("hour_ms"), DAY_MS))

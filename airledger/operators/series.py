@@ -12,8 +12,9 @@ from airledger.functions.numbers import positive
 from airledger.functions.times import HOUR_MS, MINUTE_MS, period_number
 from airledger.operators.alignment import measured_at
 from airledger.operators.ordering import with_previous
-from airledger.operators.profiles import metric_values
+from airledger.operators.profiles import one_row_per_metric
 from airledger.operators.station_rows import stored_ms
+from airledger.schemas import METRICS
 from airledger.session import materialize
 
 
@@ -61,35 +62,46 @@ def find_gaps(rows: DataFrame, min_gap_ms: int = MINUTE_MS, factor: int = 3) ->
     )
 
 
-def find_stuck_runs(rows: DataFrame, min_length: int = 10) -> DataFrame:
-    """Maximal runs of one repeated value per sensor and metric. Nulls and pauses don't break a run."""
-    series = ["sensor_id", "metric"]
-    timed = rows.withColumn("hour", period_number(stored_ms(), HOUR_MS))
-    inside = Window.partitionBy(*series, "hour").orderBy("measured_at")
-    previous = F.lag("val").over(inside)
-    marked = metric_values(timed, "sensor_id", "hour", "measured_at").withColumns(
-        {
-            "opens_hour": previous.isNull(),
-            "closes_hour": F.lead("val").over(inside).isNull(),
-            "changes": ~previous.eqNullSafe(F.col("val")),
-        }
-    )
-    stretches = (
-        marked.withColumn("stretch", F.count_if("changes").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*series, "hour", "stretch", "val")
+def _hourly_stretches(rows: DataFrame) -> DataFrame:
+    """Each metric's stretches of equal values within an hour, numbered from 0 to the hour's ``last_stretch``."""
+    hour = Window.partitionBy("sensor_id", "hour").orderBy("measured_at")
+    frame_ends = -1, Window.currentRow, Window.unboundedFollowing
+    earlier, so_far, whole = (hour.rowsBetween(Window.unboundedPreceding, end) for end in frame_ends)
+    changes = {f"{name}_changes": F.col(name) != F.last(name, ignorenulls=True).over(earlier) for name in METRICS}
+
+    def numbered(metric: str) -> Column:
+        count = F.count_if(f"{metric}_changes")
+        return F.struct(
+            F.col(metric).alias("val"), count.over(so_far).alias("stretch"), count.over(whole).alias("last_stretch")
+        )
+
+    return (
+        rows.withColumn("hour", period_number(stored_ms(), HOUR_MS))
+        .withColumns(changes)
+        .withColumns({metric: numbered(metric) for metric in METRICS})
+        .transform(one_row_per_metric, ["sensor_id", "hour", "measured_at"])
+        .where("val IS NOT NULL")
+        .groupBy("sensor_id", "metric", "hour", "stretch", "last_stretch", "val")
         .agg(
             F.min("measured_at").alias("run_start"),
             F.max("measured_at").alias("run_end"),
             F.count("*").alias("value_count"),
-            F.bool_or("opens_hour").alias("opens_hour"),
-            F.bool_or(F.col("opens_hour") | F.col("closes_hour")).alias("at_edge"),
         )
-        .where(F.col("at_edge") | (F.col("value_count") >= min_length))
-        .withColumn("inner_hour", F.when(~F.col("at_edge"), F.col("hour")))
     )
+
+
+def find_stuck_runs(rows: DataFrame, min_length: int = 10) -> DataFrame:
+    """Maximal runs of one repeated value per sensor and metric. Nulls and pauses don't break a run."""
+    series = ["sensor_id", "metric"]
     # Only the stretches at the two edges of each hour can go on in another hour.
+    at_edge = F.expr("stretch IN (0, last_stretch)")
+    stretches = (
+        _hourly_stretches(rows)
+        .where(at_edge | (F.col("value_count") >= min_length))
+        .withColumn("inner_hour", F.when(~at_edge, F.col("hour")))
+    )
     across = Window.partitionBy(*series, "inner_hour").orderBy("run_start")
-    goes_on = F.col("opens_hour") & F.lag("val").over(across).eqNullSafe(F.col("val"))
+    goes_on = (F.col("stretch") == 0) & F.lag("val").over(across).eqNullSafe(F.col("val"))
     runs = (
         stretches.withColumn("starts_run", ~goes_on)
         .withColumn("run", F.count_if("starts_run").over(across.rowsBetween(Window.unboundedPreceding, 0)))
@@ -141,13 +153,15 @@ def resample(rows: DataFrame, step_ms: int = 10 * MINUTE_MS, max_gap_ms: int = 2
 
     Only the first and last value of each step can touch a grid time, so the rest never shuffle.
     """
-    values = metric_values(rows, "sensor_id", stored_ms().alias("time_ms"))
-    cells = values.groupBy("sensor_id", "metric", period_number(F.col("time_ms"), step_ms).alias("cell")).agg(
-        F.min("time_ms").alias("to_ms"),
-        F.min_by("val", "time_ms").cast("double").alias("to_val"),
-        F.max("time_ms").alias("last_ms"),
-        F.max_by("val", "time_ms").cast("double").alias("last_val"),
-    )
+
+    def ends(metric: str) -> Column:
+        time_ms = f"if({metric} IS NULL, NULL, unix_millis(measured_at))"
+        first = f"min({time_ms}) AS to_ms, double(min_by({metric}, {time_ms})) AS to_val"
+        last = f"max({time_ms}) AS last_ms, double(max_by({metric}, {time_ms})) AS last_val"
+        return F.expr(f"struct({first}, {last})").alias(metric)
+
+    steps = rows.groupBy("sensor_id", period_number(stored_ms(), step_ms).alias("cell")).agg(*map(ends, METRICS))
+    cells = one_row_per_metric(steps, ["sensor_id", "cell"]).where("to_ms IS NOT NULL")
     series = Window.partitionBy("sensor_id", "metric").orderBy("cell")
     spans = cells.withColumns({"from_ms": F.lag("last_ms").over(series), "from_val": F.lag("last_val").over(series)})
     is_bridged = F.col("to_ms") - F.col("from_ms") <= max_gap_ms

@@ -86,6 +86,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, and print its result or write it to ``--output``."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, plan in all_plans().items():

@@ -37,6 +37,7 @@ def period_number(time_ms: Column, period_ms: int) -> Column:
 
 
 def hour_start(timestamp: str) -> Column:
+    """The start of a timestamp column's UTC hour, as the column ``hour_start``."""
     return F.timestamp_millis(floor_ms(F.unix_millis(timestamp), HOUR_MS)).alias("hour_start")
 
 

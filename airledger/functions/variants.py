@@ -54,14 +54,17 @@ def text_of(value: Column) -> Column:
 
 
 def string_value(value: Column) -> Column:
+    """The content of a JSON string; null for any other kind."""
     return F.when(kind_of(value) == "string", text_of(value))
 
 
 def integer_value(value: Column) -> Column:
+    """A JSON integer; null for any other kind, also for digits in a string."""
     return F.when(kind_of(value) == "integer", read_as(value, "bigint"))
 
 
 def number_value(value: Column) -> Column:
+    """A JSON number as a double; null for any other kind."""
     return F.when(kind_of(value).isin(*NUMBER_KINDS), read_as(value, "double"))
 
 

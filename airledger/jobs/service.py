@@ -86,12 +86,13 @@ def _first_version(table: Table) -> int:
 
 def _account(table: Table) -> DataFrame:
     version = _first_version(table)
-    stages = {"before": table.read(version), "written": table.written_since(version), "after": table.read()}
-    keys = union_labelled("stage", {name: rows.select(table.key) for name, rows in stages.items()})
-    flags = keys.groupBy(table.key).agg(*(F.bool_or(F.col("stage") == name).alias(name) for name in stages))
-    return flags.selectExpr(
-        "count_if(before) AS rows_before",
-        "count_if(written AND NOT before) AS rows_inserted",
-        "count_if(written AND before) AS rows_overwritten",
-        "count_if(after) AS rows_after",
+    written = table.written_since(version).select(table.key)
+    before = table.read_near(written, version).select(*table.key, F.lit(True).alias("was_stored"))
+    keys = written.distinct().join(before, table.key, "left").select("was_stored")
+    stages = {"before": table.read(version).select(), "written": keys, "after": table.read().select()}
+    return union_labelled("stage", stages).selectExpr(
+        "count_if(stage = 'before') AS rows_before",
+        "count_if(stage = 'written' AND was_stored IS NULL) AS rows_inserted",
+        "count_if(was_stored) AS rows_overwritten",
+        "count_if(stage = 'after') AS rows_after",
     )

@@ -16,12 +16,14 @@ def _table_for(rows: DataFrame, path: str, key: list[str], partition: str) -> Ta
 
 
 def write_rollups(station_rows: DataFrame, path: str) -> DataFrame:
+    """Replace the table of hourly and daily summaries."""
     rows = roll_up(station_rows)
     key = ["grain", "period_start", "is_fleet", "sensor_id", "metric"]
     return _table_for(rows, path, key, by_day("period_start")).overwrite(rows)
 
 
 def write_unified(node_readings: DataFrame, station_rows: DataFrame, path: str) -> DataFrame:
+    """Replace the table that holds node readings and station rows together."""
     rows = unify_readings(node_readings, station_rows)
     return _table_for(rows, path, ["origin", "row_key"], "origin").overwrite(rows)
 

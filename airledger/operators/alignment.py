@@ -79,6 +79,7 @@ def gather_slots(winners: DataFrame, keys: Sequence[str], *aggregates: Column) -
 
 
 def widest_session(streams: DataFrame) -> int:
+    """The greatest number of slots that any session has."""
     return streams.agg(F.max("slot")).first()[0] or 1
 
 

@@ -89,10 +89,12 @@ def window_batches(
 
 
 def pending_ranges(resume_points: DataFrame) -> DataFrame:
+    """The time that each session with work to do has yet to load."""
     return resume_points.where("pending").select("sensor_id", "session_id", "start_ms", "end_ms")
 
 
 def pending_stream_ranges(resume_points: DataFrame, streams: DataFrame) -> DataFrame:
+    """The pending ranges, once for each of their session's streams that has an id."""
     return pending_ranges(resume_points).join(usable_streams(streams), "session_id")
 
 

@@ -25,6 +25,7 @@ def session_list_requests(sensors: DataFrame, now: datetime) -> DataFrame:
 
 
 def session_detail_requests(sessions: DataFrame) -> DataFrame:
+    """One request per listed session that has an id."""
     return _requests("streams", sessions.select("sensor_id", "session_id").dropna().distinct())
 
 

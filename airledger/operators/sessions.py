@@ -36,6 +36,7 @@ def registered_sessions(sensors: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def owned_sessions(sensors: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The sessions of registered sensors that belong to the sensor's owner, of any year."""
     return registered_sessions(sensors, sessions).where("is_owned")
 
 

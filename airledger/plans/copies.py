@@ -14,6 +14,7 @@ SNAPSHOT_TIME = datetime(2025, 3, 10, tzinfo=UTC)
 
 
 def work_folder(data: Dataset) -> str:
+    """A new folder for one run, in the shared scratch space."""
     return scratch_folder(data.spark, "run").path
 
 
@@ -23,6 +24,7 @@ def fresh_name(label: str) -> str:
 
 
 def station_store(data: Dataset, folder: str | None = None, with_progress: bool = False) -> StationStore:
+    """A store that holds a copy of the dataset's station rows and, if asked for, its progress."""
     store = StationStore(data.spark, folder or work_folder(data))
     store.rows.overwrite(data["station_readings"])
     if with_progress:
@@ -31,6 +33,7 @@ def station_store(data: Dataset, folder: str | None = None, with_progress: bool
 
 
 def node_store(data: Dataset, folder: str | None = None, with_cursor: bool = True) -> NodeStore:
+    """A store that holds a copy of the dataset's readings and, if asked for, its cursor."""
     store = NodeStore(data.spark, folder or work_folder(data))
     store.readings.overwrite(data["readings"])
     if with_cursor:

@@ -36,6 +36,7 @@ def _schema_folder(schema: str, folder: str) -> str:
 
 
 def create_schema(spark: SparkSession, schema: str, folder: str) -> None:
+    """Create a schema if it is missing, with an empty folder of its own under the given one."""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_name(schema)} {_location(spark, _schema_folder(schema, folder))}")
 
 

@@ -29,6 +29,7 @@ def by_day(column: str) -> str:
 
 
 def by_hash(expression: str, buckets: int) -> str:
+    """Partition into a fixed number of buckets."""
     return f"pmod(xxhash64({expression}), {buckets})"
 
 
@@ -78,6 +79,7 @@ class Table:
         self._journal = Journal(spark, f"{path}/_journal")
 
     def state(self, version: int | None = None) -> TableState:
+        """The record of a version, by default the latest. Version 0 is the empty table."""
         version = self._journal.length() if version is None else version
         if not version:
             return TableState()
@@ -89,11 +91,12 @@ class Table:
         return not self.state().pieces
 
     def read(self, version: int | None = None) -> DataFrame:
+        """The rows at a version, by default the latest. Later writes don't change the result."""
         return self._load(self.state(version).pieces)
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
+    def read_near(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Read only the partitions that the given rows fall into."""
-        pieces = self.state().pieces
+        pieces = self.state(version).pieces
         return self._load(_within(pieces, self._partitions_of(rows)) if pieces else [])
 
     def written_since(self, version: int) -> DataFrame:

@@ -34,10 +34,12 @@ class ActivityStream:
         self.periods = Table(spark, f"{folder}/activity_periods", ACTIVITY_PERIODS)
 
     def start(self, points: DataFrame, every_seconds: int | None = None) -> StreamingQuery:
+        """Follow points in any order."""
         wanted = valid_points(points).select("sensor_id", measured_at())
         return start_batches(wanted, self.merge, self._checkpoint, every_seconds)
 
     def merge(self, batch: DataFrame) -> None:
+        """Store a batch's instants, recount the hours that it touches, and rebuild those sensors' periods."""
         columns = [*STATION_KEY, hour_start("measured_at")]
         if self.instants.is_empty():
             counted = self.instants.append(batch.distinct()).select(columns)

@@ -37,6 +37,7 @@ class FirstSeenStream:
         return start_batches(valid_points(points), self.merge, self._checkpoint, every_seconds)
 
     def merge(self, batch: DataFrame) -> None:
+        """Append the batch's points that aren't stored yet."""
         self.untimely.insert_missing(batch.where(~self._is_timely).distinct())
         timely = batch.where(self._is_timely).select("stream_id", measured_at(), "seq", "sensor_id", "val")
         self.points.insert_missing(first_per(timely, self.points.key, "seq"))

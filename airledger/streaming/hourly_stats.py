@@ -30,10 +30,12 @@ class HourlyStatsStream:
         self.stats = Table(spark, f"{folder}/hourly_stats", HOURLY_STATS)
 
     def start(self, points: DataFrame, every_seconds: int | None = None) -> StreamingQuery:
+        """Follow points in any order."""
         wanted = valid_points(points).select("stream_id", measured_at(), "seq", "val")
         return start_batches(wanted, self.merge, self._checkpoint, every_seconds)
 
     def merge(self, batch: DataFrame) -> None:
+        """Keep each point's latest value, and recompute the hours that the batch touches."""
         is_first = self.points.is_empty()
         latest = [F.max("seq").alias("seq"), F.max_by("val", "seq").alias("val")]
         written = self.points.accumulate(batch.groupBy(self.points.key).agg(*latest), *latest)

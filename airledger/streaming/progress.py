@@ -33,10 +33,12 @@ class DownloadProgressStream:
         self.progress = Table(spark, f"{folder}/session_progress", SESSION_PROGRESS)
 
     def start(self, responses: DataFrame, sessions: DataFrame, every_seconds: int | None = None) -> StreamingQuery:
+        """Follow the answers to complete measurement requests, in any order."""
         ranged = responses.where("endpoint = 'measurements'").dropna(subset=self.requests.key)
         return start_batches(ranged, lambda batch: self.merge(batch, sessions), self._checkpoint, every_seconds)
 
     def merge(self, responses: DataFrame, sessions: DataFrame) -> None:
+        """Keep each request's best outcome, and recompute the sessions that the batch touches."""
         outcomes = classify_responses(responses).selectExpr(
             *self.requests.key,
             "reason IS NULL AS is_good",

@@ -48,6 +48,7 @@ class StationRowStream:
         return start_batches(wanted, lambda batch: self.merge(points_of(batch, slots)), self._checkpoint, every_seconds)
 
     def merge(self, slotted_points: DataFrame) -> None:
+        """Merge a batch into the slots' winners, and put each touched row into the table or the quarantine."""
         seqs = (F.expr(f"max(if(slot = {slot}, seq, NULL)) AS {name}") for slot, name in zip(SLOTS, SEQ_COLUMNS))
         winners = self.winners.accumulate(
             pivot_slots(slotted_points, ["sensor_id", measured_at()], *seqs),

@@ -37,6 +37,7 @@ _OPTIONS = {
     "--exports": dict(required=True, help="folder of ID.json backups of the node tree"),
     "--into": dict(required=True, help="new folder for the files"),
     "--jdbc-url": dict(required=True, help="address of a database that the executors can reach"),
+    "--files-per-batch": dict(type=int, help="work off a backlog in batches of so many input files"),
     "name": dict(choices=STREAM_JOBS),
 }
 _COMMON = ("--data", "--now", "--rows", "--output")
@@ -44,10 +45,10 @@ _FETCHING = ("--once", "--windows-per-write", "--urls")
 _JOBS = {
     Deployment.import_tables: (),
     Deployment.service: (*_FETCHING, "--legacy"),
-    Deployment.sync_nodes: ("--once",),
+    Deployment.sync_nodes: ("--once", "--files-per-batch"),
     Deployment.sync_stations: (*_FETCHING, "--legacy"),
     Deployment.sync_archive: (*_FETCHING, "--all-sessions"),
-    Deployment.stream: ("name", "--once"),
+    Deployment.stream: ("name", "--once", "--files-per-batch"),
     Deployment.bootstrap_cursor: (),
     Deployment.replay_nodes: ("--keys",),
     Deployment.restore_readings: ("--exports",),

@@ -74,7 +74,8 @@ class Deployment:
 
     def sync_nodes(self) -> None:
         """Load the nodes after the cursor, every 2 minutes."""
-        node_stream.run_node_sync(self.data.stream("nodes"), self.nodes, self._pause(node_stream.POLL_SECONDS))
+        nodes = self.data.stream("nodes", self.options.files_per_batch)
+        node_stream.run_node_sync(nodes, self.nodes, self._pause(node_stream.POLL_SECONDS))
 
     def sync_stations(self) -> DataFrame:
         """Catch every station up, every 10 minutes, or every minute with --legacy."""
@@ -101,7 +102,8 @@ class Deployment:
             lookups["sessions"] = chosen_sessions(self.data["sensors"], lookups["sessions"], self._now())
         clock = {"clock": self._now} if job_type is SensorStatusStream else {}
         job = job_type(self.spark, f"{self.options.target}/{self.options.name}", **clock)
-        job.start(self.data.stream(followed), *lookups.values(), self._pause(STREAM_POLL_SECONDS)).awaitTermination()
+        rows = self.data.stream(followed, self.options.files_per_batch)
+        job.start(rows, *lookups.values(), self._pause(STREAM_POLL_SECONDS)).awaitTermination()
 
     def bootstrap_cursor(self) -> DataFrame:
         """Start the node sync anew from the first dated node."""

@@ -136,13 +136,14 @@ def test_command_line(spark, data, tmp_path, capsys):
     run("import-tables")
     assert "rows_overwritten" in run("service", "--once")
     run("import-tables")
+    run("sync-nodes", "--once")
     assert NodeStore(spark, str(target)).readings.read().count() == 2
     assert "conflict" in run("replay-nodes", "--keys", "a", "unknown")
     run("sync-archive", "--once")
     assert (target / "archive" / "s1_Roof_north_side.csv").read_bytes().count(b"\r\n") == 11
     run("compact-archive", "--into", f"{tmp_path}/clean")
     assert (tmp_path / "clean" / "s1_Roof_north_side.csv").exists()
-    run("stream", "sensor-status", "--once")
+    run("stream", "sensor-status", "--once", "--files-per-batch", "1")
     status = SensorStatusStream(spark, f"{target}/sensor-status", lambda: NOW).status
     assert tuples(status.read(), "liveness") == [("silent",)]
     run("truncate", "--output", f"{tmp_path}/counts")

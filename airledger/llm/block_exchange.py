@@ -24,11 +24,10 @@ _BLOCKS_PER_FILE = 8
 
 
 class Questions(NamedTuple):
-    """A block's distinct ``records``, the ``hashes`` of their keys, and each item's record number in ``slots``."""
+    """A block's distinct ``records`` in the order of their keys' ``hashes``, and what they stand for."""
 
     records: np.ndarray
     hashes: np.ndarray
-    slots: np.ndarray
     items: Any
 
 
@@ -48,7 +47,7 @@ class Step(Protocol):
 
 def pack(values: np.ndarray) -> bytes:
     """Compress an array byte plane by byte plane, which suits sorted numbers and small ones."""
-    return zstandard.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.ravel(), 1)
 
 
 def unpack(packed: bytes, dtype) -> np.ndarray:
@@ -56,59 +55,60 @@ def unpack(packed: bytes, dtype) -> np.ndarray:
     return planes.reshape(width, len(planes) // width).T.ravel().view(dtype)
 
 
-def exchange(blocks: DataFrame, step: Step, buckets: int) -> DataFrame:
-    """Run one step over rows that each have a unique ``block`` number."""
-
-    def dealt(block: dict) -> Questions:
-        """The block's questions in bucket order, with the buckets in place of the hashes."""
-        asked = step.ask(block)
-        bucket_of = ((asked.hashes >> np.uint64(24)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket_of, kind="stable")
-        moved = np.empty(len(order), np.int32)
-        moved[order] = np.arange(len(order), dtype=np.int32)
-        return Questions(asked.records.take(order), bucket_of[order], moved[asked.slots], asked.items)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                block = batch.slice(row, 1).to_pylist()[0]
-                records, bucket_of, *_ = dealt(block)
-                starts, counts = runs(bucket_of)
-                packed = pa.array([pack(records[at : at + n]) for at, n in zip(starts, counts)], pa.binary())
-                columns = [bucket_of[starts].astype(np.int64), np.full(len(starts), block["block"]), packed]
-                yield pa.record_batch(columns, ["bucket", "block", "records"])
-
-    def reply(messages: pa.Table) -> pa.Table:
-        parts = [unpack(packed, step.question_type) for packed in messages["records"].to_pylist()]
-        answers = step.answer(np.concatenate(parts), messages["bucket"][0].as_py())
-        packed = [pack(part) for part in np.split(answers, offsets_of([len(part) for part in parts])[1:-1])]
-        return messages.set_column(2, "records", pa.array(packed, pa.binary()))
-
-    def receive(own: pa.Table, messages: pa.Table) -> pa.Table:
-        block = own.to_pylist()[0]
-        parts = [unpack(packed, step.answer_type) for packed in messages.sort_by("bucket")["records"].to_pylist()]
-        return step.finish(block, dealt(block), np.concatenate([np.empty(0, step.answer_type), *parts]))
-
-    replies = blocks.mapInArrow(send, _MESSAGE).groupBy("bucket").applyInArrow(reply, _MESSAGE)
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(receive, step.result_type)
-
-
 class Relay:
-    """Writes each step's result to shared scratch space, then frees its shuffle files and the result before it.
+    """Writes each step's result to shared scratch space, then frees its shuffle files and the results before it.
 
     Disk use is therefore that of one step, and a lost executor costs at most a part of one.
     """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._last: WorkFolder | None = None
+        self._held: list[WorkFolder] = []
 
     def write(self, rows: DataFrame) -> DataFrame:
+        written = self._hold(rows)
+        while len(self._held) > 1:
+            self._held.pop(0).remove()
+        return written
+
+    def exchange(self, blocks: DataFrame, step: Step, buckets: int) -> DataFrame:
+        """Run one step over the rows last written, which each have a unique ``block`` number."""
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in range(batch.num_rows):
+                    yield _messages(batch.slice(row, 1).to_pylist()[0], step, buckets)
+
+        def reply(messages: pa.Table) -> pa.Table:
+            parts = [unpack(packed, step.question_type) for packed in messages["records"].to_pylist()]
+            answers = step.answer(np.concatenate(parts), messages["bucket"][0].as_py())
+            packed = [pack(part) for part in np.split(answers, offsets_of([len(part) for part in parts])[1:-1])]
+            return messages.set_column(2, "records", pa.array(packed, pa.binary()))
+
+        def receive(own: pa.Table, messages: pa.Table) -> pa.Table:
+            block = own.to_pylist()[0]
+            parts = [unpack(packed, step.answer_type) for packed in messages.sort_by("bucket")["records"].to_pylist()]
+            return step.finish(block, step.ask(block), np.concatenate([np.empty(0, step.answer_type), *parts]))
+
+        replies = self._hold(blocks.mapInArrow(send, _MESSAGE).groupBy("bucket").applyInArrow(reply, _MESSAGE))
+        together = blocks.groupBy("block").cogroup(replies.groupBy("block"))
+        return self.write(together.applyInArrow(receive, step.result_type))
+
+    def _hold(self, rows: DataFrame) -> DataFrame:
         folder = scratch_folder(self._spark, "step")
-        options = {"compression": "zstd", "maxRecordsPerFile": _BLOCKS_PER_FILE if "block" in rows.columns else 0}
+        self._held.append(folder)
+        is_blocks = "block" in rows.columns and "bucket" not in rows.columns
+        writer = rows.write.options(compression="zstd", maxRecordsPerFile=_BLOCKS_PER_FILE if is_blocks else 0)
         with setting(self._spark, _FREE_SHUFFLE_FILES, "true"):
-            rows.write.options(**options).parquet(folder.path)
-        if self._last:
-            self._last.remove()
-        self._last = folder
+            writer.parquet(folder.path)
         return self._spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def _messages(block: dict, step: Step, buckets: int) -> pa.RecordBatch:
+    """Each bucket takes an equal range of the hashes, and so one stretch of a block's questions."""
+    records, hashes, _ = step.ask(block)
+    bucket_of = (hashes >> np.uint64(32)).view(np.int64) * buckets >> 32
+    starts, counts = runs(bucket_of)
+    packed = pa.array([pack(records[start : start + count]) for start, count in zip(starts, counts)], pa.binary())
+    columns = [bucket_of[starts], np.full(len(starts), block["block"]), packed]
+    return pa.record_batch(columns, ["bucket", "block", "records"])

@@ -13,19 +13,17 @@ from airledger.llm.arrays import offsets_of, ranges, runs, scramble
 from airledger.llm.block_exchange import Questions, pack, unpack
 from airledger.llm.texts import binary_array
 
-# A position and two rank codes of one block fit one 64-bit sort key.
-POSITION_BITS = 21
-BLOCK_BYTES = (1 << POSITION_BITS) - 1
+BLOCK_BYTES = 1 << 21
 PIECE_BYTES = 1 << 18
 
-# A block holds each distinct piece once, with the places where it stands. ``codes`` has an entry per position:
-# at first its byte, and later the number of its rank in ``ranks``, counted from 1, or 0 if its prefix is unique.
-BLOCK = "block long, size long, places binary, lengths binary, codes binary, ranks binary"
+# A block holds each distinct piece once, with the places where it stands. ``ranks`` has an entry per position:
+# at first its byte, and later the rank of its prefix, or 0 once that is unique. ``size`` counts the others.
+BLOCK = "block long, size long, places binary, lengths binary, ranks binary"
 PLACE = np.dtype([("piece", "<i4"), ("doc_id", "<i8"), ("text_key", "<i8"), ("start", "<i8")])
 PIECE = "doc_id long, text_key long, start long, bytes binary"
 
 _WORD_BYTES = 8
-_ANCHORS_PER_STRETCH = 16
+_ANCHORS_PER_STRETCH = 64
 _CACHE_BYTES = 1 << 15
 
 
@@ -60,8 +58,7 @@ def _block(pieces: pa.RecordBatch) -> pa.RecordBatch:
         "size": int(lengths.sum()),
         "places": pack(places[np.argsort(places["piece"], kind="stable")]),
         "lengths": pack(lengths),
-        "codes": pack(np.frombuffer(encoded.dictionary.buffers()[2], np.uint8, lengths.sum())),
-        "ranks": b"",
+        "ranks": pack(np.frombuffer(encoded.dictionary.buffers()[2], np.uint8, lengths.sum())),
     }
     return pa.RecordBatch.from_pylist([block])
 
@@ -112,29 +109,29 @@ class Screen:
     result_type = f"anchor long, {PIECE}"
 
     def ask(self, block: dict) -> Questions:
-        pieces, text = Pieces(block), unpack(block["codes"], np.uint8)
+        pieces, text = Pieces(block), unpack(block["ranks"], np.uint8)
         anchors, holding = self._anchors(text), pieces.holding(self.window)
         starts, counts = runs(anchors, holding)
         starts, counts = starts[holding[starts]], counts[holding[starts]]
         owners = np.searchsorted(pieces.offsets, starts, "right") - 1
 
-        distinct, slots = np.unique(anchors[starts], return_inverse=True)
+        distinct, slots = np.unique(scramble(anchors[starts]), return_inverse=True)
         some_doc = np.empty(len(distinct), np.int64)
         some_doc[slots] = pieces.first_doc[owners]
         differing = (pieces.first_doc[owners] != some_doc[slots]) | (pieces.last_doc[owners] != some_doc[slots])
         asked = records(self.question_type, distinct, np.bincount(slots, differing, len(distinct)) > 0)
-        return Questions(asked, scramble(distinct), slots, (pieces, text, starts, counts, owners))
+        return Questions(asked, distinct, (pieces, text, slots, starts, counts, owners))
 
     def answer(self, asked: np.ndarray, bucket: int) -> np.ndarray:
         _, slots = np.unique(asked["anchor"], return_inverse=True)
         return asked["shared"] | (np.bincount(slots)[slots] > 1)
 
     def finish(self, block: dict, questions: Questions, shared: np.ndarray) -> pa.Table:
-        pieces, text, *windows = questions.items
-        kept = shared[questions.slots]
+        pieces, text, slots, *windows = questions.items
+        kept = shared[slots]
         starts, counts, owners = (column[kept] for column in windows)
-        anchors = questions.records["anchor"][questions.slots[kept]]
-        opens = (scramble(anchors) % np.uint64(_ANCHORS_PER_STRETCH) == 0) | (starts != np.roll(starts + counts, 1))
+        anchors = questions.records["anchor"][slots[kept]]
+        opens = (anchors % np.uint64(_ANCHORS_PER_STRETCH) == 0) | (starts != np.roll(starts + counts, 1))
         first = np.flatnonzero(opens)
         starts, owners, sizes = starts[first], owners[first], np.add.reduceat(counts, first) + self.window - 1
 

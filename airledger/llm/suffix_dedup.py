@@ -8,6 +8,7 @@ repeat. Positions of equal rank then start equal strings: the runs of the suffix
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +17,11 @@ from pyspark.sql import functions as F
 
 from airledger.functions.evaluation import using
 from airledger.llm.arrays import offsets_of, opens_run, ranges, runs, scramble
-from airledger.llm.block_exchange import Questions, Relay, exchange, pack, unpack
+from airledger.llm.block_exchange import Questions, Relay, pack, unpack
 from airledger.llm.suffix_blocks import (
     BLOCK,
     BLOCK_BYTES,
     PIECE_BYTES,
-    POSITION_BITS,
     Pieces,
     Screen,
     form_blocks,
@@ -31,6 +31,8 @@ from airledger.llm.suffix_blocks import (
 
 SPAN = "doc_id long, text_key long, start long, end long"
 
+# A prefix this short needs no exchange: its bytes are its rank.
+_OWN_RANK_BYTES = 8
 _BYTES_PER_ANCHOR = 8
 _BLOCKS_PER_TASK = 8
 
@@ -43,8 +45,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, block_bytes: int = BLOC
     one id don't affect each other, and each gets its own result. A row without an id has no place in the order,
     so it neither loses nor removes anything. Other columns are ignored, and no rows give no rows.
     """
-    if not 2 <= min_bytes <= PIECE_BYTES or not 0 < block_bytes <= BLOCK_BYTES:
-        raise ValueError(f"min_bytes must be from 2 to {PIECE_BYTES}, and block_bytes from 1 to {BLOCK_BYTES}")
+    if min_bytes < 2:
+        raise ValueError("min_bytes must be at least 2")
     raw = F.coalesce("text", F.lit("")).cast("binary")
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(raw).alias("text_key"), raw.alias("bytes"))
     relay = Relay(docs.sparkSession)
@@ -60,18 +62,18 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, block_bytes: int, relay: R
 
     blocks = relay.write(form_blocks(_pieces(texts, min_bytes, min(PIECE_BYTES, block_bytes)), block_bytes))
     buckets = parts_of(F.col("size"), blocks, block_bytes * min(_BYTES_PER_ANCHOR, 1 + min_bytes // 6))
-    stretches = relay.write(exchange(blocks, Screen(min_bytes), buckets))
+    stretches = relay.exchange(blocks, Screen(min_bytes), buckets)
 
     # Like stretches share a block, where their pairs are sent once. The ids split a passage that is everywhere.
     tasks = max(parts_of(F.octet_length("bytes"), stretches, block_bytes * _BLOCKS_PER_TASK), 1)
     alike = stretches.repartitionByRange(tasks, "anchor", "doc_id", "start").sortWithinPartitions("anchor")
     blocks = relay.write(form_blocks(alike, block_bytes))
 
-    length = min(8, math.ceil(min_bytes / 2))
+    length = min(_OWN_RANK_BYTES, math.ceil(min_bytes / 2))
     while buckets := parts_of(F.col("size"), blocks, block_bytes):
         if 2 * length >= min_bytes:
-            return exchange(blocks, _FindSources(length, min_bytes), buckets)
-        blocks = relay.write(exchange(blocks, _Rerank(length, 2 * length), buckets))
+            return relay.exchange(blocks, _FindSources(length, min_bytes), buckets)
+        blocks = relay.exchange(blocks, _Rerank(length, 2 * length), buckets)
         length *= 2
     return texts.sparkSession.createDataFrame([], SPAN)
 
@@ -110,20 +112,17 @@ class _Doubling:
     length: int
     new_length: int
 
-    def sorted_pairs(self, block: dict, pieces: Pieces) -> tuple[np.ndarray, ...]:
-        """The block's distinct pairs (left, right), its positions in their order, and flags where a pair begins."""
-        if block["ranks"]:
-            codes, ranks = unpack(block["codes"], np.int32), unpack(block["ranks"], np.uint64)
+    def pairs(self, block: dict, pieces: Pieces) -> tuple[np.ndarray, "SortedPairs"]:
+        """The positions at which neither half is unique, in the order of their pairs, and those pairs."""
+        offset, holding = self.new_length - self.length, pieces.holding(self.new_length)
+        if self.length <= _OWN_RANK_BYTES:
+            ranks = leading_bytes(unpack(block["ranks"], np.uint8), self.length)
         else:
-            codes, ranks = _initial_ranks(unpack(block["codes"], np.uint8), self.length)
-        offset, live = self.new_length - self.length, codes > 0
-        positions = np.flatnonzero(pieces.holding(self.new_length)[:-offset] & live[:-offset] & live[offset:])
-        keys = (codes[positions].astype(np.int64) << POSITION_BITS | codes[offset:][positions]) << POSITION_BITS
-        keys |= positions
-        keys.sort()
-        opens = opens_run(pairs := keys >> POSITION_BITS)
-        pairs = pairs[opens]
-        return ranks[(pairs >> POSITION_BITS) - 1], ranks[(pairs & BLOCK_BYTES) - 1], keys & BLOCK_BYTES, opens
+            ranks = unpack(block["ranks"], np.uint64)
+            holding[:-offset] &= (ranks[:-offset] > 0) & (ranks[offset:] > 0)
+        positions = np.flatnonzero(holding)
+        pairs = sort_pairs(ranks[positions], ranks[offset:][positions])
+        return positions[pairs.order], pairs
 
 
 class _Rerank(_Doubling):
@@ -133,25 +132,24 @@ class _Rerank(_Doubling):
 
     def ask(self, block: dict) -> Questions:
         pieces = Pieces(block)
-        left, right, positions, opens = self.sorted_pairs(block, pieces)
-        repeated = ~np.roll(opens, -1)[opens] | np.repeat(pieces.copies > 1, pieces.lengths)[positions[opens]]
-        asked = records(self.question_type, left, right, repeated)
-        return Questions(asked, _pair_hashes(left, right), np.cumsum(opens) - 1, (positions, pieces.offsets[-1]))
+        positions, pairs = self.pairs(block, pieces)
+        repeated = (pairs.counts > 1) | np.repeat(pieces.copies > 1, pieces.lengths)[positions[pairs.starts]]
+        asked = records(self.question_type, pairs.left, pairs.right, repeated)
+        return Questions(asked, pairs.hashes, (positions, pairs.counts, pieces.offsets[-1]))
 
     def answer(self, asked: np.ndarray, bucket: int) -> np.ndarray:
         """Each pair's new rank: its bucket and its place among the bucket's repeated pairs, or 0 if it is unique."""
-        order, starts, counts = _sort_pairs(asked)
-        repeated = (counts > 1) | asked["repeated"][order[starts]]
+        pairs = sort_pairs(asked["left"].copy(), asked["right"].copy())
+        repeated = (pairs.counts > 1) | asked["repeated"].copy()[pairs.order[pairs.starts]]
         ranks = np.empty(len(asked), np.uint64)
-        ranks[order] = np.repeat(((bucket << 32) + np.cumsum(repeated)) * repeated, counts)
+        ranks[pairs.order] = np.repeat(((bucket << 32) + np.cumsum(repeated)) * repeated, pairs.counts)
         return ranks
 
-    def finish(self, block: dict, questions: Questions, ranks: np.ndarray) -> pa.Table:
-        (positions, extent), repeated = questions.items, ranks > 0
-        codes = np.zeros(extent, np.int32)
-        codes[positions] = (np.cumsum(repeated, dtype=np.int32) * repeated)[questions.slots]
-        changes = {"size": int(np.count_nonzero(codes)), "codes": pack(codes), "ranks": pack(ranks[repeated])}
-        return pa.Table.from_pylist([block | changes])
+    def finish(self, block: dict, questions: Questions, answers: np.ndarray) -> pa.Table:
+        positions, counts, extent = questions.items
+        ranks = np.zeros(extent, np.uint64)
+        ranks[positions] = np.repeat(answers, counts)
+        return pa.Table.from_pylist([block | {"size": int(np.count_nonzero(ranks)), "ranks": pack(ranks)}])
 
 
 class _FindSources(_Doubling):
@@ -163,23 +161,23 @@ class _FindSources(_Doubling):
 
     def ask(self, block: dict) -> Questions:
         pieces = Pieces(block)
-        left, right, positions, opens = self.sorted_pairs(block, pieces)
-        first_doc = np.minimum.reduceat(np.repeat(pieces.first_doc, pieces.lengths)[positions], np.flatnonzero(opens))
-        asked = records(self.question_type, left, right, first_doc)
-        return Questions(asked, _pair_hashes(left, right), np.cumsum(opens) - 1, (positions, pieces))
+        positions, pairs = self.pairs(block, pieces)
+        first_doc = np.minimum.reduceat(np.repeat(pieces.first_doc, pieces.lengths)[positions], pairs.starts)
+        asked = records(self.question_type, pairs.left, pairs.right, first_doc)
+        return Questions(asked, pairs.hashes, (positions, pairs.counts, pieces))
 
     def answer(self, asked: np.ndarray, bucket: int) -> np.ndarray:
         """Whether some block has the pair in an earlier document than the asking one does."""
-        order, starts, counts = _sort_pairs(asked)
-        first_docs, earlier = asked["first_doc"][order], np.empty(len(asked), bool)
-        earlier[order] = np.repeat(np.minimum.reduceat(first_docs, starts), counts) < first_docs
+        pairs = sort_pairs(asked["left"].copy(), asked["right"].copy())
+        first_docs, earlier = asked["first_doc"].copy()[pairs.order], np.empty(len(asked), bool)
+        earlier[pairs.order] = np.repeat(np.minimum.reduceat(first_docs, pairs.starts), pairs.counts) < first_docs
         return earlier
 
     def finish(self, block: dict, questions: Questions, earlier: np.ndarray) -> pa.Table:
-        positions, pieces = questions.items
+        positions, counts, pieces = questions.items
         # Documents after this id lose the window at each position.
         last_spared = np.full(pieces.offsets[-1], np.iinfo(np.int64).max)
-        last_spared[positions] = (questions.records["first_doc"] - earlier)[questions.slots]
+        last_spared[positions] = np.repeat(questions.records["first_doc"] - earlier, counts)
 
         places, lengths = pieces.places, pieces.lengths[pieces.places["piece"]]
         lost = np.repeat(places["doc_id"], lengths) > last_spared[ranges(pieces.offsets[places["piece"]], lengths)]
@@ -191,19 +189,38 @@ class _FindSources(_Doubling):
         return pa.table(columns, ["doc_id", "text_key", "start", "end"])
 
 
-def _initial_ranks(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Up to eight bytes need no exchange: they are their own rank."""
-    encoded = pa.array(leading_bytes(text, length)).dictionary_encode()
-    ranks, codes = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    return (codes.astype(np.int32) + 1)[encoded.indices.to_numpy()], ranks
+class SortedPairs(NamedTuple):
+    """The ``order`` that sorts some pairs, and each run of equal ones in it: its extent, its pair and its hash."""
 
+    order: np.ndarray
+    starts: np.ndarray
+    counts: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    hashes: np.ndarray
 
-def _pair_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return scramble(scramble(left) + right)
 
+def sort_pairs(left: np.ndarray, right: np.ndarray) -> SortedPairs:
+    """Sort by the leading bits of a hash, and by the pairs themselves where those bits are equal.
 
-def _sort_pairs(asked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order that sorts a bucket's pairs, and the start and length of each run of equal ones in it."""
-    left, right = asked["left"].copy(), asked["right"].copy()
-    order = np.lexsort((right, left))
-    return order, *runs(left[order], right[order])
+    Any order serves that brings equal pairs together. This one spreads them evenly over the buckets, and it
+    leaves room for the row number in one 64-bit key, which sorts several times faster than two columns.
+    """
+    row_bits = np.uint64(len(left).bit_length())
+    keys = pair_hashes(left, right) >> row_bits << row_bits | np.arange(len(left), dtype=np.uint64)
+    keys.sort()
+    leading, order = keys >> row_bits, (keys & ((np.uint64(1) << row_bits) - np.uint64(1))).view(np.int64)
+    left, right = left[order], right[order]
+    collided = np.unique(leading[opens_run(left, right) & ~opens_run(leading)])
+    low, high = (np.searchsorted(leading, collided, side) for side in ("left", "right"))
+    tied = ranges(low, high - low)
+    settled = tied[np.lexsort((right[tied], left[tied], leading[tied]))]
+    for column in (order, left, right):
+        column[tied] = column[settled]
+    starts, counts = runs(left, right)
+    left, right = left[starts], right[starts]
+    return SortedPairs(order, starts, counts, left, right, pair_hashes(left, right))
+
+
+def pair_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return scramble(scramble(left) + right)

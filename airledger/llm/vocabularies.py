@@ -5,6 +5,7 @@ A vocabulary file is read where the job starts and travels with the job, so exec
 
 import base64
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain
@@ -27,7 +28,7 @@ CACHED_WORDS = 500_000
 RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _PROBE = "The  cat's HAT,\n\tcafé é!? x1.5 a.b:c#d 日本 <|endoftext|> <|ENDOFTEXT|> "
-_TEXTS_PER_CALL = 2_000
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
 
 Encoder = Callable[[list[str]], list[list[int]]]
 
@@ -53,9 +54,7 @@ class Vocabulary:
             merges = tiktoken.Encoding("", pat_str=RANK_FILE_PATTERN, mergeable_ranks=self._ranks(), special_tokens={})
             # The space makes a text's first word look as it does in running text, as sentencepiece also has it.
             return lambda texts: [merges.encode_ordinary(" " + text) for text in texts]
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_buffer(self.content)
-        return lambda texts: [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return _pipeline_encoder(Tokenizer.from_buffer(self.content))
 
     def fallback_ids(self) -> list[int]:
         """The tokens that stand for raw bytes instead of whole characters."""
@@ -81,9 +80,11 @@ class WordCache:
     def encode(self, words: list[str]) -> pa.BinaryArray:
         if len(self._known) > CACHED_WORDS:
             self._known.clear()
-        new = [word for word in words if word not in self._known]
-        self._known.update(zip(new, _encode(self._encoder, new).to_numpy(zero_copy_only=False)))
-        return pa.array(list(map(self._known.get, words)), pa.binary())
+        known = pa.array(list(map(self._known.get, words)), pa.binary())
+        new = [words[place] for place in pc.indices_nonzero(known.is_null()).to_numpy().tolist()]
+        encoded = _encode(self._encoder, new)
+        self._known.update(zip(new, encoded.to_numpy(zero_copy_only=False)))
+        return pc.replace_with_mask(known, known.is_null(), encoded)
 
 
 def text_encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.BinaryArray]:
@@ -119,7 +120,30 @@ def token_ids(encoded: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(encoded.buffers()[2], ID_TYPE, offsets[-1]), offsets
 
 
+def _pipeline_encoder(tokenizer: Tokenizer) -> Encoder:
+    """Normalising and splitting cost more than the merges, so a plain Latin word goes straight to the model.
+
+    The tokenizer itself says how it spells each letter, and whether it keeps a run of letters in one piece.
+    """
+
+    def prepared(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else []
+
+    spelling = {ord(letter): "".join(prepared(letter)) for letter in _LATIN_LETTERS}
+    has_added_words = any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values())
+    keeps_words = prepared(_LATIN_LETTERS) == [_LATIN_LETTERS.translate(spelling)] and not has_added_words
+    is_plain, merge = re.compile(f"[{_LATIN_LETTERS}]+").fullmatch, tokenizer.model.tokenize
+
+    def encode(text: str) -> list[int]:
+        if keeps_words and is_plain(text):
+            return [token.id for token in merge(text.translate(spelling))]
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    return lambda texts: list(map(encode, texts))
+
+
 def _encode(encoder: Encoder, texts: list[str]) -> pa.BinaryArray:
-    lists = [ids for at in range(0, len(texts), _TEXTS_PER_CALL) for ids in encoder(texts[at : at + _TEXTS_PER_CALL])]
+    lists = encoder(texts) if texts else []
     offsets = offsets_of(np.fromiter(map(len, lists), np.int64))
     return binary_array(offsets * ID_TYPE.itemsize, np.fromiter(chain.from_iterable(lists), ID_TYPE))

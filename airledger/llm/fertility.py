@@ -13,7 +13,7 @@ from airledger.llm.arrays import owners_of, sums_between
 from airledger.llm.frames import with_fields
 from airledger.llm.statistics import base_counts, tally
 from airledger.llm.texts import Kernel, Parts, code_points, map_texts, record_array, split_words
-from airledger.llm.vocabularies import Vocabulary, WordCache, strings_of, token_ids
+from airledger.llm.vocabularies import ENCODING_SLICE_BYTES, Vocabulary, WordCache, token_ids
 from airledger.operators.joins import attach
 from airledger.session import materialize
 
@@ -54,7 +54,8 @@ def measure_fertility(docs: DataFrame, vocabularies: Sequence[Vocabulary] | None
     """
     vocabularies = vocabularies or [Vocabulary.read(name) for name in VOCABULARY_FILES]
     fields = [*(f"{name} long" for name in COUNTS), *(f"{name} double" for name in MEASURES), "script string"]
-    return with_fields(docs, map_texts(lambda: _measurer(vocabularies), ", ".join(fields), "text"))
+    measures = map_texts(lambda: _measurer(vocabularies), ", ".join(fields), "text", slice_bytes=ENCODING_SLICE_BYTES)
+    return with_fields(docs, measures)
 
 
 def fit_bands(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -114,9 +115,9 @@ def _measurer(vocabularies: Sequence[Vocabulary]) -> Kernel:
 
     def measure(texts: pa.Array) -> pa.Array:
         words = split_words(texts)
-        counts, entries = base_counts(texts, words), strings_of(words.vocabulary)
+        counts = base_counts(texts, words)
         each = [
-            _token_measures(words.join(cache.encode(entries)), fallback_ids, counts["word_chars"])
+            _token_measures(words.join(cache.encode(words.vocabulary)), fallback_ids, counts["word_chars"])
             for cache, fallback_ids in tokenizers
         ]
         return record_array(**counts, **dict(zip(MEASURES, np.mean(each, axis=0))), script=_main_scripts(words))

@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from airledger.llm.arrays import offsets_of, ranges
 from airledger.llm.frames import unused_name, with_fields
 from airledger.llm.texts import Kernel, binary_array, list_array, map_texts
-from airledger.llm.vocabularies import ID_TYPE, Vocabulary, text_encoder, token_ids
+from airledger.llm.vocabularies import ENCODING_SLICE_BYTES, ID_TYPE, Vocabulary, text_encoder, token_ids
 from airledger.session import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -25,7 +26,8 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE
     Returns ``doc_id``, ``piece``, ``start``, ``length`` and the ``ids`` as little-endian 32-bit numbers. A null or
     empty text is the end id alone. Every row is cut, repeated ones and null ids too; other columns are ignored.
     """
-    pieces = map_texts(lambda: _cutter(vocabulary, capacity, end_id), "array<binary>", "text")
+    cutter = partial(_cutter, vocabulary, capacity, end_id)
+    pieces = map_texts(cutter, "array<binary>", "text", slice_bytes=ENCODING_SLICE_BYTES)
     cut = docs.select("doc_id", pieces.alias("pieces")).select("doc_id", F.posexplode("pieces").alias("piece", "ids"))
     start = F.col("piece").cast("long") * capacity
     length = (F.octet_length("ids") / ID_TYPE.itemsize).cast("long")

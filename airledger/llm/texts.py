@@ -17,10 +17,12 @@ SLICE_BYTES = 2 << 20
 Kernel = Callable[..., pa.Array]
 
 
-def map_texts(prepare: Callable[[], Kernel], result_type: str, *texts: Column | str) -> Column:
+def map_texts(
+    prepare: Callable[[], Kernel], result_type: str, *texts: Column | str, slice_bytes: int = SLICE_BYTES
+) -> Column:
     """A column computed from whole texts, without a shuffle.
 
-    Each task calls ``prepare`` once and feeds the kernel that it returns about `SLICE_BYTES` of rows at a time,
+    Each task calls ``prepare`` once and feeds the kernel that it returns about ``slice_bytes`` of rows at a time,
     so memory follows the longest text and not the partition. Null arrives as the empty text, and bytes that
     aren't UTF-8 arrive as U+FFFD.
     """
@@ -30,7 +32,7 @@ def map_texts(prepare: Callable[[], Kernel], result_type: str, *texts: Column |
         for batch in batches:
             kernel = kernel or prepare()
             ends = np.cumsum(pc.binary_length(batch.field(0)).to_numpy())
-            for start, count in zip(*runs(ends // SLICE_BYTES)):
+            for start, count in zip(*runs(ends // slice_bytes)):
                 yield kernel(*batch.slice(start, count).flatten())
 
     fields = [F.make_valid_utf8(F.coalesce(text, F.lit(""))).alias(f"text_{i}") for i, text in enumerate(texts)]

@@ -8,7 +8,6 @@ import os
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +21,9 @@ from airledger.llm.arrays import offsets_of
 from airledger.llm.texts import binary_array, split_words
 
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
+# Tokenising pays per distinct word, so it takes larger slices of text than other work does.
+ENCODING_SLICE_BYTES = 6 << 20
 
 # How text is cut before the merges of a rank file apply.
 RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,7 +31,7 @@ RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 _PROBE = "The  cat's HAT,\n\tcafé é!? x1.5 a.b:c#d 日本 <|endoftext|> <|ENDOFTEXT|> "
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
 
-Encoder = Callable[[list[str]], list[list[int]]]
+Encoder = Callable[[str], list[int]]
 
 
 @dataclass(frozen=True)
@@ -48,12 +49,11 @@ class Vocabulary:
 
     def encoder(self) -> Encoder:
         if self.suffix == ".model":
-            pieces = sentencepiece.SentencePieceProcessor(model_proto=self.content)
-            return lambda texts: pieces.encode(texts, num_threads=1)
+            return sentencepiece.SentencePieceProcessor(model_proto=self.content).encode
         if self.suffix == ".tiktoken":
             merges = tiktoken.Encoding("", pat_str=RANK_FILE_PATTERN, mergeable_ranks=self._ranks(), special_tokens={})
             # The space makes a text's first word look as it does in running text, as sentencepiece also has it.
-            return lambda texts: [merges.encode_ordinary(" " + text) for text in texts]
+            return lambda text: merges.encode_ordinary(" " + text)
         return _pipeline_encoder(Tokenizer.from_buffer(self.content))
 
     def fallback_ids(self) -> list[int]:
@@ -75,16 +75,18 @@ class WordCache:
 
     def __init__(self, encoder: Encoder):
         self._encoder = encoder
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
-    def encode(self, words: list[str]) -> pa.BinaryArray:
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        known = pa.array(list(map(self._known.get, words)), pa.binary())
-        new = [words[place] for place in pc.indices_nonzero(known.is_null()).to_numpy().tolist()]
-        encoded = _encode(self._encoder, new)
-        self._known.update(zip(new, encoded.to_numpy(zero_copy_only=False)))
-        return pc.replace_with_mask(known, known.is_null(), encoded)
+    def encode(self, words: pa.Array) -> pa.BinaryArray:
+        """The ids of each of some distinct words."""
+        words = words.cast(pa.string())
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy(zero_copy_only=False, writable=True)
+        new = words.filter(places < 0)
+        places[places < 0] = np.arange(len(new)) + len(self._words)
+        ids = pa.concat_arrays([self._ids, _encode(self._encoder, new)])
+        kept = len(ids) if len(ids) <= CACHED_WORDS else 0
+        self._words, self._ids = pa.concat_arrays([self._words, new])[:kept], ids[:kept]
+        return ids.take(places)
 
 
 def text_encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.BinaryArray]:
@@ -97,23 +99,19 @@ def text_encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.BinaryArray]
     cache = WordCache(encoder)
 
     def whole(texts: pa.Array) -> pa.BinaryArray:
-        return _encode(encoder, strings_of(texts))
+        return _encode(encoder, texts)
 
     def by_word(texts: pa.Array) -> pa.BinaryArray:
         words = split_words(texts)
         parted = pc.replace_substring_regex(pc.ascii_lower(words.vocabulary), r"([a-z])([!#$%&*,.:;?])", r"\1 \2")
         # Special tokens are in brackets, and their case matters.
         stems = split_words(pc.if_else(pc.match_substring_regex(words.vocabulary, r"[<\[]"), words.vocabulary, parted))
-        return words.join(stems.join(cache.encode(strings_of(stems.vocabulary))))
+        return words.join(stems.join(cache.encode(stems.vocabulary)))
 
     probe = pa.array([_PROBE])
     return by_word if by_word(probe) == whole(probe) else whole
 
 
-def strings_of(texts: pa.Array) -> list[str]:
-    return texts.to_numpy(zero_copy_only=False).tolist()
-
-
 def token_ids(encoded: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
     """All ids of freshly encoded texts, and the offsets of the texts among them."""
     offsets = offsets_of(pc.binary_length(encoded).to_numpy() // ID_TYPE.itemsize)
@@ -130,20 +128,23 @@ def _pipeline_encoder(tokenizer: Tokenizer) -> Encoder:
         text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
         return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else []
 
-    spelling = {ord(letter): "".join(prepared(letter)) for letter in _LATIN_LETTERS}
+    letters = "".join(letter for letter in _LATIN_LETTERS if len(prepared(letter)) <= 1)
+    spelling = {ord(letter): "".join(prepared(letter)) for letter in letters}
     has_added_words = any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values())
-    keeps_words = prepared(_LATIN_LETTERS) == [_LATIN_LETTERS.translate(spelling)] and not has_added_words
-    is_plain, merge = re.compile(f"[{_LATIN_LETTERS}]+").fullmatch, tokenizer.model.tokenize
+    keeps_words = prepared(letters) == [letters.translate(spelling)] and not has_added_words
+    is_plain, merge = re.compile(f"[{letters}]+").fullmatch, tokenizer.model.tokenize
 
     def encode(text: str) -> list[int]:
         if keeps_words and is_plain(text):
             return [token.id for token in merge(text.translate(spelling))]
         return tokenizer.encode(text, add_special_tokens=False).ids
 
-    return lambda texts: list(map(encode, texts))
+    return encode
 
 
-def _encode(encoder: Encoder, texts: list[str]) -> pa.BinaryArray:
-    lists = encoder(texts) if texts else []
-    offsets = offsets_of(np.fromiter(map(len, lists), np.int64))
-    return binary_array(offsets * ID_TYPE.itemsize, np.fromiter(chain.from_iterable(lists), ID_TYPE))
+def _encode(encoder: Encoder, texts: pa.Array) -> pa.BinaryArray:
+    ids, ends = [], [0]
+    for text in texts.to_numpy(zero_copy_only=False):
+        ids += encoder(text)
+        ends.append(len(ids))
+    return binary_array(np.array(ends) * ID_TYPE.itemsize, np.array(ids, ID_TYPE))

@@ -16,6 +16,9 @@ _KINDS = """
 """
 NUMBER_KINDS = ("integer", "real")
 
+# Spark's parser refuses strings of more characters than this, so a longer text that it rejects may be valid.
+PARSER_LIMIT = 20_000_000
+
 
 def parse_document(text: Column) -> Column:
     """The variant of text that is valid JSON from its first character to its last, else null.

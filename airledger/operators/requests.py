@@ -25,8 +25,9 @@ def session_list_requests(sensors: DataFrame, now: datetime) -> DataFrame:
 
 
 def session_detail_requests(sessions: DataFrame) -> DataFrame:
-    """One request per listed session that has an id."""
-    return _requests("streams", sessions.select("sensor_id", "session_id").dropna().distinct())
+    """One request per listed session that has an id. Its ``point_limit`` of 1 keeps the answer small."""
+    listed = sessions.where("session_id IS NOT NULL").groupBy("sensor_id", "session_id")
+    return _requests("streams", listed.agg(F.min("list_pos").alias("list_pos"), F.lit(1).alias("point_limit")))
 
 
 def measurement_requests(ranges: DataFrame, streams: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:

@@ -33,6 +33,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     reason = (
         F.when(status.isNull(), "no_answer")
         .when(status != 200, "http_error")
+        .when(document.isNull() & (F.octet_length(body) > variants.PARSER_LIMIT), "too_large")
         .when(document.isNull(), "bad_json")
         .when(variants.outer_shape(body, document) != expected_shape, "wrong_shape")
     )
@@ -124,6 +125,36 @@ def session_table(responses: DataFrame) -> DataFrame:
     )
 
 
+def discover_sessions(sensors: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per sensor, the first session of its newest list that the owner has, and the lookups on the way there.
+
+    Every listed id costs a lookup until one is owned. A lookup without a good detail fails and isn't owned.
+    """
+    ids = F.transform("answer.sessions", lambda entry: variants.integer_value(entry["id"]))
+    lists = answers(responses, "sessions", "struct<sessions: array<struct<id: variant>>>")
+    lists = lists.select("sensor_id", "response_id", F.array_compact(ids).alias("ids"))
+    listed = sensors.join(first_per(lists, ["sensor_id"], F.desc("response_id")), "sensor_id", "left")
+    candidates = listed.select("*", F.posexplode_outer("ids").alias("place", "session_id")).drop("ids")
+
+    details = answers(responses, "streams", "struct<username: variant, streams: array<variant>>")
+    owner = variants.string_value(F.col("answer.username")).alias("username")
+    detail = F.struct(owner, _length(F.col("answer.streams")).alias("stream_count"))
+    details = details.groupBy("session_id").agg(F.max_by(detail, "response_id").alias("detail"))
+    checked = attach(candidates, details, "session_id", spread_by="sensor_id", how="left")
+
+    first_owned = F.expr("min(if(detail.username = owner_name, place, NULL)) OVER (PARTITION BY sensor_id)")
+    looked_up = "place <= coalesce(first_owned, place)"
+    outcome = "CASE WHEN count(first_owned) > 0 THEN 'found' WHEN count(response_id) > 0 THEN 'not_found' END"
+    return checked.withColumn("first_owned", first_owned).groupBy("sensor_id").agg(
+        F.expr(f"coalesce({outcome}, 'no_list') AS outcome"),
+        F.expr("max(if(place = first_owned, session_id, NULL)) AS session_id"),
+        F.expr("max(if(place = first_owned, detail.stream_count, NULL)) AS stream_count"),
+        F.expr(f"count_if({looked_up}) AS lookup_count"),
+        F.expr(f"count_if({looked_up} AND detail IS NULL) AS failed_count"),
+        F.expr("count_if(place > first_owned) AS skipped_count"),
+    )
+
+
 def stream_table(responses: DataFrame) -> DataFrame:
     """The ``session_streams`` table, embedded points included, from each session's newest good detail."""
 

@@ -146,3 +146,26 @@ WITH {RESPONSES}, ranges AS (
 )
 SELECT stream_id, min(low) AS start_ms, max(high) AS end_ms FROM uncovered GROUP BY stream_id, island
 """
+
+DISCOVER_OWNED_SESSIONS = f"""
+WITH {RESPONSES}, lists AS (
+    SELECT sensor_id, max(response_id) AS response_id FROM responses
+    WHERE endpoint = 'sessions' AND reason IS NULL GROUP BY ALL
+), details AS (
+    SELECT session_id, arg_max(document, response_id) AS detail FROM responses
+    WHERE endpoint = 'streams' AND reason IS NULL GROUP BY ALL
+), candidates AS (
+    SELECT sensor_id, session_id, detail, coalesce({json_string("detail", "username")} = owner_name, false) AS owned,
+        count(*) FILTER (owned) OVER (
+            PARTITION BY sensor_id ORDER BY list_pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) = 0 AS asked
+    FROM ({PARSE_SESSION_LISTS}) JOIN lists USING (sensor_id, response_id) JOIN sensors USING (sensor_id)
+    LEFT JOIN details USING (session_id) WHERE session_id IS NOT NULL
+)
+SELECT sensor_id, CASE WHEN bool_or(owned) THEN 'found' WHEN response_id IS NULL THEN 'no_list' ELSE 'not_found' END
+        AS outcome,
+    max(session_id) FILTER (asked AND owned) AS session_id,
+    CAST(max(coalesce(json_array_length(detail, '$.streams'), 0)) FILTER (asked AND owned) AS INT) AS stream_count,
+    count(*) FILTER (asked) AS lookup_count, count(*) FILTER (asked AND detail IS NULL) AS failed_count,
+    count(*) FILTER (NOT asked) AS skipped_count
+FROM sensors LEFT JOIN lists USING (sensor_id) LEFT JOIN candidates USING (sensor_id) GROUP BY sensor_id, response_id
+"""

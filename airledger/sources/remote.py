@@ -37,6 +37,7 @@ class RemoteService:
 
         Requests are dealt evenly, so one long session doesn't hold up the rest. A time range with a good
         answer from after its end is complete, so a second run fetches only what failed or is new.
+        Requests with an ``owner_name`` go out in each sensor's list order, until an answer names that owner.
         """
         landed = self.landed()
         last_id = landed.agg(F.max("response_id")).first()[0]
@@ -44,7 +45,10 @@ class RemoteService:
             final = self._landed_for(requests).where("unix_millis(fetched_at) >= end_ms")
             requests = requests.join(responses.classify_responses(final).where("reason IS NULL"), _REQUEST, "left_anti")
 
-        dealt = requests.repartition(self.connections, *_REQUEST).sortWithinPartitions("start_ms", *_REQUEST)
+        if "owner_name" in requests.columns:
+            dealt = requests.repartition(self.connections, "sensor_id").sortWithinPartitions("sensor_id", "list_pos")
+        else:
+            dealt = requests.repartition(self.connections, *_REQUEST).sortWithinPartitions("start_ms", *_REQUEST)
         # The connections take turns at the ids, so that later requests get greater ones.
         turn = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
         response_id = (last_id or 0) + 1 + turn * self.connections + F.spark_partition_id()
@@ -60,10 +64,13 @@ class RemoteService:
         """Ask again for the time that failed requests left uncovered, and return the newly landed rows."""
         return self.fetch(materialize(asking.retry_requests(self.landed())))
 
-    def sessions_and_streams(self, sensors: DataFrame, now: datetime) -> dict[str, DataFrame]:
-        """Fetch the sensors' session lists and each session's detail, as the tables that a sync reads."""
+    def sessions_and_streams(
+        self, sensors: DataFrame, now: datetime, all_sessions: bool = False
+    ) -> dict[str, DataFrame]:
+        """Fetch the session lists, and the details up to the first owned session or of all, as a sync's tables."""
         lists = self.fetch(asking.session_list_requests(sensors, now))
-        details = self.fetch(asking.session_detail_requests(responses.listed_sessions(lists)))
+        lookups = asking.session_detail_requests(responses.listed_sessions(lists))
+        details = self.fetch(lookups if all_sessions else lookups.join(sensors["sensor_id", "owner_name"], "sensor_id"))
         return {
             "sensors": sensors,
             "sessions": materialize(responses.session_table(lists.unionByName(details))),

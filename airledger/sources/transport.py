@@ -1,5 +1,6 @@
 """Sending requests from inside a task."""
 
+import json
 import sys
 import time
 from collections.abc import Callable, Iterator, Sequence
@@ -45,17 +46,32 @@ class HttpTransport:
 def send_all(
     batches: Iterator[pa.RecordBatch], transport: Transport, pause_seconds: float, kept_columns: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Send requests one by one, pausing after each, and yield their kept columns with their outcomes."""
+    """Send requests one by one, pausing after each, and yield their kept columns with their outcomes.
+
+    Once an answer names its request's ``owner_name``, that sensor's following requests are left out.
+    """
+    settled = None
     for batch in batches:
         for offset in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
-            requests, outcomes = batch.slice(offset, _ANSWERS_PER_BATCH), []
+            requests, is_sent, outcomes = batch.slice(offset, _ANSWERS_PER_BATCH), [], []
             for request in requests.to_pylist():
+                is_sent.append(request["sensor_id"] != settled)
+                if not is_sent[-1]:
+                    continue
                 try:
                     status, body = transport(request)
                 except (OSError, HTTPException):
                     status, body = None, None
                 outcomes.append((time.time_ns() // 1000, status, body))
-                if pause_seconds:
-                    time.sleep(pause_seconds)
-            columns = [*requests.select(kept_columns).columns, *pa.array(outcomes, _OUTCOME).flatten()]
+                if "owner_name" in request and status == 200 and _username(body) == request["owner_name"]:
+                    settled = request["sensor_id"]
+                time.sleep(pause_seconds)
+            columns = [*requests.filter(is_sent).select(kept_columns).columns, *pa.array(outcomes, _OUTCOME).flatten()]
             yield pa.record_batch(columns, names=[*kept_columns, *_OUTCOME.names])
+
+
+def _username(body: str) -> object:
+    try:
+        return json.loads(body)["username"]
+    except (ValueError, KeyError, TypeError, RecursionError):
+        return None

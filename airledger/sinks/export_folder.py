@@ -11,8 +11,7 @@ def write_exports(exports: DataFrame, folder: str) -> None:
     def write_files(batches):
         for batch in batches:
             for export in batch.to_pylist():
-                staged, _ = files.stage(f"{export['body'] or ''}\n")
-                files.publish(staged, f"{export['export_id']}.json")
+                files.replace(f"{export['export_id']}.json", [f"{export['body'] or ''}\n".encode()])
             yield batch.select(["export_id"])
 
     with staging_area(exports.sparkSession, folder) as files:

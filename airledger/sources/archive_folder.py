@@ -1,7 +1,6 @@
-"""Reading a folder of CSV archives as numbered lines.
+"""Reading a folder of CSV archives as numbered lines, a line being one record.
 
-An archive is one file, under its percent-encoded name. Beyond `VOLUME_LINES` lines it goes on in
-volumes ``<name>.1``, ``<name>.2`` and so on, so that no task has to write a whole busy sensor.
+An archive is one file, under its percent-encoded name. Records end with CRLF or LF, except inside quotes.
 """
 
 from typing import NamedTuple
@@ -10,34 +9,28 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.folders import Folder
-from airledger.functions.evaluation import once
+from airledger.functions.csv_text import closes_quote, has_lone_quote, leaves_quote_open
 from airledger.operators.joins import attach
-from airledger.operators.ordering import first_per
+from airledger.operators.ordering import running_totals, with_previous
 from airledger.session import materialize, spread
-from airledger.task_files import LINE_END, NAME_BREAK
-
-# A volume stays within the number of rows that a spreadsheet can open.
-VOLUME_LINES = 1_000_000
+from airledger.task_files import FULL_NAME_SUFFIX
 
 # The fingerprint of an empty folder.
 NO_FILES = 0
 
-# Where an archive ends: its encoded name and its length, and its last volume's number and size.
-TAIL_COLUMNS = ("stored_name", "line_count", "last_volume", "last_volume_lines", "last_volume_bytes")
+# Where an archive ends: its name in the folder, its number of lines and its bytes.
+TAIL = "file_name string, stored_name string, line_count bigint, size bigint"
+
+_LINES_PER_BUCKET = 100_000
 
 
 def _percent_decode(text: Column) -> Column:
     return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def decode_name(stored_name: Column) -> Column:
-    """Undo `encode_name`. A file that another program named without encoding keeps its name."""
-    return F.coalesce(_percent_decode(F.replace(stored_name, F.lit(NAME_BREAK))), stored_name)
-
-
-def _reader(spark: SparkSession, folder: str) -> DataFrameReader:
+def _reader(spark: SparkSession, folder: str, suffix: str = "") -> DataFrameReader:
     Folder(spark, folder).create()
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.[0-9]*}")
+    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*.csv{suffix}")
 
 
 def fingerprint(spark: SparkSession, folder: str) -> int:
@@ -46,48 +39,73 @@ def fingerprint(spark: SparkSession, folder: str) -> int:
     return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or NO_FILES
 
 
-def tails_of(volumes: DataFrame) -> DataFrame:
-    """Each archive's last volume, given rows with the `TAIL_COLUMNS` that would hold if theirs were the last."""
-    return first_per(volumes.select("file_name", *TAIL_COLUMNS), ["file_name"], F.desc("line_count"))
-
-
 class ArchiveScan(NamedTuple):
-    """A folder at one moment: its ``file_name``, ``line_no`` and ``line`` rows, and each archive's tail."""
+    """A folder at one moment: its ``file_name``, ``line_no`` and ``line`` rows, and each archive's `TAIL`."""
 
     lines: DataFrame
     tails: DataFrame
 
 
 def scan_archive(spark: SparkSession, folder: str) -> ArchiveScan:
-    """Read all archives in parallel splits, and number the lines from the sizes of the splits."""
-    text = _reader(spark, folder).text(folder, lineSep=LINE_END)
-    split_key = ["file_path", "file_block_start"]
+    """Read all archives in parallel splits, and number the lines from the sizes of the splits.
+
+    A file that another program named without encoding keeps its name.
+    """
+    split_key = ["url_name", "file_block_start"]
     raw = materialize(
-        text.select(
-            *(f"_metadata.{name}" for name in (*split_key, "file_size")),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line"),
+        _reader(spark, folder)
+        .text(folder, lineSep="\n")
+        .selectExpr(
+            "_metadata.file_name AS url_name",
+            "_metadata.file_block_start",
+            "_metadata.file_size AS size",
+            "monotonically_increasing_id() AS serial",
+            "value AS line",
         )
     )
 
-    volume_path = rf"/([^/]+(?:{NAME_BREAK}[^/]+)*\.csv)(?:\.([0-9]{{1,9}}))?\z"
-    stored_name = _percent_decode(F.regexp_extract("file_path", volume_path, 1))
-    volume = F.coalesce(F.regexp_extract("file_path", volume_path, 2).try_cast("bigint"), F.lit(0))
-    so_far = Window.partitionBy("file_name").orderBy("volume", *split_key)
+    spelled_out = _reader(spark, folder, FULL_NAME_SUFFIX).text(folder, wholetext=True)
+    shortened = F.expr(f"left(_metadata.file_name, length(_metadata.file_name) - {len(FULL_NAME_SUFFIX)})")
     splits = materialize(
-        raw.groupBy(*split_key, "file_size")
-        .agg(F.min("serial").alias("first_serial"), F.count("*").alias("size"))
-        .withColumn("stored_name", once(stored_name))
-        .where("stored_name != ''")
-        .withColumns({"file_name": decode_name(F.col("stored_name")), "volume": volume})
-        .withColumn("line_count", F.sum("size").over(so_far))
+        raw.groupBy(*split_key, "size")
+        .agg(F.min("serial"), F.count("*"), F.bool_or(closes_quote(F.col("line"))))
+        .toDF(*split_key, "size", "first_serial", "lines", "has_breaks")
+        .join(spelled_out.select(shortened, "value").toDF("url_name", "full_name"), "url_name", "left")
+        .withColumn("stored_name", _percent_decode(F.col("url_name")))
+        .withColumn("file_name", F.coalesce("full_name", _percent_decode(F.col("stored_name")), "stored_name"))
+        .withColumn("line_count", F.sum("lines").over(Window.partitionBy("file_name").orderBy(split_key)))
     )
 
-    shifts = splits.selectExpr(*split_key, "file_name", "line_count - size + 1 - first_serial AS shift")
+    shifts = splits.selectExpr(*split_key, "file_name", "line_count - lines + 1 - first_serial AS shift")
     placed = attach(spread(raw), shifts, split_key, spread_by="serial")
-    volumes = splits.groupBy("file_name", "stored_name", F.col("volume").alias("last_volume")).agg(
-        F.max("line_count").alias("line_count"),
-        F.sum("size").alias("last_volume_lines"),
-        F.max("file_size").alias("last_volume_bytes"),
+    lines = placed.selectExpr("file_name", "serial + shift AS line_no", "line")
+    tails = splits.groupBy("file_name").agg(*(F.max(c).alias(c) for c in ("stored_name", "line_count", "size")))
+    if not splits.where("has_breaks").isEmpty():
+        broken = splits.where("has_breaks").select("file_name", "has_breaks").distinct()
+        flagged = attach(lines, broken, "file_name", spread_by="line_no", how="left")
+        joined = materialize(_join_quoted_breaks(flagged.where("has_breaks").select(lines.columns)))
+        lines = flagged.where("has_breaks IS NULL").select(lines.columns).unionByName(joined)
+        tails = tails.join(joined.groupBy("file_name").count(), "file_name", "left")
+        tails = tails.withColumn("line_count", F.coalesce("count", "line_count")).drop("count")
+    unended = F.expr("if(endswith(line, '\\r'), left(line, length(line) - 1), line)")
+    return ArchiveScan(lines.withColumn("line", unended), tails)
+
+
+def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
+    """Join the lines from one that opens a quoted field to the one that closes it, and number the records.
+
+    A quote that the next quote doesn't properly close belongs to a damaged line, and swallows no others.
+    """
+    marks = lines.where(has_lone_quote(F.col("line"))).select(
+        "file_name",
+        "line_no",
+        closes_quote(F.col("line")).alias("closes"),
+        F.struct("line_no", leaves_quote_open(F.col("line")).alias("is_open")).alias("mark"),
     )
-    return ArchiveScan(placed.selectExpr("file_name", "serial + shift AS line_no", "line"), tails_of(volumes))
+    bucket = F.expr(f"line_no DIV {_LINES_PER_BUCKET}")
+    closed = with_previous(marks, ["file_name"], "mark", bucket, "before").where("closes AND before.is_open")
+    inner = closed.selectExpr("file_name", "explode(sequence(before.line_no + 1, line_no)) AS line_no", "0 AS begins")
+    flagged = materialize(lines.join(inner, ["file_name", "line_no"], "left").fillna(1, ["begins"]))
+    records = running_totals(flagged, ["file_name"], "line_no", bucket, {"record_no": F.col("begins")})
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
+    return records.groupBy("file_name", "record_no").agg(whole).toDF(*lines.columns)

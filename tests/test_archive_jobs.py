@@ -4,13 +4,15 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import PythonException
 
 from airledger.jobs import archives
 from airledger.jobs.archives import ArchiveSettings
 from airledger.operators.archive import compact_lines, typed_rows
+from airledger.sinks.archive_folder import write_lines
 from airledger.sources.archive_folder import scan_archive
 from airledger.task_files import StagedFiles
-from tests.building import HOUR, MINUTE, NOW, T0, dataset, land, point, sensor, session, streams
+from tests.building import HOUR, NOW, T0, dataset, land, point, sensor, session, streams
 from tests.comparing import tuples
 from tests.failing import Stop, failing
 
@@ -103,19 +105,51 @@ def test_hostile_titles_stay_inside_the_folder_and_are_found_again(data, folder)
     land(data, "sessions", [session(n, title=title) for n, title in titles.items()] + [session(5, start="pending")])
     land(data, "session_streams", [stream for n in (*titles, 5) for stream in streams(n)])
     land(data, "measurements", [point(10 + n, 100 * n + 1, T0, 1.0) for n in (*titles, 5)])
-    assert archives.sync(data, str(folder), NOW, ArchiveSettings(all_sessions=True)).count() == 5
+    assert archives.sync(data, str(folder), NOW, ArchiveSettings(all_sessions=True)).count() == 6
     assert archives.sync(data, str(folder), NOW, ArchiveSettings(all_sessions=True)).isEmpty()
-    assert len(list(folder.rglob("*.csv"))) == len(list(folder.parent.rglob("*.csv"))) == 4
+    assert len(list(folder.rglob("*.csv"))) == len(list(folder.parent.rglob("*.csv"))) == 5
 
+    land(data, "measurements", [point(20 + n, 100 * n + 1, T0 + HOUR, 2.0) for n in titles])
+    (folder / NAME).touch()
+    archives.sync(data, str(folder), NOW, ArchiveSettings(all_sessions=True))
+    rows = typed_rows(scan_archive(data.spark, str(folder)).lines).where(f"file_name != '{NAME}'")
+    expected = [(f"s1_{title}.csv", 9 + n, n, title) for title in titles.values() for n in (1, 2)]
+    assert tuples(rows, "file_name", "line_no", "object_id", "session_name") == sorted(expected)
 
-def test_long_archive_goes_on_in_volumes(spark, data, folder):
-    archives.sync(data, str(folder), NOW, ArchiveSettings(volume_lines=10))
-    land(data, "measurements", [point(10 + n, 101, T0 + 26 * HOUR + n * MINUTE, float(n)) for n in range(100)])
-    archives.sync(data, str(folder), NOW, ArchiveSettings(volume_lines=10))
-    volumes = [folder / NAME, *(folder / f"{NAME}.{n}" for n in range(1, 12))]
-    assert [volume.read_bytes().count(b"\r\n") for volume in volumes] == [10] * 11 + [1]
-    rows = tuples(typed_rows(scan_archive(spark, str(folder)).lines), "file_name", "line_no", "object_id")
-    assert rows == [(NAME, n + 9, n) for n in range(1, 103)]
+
+def test_archive_of_over_a_million_lines_is_one_file(spark, folder):
+    lines = spark.range(1, 1_050_000).selectExpr(f"'{NAME}' AS file_name", "id AS line_no", "string(id) AS line")
+    write_lines(lines, str(folder))
+    assert [file.name for file in folder.iterdir()] == [NAME]
+    assert (folder / NAME).read_bytes() == as_file(range(1, 1_050_000))
+
+
+def test_file_with_lf_line_ends_is_continued(data, folder):
+    old = as_file(HEADER + ROWS[:1]).replace(b"\r", b"")
+    (folder / NAME).write_bytes(old)
+    archives.sync(data, str(folder), NOW)
+    assert (folder / NAME).read_bytes() == old + as_file(ROWS[1:])
+
+
+def test_unclosed_quote_swallows_no_other_line(spark, folder):
+    lines = ['1,"cut', "2,plain", '3,"a,b",x', '4,"cut', '5,"', '6,"a\r\nb",x']
+    (folder / NAME).write_bytes(as_file(lines))
+    assert tuples(scan_archive(spark, str(folder)).lines, "line_no", "line") == list(enumerate(lines, start=1))
+
+
+def test_append_is_made_in_place_and_completed_after_a_stop(data, folder, monkeypatch):
+    def write_half_and_stop(files, path, chunks):
+        with open(path, "ab") as file:
+            file.write(b"".join(chunks)[:-4])
+        raise OSError("stopped")
+
+    (folder / NAME).write_bytes(as_file(HEADER + ROWS[:1]))
+    inode = (folder / NAME).stat().st_ino
+    with monkeypatch.context() as patch, pytest.raises(PythonException):
+        patch.setattr(StagedFiles, "_append", write_half_and_stop)
+        archives.sync(data, str(folder), NOW)
+    assert archives.sync(data, str(folder), NOW).isEmpty()
+    assert ((folder / NAME).read_bytes(), (folder / NAME).stat().st_ino) == (as_file(HEADER + ROWS), inode)
 
 
 def test_existing_rows_win_over_embedded_points(data, folder):
@@ -128,7 +162,7 @@ def test_existing_rows_win_over_embedded_points(data, folder):
 
 def test_lines_are_numbered_across_splits(spark, folder, set_conf):
     set_conf("spark.sql.files.maxPartitionBytes", "101")
-    lines = ["" if n % 7 == 0 else f"line\n{n}" for n in range(1, 301)]
+    lines = ["" if n % 7 == 0 else f'{n},"one\r\n""two""\nthree","a\nb"' for n in range(1, 301)]
     (folder / "50%_shade.csv").write_bytes(as_file(lines))
     scanned = tuples(scan_archive(spark, str(folder)).lines)
     assert scanned == [("50%_shade.csv", n, line) for n, line in enumerate(lines, start=1)]
@@ -142,15 +176,21 @@ def test_compaction_writes_clean_files_and_is_stable(spark, folder, tmp_path):
     assert (folder / NAME).read_bytes() == damaged
     assert tuples(compact_lines(clean)) == tuples(clean)
 
+    same_size = as_file([*HEADER, ROWS[0], ROWS[1].replace(",30,", ",90,")])
+    (folder / NAME).write_bytes(same_size)
+    archives.compact(scan_archive(spark, str(folder)).lines, str(tmp_path / "clean"))
+    assert (tmp_path / "clean" / NAME).read_bytes() == same_size
+
 
 def test_task_that_dies_after_publishing_is_retried_without_doubling_lines(data, folder, monkeypatch):
     publish, died = StagedFiles.publish, folder.parent / "died"
 
     def publish_and_die_once(files, *arguments):
-        publish(files, *arguments)
+        size = publish(files, *arguments)
         if TaskContext.get().attemptNumber() == 0:
             died.touch()
             raise OSError("lost")
+        return size
 
     monkeypatch.setattr(StagedFiles, "publish", publish_and_die_once)
     (folder / NAME).write_bytes(as_file(HEADER + ROWS[:1]))
@@ -163,9 +203,8 @@ def test_task_that_runs_again_after_publishing_gives_the_same_file_and_replaces_
     (folder / NAME).write_bytes(b"old\r\n")
     files = StagedFiles(folder.as_uri(), "_staging")
     for _ in range(2):
-        staged, _ = files.stage("new\r\n", after=NAME, kept_bytes=5)
-        files.publish(staged, NAME, kept_bytes=5)
-        files.publish(staged, NAME, kept_bytes=5)
-    with pytest.raises(FileExistsError):
-        files.publish(files.stage("other\r\n")[0], NAME)
+        files.publish(NAME, [files.stage([b"new\r\n"])], kept_bytes=5)
+    for other in (b"odd\r\n", b"longer\r\n", b"n"):
+        with pytest.raises(FileExistsError):
+            files.publish(NAME, [files.stage([other])], kept_bytes=5)
     assert (folder / NAME).read_bytes() == b"old\r\nnew\r\n"

@@ -13,9 +13,12 @@ from airledger.operators.joins import attach
 from airledger.operators.ordering import first_per
 from airledger.operators.sessions import owned_sessions, usable_streams
 from airledger.schemas import METRICS
+from airledger.session import materialize
 
 SLOT_COLUMNS = tuple(f"slot_{slot}" for slot in SLOTS)
 
+NAMED_BACKFILLS = 200
+
 # The most slots that one aggregation handles: the bits of a bigint.
 _NARROW_SLOTS = 64
 
@@ -41,8 +44,25 @@ def points_of(points: DataFrame, streams: DataFrame) -> DataFrame:
 
 def points_in_ranges(points: DataFrame, streams: DataFrame, ranges: DataFrame) -> DataFrame:
     """Each session's valid points from its ``start_ms`` through its ``end_ms``, with the range's columns."""
-    wanted = usable_streams(streams).join(ranges, "session_id")
-    return points_of(points, wanted).where("time_ms BETWEEN start_ms AND end_ms")
+    return attach_ranges(valid_points(points), usable_streams(streams).join(ranges, "session_id"))
+
+
+def attach_ranges(points: DataFrame, stream_ranges: DataFrame) -> DataFrame:
+    """The points within their stream's range, with the range's columns in place of ``sensor_id``.
+
+    The ranges' outer bounds go into the scan as constants, so a poll skips the history. The streams that start
+    earliest are named there one by one, so that a few backfills don't widen the bound for the whole fleet.
+    """
+    ranges, time_ms = materialize(stream_ranges.dropna(subset=["start_ms", "end_ms"])), F.col("time_ms")
+    earliest = ranges.select("stream_id", "start_ms").orderBy("start_ms").limit(NAMED_BACKFILLS + 1).collect()
+    wanted = F.lit(False)
+    if earliest:
+        fleet_start, end = earliest[-1].start_ms, ranges.select("end_ms").orderBy(F.desc("end_ms")).first().end_ms
+        behind = ", ".join(str(row.stream_id) for row in earliest if row.start_ms < fleet_start)
+        is_due = (time_ms >= fleet_start) | F.expr(f"stream_id IN ({behind})" if behind else "false")
+        wanted = time_ms.between(earliest[0].start_ms, end) & is_due
+    matched = attach(points.where(wanted).drop("sensor_id"), ranges, "stream_id", spread_by="seq")
+    return matched.where("time_ms BETWEEN start_ms AND end_ms")
 
 
 def latest_value(condition: Column) -> Column:

@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.times import HOUR_MS, MINUTE_MS, epoch_ms
-from airledger.operators.alignment import is_valid_point
-from airledger.operators.joins import attach
+from airledger.operators.alignment import attach_ranges, is_valid_point
 from airledger.operators.sessions import stream_counts, usable_streams
 from airledger.session import materialize
 
@@ -42,7 +41,7 @@ def with_resume_points(
     The start is the session's saved progress, else a little after its sensor's newest row, else the
     session's own start. A negative gap reads again behind the newest row.
     """
-    marked = sessions.join(marks.select("sensor_id", "mark_ms"), "sensor_id", "left")
+    marked = sessions.join(marks, "sensor_id", "left")
     if progress is None:
         marked = marked.withColumn("next_start_ms", F.lit(None).cast("bigint"))
     else:
@@ -111,9 +110,7 @@ def points_in_windows(points: DataFrame, stream_ranges: DataFrame, window_ms: in
 
     The number follows from the time, so this range join needs only an equi-join on the stream.
     """
-    matched = attach(points.drop("sensor_id"), stream_ranges, "stream_id", spread_by="seq")
-    inside = matched.where("time_ms BETWEEN start_ms AND end_ms")
-    return inside.withColumn("window_no", window_number(F.col("time_ms"), window_ms))
+    return attach_ranges(points, stream_ranges).withColumn("window_no", window_number(F.col("time_ms"), window_ms))
 
 
 def count_window_points(

@@ -115,10 +115,14 @@ def fill_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return matched.where(old.isNull() | gains).withColumns(merged).drop("stored")
 
 
-def continue_ids(rows: DataFrame, marks: DataFrame, now: datetime) -> DataFrame:
-    """Number the rows without an id after their sensor's ``max_id``, in time order, created now."""
-    is_new = F.col("id").isNull()
-    based = attach(rows, marks.select("sensor_id", "max_id"), "sensor_id", "measured_at", how="left")
+def continue_ids(rows: DataFrame, marks: DataFrame | None, now: datetime) -> DataFrame:
+    """Number the rows without an id after their sensor's ``max_id``, in time order, created now.
+
+    Rows that already carry ``max_id`` need no marks, and so one join less.
+    """
+    is_new, based = F.col("id").isNull(), rows
+    if marks is not None:
+        based = attach(rows, marks.select("sensor_id", "max_id"), "sensor_id", "measured_at", how="left")
     hour = period_number(stored_ms(), HOUR_MS)
     counted = running_totals(based, ["sensor_id"], "measured_at", hour, {"new_count": is_new.cast("int")})
     numbered = counted.withColumns(

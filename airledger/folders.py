@@ -63,8 +63,9 @@ class WorkFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid4().hex}")
 
-    def remove(self) -> None:
-        self._fs.delete(self._at(""), True)
+    def remove(self, name: str = "") -> None:
+        """Remove the folder, or one entry of it."""
+        self._fs.delete(self._at(name), True)
 
 
 class Journal:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.jobs import stations
-from airledger.operators.joins import attach
+from airledger.operators.joins import attach, union_labelled
 from airledger.operators.profiles import count_and_span, count_station_rows
 from airledger.operators.station_rows import STATION_KEY, continue_ids
+from airledger.session import materialize
 from airledger.sinks.catalog import COLUMN_DEFAULTS, REQUIRED_COLUMNS, StationCatalog, list_columns
 from airledger.sinks.stores import NodeStore, StationStore
 from airledger.sources.dataset import Dataset, Source
@@ -28,7 +29,7 @@ def import_targets(source: Source, node_store: NodeStore, station_store: Station
 
 
 def insert_rows(store: StationStore, rows: DataFrame, now: datetime) -> DataFrame:
-    """Insert typed rows under the table's constraints, and return the refused ones with a ``reason``.
+    """Insert typed rows under the table's constraints, and quarantine and return the refused ones with a ``reason``.
 
     Parquet enforces no constraints, so they are checked here. A row is refused if a required column is
     null, or if its sensor and time are stored already or given more than once. An omitted column takes
@@ -47,7 +48,7 @@ def insert_rows(store: StationStore, rows: DataFrame, now: datetime) -> DataFram
 
     sound = judged.where("reason IS NULL")
     store.rows.append(sound if is_numbered else continue_ids(sound, store.marks(), now))
-    return judged.where("reason IS NOT NULL")
+    return store.refused.append(judged.where("reason IS NOT NULL"))
 
 
 def describe_table(catalog: StationCatalog) -> DataFrame:
@@ -66,12 +67,13 @@ def describe_table(catalog: StationCatalog) -> DataFrame:
 
 
 def clear(store: StationStore) -> None:
-    """Empty the progress and then the rows, which restarts the ids.
+    """Empty the progress and then the rows, which restarts the ids, and free their storage.
 
     In this order a stop in between leaves no progress that points past rows which are gone.
     """
     for table in (store.progress, store.quarantine, store.rows):
         table.truncate()
+    store.reclaim()
 
 
 def truncate(store: StationStore, sensors: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ def truncate(store: StationStore, sensors: DataFrame) -> DataFrame:
     def counts(name: str) -> DataFrame:
         return count_station_rows(store.rows.read(), sensors).select("station", F.col("row_count").alias(name))
 
-    before = counts("rows_before")
+    before = materialize(counts("rows_before"))
     clear(store)
     next_ids = sensors.join(store.marks(), "sensor_id", "left").selectExpr("station", "coalesce(max_id, 0) + 1 next_id")
     return before.join(counts("rows_after"), "station").join(next_ids, "station")
@@ -95,3 +97,10 @@ def rebuild(data: Dataset, catalog: StationCatalog, now: datetime) -> DataFrame:
     served = catalog.served().groupBy("station").agg(F.max("id").alias("max_id"), *count_and_span())
     counted = data["sensors"].join(served, "station", "left").fillna(0, ["row_count"])
     return counted.select("station", "row_count", "max_id", "first_at", "last_at")
+
+
+def audit_storage(store: StationStore) -> DataFrame:
+    """Per sensor, its live rows beside the number and the control sums of its rows in all remaining files."""
+    rows = union_labelled("seen", {"live": store.rows.read().select("sensor_id"), "stored": store.rows.read_files()})
+    counts = (F.count_if(F.col("seen") == seen).alias(f"{seen}_rows") for seen in ("live", "stored"))
+    return rows.groupBy("sensor_id").agg(*counts, *(F.sum(m).alias(f"{m}_sum") for m in ("pm1", "temperature")))

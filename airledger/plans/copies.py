@@ -1,10 +1,12 @@
 """Working copies of a dataset's targets, in the forms that the jobs keep them in."""
 
 from datetime import UTC, datetime
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from airledger.session import scratch_folder
 from airledger.sinks.archive_folder import write_lines
+from airledger.sinks.database import Database, embedded_database
 from airledger.sinks.export_folder import write_exports
 from airledger.sinks.stores import NodeStore, StationStore
 from airledger.sources.dataset import Dataset
@@ -41,6 +43,11 @@ def node_store(data: Dataset, folder: str | None = None, with_cursor: bool = Tru
     return store
 
 
+def own_database(data: Dataset) -> Database:
+    """An empty database that only this process sees, so it needs a local session."""
+    return embedded_database(data.spark, urlsplit(work_folder(data)).path)
+
+
 def archive_folder(data: Dataset) -> str:
     """The archive's lines as a folder of CSV files."""
     folder = work_folder(data)

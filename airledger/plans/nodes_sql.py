@@ -109,3 +109,13 @@ WITH {_CHILDREN}, newest AS (
 ), {_decoded("newest")}
 SELECT node_key, export_id, {_READING} FROM decoded ANTI JOIN readings USING (node_key) WHERE has_date
 """
+
+LOOKUP_NODES = f"""
+WITH {_NODES}, wanted AS (SELECT node_key FROM readings UNION SELECT last_key FROM sync_cursor WHERE last_key <> '')
+SELECT node_key, payload IS NOT NULL AS found, payload, {_READING}
+FROM wanted LEFT JOIN (FROM decoded WHERE json_type(document) IS DISTINCT FROM 'NULL') USING (node_key)
+"""
+
+LOAD_READINGS_DATABASE = f"""
+SELECT node_key, observed_at, {each("CASE WHEN isfinite(@) THEN @ END AS @", _METRICS)} FROM ({SYNC_NODES})
+"""

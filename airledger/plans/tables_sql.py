@@ -1,7 +1,7 @@
 """The station table's upkeep and repairs in DuckDB SQL."""
 
-from airledger.plans.shared_sql import STORED, each
-from airledger.plans.stations_sql import loaded_rows
+from airledger.plans.shared_sql import METRICS_FIT, ROUNDED_METRICS, STORED, VALID, each
+from airledger.plans.stations_sql import NAMED_METRIC, SYNC_STATIONS, loaded_rows
 
 _SPAN = "count(measured_at) AS row_count, min(measured_at) AS first_at, max(measured_at) AS last_at"
 _IS_MISWIRED = "sensor_id IN (SELECT sensor_id FROM sensors WHERE layout = 'humidity_first')"
@@ -88,3 +88,22 @@ ASOF LEFT JOIN located b
     ON b.sensor_id = r.sensor_id AND b.session_name = r.session_name AND b.measured_at > r.measured_at
 WHERE coalesce(r.latitude, 0) = 0 AND coalesce(r.longitude, 0) = 0 AND taken_from IS NOT NULL
 """
+
+UPDATE_FROM_SNAPSHOT = f"""
+WITH {STORED}, {VALID}, sent AS (
+    SELECT sensor_id, time_ms, {each("nullif(arg_max(val, seq) FILTER (metric = '@'), 0) AS @")}
+    FROM valid JOIN (SELECT stream_id, {NAMED_METRIC} AS metric FROM session_streams) USING (stream_id)
+    WHERE stream_id <> 0 GROUP BY ALL HAVING count(DISTINCT metric) = 5
+), snapshot AS (
+    SELECT sensor_id, time_ms, {ROUNDED_METRICS} FROM sent WHERE {METRICS_FIT}
+)
+SELECT r.* REPLACE ({each("if(s.time_ms IS NULL, r.@, s.@) AS @")})
+FROM stored r LEFT JOIN snapshot s ON s.sensor_id = r.sensor_id AND s.time_ms = epoch_ms(r.measured_at)
+"""
+
+RECLAIM_STATION_STORAGE = f"""
+WITH swapped AS ({SWAP_VALUES})
+SELECT sensor_id, count(*) AS live_rows, count(*) AS stored_rows,
+    {each("CAST(sum(@) AS DECIMAL(18,2)) AS @_sum", "pm1, temperature")}
+FROM ({SYNC_STATIONS.replace("FROM station_readings", "FROM swapped")}) GROUP BY ALL
+"""

@@ -27,10 +27,11 @@ REJECTED_ROWS = TableSpec(
     {schemas.columns_ddl(schemas.NUMERIC_TYPES, "double")}, bad_columns string""",
     ["sensor_id", "time_ms"],
 )
+REFUSED_ROWS = TableSpec(f"{schemas.STATION_READINGS}, reason string", STATION_KEY)
 LOAD_REPORT = TableSpec("station string, rows_written bigint, rows_rejected bigint", ["station"])
 
-# Keys are roughly in creation order, so one batch's keys start alike and fall into few partitions.
-READINGS = TableSpec(schemas.READINGS, ["node_key"], by_hash("left(node_key, 3)", 256))
+# Keys are roughly in creation order, so one batch's keys start alike and span a narrow range of few partitions.
+READINGS = TableSpec(schemas.READINGS, ["node_key"], by_hash("left(node_key, 3)", 256), grows_by="node_key")
 CURSOR = TableSpec(schemas.SYNC_CURSOR, ["id"])
 
 
@@ -42,9 +43,10 @@ class StationStore:
         self.rows = Table(spark, f"{folder}/station_readings", STATION_ROWS)
         self.progress = Table(spark, f"{folder}/download_progress", PROGRESS)
         self.quarantine = Table(spark, f"{folder}/rejected_station_rows", REJECTED_ROWS)
+        self.refused = Table(spark, f"{folder}/refused_station_rows", REFUSED_ROWS)
         self.load_report = Table(spark, f"{folder}/station_load_report", LOAD_REPORT)
         self._marks = Table(spark, f"{folder}/station_marks", MARKS)
-        self.tables = [self.rows, self.progress, self.quarantine, self.load_report, self._marks]
+        self.tables = [self.rows, self.progress, self.quarantine, self.refused, self.load_report, self._marks]
 
     def marks(self) -> DataFrame:
         """Each sensor's newest time and greatest id.
@@ -74,7 +76,16 @@ class StationStore:
 
     def write(self, matched_rows: DataFrame, now: datetime) -> DataFrame:
         """Upsert rows that carry their stored id, or null if they are new, and return them as stored."""
-        return self.rows.upsert(continue_ids(matched_rows, self.marks(), now))
+        marks = None if "max_id" in matched_rows.columns else self.marks()
+        return self.rows.upsert(continue_ids(matched_rows, marks, now))
+
+    def reclaim(self) -> None:
+        """Free what this process's writes have left behind in all the store's tables."""
+        if self._marks.state().tags.get("rows_version", 0) >= self.rows.state().last_removal:
+            # The marks would otherwise catch up later from folders that are gone.
+            self.marks()
+        for table in self.tables:
+            table.reclaim()
 
 
 class NodeStore:

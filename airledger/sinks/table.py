@@ -2,25 +2,29 @@
 
 Overwriting Parquet in place loses rows if a job stops halfway. So Spark writes every change to a new
 folder, and one small journal record then names the partition folders that make up the table. A stop
-before that record leaves the table as it was, and DataFrames read earlier stay valid. No file is ever
-deleted here: `Table.unused_folders` lists what a retention job may expire. Use one writer per table.
+before that record leaves the table as it was, and DataFrames read earlier stay valid until
+`Table.reclaim` frees the replaced folders. Use one writer per table.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airledger.folders import Folder, Journal
+from airledger.folders import Folder, Journal, WorkFolder
 from airledger.session import materialize
 
 # One partition, such as the current day, is written by at least this many tasks unless it is small.
 _WRITE_LANES = 8
+# A write's files of one partition go to at most this many folders, and an upsert rewrites only those that it hits.
+_FOLDERS_PER_PARTITION = 64
+
+# Per table path, the folders that this process has made and not yet freed. No others are ever removed.
+_own_writes: dict[str, dict[str, WorkFolder]] = defaultdict(dict)
 
 
 def by_day(column: str) -> str:
@@ -35,18 +39,26 @@ def by_hash(expression: str, buckets: int) -> str:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns, its unique key, and an SQL expression of the key that gives a row's partition."""
+    """A table's columns, its unique key, and an SQL expression of the key that gives a row's partition.
+
+    If batches cover narrow ranges of one key column, naming it ``grows_by`` lets upserts skip all other files.
+    """
 
     schema: str
     key: Sequence[str]
     partition: str = "0"
+    grows_by: str | None = None
 
 
 class Piece(NamedTuple):
-    """The folder that one write made for one partition."""
+    """A folder that one write made. Its name is its partition, a tilde and a number."""
 
     write_id: str
-    part: str
+    name: str
+
+    @property
+    def part(self) -> str:
+        return self.name.partition("~")[0]
 
 
 Pieces = list[Piece]
@@ -99,6 +111,12 @@ class Table:
         pieces = self.state(version).pieces
         return self._load(_within(pieces, self._partitions_of(rows)) if pieces else [])
 
+    def read_from(self, rows: DataFrame) -> DataFrame:
+        """Read only the day that the earliest of the given rows falls on, and later days."""
+        pieces = self.state().pieces
+        days = self._partitions_of(rows) if pieces else ()
+        return self._load([piece for piece in pieces if days and piece.part >= min(days)])
+
     def written_since(self, version: int) -> DataFrame:
         """The rows given to all writes after a version, once for each time they were given."""
         later = range(version + 1, self.state().version + 1)
@@ -183,6 +201,25 @@ class Table:
         recent = map(self.state, range(self.state().version + 1)[-keep_versions:])
         return sorted(map(self._folder, present.difference(*(state.pieces + state.written for state in recent))))
 
+    def reclaim(self) -> None:
+        """Free the folders that this process wrote and that the current rows don't need, of failed writes too.
+
+        Earlier versions can't be read afterwards. What earlier processes left stays, and `unused_folders` lists it.
+        """
+        live, own = set(self.state().pieces), _own_writes[self.path]
+        for write_id, folder in list(own.items()):
+            if any(piece.write_id == write_id for piece in live):
+                for piece in set(self._pieces_of(write_id)) - live:
+                    folder.remove(f"part={piece.name}")
+            else:
+                folder.remove()
+                del own[write_id]
+
+    def read_files(self) -> DataFrame:
+        """The rows of all data files that physically remain, live or not."""
+        Folder(self.spark, self.data_path).create()
+        return self.spark.read.schema(self.schema).parquet(self.data_path, recursiveFileLookup=True)
+
     def mirror_to(self, catalog_name: str) -> None:
         """From now on keep the partitions of an external catalog table over `data_path` in step."""
         self._publish(self.state(), written=[], catalog_name=catalog_name)
@@ -197,12 +234,18 @@ class Table:
     def _pieces_holding(self, keys: DataFrame, pieces: Pieces) -> Pieces:
         if not pieces:
             return []
-        files = self._load(pieces).select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "left_semi")
-        levels = (F.regexp_extract("file_path", r"write_id=(\w+)/part=([^/]+)/[^/]+$", level) for level in (1, 2))
+        stored = self._load(pieces).where(self._may_hold(keys))
+        files = stored.select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "left_semi")
+        levels = (F.regexp_extract("file_path", r"write_id=([^/]+)/part=([^/]+)/[^/]+$", level) for level in (1, 2))
         return [Piece(*row) for row in files.select("file_path").distinct().select(*levels).distinct().collect()]
 
+    def _may_hold(self, keys: DataFrame) -> Column:
+        """The keys' range as constants, which reach the scan."""
+        column = self.spec.grows_by
+        return F.col(column).between(*keys.agg(F.min(column), F.max(column)).first()) if column else F.lit(True)
+
     def _folder(self, piece: Piece) -> str:
-        return f"{self.data_path}/write_id={piece.write_id}/part={piece.part}"
+        return f"{self.data_path}/write_id={piece.write_id}/part={piece.name}"
 
     def _pieces_of(self, write_id: str) -> Pieces:
         names = Folder(self.spark, f"{self.data_path}/write_id={write_id}").names()
@@ -215,13 +258,16 @@ class Table:
 
     def _write(self, rows: DataFrame, is_laid_out: bool = False) -> Pieces:
         """Write to a new folder. Rebalancing splits a large partition and merges small ones."""
-        write_id = uuid4().hex
+        folder = WorkFolder(self.spark, self.data_path, "write_id=w")
+        write_id = folder.path.rpartition("=")[2]
+        _own_writes[self.path][write_id] = folder
         placed = rows.select(self.schema.names).to(self.schema).select("*", self._partition())
         if not is_laid_out:
             lane = F.pmod(F.hash(*self.key), F.lit(_WRITE_LANES))
             placed = placed.withColumn("lane", lane).hint("rebalance", "part", "lane").drop("lane")
-        in_order = placed.sortWithinPartitions("part", *self.key)
-        in_order.write.partitionBy("part").parquet(f"{self.data_path}/write_id={write_id}")
+        name = F.concat_ws("~", "part", F.spark_partition_id() % _FOLDERS_PER_PARTITION)
+        in_order = placed.withColumn("part", name).sortWithinPartitions("part", *self.key)
+        in_order.write.partitionBy("part").parquet(folder.path)
         return self._pieces_of(write_id)
 
     def _publish(self, previous: TableState, new_tags: dict | None = None, **changes) -> None:

@@ -9,7 +9,7 @@ class Stop(Exception):
 
 
 @contextmanager
-def failing(owner, method: str, after: int = 0, times: float = float("inf")):
+def failing(owner, method: str, after: int = 0, times: float = float("inf"), **mocking):
     """Let a method succeed ``after`` times and then fail so many ``times``. Yields the mock that counts calls."""
     original = getattr(owner, method)
 
@@ -18,5 +18,5 @@ def failing(owner, method: str, after: int = 0, times: float = float("inf")):
             raise Stop(method)
         return original(*args, **kwargs)
 
-    with mock.patch.object(owner, method, side_effect=call) as patched:
+    with mock.patch.object(owner, method, side_effect=call, **mocking) as patched:
         yield patched

@@ -1,5 +1,6 @@
 """The node sync and its helpers."""
 
+import json
 import logging
 
 import pytest
@@ -9,6 +10,7 @@ from airledger.jobs import nodes as jobs
 from airledger.operators import nodes as tree
 from airledger.plans.copies import node_store
 from airledger.plans.nodes import node_tree_scan
+from airledger.sinks.database import CURSOR_TABLE, READINGS_TABLE, DatabaseTable, embedded_database
 from airledger.sinks.table import Table
 from airledger.sources.dataset import Dataset
 from airledger.streaming.nodes import run_node_sync
@@ -132,3 +134,30 @@ def test_restoring_sets_unreadable_backups_aside_and_adds_nothing_twice(spark, s
 def test_missing_table_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Dataset(spark, str(tmp_path)).stream("nodes")
+
+
+@pytest.mark.parametrize("date", ["1741000000.50", "1.741e12", '{"z":1.0,"a":[2]}'])
+def test_restore_keeps_a_date_as_it_was_written(spark, store, date):
+    payload = f"[1, 2, 3, 4, 5, 6, {date}]"
+    body = f'{{"k": {payload}, "text": {json.dumps(payload)}}}'
+    restored = jobs.restore(frame(spark, "node_exports", [{"export_id": 1, "body": body}]), store)
+    assert tuples(restored, "node_key", "observed_at") == [("k", date)]
+
+
+def test_database_sync_resumes_after_a_stop_before_the_cursor_moves(spark, data, tmp_path):
+    land(data, "nodes", [node("x ", '"Infinity"'), node("X")])
+    database = embedded_database(spark, str(tmp_path / "database"))
+    jobs.seed_database(data["readings"], data["sync_cursor"], database)
+    with failing(DatabaseTable, "upsert", after=1, autospec=True), pytest.raises(Stop):
+        jobs.sync_database(data["nodes"], database)
+    assert tuples(database.table(CURSOR_TABLE).read()) == [(3, "b"), (4, "leftover")]
+    jobs.sync_database(data["nodes"], database)
+    readings = tuples(database.table(READINGS_TABLE).read(), "node_key", "temperature", "humidity")
+    assert readings == [("b", None, 8), ("x", 5, None), ("x ", None, None)]
+    assert tuples(database.table(CURSOR_TABLE).read()) == [(3, "y"), (4, "leftover")]
+
+
+def test_batch_key_range_reaches_the_scan_of_stored_readings(data, store, capsys, set_conf):
+    set_conf("spark.sql.maxMetadataStringLength", "2000")
+    store.readings.read().where(store.readings._may_hold(data["nodes"])).explain()
+    assert "GreaterThanOrEqual(node_key,A), LessThanOrEqual(node_key,y)" in capsys.readouterr().out

@@ -30,11 +30,20 @@ def test_upsert_rewrites_only_folders_that_lose_a_row(spark, table):
     table.upsert(rows(spark, (1, None), (12, "new")))
     assert tuples(table.read()) == [(1, None), (2, "b"), (3, "e"), (11, "c"), (12, "new"), (21, "d")]
     assert [piece.part for piece in before.pieces if piece not in table.state().pieces] == ["0"]
-    assert [Path(folder).name for folder in table.unused_folders(keep_versions=1)] == ["part=0"]
+    assert [Path(folder).name for folder in table.unused_folders(keep_versions=1)] == ["part=0~0"]
     assert tuples(table.read(before.version), "v") == [("a",), ("b",), ("c",), ("d",), ("e",)]
     assert tuples(table.written_since(before.version), "k") == [(1,), (12,)]
 
 
+def test_one_key_rewrites_one_file_of_a_large_partition(spark, table, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table.overwrite(rows(spark, *((k, "old") for k in range(10))))
+    before = set(table.state().pieces)
+    table.upsert(rows(spark, (4, "new")))
+    assert len(before) > 2 and len(before - set(table.state().pieces)) == 1
+    assert tuples(table.read(), "v") == [("new",)] + [("old",)] * 9
+
+
 def test_delete_can_empty_a_partition(spark, table):
     table.upsert(rows(spark, (3, "e")), delete=rows(spark, (21, ""), (99, "")).select("k"))
     assert tuples(table.read(), "k") == [(1,), (2,), (3,), (11,)]

@@ -1,6 +1,7 @@
 """The catalog, repairs, exports and the database."""
 
 import os
+from collections import Counter
 from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
@@ -9,14 +10,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from airledger.folders import WorkFolder
 from airledger.jobs import maintenance, repairs
 from airledger.operators.alignment import name_slots
 from airledger.operators.repairs import ROTATION, SWAP, TRUE_NAMES, miswired_sensors, move_values
 from airledger.operators.station_rows import route_to_stations
 from airledger.plans.copies import fresh_name, station_store
 from airledger.schemas import METRICS
+from airledger.sinks import table as tables
 from airledger.sinks.catalog import StationCatalog
-from airledger.sinks.database import embedded_database
+from airledger.sinks.database import STATION_TABLE, embedded_database
 from airledger.sinks.station_folders import read_station_folders, write_station_folders
 from tests.building import DAY, NOW, T0, dataset, frame, point, sensor, session, stored, streams
 from tests.comparing import tuples
@@ -69,6 +72,7 @@ def test_insert_enforces_constraints_and_fills_defaults(spark, store):
     given = [stored(0, T0 + offset) for offset in (0, 1, 2, 2)] + [stored(0, T0 + 3, session_name=None)]
     rows = frame(spark, "station_readings", given).select("sensor_id", "session_name", "measured_at")
     assert tuples(maintenance.insert_rows(store, rows, NOW), "reason") == [("null_required",)] + [("repeated_key",)] * 3
+    assert store.refused.read().count() == 4
     added = tuples(store.rows.read().where("id > 1"), "id", "latitude", "pm1", "created_at")
     assert added == [(2, 0, None, NOW.replace(tzinfo=None))]
 
@@ -107,7 +111,7 @@ def test_repairs_are_applied_once_even_after_a_stop(data, store):
 
 
 def test_undo_restores_old_rows_and_keeps_new_ones(spark, data, store):
-    repairs.apply_once(store, SWAP, data["sensors"])
+    repairs.apply_once(store, SWAP, data["sensors"], can_undo=True)
     store.rows.append(frame(spark, "station_readings", [stored(2, T0, pm1=1, temperature=2)]))
     repairs.undo(store, SWAP)
     assert tuples(store.rows.read(), "pm1", "temperature") == [(1, 2)] + [(10, 20)] * 3
@@ -143,10 +147,9 @@ def test_export_splits_a_large_station_in_time_order_and_replaces_the_last_expor
 
 
 def test_database_upsert_is_an_exact_round_trip_and_safe_to_repeat(spark, data, tmp_path):
-    database = embedded_database(spark, str(tmp_path / "database"))
     rows = route_to_stations(data["station_readings"], data["sensors"])
     for _ in range(2):
-        database.create_table()
+        database = embedded_database(spark, str(tmp_path / "database")).table(STATION_TABLE)
         with failing(database, "read", times=2):
             database.upsert(rows)
         assert tuples(database.read(), *rows.columns) == tuples(rows)
@@ -156,17 +159,51 @@ def test_database_upsert_is_an_exact_round_trip_and_safe_to_repeat(spark, data,
     assert tuples(database.read(), "pm1", "pm25") == [(10, 30)] * 2 + [(None, Decimal("0.01"))] * 2
 
 
-def test_database_retry_sends_only_the_batches_that_did_not_arrive(spark, data, tmp_path):
-    database = replace(embedded_database(spark, str(tmp_path / "database")), isolation_level="NONE")
-    database.create_table()
-    insert, sent = database._insert, []
+@pytest.mark.parametrize("failures", [2, 3])
+def test_each_database_batch_has_three_attempts_of_its_own(spark, data, tmp_path, failures):
+    database = replace(embedded_database(spark, str(tmp_path / "database")), connections=1)
+    table = database.table(replace(STATION_TABLE, batch_size=2))
+    insert, attempts = table._insert, Counter()
 
-    def lose_the_connection_once(rows, table):
-        sent.append(rows.count())
-        insert(rows.where("sensor_id = 's1'") if len(sent) == 1 else rows, table)
-        if len(sent) == 1:
+    def commit_and_lose_the_connection(rows, *staging):
+        batch = tuple(tuples(rows, "id"))
+        attempts[batch] += 1
+        insert(rows, *staging)
+        if attempts[batch] <= failures:
             raise Stop
 
-    database._insert = lose_the_connection_once
-    database.upsert(route_to_stations(data["station_readings"], data["sensors"]))
-    assert (sent, database.read().count()) == ([2, 1], 2)
+    table._insert = commit_and_lose_the_connection
+    rows = route_to_stations(frame(spark, "station_readings", [stored(n, T0 + n) for n in range(6)]), data["sensors"])
+    if failures < 3:
+        table.upsert(rows)
+        table.upsert(rows)
+        assert (len(attempts), table.read().count()) == (3, 6)
+    else:
+        pytest.raises(Stop, table.upsert, rows)
+    assert set(attempts.values()) == {3} and set(map(len, attempts)) == {2}
+
+
+def test_only_live_rows_stay_on_disk_after_a_swap_a_truncate_and_a_rebuild(data, store, catalog):
+    with failing(WorkFolder, "remove"), pytest.raises(Stop):
+        repairs.apply_once(store, SWAP, data["sensors"])
+    assert (store.rows.read().count(), store.rows.read_files().count()) == (3, 6)
+    repairs.apply_once(store, SWAP, data["sensors"])
+    assert tuples(maintenance.audit_storage(store)) == [("s1", 1, 1, 20, 10), ("s2", 1, 1, 20, 10), ("x", 1, 1, 10, 20)]
+    assert tuples(maintenance.truncate(store, data["sensors"]), "rows_before") == [(0,), (1,), (1,)]
+    assert store.rows.read_files().isEmpty()
+    for _ in range(2):
+        maintenance.rebuild(data, catalog, NOW)
+    assert store.rows.read_files().count() == 1
+
+
+def test_folders_of_an_earlier_process_are_listed_but_not_removed(data, store):
+    tables._own_writes.pop(store.rows.path)
+    repairs.apply_once(store, SWAP, data["sensors"])
+    assert store.rows.read_files().count() == 6 and len(store.rows.unused_folders(keep_versions=1)) == 1
+
+
+def test_snapshot_overwrites_matching_metrics_only_and_only_once(spark, store):
+    snapshot = frame(spark, "station_readings", [stored(9, T0 + 1, pm1=7), stored(9, T0 + 2, pm1=8)])
+    assert [repairs.apply_snapshot(store, snapshot).count() for _ in range(2)] == [1, 0]
+    expected = [("s1", 1, 7, None), ("s2", 1, 10, 30), ("x", 1, 10, 30)]
+    assert tuples(store.rows.read(), "sensor_id", "id", "pm1", "pm25") == expected

@@ -1,6 +1,6 @@
 """The input tables, as a folder with one ``<name>.parquet`` file or folder each."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,10 @@ class Dataset:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
 
+    def opener(self, name: str) -> Callable[[], DataFrame]:
+        """A function that reads the table anew, for streaming jobs to look rows up in."""
+        return lambda: self[name]
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, oldest first, including files that land later."""
         if not Folder(self.spark, self.folder).has(f"{name}.parquet"):

@@ -14,15 +14,14 @@ from airledger.streaming.batches import start_batches
 _SPAN = "sensor_id string, period_start timestamp, period_end timestamp, instant_count bigint"
 
 INSTANTS = TableSpec("sensor_id string, measured_at timestamp", STATION_KEY, by_day("measured_at"))
-ACTIVE_HOURS = TableSpec(f"{_SPAN}, hour_start timestamp", ["sensor_id", "hour_start"], by_day("hour_start"))
-ACTIVITY_PERIODS = TableSpec(_SPAN, ["sensor_id", "period_start"])
+ACTIVITY_PERIODS = TableSpec(_SPAN, ["sensor_id", "period_end"], by_day("period_end"))
 
 
 class ActivityStream:
     """Each sensor's periods of activity: runs of instants that lie at most a pause apart.
 
-    Periods are rebuilt from one row per sensor and hour, so a late point can join two of them without
-    a sensor's instants ever being sorted together. The pause must be at least an hour.
+    New instants are summed up per sensor and hour and merged with the stored periods within their reach. So a
+    late point can join two periods, and a batch reads no earlier days. The pause must be at least an hour.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_pause_ms: int = 2 * HOUR_MS):
@@ -30,7 +29,6 @@ class ActivityStream:
             raise ValueError("The pause that ends a period must be at least an hour.")
         self._checkpoint, self._max_pause_ms = f"{folder}/_checkpoints/activity", max_pause_ms
         self.instants = Table(spark, f"{folder}/instants", INSTANTS)
-        self.hours = Table(spark, f"{folder}/active_hours", ACTIVE_HOURS)
         self.periods = Table(spark, f"{folder}/activity_periods", ACTIVITY_PERIODS)
 
     def start(self, points: DataFrame, every_seconds: int | None = None) -> StreamingQuery:
@@ -39,28 +37,28 @@ class ActivityStream:
         return start_batches(wanted, self.merge, self._checkpoint, every_seconds)
 
     def merge(self, batch: DataFrame) -> None:
-        """Store a batch's instants, recount the hours that it touches, and rebuild those sensors' periods."""
-        columns = [*STATION_KEY, hour_start("measured_at")]
-        if self.instants.is_empty():
-            counted = self.instants.append(batch.distinct()).select(columns)
-        else:
-            given = materialize(batch.distinct())
-            self.instants.insert_missing(given)
-            touched = given.select(columns).select(self.hours.key).distinct()
-            counted = self.instants.read_near(given).select(columns).join(touched, self.hours.key, "left_semi")
-        hours = counted.groupBy(self.hours.key).agg(
+        """Store a batch's new instants, and merge all that the periods don't cover yet, as after a stop."""
+        self.instants.insert_missing(batch.distinct())
+        new = self.instants.written_since(self.periods.state().tags.get("instants_version", 0))
+        hours = new.groupBy("sensor_id", hour_start("measured_at")).agg(
             F.min("measured_at").alias("period_start"),
             F.max("measured_at").alias("period_end"),
             F.count("*").alias("instant_count"),
         )
-        sensors = self.hours.upsert(hours).select("sensor_id").distinct()
-        self.periods.upsert(self._join_hours(self.hours.read().join(sensors, "sensor_id", "left_semi")), delete=sensors)
+        hours = materialize(hours.drop("hour_start"))
+        earliest_end = F.timestamp_millis(F.unix_millis(F.min("period_start")) - self._max_pause_ms)
+        reach = hours.groupBy("sensor_id").agg(earliest_end.alias("period_end"))
+        near = self.periods.read_from(reach).join(reach.toDF("sensor_id", "reach"), "sensor_id")
+        near = materialize(near.where("period_end >= reach").drop("reach"))
+        covered = {"instants_version": self.instants.state().version}
+        self.periods.upsert(self._join_spans(hours.unionByName(near)), near.select(self.periods.key), covered)
 
-    def _join_hours(self, hours: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("sensor_id").orderBy("hour_start")
-        pause = F.unix_millis("period_start") - F.unix_millis(F.lag("period_end").over(in_order))
+    def _join_spans(self, spans: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("sensor_id").orderBy("period_start")
+        reached = F.max("period_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        pause = F.unix_millis("period_start") - F.unix_millis(reached)
         return (
-            hours.withColumn("follows_pause", pause > self._max_pause_ms)
+            spans.withColumn("follows_pause", pause > self._max_pause_ms)
             .withColumn("period", F.count_if("follows_pause").over(in_order))
             .groupBy("sensor_id", "period")
             .agg(

@@ -6,36 +6,38 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airledger.operators.responses import classify_responses
 from airledger.operators.sessions import with_bounds
-from airledger.sinks.table import Table, TableSpec
-from airledger.streaming.batches import start_batches
+from airledger.sinks.table import Table, TableSpec, by_hash
+from airledger.streaming.batches import Lookup, current, start_batches
+
+_DAY = "start_ms DIV 86400000"
+_TOTALS = "session_id bigint, window_count bigint, empty_count bigint, next_start_ms bigint, retry_from_ms bigint"
 
 REQUESTS = TableSpec(
     "session_id bigint, stream_id bigint, start_ms bigint, end_ms bigint, is_good boolean, has_points boolean",
     ["session_id", "stream_id", "start_ms", "end_ms"],
-    "start_ms DIV (7 * 86400000)",
-)
-SESSION_PROGRESS = TableSpec(
-    """session_id bigint, window_count bigint, empty_count bigint, next_start_ms bigint, retry_from_ms bigint,
-    has_more boolean""",
-    ["session_id"],
+    _DAY,
 )
+SESSION_DAYS = TableSpec(f"{_TOTALS}, day bigint", ["session_id", "day"], by_hash("session_id DIV 4096", 256))
+SESSION_PROGRESS = TableSpec(f"{_TOTALS}, has_more boolean", ["session_id"])
 
 
 class DownloadProgressStream:
     """Per session: its windows, the empty ones, where to go on and where a failure needs a retry.
 
-    The state is the best outcome of each request, which retries and replays can only improve.
+    The state is the best outcome of each request, which retries and replays can only improve. A batch
+    reads the requests of its own days only; earlier days count through one row per session and day.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._checkpoint = f"{folder}/_checkpoints/download_progress"
         self.requests = Table(spark, f"{folder}/request_outcomes", REQUESTS)
+        self.days = Table(spark, f"{folder}/session_days", SESSION_DAYS)
         self.progress = Table(spark, f"{folder}/session_progress", SESSION_PROGRESS)
 
-    def start(self, responses: DataFrame, sessions: DataFrame, every_seconds: int | None = None) -> StreamingQuery:
+    def start(self, responses: DataFrame, sessions: Lookup, every_seconds: int | None = None) -> StreamingQuery:
         """Follow the answers to complete measurement requests, in any order."""
         ranged = responses.where("endpoint = 'measurements'").dropna(subset=self.requests.key)
-        return start_batches(ranged, lambda batch: self.merge(batch, sessions), self._checkpoint, every_seconds)
+        return start_batches(ranged, lambda rows: self.merge(rows, current(sessions)), self._checkpoint, every_seconds)
 
     def merge(self, responses: DataFrame, sessions: DataFrame) -> None:
         """Keep each request's best outcome, and recompute the sessions that the batch touches."""
@@ -47,16 +49,23 @@ class DownloadProgressStream:
         best = [F.bool_or(name).alias(name) for name in ("is_good", "has_points")]
         touched = self.requests.accumulate(outcomes.groupBy(self.requests.key).agg(*best), *best)
         windows = (
-            self.requests.read()
+            self.requests.read_near(touched)
             .join(touched.select("session_id").distinct(), "session_id", "left_semi")
             .groupBy("session_id", "start_ms", "end_ms")
             .agg(F.bool_or("has_points").alias("has_points"), F.bool_and("is_good").alias("is_good"))
         )
-        progress = windows.groupBy("session_id").agg(
+        days = windows.groupBy("session_id", F.expr(_DAY).alias("day")).agg(
             F.count("*").alias("window_count"),
             F.count_if(~F.col("has_points")).alias("empty_count"),
             F.max("end_ms").alias("next_start_ms"),
             F.min(F.when(~F.col("is_good"), F.col("start_ms"))).alias("retry_from_ms"),
         )
+        sessions_hit = self.days.upsert(days).select("session_id")
+        all_days = self.days.read_near(sessions_hit).join(sessions_hit, "session_id", "left_semi")
+        progress = all_days.groupBy("session_id").agg(
+            *(F.sum(name).alias(name) for name in ("window_count", "empty_count")),
+            F.max("next_start_ms").alias("next_start_ms"),
+            F.min("retry_from_ms").alias("retry_from_ms"),
+        )
         ended = progress.join(with_bounds(sessions).select("session_id", "end_ms"), "session_id", "left")
         self.progress.upsert(ended.withColumn("has_more", F.col("next_start_ms") < F.col("end_ms")))

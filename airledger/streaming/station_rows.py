@@ -9,9 +9,8 @@ from airledger.operators.alignment import SLOT_COLUMNS, measured_at, name_slots,
 from airledger.operators.sessions import usable_streams
 from airledger.operators.station_rows import STATION_KEY, accepted_rows, check_rows, rejected_rows, stored_ms
 from airledger.schemas import METRIC_TYPE, METRICS, columns_ddl
-from airledger.session import materialize
 from airledger.sinks.table import Table, TableSpec, by_day
-from airledger.streaming.batches import start_batches
+from airledger.streaming.batches import Lookup, current, start_batches
 
 SEQ_COLUMNS = tuple(f"seq_{slot}" for slot in SLOTS)
 
@@ -40,12 +39,16 @@ class StationRowStream:
         self.quarantine = Table(spark, f"{folder}/overflowing_rows", OVERFLOWING_ROWS)
 
     def start(
-        self, points: DataFrame, sessions: DataFrame, streams: DataFrame, every_seconds: int | None = None
+        self, points: DataFrame, sessions: Lookup, streams: Lookup, every_seconds: int | None = None
     ) -> StreamingQuery:
-        """Follow the streams of the given sessions, one per sensor. They are read once, at the start."""
-        slots = materialize(usable_streams(streams).join(sessions.select("session_id", "sensor_id"), "session_id"))
+        """Follow the streams of the given sessions, one per sensor."""
+
+        def load(batch: DataFrame) -> None:
+            slots = usable_streams(current(streams)).join(current(sessions)["session_id", "sensor_id"], "session_id")
+            self.merge(points_of(batch, slots))
+
         wanted = valid_points(points).select("seq", "stream_id", "time_ms", "val")
-        return start_batches(wanted, lambda batch: self.merge(points_of(batch, slots)), self._checkpoint, every_seconds)
+        return start_batches(wanted, load, self._checkpoint, every_seconds)
 
     def merge(self, slotted_points: DataFrame) -> None:
         """Merge a batch into the slots' winners, and put each touched row into the table or the quarantine."""

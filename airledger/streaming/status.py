@@ -11,7 +11,7 @@ from airledger.functions.times import HOUR_MS, epoch_ms
 from airledger.operators.alignment import measured_at, valid_points
 from airledger.session import materialize
 from airledger.sinks.table import Table, TableSpec
-from airledger.streaming.batches import start_batches
+from airledger.streaming.batches import Lookup, current, start_batches
 
 SENSOR_STATUS = TableSpec("station string, last_at timestamp, last_fetched_at timestamp, liveness string", ["station"])
 
@@ -23,15 +23,15 @@ class SensorStatusStream:
         self._checkpoint, self._clock, self._silence_ms = f"{folder}/_checkpoints/sensor_status", clock, silence_ms
         self.status = Table(spark, f"{folder}/sensor_status", SENSOR_STATUS)
 
-    def start(self, points: DataFrame, sensors: DataFrame, every_seconds: int | None = None) -> StreamingQuery:
+    def start(self, points: DataFrame, sensors: Lookup, every_seconds: int | None = None) -> StreamingQuery:
         """Points timed after their own fetch don't count, so a clock running ahead keeps no station alive."""
         if self.status.is_empty():
-            never = F.lit(None).cast("timestamp")
-            self.status.overwrite(self._judged(sensors.withColumns({"last_at": never, "last_fetched_at": never})))
+            never = dict.fromkeys(["last_at", "last_fetched_at"], F.lit(None).cast("timestamp"))
+            self.status.overwrite(self._judged(current(sensors).withColumns(never)))
 
         def publish(marks: DataFrame) -> None:
             # The state is saved only if the batch is read in full, which a join alone doesn't ensure.
-            self.status.overwrite(self._judged(sensors.join(materialize(marks), "sensor_id", "left")))
+            self.status.overwrite(self._judged(current(sensors).join(materialize(marks), "sensor_id", "left")))
 
         latest = (
             valid_points(points)

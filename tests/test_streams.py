@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from airledger.operators.sessions import chosen_sessions
 from airledger.plans import streams_sql
 from airledger.session import scratch_scope
+from airledger.sinks.table import Table
 from airledger.streaming import batches
 from airledger.streaming.activity import ActivityStream
 from airledger.streaming.archives import SessionArchiveStream
@@ -18,9 +19,9 @@ from airledger.streaming.progress import DownloadProgressStream
 from airledger.streaming.station_rows import StationRowStream
 from airledger.streaming.status import SensorStatusStream
 from tests.awkward import awkward_tables
-from tests.building import NOW, T0, dataset, land, point, sensor, session, streams
+from tests.building import DAY, HOUR, NOW, T0, dataset, frame, land, point, response, sensor, session, streams
 from tests.comparing import assert_matches_sql, tuples
-from tests.failing import Stop
+from tests.failing import Stop, failing
 
 
 @contextmanager
@@ -118,3 +119,45 @@ def test_session_archives(spark, tmp_path, feed):
     data = feed(lambda stream, data: job.start(stream, data["sessions"], data["session_streams"]), in_poll_order=True)
     rows = job.read().select("session_id", "object_id", "time_text", "vals")
     assert_matches_sql(rows, streams_sql.STREAM_ARCHIVE_APPEND, data.folder)
+
+
+@pytest.mark.parametrize("job_type", [StationRowStream, SessionArchiveStream])
+def test_session_added_while_the_stream_runs_is_loaded(spark, tmp_path, job_type):
+    data = dataset(spark, tmp_path, sessions=[session()], session_streams=streams())
+    land(data, "measurements", [point(1, 101, T0, 1.0)])
+    job = job_type(spark, str(tmp_path / "job"))
+    query = job.start(data.stream("measurements"), data.opener("sessions"), data.opener("session_streams"), 1)
+    query.processAllAvailable()
+    land(data, "sessions", [session(2, "s2")])
+    land(data, "session_streams", streams(2))
+    land(data, "measurements", [point(2, 201, T0, 2.0, "s2")])
+    query.processAllAvailable()
+    query.stop()
+    assert (job.rows if job_type is StationRowStream else job).read().count() == 2
+
+
+def test_late_point_joins_two_periods_without_reading_earlier_days(spark, tmp_path):
+    def instants(*hours: int):
+        return spark.sql(f"SELECT 's1' sensor_id, explode(array{(*hours, hours[0])}) h").selectExpr(
+            "sensor_id", f"timestamp_millis({T0} + bigint(h) * {HOUR}) AS measured_at"
+        )
+
+    job = ActivityStream(spark, str(tmp_path / "job"))
+    job.merge(instants(*range(-230, 0, 24), 10, 14))
+    with failing(Table, "_load", times=0, autospec=True) as loads:
+        job.merge(instants(12))
+    assert {piece.part for call in loads.call_args_list for piece in call.args[1]} == {"2025-03-08"}
+    assert tuples(job.periods.read(), "instant_count") == [(1,)] * 10 + [(3,)]
+
+
+def test_progress_batch_reads_only_the_requests_of_its_own_day(spark, tmp_path):
+    def answers(*days: int):
+        windows = [dict(session_id=1, stream_id=101, start_ms=day * DAY, end_ms=day * DAY + HOUR) for day in days]
+        return frame(spark, "api_responses", [response(1, "[]", **window) for window in windows])
+
+    job, sessions = DownloadProgressStream(spark, str(tmp_path / "job")), frame(spark, "sessions", [session()])
+    job.merge(answers(*range(10)), sessions)
+    with failing(job.requests, "_load", times=0) as loads:
+        job.merge(answers(9, 10), sessions)
+    assert {piece.part for call in loads.call_args_list for piece in call.args[0]} == {"9", "10"}
+    assert tuples(job.progress.read(), "window_count") == [(11,)]

@@ -1,5 +1,7 @@
 """Ranking stations whose PM2.5 drifts away from their surroundings and their own weather."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +27,8 @@ def _hourly_excess(rows: DataFrame, area_m: float) -> DataFrame:
 
     Each sensor is measured against its own mean first, so the comparison doesn't jump when a neighbour
     with another usual level goes silent. An area speaks through its median, which one broken sensor
-    can't move, or through the other sensors' mean if it has only a few. Neither needs pairs.
+    can't move, or through the other sensors' mean if it has only a few. Neither needs pairs. A sensor's
+    area is its grid cube and the 26 around it, so neighbours meet across a cube's face.
     """
     hours = rows.where("pm25 > 0").groupBy("sensor_id", period_number(stored_ms(), HOUR_MS).alias("hour")).agg(
         F.expr("avg(ln(pm25)) AS level"),
@@ -35,7 +38,11 @@ def _hourly_excess(rows: DataFrame, area_m: float) -> DataFrame:
     areas = sensor_positions(rows).select("sensor_id", cube_of(area_m).alias("area"))
     swing = F.col("level") - F.avg("level").over(Window.partitionBy("sensor_id"))
     placed = materialize(hours.join(areas, "sensor_id", "left").withColumn("swing", swing))
-    totals = placed.groupBy("area", "hour").agg(
+    steps = F.lit([(x << 42) + (y << 21) + z for x, y, z in product((-1, 0, 1), repeat=3)])
+    occupied = placed.select("area").distinct()
+    adjacent = occupied.withColumn("step", F.explode(steps)).selectExpr("area", "area + step AS centre")
+    around = attach(placed, adjacent.join(occupied.toDF("centre"), "centre"), "area", spread_by="sensor_id")
+    totals = around.groupBy(F.col("centre").alias("area"), "hour").agg(
         F.sum("swing").alias("area_total"),
         F.percentile_approx("swing", 0.5, 1_000).alias("area_median"),
         (F.count("*") - 1).alias("peers"),
@@ -74,11 +81,12 @@ def _with_residuals(hours: DataFrame) -> DataFrame:
 
 
 def score_drift(rows: DataFrame, sensors: DataFrame, area_m: float = 20_000.0, min_hours: int = 36) -> DataFrame:
-    """One row per registered station with enough hours, ranked by how far it has drifted.
+    """One row per registered station, ranked by how far it has drifted.
 
     The first half of a station's hours teaches how it normally stands to its area. ``drift_pct`` is the
     median departure from that in its last quarter, and ``drift_score`` the size of that departure in
     units of its normal noise. A station whose ``peer_count`` is 0 is judged against its own past alone.
+    One with under ``min_hours`` of PM2.5 has neither score nor rank, and an ``unscored_reason``.
     """
     age = F.percent_rank().over(Window.partitionBy("sensor_id").orderBy("hour"))
     hours = _hourly_excess(rows, area_m).withColumns({"is_normal": age <= 0.5, "is_recent": age >= 0.75})
@@ -90,7 +98,8 @@ def score_drift(rows: DataFrame, sensors: DataFrame, area_m: float = 20_000.0, m
         F.expr("100 * expm1(24 * regr_slope(residual, hour)) AS trend_pct_per_day"),
     )
     floor = F.when(F.col("peer_count") > 0, _NOISE_FLOOR).otherwise(_LONE_NOISE_FLOOR)
-    scored = stations.where(F.col("hour_count") >= min_hours).join(sensors, "sensor_id").select(
+    reason = F.when(F.col("hour_count") == 0, "no_pm25").when(F.col("hour_count") < min_hours, "too_few_hours")
+    scored = sensors.join(stations, "sensor_id", "left").fillna(0, ["hour_count", "peer_count"]).select(
         "station",
         "sensor_id",
         "hour_count",
@@ -98,5 +107,9 @@ def score_drift(rows: DataFrame, sensors: DataFrame, area_m: float = 20_000.0, m
         (100 * F.expm1("shift")).alias("drift_pct"),
         "trend_pct_per_day",
         (F.abs("shift") / F.greatest(_MEDIAN_TO_DEVIATION * F.col("noise"), floor)).alias("drift_score"),
+        reason.alias("unscored_reason"),
     )
-    return number_globally(materialize(scored), [F.desc("drift_score"), F.col("station")], "drift_rank")
+    scored = materialize(scored)
+    ranked = number_globally(scored.where("unscored_reason IS NULL"), [F.desc("drift_score"), "station"], "drift_rank")
+    unscored = scored.where("unscored_reason IS NOT NULL").drop("drift_pct", "trend_pct_per_day", "drift_score")
+    return ranked.unionByName(unscored, allowMissingColumns=True)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airledger.jobs.repairs import repair_periods
-from airledger.models import calibration, daily_shapes, drift, forecast, imputation, stream_metric
+from airledger.models import calibration, daily_shapes, drift, forecast, imputation, mislabelling, stream_metric
 from airledger.models.evaluation import report_accuracy, report_errors
 from airledger.plans import learning
 from airledger.plans.copies import station_store
@@ -101,6 +101,15 @@ def test_calibration_matches_the_exact_solution_in_a_task_and_distributed(spark,
     assert offsets == pytest.approx(exact, abs=1e-5) and list(link_counts) == np.abs(incidence).sum(axis=0).tolist()
 
 
+def test_both_calibration_solvers_agree_on_a_large_network(spark):
+    random = Random(9)
+    pairs = [(a, (a + step) % 600) for a in range(600) for step in random.sample(range(1, 300), 50)]
+    links = [(a, b, random.uniform(-50, 50)) for a, b in pairs]
+    given = spark.createDataFrame(links, "sensor_a string, sensor_b string, difference double")
+    in_task = calibration._solve_in_task(given.toArrow()).sort_by("sensor_id")["pm25_offset"].to_pylist()
+    assert [offset for *_, offset in tuples(calibration._solve_distributed(given))] == pytest.approx(in_task, abs=2e-5)
+
+
 def test_planted_column_swap_is_found_and_repaired_once(spark, tmp_path):
     random, rows, points, named = Random(7), [], [], []
     for number, name in enumerate(["sound", "swapped"], start=1):
@@ -125,6 +134,28 @@ def test_planted_column_swap_is_found_and_repaired_once(spark, tmp_path):
     assert [repair_periods(store, periods, "found").count() for _ in range(2)] == [48, 0]
     assert tuples(store.rows.read(), "count(*)", "max(pm1) < 6") == [(192, True)]
 
+    later_points = data["measurements"].where(f"time_ms >= {T0 + 3 * DAY}")
+    guessed = mislabelling.find_mislabelled_periods(data["station_readings"], later_points, data["session_streams"])
+    assert tuples(guessed, "sensor_id", "doubt") == [("swapped", "no_source_points")]
+    assert repair_periods(store, guessed, "guessed").isEmpty()
+
+
+def test_neighbours_meet_across_a_cube_face_and_unscored_stations_say_why(spark):
+    places = {"north": (0.0001, 40), "south": (-0.0001, 40), "new": (50, 5)}
+    rows = [
+        stored(hour, T0 + hour * HOUR, name, latitude=latitude, longitude=10, pm25=9)
+        for name, (latitude, hours) in places.items()
+        for hour in range(hours)
+    ]
+    sensors = frame(spark, "sensors", [sensor(name) for name in (*places, "idle")])
+    scores = drift.score_drift(frame(spark, "station_readings", rows), sensors)
+    assert tuples(scores, "sensor_id", "peer_count", "drift_rank", "unscored_reason") == [
+        ("idle", 0, None, "no_pm25"),
+        ("new", 0, None, "too_few_hours"),
+        ("north", 1, 1, None),
+        ("south", 1, 2, None),
+    ]
+
 
 def test_drifting_station_ranks_above_a_shared_haze_and_a_constant_bias(spark):
     random, names = Random(8), [f"s{n}" for n in range(8)]

@@ -15,6 +15,7 @@ from airledger.commands import ENDPOINTS, STREAM_JOBS, Deployment
 from airledger.jobs.service import utc_now
 from airledger.plans.index import all_plans
 from airledger.session import build_session
+from airledger.sources.remote import RemoteService
 
 
 def _instant(text: str) -> datetime:
@@ -33,6 +34,11 @@ _OPTIONS = {
     "--all-sessions": dict(action="store_true", help="every owned session of the year, not only the first"),
     "--windows-per-write": dict(type=int, help="store a long backfill after every so many 12-hour windows"),
     "--urls": dict(nargs=3, metavar=ENDPOINTS, help="URL templates, to fetch from the service instead of --data"),
+    "--connections": dict(type=int, default=RemoteService.connections, help="clients that ask the service at once"),
+    "--pause-seconds": dict(type=float, default=RemoteService.pause_seconds, help="each client's pause per request"),
+    "--reclaim": dict(action="store_true", help="free replaced rows after each poll; readers must be done by then"),
+    "--keep-versions": dict(type=int, default=1, help="latest versions whose folders count as used"),
+    "--snapshot": dict(required=True, help="Parquet table with sensor_id, measured_at and the five metrics"),
     "--keys": dict(nargs="+", action="extend", help="node keys; write --keys=KEY for one that starts with a hyphen"),
     "--exports": dict(required=True, help="folder of ID.json backups of the node tree"),
     "--into": dict(required=True, help="new folder for the files"),
@@ -41,19 +47,20 @@ _OPTIONS = {
     "name": dict(choices=STREAM_JOBS),
 }
 _COMMON = ("--data", "--now", "--rows", "--output")
-_FETCHING = ("--once", "--windows-per-write", "--urls")
+_REMOTE = ("--urls", "--connections", "--pause-seconds")
+_FETCHING = ("--once", "--windows-per-write", *_REMOTE)
 _JOBS = {
     Deployment.import_tables: (),
     Deployment.service: (*_FETCHING, "--legacy"),
     Deployment.sync_nodes: ("--once", "--files-per-batch"),
-    Deployment.sync_stations: (*_FETCHING, "--legacy"),
+    Deployment.sync_stations: (*_FETCHING, "--legacy", "--reclaim"),
     Deployment.sync_archive: (*_FETCHING, "--all-sessions"),
     Deployment.stream: ("name", "--once", "--files-per-batch"),
     Deployment.bootstrap_cursor: (),
     Deployment.replay_nodes: ("--keys",),
     Deployment.restore_readings: ("--exports",),
     Deployment.load_responses: (),
-    Deployment.refetch: ("--urls",),
+    Deployment.refetch: _REMOTE,
     Deployment.restore_stations: (),
     Deployment.archive_embedded: (),
     Deployment.compact_archive: ("--into",),
@@ -61,10 +68,12 @@ _JOBS = {
     Deployment.repair: (),
     Deployment.repair_coordinates: (),
     Deployment.load_database: ("--jdbc-url",),
+    Deployment.sync_nodes_database: ("--jdbc-url", "--once"),
+    Deployment.apply_snapshot: ("--snapshot",),
     Deployment.export: (),
     Deployment.truncate: (),
     Deployment.rebuild: (),
-    Deployment.unused_folders: (),
+    Deployment.unused_folders: ("--keep-versions",),
 }
 
 

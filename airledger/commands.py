@@ -18,7 +18,7 @@ from airledger.operators.sessions import chosen_sessions
 from airledger.operators.station_rows import route_to_stations
 from airledger.polling import poll
 from airledger.sinks.catalog import StationCatalog
-from airledger.sinks.database import StationDatabase
+from airledger.sinks.database import STATION_TABLE, Database
 from airledger.sinks.station_folders import write_station_folders
 from airledger.sinks.stores import NodeStore, StationStore
 from airledger.sources.archive_folder import scan_archive
@@ -80,8 +80,13 @@ class Deployment:
     def sync_stations(self) -> DataFrame:
         """Catch every station up, every 10 minutes, or every minute with --legacy."""
         settings, remote = self._settings(), self._remote()
-        pause = self._pause(settings.poll_seconds)
-        poll(lambda: stations.sync(self.data, self.stations, self._now(), settings, remote), pause)
+
+        def load() -> None:
+            stations.sync(self.data, self.stations, self._now(), settings, remote)
+            if self.options.reclaim:
+                self.stations.reclaim()
+
+        poll(load, self._pause(settings.poll_seconds))
         return self.stations.load_report.read()
 
     def sync_archive(self) -> None:
@@ -97,9 +102,9 @@ class Deployment:
     def stream(self) -> None:
         """Follow the points or the answers with a streaming job, into TARGET/NAME, every minute."""
         job_type, followed, looked_up = STREAM_JOBS[self.options.name]
-        lookups = {name: self.data[name] for name in looked_up}
+        lookups = {name: self.data.opener(name) for name in looked_up}
         if job_type is StationRowStream:
-            lookups["sessions"] = chosen_sessions(self.data["sensors"], lookups["sessions"], self._now())
+            lookups["sessions"] = lambda: chosen_sessions(self.data["sensors"], self.data["sessions"], self._now())
         clock = {"clock": self._now} if job_type is SensorStatusStream else {}
         job = job_type(self.spark, f"{self.options.target}/{self.options.name}", **clock)
         rows = self.data.stream(followed, self.options.files_per_batch)
@@ -162,10 +167,17 @@ class Deployment:
         Connection properties, such as the user and password, are read as a JSON object from the
         environment variable AIRLEDGER_JDBC_PROPERTIES, which keeps them off the command line.
         """
-        properties = json.loads(os.environ.get("AIRLEDGER_JDBC_PROPERTIES", "{}"))
-        database = StationDatabase(self.spark, self.options.jdbc_url, options=properties)
-        database.create_table()
-        database.upsert(route_to_stations(self.stations.rows.read(), self.data["sensors"]))
+        self._database().table(STATION_TABLE).upsert(route_to_stations(self.stations.rows.read(), self.data["sensors"]))
+
+    def sync_nodes_database(self) -> None:
+        """Load the nodes into the database at --jdbc-url, which keeps its own cursor, every 2 minutes."""
+        database = self._database()
+        node_jobs.seed_database(self.nodes.readings.read(), self.nodes.cursors.read(), database)
+        poll(lambda: node_jobs.sync_database(self.data["nodes"], database), self._pause(node_stream.POLL_SECONDS))
+
+    def apply_snapshot(self) -> DataFrame:
+        """Overwrite stored metrics with those of the same sensor and time in the Parquet table --snapshot."""
+        return repairs.apply_snapshot(self.stations, self.spark.read.parquet(self.options.snapshot))
 
     def export(self) -> None:
         """Write one folder per station under TARGET/export."""
@@ -183,7 +195,7 @@ class Deployment:
     def unused_folders(self) -> None:
         """List the folders of replaced rows, which may be expired once no job reads them."""
         for table in (*self.nodes.tables, *self.stations.tables):
-            for folder in table.unused_folders():
+            for folder in table.unused_folders(self.options.keep_versions):
                 print(folder)
 
     def _now(self) -> datetime:
@@ -197,8 +209,12 @@ class Deployment:
             return stations.LEGACY_SYNC
         return replace(stations.MAIN_SYNC, windows_per_write=self.options.windows_per_write)
 
+    def _database(self) -> Database:
+        return Database(self.spark, self.options.jdbc_url, json.loads(os.getenv("AIRLEDGER_JDBC_PROPERTIES", "{}")))
+
     def _remote(self) -> RemoteService | None:
         if not self.options.urls:
             return None
         transport = HttpTransport(dict(zip(ENDPOINTS, self.options.urls)))
-        return RemoteService(self.spark, transport, f"{self.options.target}/api_responses.parquet")
+        landing = f"{self.options.target}/api_responses.parquet"
+        return RemoteService(self.spark, transport, landing, self.options.connections, self.options.pause_seconds)

@@ -10,6 +10,7 @@ from airledger.cli import main
 from airledger.jobs import stations
 from airledger.jobs.service import IngestService
 from airledger.operators.requests import measurement_requests, unfetched_ranges
+from airledger.operators.responses import discover_sessions
 from airledger.plans.copies import node_store, station_store
 from airledger.polling import poll
 from airledger.sinks.stores import NodeStore, StationStore
@@ -126,6 +127,18 @@ def test_station_sync_straight_from_the_service_with_a_failed_stream(spark, data
     assert tuples(store.rows.read(), "id", "pm25", "humidity") == [(1, 3, 55), (2, 5, None)]
 
 
+def test_discovery_asks_for_one_point_and_stops_at_the_first_owned_session(data, remote, answers):
+    remote.transport.urls["streams"] += "-{point_limit}"
+    answers("s1-2025-01-01T00:00:00.000Z", {"sessions": [{"id": n} for n in (9, 5, 7, 6, 8)]})
+    for number, username in {5: "Owner", 7: "owner", 6: "owner"}.items():
+        answers(f"{number}-1", {"username": username})
+    remote.sessions_and_streams(data["sensors"], NOW)
+    assert tuples(remote.landed(), "response_id", "session_id") == [(1, None), (2, 9), (3, 5), (4, 7)]
+    assert tuples(discover_sessions(data["sensors"], remote.landed())) == [("s1", "found", 7, 0, 3, 1, 2)]
+    remote.sessions_and_streams(data["sensors"], NOW, all_sessions=True)
+    assert remote.landed().count() == 4 + 6
+
+
 def test_command_line(spark, data, tmp_path, capsys):
     target = tmp_path / "target"
 
@@ -139,6 +152,8 @@ def test_command_line(spark, data, tmp_path, capsys):
     run("sync-nodes", "--once")
     assert NodeStore(spark, str(target)).readings.read().count() == 2
     assert "conflict" in run("replay-nodes", "--keys", "a", "unknown")
+    run("sync-stations", "--once", "--reclaim")
+    run("apply-snapshot", "--snapshot", data.path("station_readings"))
     run("sync-archive", "--once")
     assert (target / "archive" / "s1_Roof_north_side.csv").read_bytes().count(b"\r\n") == 11
     run("compact-archive", "--into", f"{tmp_path}/clean")

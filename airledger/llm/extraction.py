@@ -7,7 +7,7 @@ maximum flow then finds the labelling that goes least against both.
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,14 +22,15 @@ from airledger.llm.texts import map_texts
 
 # Each feature's log-odds before any training.
 PRIOR_WEIGHTS = {
-    "bias": -3.0,
+    "bias": -4.0,
     "log_words": 0.5,
     "ends_sentence": 0.5,
     "mostly_links": -10.0,
     "heading": 0.5,
-    "headline": 5.0,
-    "near_headline": 0.8,
+    "headline": 6.0,
+    "near_headline": 1.8,
     "in_body": 2.7,
+    "in_card": -8.0,
     "notice_wording": -2.0,
 }
 # What the markup itself declares. It is added to the classifier's log-odds, and supplies the training labels.
@@ -37,6 +38,7 @@ FURNITURE_ODDS, ARTICLE_ODDS = -20.0, 3.0
 ADJACENT_WEIGHT, SIBLING_WEIGHT = 0.3, 0.7
 
 _CAPACITY_UNITS = 20
+_CARD_TAGS, _NO_LABELS = {"article", "div", "li"}, HEADING_TAGS | {"li", "dt", "td", "th"}
 _SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 # Typical wording of legal, cookie and sign-up notices, and of the headings above comments and teasers.
 _NOTICE = re.compile(r"©|all rights reserved|cookies|privacy policy|subscribe|sign up|log in|advertisement|sponsored")
@@ -97,15 +99,16 @@ class _Layout:
         self._page = page
         self.furniture = self._within(self._furniture_roots())
         content = [block for block in page.blocks if block.element not in self.furniture]
-        self._headline = self._find_headline(content)
-        paragraphs = [block for block in content if block is not self._headline and block.link_share < 0.5]
+        self._headline, self._cards = self._find_headline(content), self._within(self._find_cards(content))
+        self._own_blocks = Counter(block.element for block in content)
+        paragraphs = [block for block in content if block.link_share < 0.5 and block.element not in self._cards]
+        paragraphs = [block for block in paragraphs if block is not self._headline]
 
-        # Prose speaks for the element around its paragraph, and half as much for the next one up.
+        # Prose speaks for its container, and half as much for the next element up.
         density = Counter()
         for block in paragraphs:
-            around = block.element.parent or page.root
-            density[around] += len(block.text)
-            density[around.parent or page.root] += len(block.text) // 2
+            density[self.container(block)] += len(block.text)
+            density[self.container(block).parent or page.root] += len(block.text) // 2
         region = self._find_region(self._prose(paragraphs), density)
         self._region, self.is_marked = self._within({region}), region.role in ("article", "main")
         densest = max((each for each in density if each in self._region), key=density.get, default=region)
@@ -113,6 +116,15 @@ class _Layout:
         sections = {each for each in self._region if (each.parent, each.tag, each.names) == alike}
         self._body = self._within(sections if densest.names or densest.tag == "section" else {densest})
 
+        # An unmarked region that takes in a menu is the whole page, and tells nothing.
+        around_body = self._region - self._body
+        if not self.is_marked and sum(b.link_share >= 0.5 and b.element in around_body for b in content) >= 3:
+            self._region = self._body
+
+    def container(self, block: Block) -> Element:
+        """The element that holds a block together with its fellow paragraphs."""
+        return block.element if self._own_blocks[block.element] > 1 else block.element.parent or self._page.root
+
     def features(self, block: Block) -> list[float]:
         """In the order of `PRIOR_WEIGHTS`."""
         text, element = block.text, block.element
@@ -125,6 +137,7 @@ class _Layout:
             block is self._headline,
             element in self._region,
             element in self._body,
+            element in self._cards,
             len(text) < 300 and _NOTICE.search(text.lower()) is not None,
         ]
 
@@ -167,6 +180,26 @@ class _Layout:
 
         return {element for element in roots if not wraps_article(element)}
 
+    def _find_cards(self, content: list[Block]) -> set[Element]:
+        """Like siblings that all open with a short label, such as a name, and go on with prose: reader comments."""
+        opening, closing = {}, {}
+        for found, blocks in ((opening, content), (closing, content[::-1])):
+            for block in blocks:
+                element = block.element
+                while element and element not in found:
+                    found[element], element = block, element.parent
+        prose, alike = self._prose(content), defaultdict(list)
+        for element in opening:
+            alike[element.parent, element.tag, re.sub(r"\d", "", element.names)].append(element)
+
+        def is_card(element: Element) -> bool:
+            label = opening[element]
+            is_label = len(label.text) < 60 and not label.text.endswith(_SENTENCE_ENDS)
+            goes_on = label is not closing[element] and prose[element] > len(label.text) + 10
+            return is_label and goes_on and label.element.tag not in _NO_LABELS and element.tag in _CARD_TAGS
+
+        return {card for group in alike.values() if len(group) > 1 and all(map(is_card, group)) for card in group}
+
     def _find_headline(self, content: list[Block]) -> Block | None:
         def merit(block: Block) -> tuple:
             return block.element.in_article, block.text in self._page.title, block.link_share < 0.5, len(block.text)
@@ -186,24 +219,24 @@ class _Layout:
         return region
 
 
-def _smoothness(blocks: list[Block], furniture: set[Element]) -> list[tuple[int, int, int]]:
-    """Edges to the block before, and to the last one under the same parent. Declared furniture drags nothing along."""
+def _smoothness(blocks: list[Block], layout: _Layout) -> list[tuple[int, int, int]]:
+    """Edges to the block before, and to the last one in the same container. Declared furniture drags nothing along."""
     adjacent, sibling = (int(weight * _CAPACITY_UNITS) for weight in (ADJACENT_WEIGHT, SIBLING_WEIGHT))
-    edges, last_under = [], {}
+    edges, last_in = [], {}
     for number, block in enumerate(blocks):
-        if block.element not in furniture:
-            if number and blocks[number - 1].element not in furniture:
+        if block.element not in layout.furniture:
+            if number and blocks[number - 1].element not in layout.furniture:
                 edges.append((number - 1, number, adjacent))
-            if block.element.parent in last_under:
-                edges.append((last_under[block.element.parent], number, sibling))
-            last_under[block.element.parent] = number
+            if (container := layout.container(block)) in last_in:
+                edges.append((last_in[container], number, sibling))
+            last_in[container] = number
     return edges
 
 
 def _extract(page: Page, classifier: BlockClassifier) -> dict:
     layout = _Layout(page)
     odds = [math.sumprod(classifier.weights, layout.features(b)) + layout.declared_odds(b) for b in page.blocks]
-    kept = source_side([int(each * _CAPACITY_UNITS) for each in odds], _smoothness(page.blocks, layout.furniture))
+    kept = source_side([int(each * _CAPACITY_UNITS) for each in odds], _smoothness(page.blocks, layout))
     text = "\n".join(page.blocks[number].text for number in sorted(kept))
     return {"text": text, "n_blocks": len(page.blocks), "n_kept_blocks": len(kept)}
 

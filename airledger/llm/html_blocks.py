@@ -19,8 +19,8 @@ HEADING_TAGS = set("h1 h2 h3 h4 h5 h6".split())
 # Words in a class, id or role that mark reader comments and teasers, other page furniture, headers, and articles.
 ASIDE_WORDS = set("comment comments discussion disqus recommended related replies reply teaser".split())
 FURNITURE_WORDS = ASIDE_WORDS | set(
-    "ad ads advert advertisement advertising adverts alert aside breadcrumb breadcrumbs byline complementary consent "
-    "contentinfo cookie cookies copyright dialog foot footer gdpr login menu menubar meta modal nav navbar "
+    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs byline complementary "
+    "consent contentinfo cookie cookies copyright dialog foot footer gdpr login menu menubar meta modal nav navbar "
     "navigation newsletter notice pager pagination popup promo rail search share sharing side sidebar signup social "
     "sponsor sponsored subscribe tags toolbar widget".split()
 )
@@ -40,7 +40,8 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_GENERATED_NAME = re.compile(r"[A-Za-z]*\d+[A-Za-z][A-Za-z\d]*")
+# Generated names, and those that tell what an element has or is about, don't say what it is.
+_IDLE_NAME = re.compile(r"(?<![A-Za-z\d])(?:[A-Za-z]*+\d++[A-Za-z][A-Za-z\d]*|(?:has|with|no|tag|category)[-_][\w-]+)")
 _HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*")*?\shidden(?![\w-])|display\s*:\s*none|visibility\s*:\s*hidden""", re.I)
 _ENDLESS_NUMBER = re.compile(r"&#\d{20,};?")
 
@@ -151,12 +152,12 @@ def _decode(text: str) -> str:
 
 
 def _role(tag: str, names: str, in_article: bool) -> str:
-    words = {word.lower() for word in _NAME_WORD.findall(_GENERATED_NAME.sub("", names))} if names else set()
+    words = {word.lower() for word in _NAME_WORD.findall(_IDLE_NAME.sub("", names))} if names else set()
     if tag in ("html", "body"):
         return ""
     if tag in ("article", "main"):
         return "furniture" if words & ASIDE_WORDS else tag
-    if tag in FURNITURE_TAGS or "banner" in words or words & FURNITURE_WORDS:
+    if tag in FURNITURE_TAGS or words & FURNITURE_WORDS:
         return "furniture"
     if tag == "header" or words & HEADER_WORDS:
         return "" if in_article or words & ARTICLE_WORDS else "header"

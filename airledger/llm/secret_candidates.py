@@ -38,7 +38,9 @@ PLACEHOLDER = re.compile(r"example|sample|dummy|change|replace|redacted|your|xxx
 _ANY_RULE = re.compile("|".join(RULES.values()), re.ASCII)
 _SPECIFIC_RULE = re.compile("|".join(list(RULES.values())[:-1]), re.ASCII)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_CONTEXT_CHARS, _WORDS_BEFORE, _WORDS_AFTER = 80, 4, 2
+# The words of a mail or web address say nothing about a string near it.
+_ADDRESS = re.compile(r"(?:@|://)[\w.-]+")
+_CONTEXT_CHARS = 80
 
 
 @dataclass(frozen=True)
@@ -72,15 +74,16 @@ class CandidateReader:
 
     def features(self, text: str, path: str, candidate: Candidate) -> list[float]:
         value = text[candidate.start : candidate.end]
-        before = _words(text[max(candidate.start - _CONTEXT_CHARS, 0) : candidate.start])[-_WORDS_BEFORE:]
-        after = _words(text[candidate.end : candidate.end + _CONTEXT_CHARS])[:_WORDS_AFTER]
+        before = _words(_ADDRESS.sub(" ", text[max(candidate.start - _CONTEXT_CHARS, 0) : candidate.start]))
+        after = _words(_ADDRESS.sub(" ", text[candidate.end : candidate.end + _CONTEXT_CHARS]))
+        sides = before[-1:], before[-2:-1], before[-4:-2], after[:2]
         features = [
             len(value),
             *_transitions(value),
             self._coverage(value.lower()),
             PLACEHOLDER.search(value) is not None,
             *(not words.isdisjoint(_words(path)) for words in self._path_words),
-            *(not words.isdisjoint(side) for words in self._neighbour_words for side in (before[-1:], before, after)),
+            *(not words.isdisjoint(side) for words in self._neighbour_words for side in sides),
             *(candidate.rule == name for name in RULES),
         ]
         return list(map(float, features))

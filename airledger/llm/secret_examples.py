@@ -38,7 +38,7 @@ _AS_DIGEST = [
 _IN_PROSE = [("", ""), ("(", ")")]
 _NAMED_IN_PROSE = [("my API key is ", ""), ("with the token ", ""), ("the secret ", "")]
 
-_STRAY_WORDS = ["someone@example.com", "for example", "sample", "your", "build", "request", "access", "private"]
+_STRAY_WORDS = ["for example", "sample", "your", "build", "request", "private matters aside"]
 
 _ANY_PATH = ["", "", "web", "forum", "src/client.py", "lib/session.js", "notes.txt"]
 _SETTINGS_PATHS = [".env", "deploy/prod.yaml", "config/settings.py", "app.properties"]
@@ -57,7 +57,7 @@ def seed_findings(spark: SparkSession, dictionary: Sequence[str], count: int = 4
 
     def prose() -> str:
         """Now and then with a word that only looks like a hint, so that no single neighbour decides."""
-        return " ".join(dice.choice([words("", 1, 1)] * 40 + _STRAY_WORDS) for _ in range(dice.randint(0, 4)))
+        return " ".join(dice.choice([words("", 1, 1)] * 100 + _STRAY_WORDS) for _ in range(dice.randint(0, 4)))
 
     def opaque() -> str:
         return chars(dice.choice([_HEX, _HEX, _HEX.upper(), _BASE62, _BASE62 + "+/"]), 16, 24, 32, 40, 40, 64)

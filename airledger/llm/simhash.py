@@ -47,19 +47,25 @@ def near_links(fingerprints: DataFrame, max_distance: int, bucket_limit: int = B
     every bit, with that bit left open, and fingerprints with an equal signature are compared. A bucket of more
     than ``bucket_limit`` is never compared as it is: it is split, without loss, until its parts are small.
     """
-    variants = F.expr(f"inline(array({', '.join(_variants(max_distance))}))")
-    entries = _signed(fingerprints.select("fingerprint", variants.alias("mask", "wildcard")))
-    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
     # A larger bucket varies in more than max_distance bits, which splitting needs.
-    too_many = F.col("members") > max(bucket_limit, 2**max_distance)
+    bucket_limit = max(bucket_limit, 2**max_distance)
+    segments = fingerprints.select("fingerprint", F.inline(_segments(max_distance)).alias("segment", "variants"))
+    entries = _signatures(segments)
+    # A bucket holds two values of a segment, so it is crowded only if one of them fills over half of it.
+    values = segments.groupBy("segment", F.expr("fingerprint & segment").alias("fingerprint")).count()
+    common = materialize(values.where(2 * F.col("count") > bucket_limit))
+    common = common.withColumn("variants", F.map_from_entries(_segments(max_distance))[F.col("segment")])
+    suspects = entries.join(_signatures(common), _SIGNATURE, "left_semi")
+
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
     links = []
     while True:
-        buckets = entries.groupBy(_SIGNATURE).agg(F.count("*").alias("members"), varying.alias("varying"))
-        crowded = materialize(buckets.where(too_many))
+        buckets = suspects.groupBy(_SIGNATURE).agg(F.count("*").alias("members"), varying.alias("varying"))
+        crowded = materialize(buckets.where(F.col("members") > bucket_limit))
         if crowded.isEmpty():
             return reduce(DataFrame.union, links, _verified(entries, max_distance)).distinct()
         links.append(_verified(entries.join(crowded, _SIGNATURE, "left_anti"), max_distance))
-        entries = materialize(_split(entries, crowded, max_distance))
+        entries = suspects = materialize(_split(entries, crowded, max_distance))
 
 
 def group_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
@@ -98,15 +104,25 @@ def _find_leaders(docs: DataFrame, settings: SimHash) -> tuple[DataFrame, DataFr
     return rows, linked.unionByName(alone).withColumn("linked", F.isnotnull("component"))
 
 
-def _variants(max_distance: int) -> list[str]:
-    """A (mask, wildcard) literal per bit. Equal segments meet in every variant and count only in the first."""
-    segments = max_distance // 2 + 1
-    found = []
-    for low, high in pairwise(BITS * i // segments for i in range(segments + 1)):
-        for bit in range(low, high):
-            mask, wildcard = (1 << high) - (1 << low) - (1 << bit), 0 if bit == low else 1 << bit
-            found.append("({}L, {}L)".format(*np.array([mask, wildcard], np.uint64).view(np.int64)))
-    return found
+def _segments(max_distance: int) -> Column:
+    """Each segment's mask, with a (mask, wildcard) per bit.
+
+    Equal segments meet in every variant. They count only in the first, whose wildcard is given as 0.
+    """
+    count, segments = max_distance // 2 + 1, []
+    for low, high in pairwise(BITS * i // count for i in range(count + 1)):
+        mask, bits = (1 << high) - (1 << low), [1 << bit for bit in range(low, high)]
+        variants = (f"({_literal(mask - bit)}, {_literal(bit if bit > bits[0] else 0)})" for bit in bits)
+        segments.append(f"({_literal(mask)}, array({', '.join(variants)}))")
+    return F.expr(f"array({', '.join(segments)})")
+
+
+def _literal(bits: int) -> str:
+    return f"{np.uint64(bits).view(np.int64)}L"
+
+
+def _signatures(segments: DataFrame) -> DataFrame:
+    return _signed(segments.select("fingerprint", F.inline("variants").alias("mask", "wildcard")))
 
 
 def _signed(entries: DataFrame) -> DataFrame:

@@ -51,7 +51,8 @@ def fit_secret_filter(
     labelled = findings.where("start IS NOT NULL AND is_secret IS NOT NULL")
     examples = labelled.select(features.alias("features"), F.col("is_secret").cast("int").alias("label"))
     examples = examples.where("features IS NOT NULL").distinct()
-    sample = examples.orderBy(F.xxhash64("features"), "label").limit(max_findings).cache()
+    # Bagging draws per partition, so a single one gives the same forest on any cluster.
+    sample = examples.orderBy(F.xxhash64("features"), "label").limit(max_findings).coalesce(1).cache()
     try:
         return SecretFilter(dictionary, fit_forest(sample, trees, depth) if sample.count() else None)
     finally:

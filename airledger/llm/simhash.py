@@ -85,8 +85,9 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     """Keep exactly one row of each group, with all its columns: one with the smallest id, even if ids repeat."""
     identity, copy = unused_name(), unused_name()
     _, leaders = _find_leaders(docs, settings)
-    keepers = leaders.where("leader = first").select(F.col("leader").alias(identity))
-    numbered = docs.withColumn(identity, row_identity())
+    keepers = leaders.where("leader = first").select(F.col("leader").cast("string").alias(identity))
+    # With a flat key, the window and the join share one shuffle of the texts.
+    numbered = docs.withColumn(identity, row_identity().cast("string"))
     numbered = numbered.withColumn(copy, F.row_number().over(Window.partitionBy(identity).orderBy(identity)))
     return numbered.where(F.col(copy) == 1).join(keepers, identity, "left_semi").drop(identity, copy)
 

@@ -7,6 +7,7 @@ import random
 import string
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 LABELLED_FINDINGS = "text string, path string, start long, is_secret boolean"
@@ -110,4 +111,4 @@ def seed_findings(spark: SparkSession, dictionary: Sequence[str], count: int = 4
         usual = _SETTINGS_PATHS if is_secret else _HARMLESS_PATHS
         path = dice.choice(_ANY_PATH * 2 + _SETTINGS_PATHS + _HARMLESS_PATHS + usual)
         rows.append((f"{lead}{value()}{after} {prose()}", path, len(lead), is_secret))
-    return spark.createDataFrame(rows, LABELLED_FINDINGS)
+    return spark.createDataFrame(pa.table(list(zip(*rows)), ["text", "path", "start", "is_secret"]))

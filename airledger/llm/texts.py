@@ -34,6 +34,9 @@ def map_texts(
             ends = np.cumsum(pc.binary_length(batch.field(0)).to_numpy())
             for start, count in zip(*runs(ends // slice_bytes)):
                 yield kernel(*batch.slice(start, count).flatten())
+        # The worker lives on, and its next task may need the memory for something else.
+        del kernel
+        pa.default_memory_pool().release_unused()
 
     fields = [F.make_valid_utf8(F.coalesce(text, F.lit(""))).alias(f"text_{i}") for i, text in enumerate(texts)]
     # Spark would otherwise copy the function into every filter on its result, and run it once per copy.

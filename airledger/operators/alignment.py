@@ -54,10 +54,12 @@ def attach_ranges(points: DataFrame, stream_ranges: DataFrame) -> DataFrame:
     earliest are named there one by one, so that a few backfills don't widen the bound for the whole fleet.
     """
     ranges, time_ms = materialize(stream_ranges.dropna(subset=["start_ms", "end_ms"])), F.col("time_ms")
-    earliest = ranges.select("stream_id", "start_ms").orderBy("start_ms").limit(NAMED_BACKFILLS + 1).collect()
+    bounds = ranges.select("stream_id", "start_ms", "end_ms")
+    first, last = bounds.orderBy("start_ms").limit(NAMED_BACKFILLS + 1), bounds.orderBy(F.desc("end_ms")).limit(1)
+    outermost = first.unionByName(last.select("end_ms"), allowMissingColumns=True).collect()
     wanted = F.lit(False)
-    if earliest:
-        fleet_start, end = earliest[-1].start_ms, ranges.select("end_ms").orderBy(F.desc("end_ms")).first().end_ms
+    if earliest := sorted((row for row in outermost if row.start_ms is not None), key=lambda row: row.start_ms):
+        fleet_start, end = earliest[-1].start_ms, max(row.end_ms for row in outermost)
         behind = ", ".join(str(row.stream_id) for row in earliest if row.start_ms < fleet_start)
         is_due = (time_ms >= fleet_start) | F.expr(f"stream_id IN ({behind})" if behind else "false")
         wanted = time_ms.between(earliest[0].start_ms, end) & is_due

@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 from airledger.folders import Folder, Journal, WorkFolder
 from airledger.session import materialize
 
+_UNPARTITIONED = "0"
+
 # One partition, such as the current day, is written by at least this many tasks unless it is small.
 _WRITE_LANES = 8
 # A write's files of one partition go to at most this many folders, and an upsert rewrites only those that it hits.
@@ -46,7 +48,7 @@ class TableSpec:
 
     schema: str
     key: Sequence[str]
-    partition: str = "0"
+    partition: str = _UNPARTITIONED
     grows_by: str | None = None
 
 
@@ -124,7 +126,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame, tags: dict | None = None, is_laid_out: bool = False) -> DataFrame:
         """Replace all rows and return them. Tags are recorded in the same step, to mark work as done."""
-        state, written = self.state(), self._write(rows, is_laid_out)
+        state, written = self.state(), self._write(rows, is_laid_out or self.spec.partition == _UNPARTITIONED)
         self._publish(state, tags, pieces=written, written=written, last_removal=state.version + 1)
         return self._load(written)
 
@@ -237,7 +239,7 @@ class Table:
         stored = self._load(pieces).where(self._may_hold(keys))
         files = stored.select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "left_semi")
         levels = (F.regexp_extract("file_path", r"write_id=([^/]+)/part=([^/]+)/[^/]+$", level) for level in (1, 2))
-        return [Piece(*row) for row in files.select("file_path").distinct().select(*levels).distinct().collect()]
+        return [Piece(*row) for row in set(files.select("file_path").distinct().select(*levels).collect())]
 
     def _may_hold(self, keys: DataFrame) -> Column:
         """The keys' range as constants, which reach the scan."""

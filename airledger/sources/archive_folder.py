@@ -15,9 +15,6 @@ from airledger.operators.ordering import running_totals, with_previous
 from airledger.session import materialize, spread
 from airledger.task_files import FULL_NAME_SUFFIX
 
-# The fingerprint of an empty folder.
-NO_FILES = 0
-
 # Where an archive ends: its name in the folder, its number of lines and its bytes.
 TAIL = "file_name string, stored_name string, line_count bigint, size bigint"
 
@@ -36,7 +33,7 @@ def _reader(spark: SparkSession, folder: str, suffix: str = "") -> DataFrameRead
 def fingerprint(spark: SparkSession, folder: str) -> int:
     """A number that changes when any archive is added, removed or written to. No file is opened for it."""
     files = _reader(spark, folder).format("binaryFile").load(folder)
-    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or NO_FILES
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
 
 
 class ArchiveScan(NamedTuple):

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from airledger.functions import csv_text, numbers, text, times, variants
 from airledger.functions.layouts import named_metric
-from airledger.sources.archive_folder import decode_name
+from airledger.sinks.archive_folder import write_lines
+from airledger.sources.archive_folder import scan_archive
 from airledger.task_files import encode_name
 
 
@@ -128,9 +129,13 @@ def test_very_long_texts_are_read_whole(spark):
     assert restored == [document]
 
 
-def test_file_names_are_stored_safely_and_reversibly(spark):
+def test_file_names_are_stored_safely_and_reversibly(spark, tmp_path):
     names = ["../../x.csv", "_a.csv", ".a.csv", "~a.csv", "50% + *:[].csv", "屋上" * 40 + ".csv", "a" * 198 + ".csv"]
     stored = [encode_name(name) for name in names]
     for step in "/".join(stored).split("/"):
         assert step.isascii() and len(step) < 240 and step[0] not in "._"
-    assert evaluate(spark, decode_name, [*stored, "50%_shade.csv"]) == [*names, "50%_shade.csv"]
+    lines = spark.createDataFrame([(name, 1, "x") for name in names], ["file_name", "line_no", "line"])
+    write_lines(lines, str(tmp_path))
+    (tmp_path / "50%_shade.csv").write_text("x")
+    found = [row.file_name for row in scan_archive(spark, str(tmp_path)).lines.collect()]
+    assert sorted(found) == sorted([*names, "50%_shade.csv"])

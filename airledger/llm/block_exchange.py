@@ -1,11 +1,16 @@
 """A shuffle for work on single bytes, where a Spark row per item would cost a hundred times the text.
 
 Items live in blocks of about two million, a row each. In one exchange every block asks about its distinct keys,
-Spark brings equal keys together in buckets, each bucket answers, and Spark returns the answers to the blocks. A key
-is sent once per block however often it occurs there, so even a very common one can't crowd a bucket.
+Spark brings equal keys together in buckets, each bucket answers, and Spark returns the answers to the blocks.
+
+If every block wrote to every bucket, the messages would grow with the square of the input. So nobody writes to more
+than `FAN_OUT` addresses: beyond that, questions pass through hubs, each of which serves a range of the buckets.
+Blocks and hubs send a key once however often they hold it, so even one that is everywhere can't crowd a bucket.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import count
 from typing import Any, NamedTuple, Protocol
 
 import numpy as np
@@ -14,17 +19,19 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.folders import WorkFolder
-from airledger.llm.arrays import offsets_of, runs
+from airledger.llm.arrays import offsets_of, runs, scramble
 from airledger.session import scratch_folder, setting
 
-_MESSAGE = "bucket long, block long, records binary"
+FAN_OUT = 1_024
+
+_MESSAGE = "address long, sender long, records binary"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Spark reads Parquet thousands of rows at a time, but never across files.
 _BLOCKS_PER_FILE = 8
 
 
 class Questions(NamedTuple):
-    """A block's distinct ``records`` in the order of their keys' ``hashes``, and what they stand for."""
+    """Distinct ``records`` in the order of their keys' ``hashes``, and what they stand for."""
 
     records: np.ndarray
     hashes: np.ndarray
@@ -32,7 +39,7 @@ class Questions(NamedTuple):
 
 
 class Step(Protocol):
-    """``ask`` must give the same questions each time: it is repeated for ``finish`` instead of being stored."""
+    """``ask`` and ``combine`` must give the same questions each time: they are repeated instead of being stored."""
 
     question_type: np.dtype
     answer_type: np.dtype
@@ -40,7 +47,14 @@ class Step(Protocol):
 
     def ask(self, block: dict) -> Questions: ...
 
-    def answer(self, records: np.ndarray, bucket: int) -> np.ndarray: ...
+    def combine(self, asked: np.ndarray) -> Questions:
+        """One question for each key among those of several senders."""
+
+    def answer(self, combined: np.ndarray, bucket: int) -> np.ndarray:
+        """Answer questions that each stand for all that were asked about their key."""
+
+    def share(self, asked: np.ndarray, combined: Questions, answers: np.ndarray) -> np.ndarray:
+        """What the answers to the combined questions mean for those that were asked."""
 
     def finish(self, block: dict, questions: Questions, answers: np.ndarray) -> pa.Table: ...
 
@@ -61,8 +75,10 @@ class Relay:
     Disk use is therefore that of one step, and a lost executor costs at most a part of one.
     """
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, fan_out: int = FAN_OUT):
+        if fan_out < 2:
+            raise ValueError("fan_out must be at least 2")
+        self._spark, self._fan_out = spark, fan_out
         self._held: list[WorkFolder] = []
 
     def write(self, rows: DataFrame) -> DataFrame:
@@ -73,42 +89,100 @@ class Relay:
 
     def exchange(self, blocks: DataFrame, step: Step, buckets: int) -> DataFrame:
         """Run one step over the rows last written, which each have a unique ``block`` number."""
-
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in range(batch.num_rows):
-                    yield _messages(batch.slice(row, 1).to_pylist()[0], step, buckets)
-
-        def reply(messages: pa.Table) -> pa.Table:
-            parts = [unpack(packed, step.question_type) for packed in messages["records"].to_pylist()]
-            answers = step.answer(np.concatenate(parts), messages["bucket"][0].as_py())
-            packed = [pack(part) for part in np.split(answers, offsets_of([len(part) for part in parts])[1:-1])]
-            return messages.set_column(2, "records", pa.array(packed, pa.binary()))
-
-        def receive(own: pa.Table, messages: pa.Table) -> pa.Table:
-            block = own.to_pylist()[0]
-            parts = [unpack(packed, step.answer_type) for packed in messages.sort_by("bucket")["records"].to_pylist()]
-            return step.finish(block, step.ask(block), np.concatenate([np.empty(0, step.answer_type), *parts]))
-
-        replies = self._hold(blocks.mapInArrow(send, _MESSAGE).groupBy("bucket").applyInArrow(reply, _MESSAGE))
-        together = blocks.groupBy("block").cogroup(replies.groupBy("block"))
-        return self.write(together.applyInArrow(receive, step.result_type))
+        legs = plan_legs(step, buckets, self._fan_out)
+        messages, at_hubs = legs[0].send(blocks), []
+        for leg in legs[1:]:
+            at_hubs.append(self._hold(messages))
+            messages = leg.forward(at_hubs[-1])
+        replies = self._hold(legs[-1].reply(messages))
+        for leg in reversed(legs[1:]):
+            replies = self._hold(leg.hand_back(at_hubs.pop(), replies))
+        return self.write(legs[0].receive(blocks, replies))
 
     def _hold(self, rows: DataFrame) -> DataFrame:
         folder = scratch_folder(self._spark, "step")
         self._held.append(folder)
-        is_blocks = "block" in rows.columns and "bucket" not in rows.columns
-        writer = rows.write.options(compression="zstd", maxRecordsPerFile=_BLOCKS_PER_FILE if is_blocks else 0)
+        rows_per_file = _BLOCKS_PER_FILE if "block" in rows.columns else 0
+        writer = rows.write.options(compression="zstd", maxRecordsPerFile=rows_per_file)
         with setting(self._spark, _FREE_SHUFFLE_FILES, "true"):
             writer.parquet(folder.path)
         return self._spark.read.schema(rows.schema).parquet(folder.path)
 
 
-def _messages(block: dict, step: Step, buckets: int) -> pa.RecordBatch:
-    """Each bucket takes an equal range of the hashes, and so one stretch of a block's questions."""
-    records, hashes, _ = step.ask(block)
-    bucket_of = (hashes >> np.uint64(32)).view(np.int64) * buckets >> 32
-    starts, counts = runs(bucket_of)
-    packed = pa.array([pack(records[start : start + count]) for start, count in zip(starts, counts)], pa.binary())
-    columns = [bucket_of[starts], np.full(len(starts), block["block"]), packed]
-    return pa.record_batch(columns, ["bucket", "block", "records"])
+@dataclass(frozen=True)
+class Leg:
+    """One shuffle on the way to the buckets, each of which takes an equal range of the hashes.
+
+    Every run of ``span`` buckets has as many addresses, and a sender writes to one of them. On the last leg the
+    span is 1, so the addresses are the buckets themselves.
+    """
+
+    step: Step
+    buckets: int
+    span: int
+
+    def send(self, blocks: DataFrame) -> DataFrame:
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in range(batch.num_rows):
+                    block = batch.slice(row, 1).to_pylist()[0]
+                    yield self.messages(self.step.ask(block), block["block"])
+
+        return blocks.mapInArrow(ask, _MESSAGE)
+
+    def forward(self, at_hubs: DataFrame) -> DataFrame:
+        return at_hubs.groupBy("address").applyInArrow(lambda messages: self.hub_messages(messages), _MESSAGE)
+
+    def reply(self, at_buckets: DataFrame) -> DataFrame:
+        def answer(messages: pa.Table) -> pa.Table:
+            return self._replies(messages, lambda combined: self.step.answer(combined, messages["address"][0].as_py()))
+
+        return at_buckets.groupBy("address").applyInArrow(answer, _MESSAGE)
+
+    def hand_back(self, at_hubs: DataFrame, replies: DataFrame) -> DataFrame:
+        def share(messages: pa.Table, answered: pa.Table) -> pa.Table:
+            return self._replies(messages, lambda _: self._answers(answered))
+
+        return at_hubs.groupBy("address").cogroup(replies.groupBy("sender")).applyInArrow(share, _MESSAGE)
+
+    def receive(self, blocks: DataFrame, replies: DataFrame) -> DataFrame:
+        def finish(own: pa.Table, answered: pa.Table) -> pa.Table:
+            block = own.to_pylist()[0]
+            return self.step.finish(block, self.step.ask(block), self._answers(answered))
+
+        return blocks.groupBy("block").cogroup(replies.groupBy("sender")).applyInArrow(finish, self.step.result_type)
+
+    def hub_messages(self, arrived: pa.Table) -> pa.Table:
+        combined = self.step.combine(np.concatenate(self._questions(arrived)))
+        return pa.table(self.messages(combined, arrived["address"][0].as_py()))
+
+    def messages(self, questions: Questions, sender: int) -> pa.RecordBatch:
+        """Each run of buckets gets one stretch of the questions, so the addresses rise with them."""
+        run_of = ((questions.hashes >> np.uint64(32)).view(np.int64) * self.buckets >> 32) // self.span
+        starts, counts = runs(run_of)
+        lane = int(scramble(np.array([sender], np.uint64))[0]) % self.span
+        packed = [pack(questions.records[start : start + size]) for start, size in zip(starts, counts)]
+        columns = [run_of[starts] * self.span + lane, np.full(len(starts), sender), pa.array(packed, pa.binary())]
+        return pa.record_batch(columns, ["address", "sender", "records"])
+
+    def _questions(self, messages: pa.Table) -> list[np.ndarray]:
+        return [unpack(packed, self.step.question_type) for packed in messages["records"].to_pylist()]
+
+    def _answers(self, replies: pa.Table) -> np.ndarray:
+        parts = [unpack(packed, self.step.answer_type) for packed in replies.sort_by("address")["records"].to_pylist()]
+        return np.concatenate([np.empty(0, self.step.answer_type), *parts])
+
+    def _replies(self, messages: pa.Table, answer: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
+        parts = self._questions(messages)
+        asked = np.concatenate(parts)
+        combined = self.step.combine(asked)
+        answers = self.step.share(asked, combined, answer(combined.records))
+        packed = [pack(part) for part in np.split(answers, offsets_of([len(part) for part in parts])[1:-1])]
+        return messages.set_column(2, "records", pa.array(packed, pa.binary()))
+
+
+def plan_legs(step: Step, buckets: int, fan_out: int) -> list[Leg]:
+    """The fewest legs that reach all buckets within the fan-out. They branch equally, which evens out the hubs."""
+    legs = next(legs for legs in count(1) if fan_out**legs >= buckets)
+    branches = next(branches for branches in count(1) if branches**legs >= buckets)
+    return [Leg(step, buckets, branches**later) for later in reversed(range(legs))]

@@ -122,9 +122,17 @@ class Screen:
         asked = records(self.question_type, distinct, np.bincount(slots, differing, len(distinct)) > 0)
         return Questions(asked, distinct, (pieces, text, slots, starts, counts, owners))
 
-    def answer(self, asked: np.ndarray, bucket: int) -> np.ndarray:
-        _, slots = np.unique(asked["anchor"], return_inverse=True)
-        return asked["shared"] | (np.bincount(slots)[slots] > 1)
+    def combine(self, asked: np.ndarray) -> Questions:
+        distinct, slots, counts = np.unique(asked["anchor"], return_inverse=True, return_counts=True)
+        shared = counts > 1
+        shared[slots[asked["shared"]]] = True
+        return Questions(records(self.question_type, distinct, shared), distinct, slots)
+
+    def answer(self, combined: np.ndarray, bucket: int) -> np.ndarray:
+        return combined["shared"].copy()
+
+    def share(self, asked: np.ndarray, combined: Questions, shared: np.ndarray) -> np.ndarray:
+        return shared[combined.items]
 
     def finish(self, block: dict, questions: Questions, shared: np.ndarray) -> pa.Table:
         pieces, text, slots, *windows = questions.items

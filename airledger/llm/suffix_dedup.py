@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.evaluation import using
 from airledger.llm.arrays import offsets_of, opens_run, ranges, runs, scramble
-from airledger.llm.block_exchange import Questions, Relay, pack, unpack
+from airledger.llm.block_exchange import FAN_OUT, Questions, Relay, pack, unpack
 from airledger.llm.suffix_blocks import (
     BLOCK,
     BLOCK_BYTES,
@@ -37,19 +37,22 @@ _BYTES_PER_ANCHOR = 8
 _BLOCKS_PER_TASK = 8
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 50, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 50, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT
+) -> DataFrame:
     """Cut from each ``text`` every byte of a ``min_bytes`` string that a document with a smaller id also holds.
 
     Returns ``doc_id``, ``n_bytes``, the maximal removed ``spans`` and the ``kept`` bytes, which need not be whole
     UTF-8 characters. Strings are judged on the input and never cross documents. A null text is empty. Rows with
     one id don't affect each other, and each gets its own result. A row without an id has no place in the order,
     so it neither loses nor removes anything. Other columns are ignored, and no rows give no rows.
+    ``block_bytes`` and ``fan_out`` size the tasks and their messages, and don't change the result.
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")
     raw = F.coalesce("text", F.lit("")).cast("binary")
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(raw).alias("text_key"), raw.alias("bytes"))
-    relay = Relay(docs.sparkSession)
+    relay = Relay(docs.sparkSession, fan_out)
     spans = relay.write(_merged(_repeated_spans(texts, min_bytes, block_bytes, relay)))
     cut = texts.join(spans, ["doc_id", "text_key"], "left").withColumn("spans", F.coalesce("spans", F.array()))
     kept = using(F.col("bytes"), lambda text: _without(text, F.col("spans")))
@@ -137,13 +140,18 @@ class _Rerank(_Doubling):
         asked = records(self.question_type, pairs.left, pairs.right, repeated)
         return Questions(asked, pairs.hashes, (positions, pairs.counts, pieces.offsets[-1]))
 
-    def answer(self, asked: np.ndarray, bucket: int) -> np.ndarray:
-        """Each pair's new rank: its bucket and its place among the bucket's repeated pairs, or 0 if it is unique."""
+    def combine(self, asked: np.ndarray) -> Questions:
         pairs = sort_pairs(asked["left"].copy(), asked["right"].copy())
         repeated = (pairs.counts > 1) | asked["repeated"].copy()[pairs.order[pairs.starts]]
-        ranks = np.empty(len(asked), np.uint64)
-        ranks[pairs.order] = np.repeat(((bucket << 32) + np.cumsum(repeated)) * repeated, pairs.counts)
-        return ranks
+        return Questions(records(self.question_type, pairs.left, pairs.right, repeated), pairs.hashes, pairs)
+
+    def answer(self, combined: np.ndarray, bucket: int) -> np.ndarray:
+        """Each pair's new rank: its bucket and its place among the bucket's repeated pairs, or 0 if it is unique."""
+        repeated = combined["repeated"].copy()
+        return (((bucket << 32) + np.cumsum(repeated)) * repeated).view(np.uint64)
+
+    def share(self, asked: np.ndarray, combined: Questions, ranks: np.ndarray) -> np.ndarray:
+        return combined.items.spread(ranks)
 
     def finish(self, block: dict, questions: Questions, answers: np.ndarray) -> pa.Table:
         positions, counts, extent = questions.items
@@ -166,12 +174,18 @@ class _FindSources(_Doubling):
         asked = records(self.question_type, pairs.left, pairs.right, first_doc)
         return Questions(asked, pairs.hashes, (positions, pairs.counts, pieces))
 
-    def answer(self, asked: np.ndarray, bucket: int) -> np.ndarray:
-        """Whether some block has the pair in an earlier document than the asking one does."""
+    def combine(self, asked: np.ndarray) -> Questions:
         pairs = sort_pairs(asked["left"].copy(), asked["right"].copy())
-        first_docs, earlier = asked["first_doc"].copy()[pairs.order], np.empty(len(asked), bool)
-        earlier[pairs.order] = np.repeat(np.minimum.reduceat(first_docs, pairs.starts), pairs.counts) < first_docs
-        return earlier
+        first_doc = np.minimum.reduceat(asked["first_doc"].copy()[pairs.order], pairs.starts)
+        return Questions(records(self.question_type, pairs.left, pairs.right, first_doc), pairs.hashes, pairs)
+
+    def answer(self, combined: np.ndarray, bucket: int) -> np.ndarray:
+        """No document precedes the first of them all."""
+        return np.zeros(len(combined), bool)
+
+    def share(self, asked: np.ndarray, combined: Questions, earlier: np.ndarray) -> np.ndarray:
+        """Whether some block has the pair in an earlier document than the sender does."""
+        return combined.items.spread(combined.records["first_doc"] - earlier) < asked["first_doc"]
 
     def finish(self, block: dict, questions: Questions, earlier: np.ndarray) -> pa.Table:
         positions, counts, pieces = questions.items
@@ -199,6 +213,12 @@ class SortedPairs(NamedTuple):
     right: np.ndarray
     hashes: np.ndarray
 
+    def spread(self, per_run: np.ndarray) -> np.ndarray:
+        """Give every pair, in the order before sorting, the value of its run."""
+        values = np.empty(len(self.order), per_run.dtype)
+        values[self.order] = np.repeat(per_run, self.counts)
+        return values
+
 
 def sort_pairs(left: np.ndarray, right: np.ndarray) -> SortedPairs:
     """Sort by the leading bits of a hash, and by the pairs themselves where those bits are equal.

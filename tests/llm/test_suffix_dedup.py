@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from airledger.llm import suffix_dedup
+from airledger.llm.block_exchange import FAN_OUT
 from airledger.llm.suffix_dedup import remove_repeats
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -33,7 +34,8 @@ def removed(spark, rows: list[tuple], **settings) -> Counter:
     return Counter((row.doc_id, sum(map(tuple, row.spans), ()), bytes(row.kept)) for row in found)
 
 
-def test_passages_copies_and_odd_rows_over_many_blocks(spark):
+@pytest.mark.parametrize("fan_out", [FAN_OUT, 3], ids=["direct", "through hubs"])
+def test_passages_copies_and_odd_rows_over_many_blocks(spark, fan_out):
     dice, shared = Random(1), prose(1, 2_000, "south")
     cuts = [(dice.randrange(10_000), dice.choice([30, 45, 60, 300, 2_000])) for _ in range(80)]
     rows = [(100 - n, prose(n, 30) + shared[at : at + size] + prose(-n - 1, 9)) for n, (at, size) in enumerate(cuts)]
@@ -42,7 +44,7 @@ def test_passages_copies_and_odd_rows_over_many_blocks(spark):
     rows += [(202, digits[:25]), (203, digits[25:60])]
     rows += [(300, "ab" * 4_000), (301, "ba" * 30), (302, "\0" * 70), (303, "\0" * 60), (304, prose(7) * 2)]
     rows += [(400 + n, prose(8)) for n in range(60)] + odd_rows() + [(999, prose(900, 50_000)[5:]), (None, digits)]
-    assert removed(spark, rows, block_bytes=20_000) == brute_force(rows, 50)
+    assert removed(spark, rows, block_bytes=20_000, fan_out=fan_out) == brute_force(rows, 50)
 
 
 @pytest.mark.parametrize("width", [2, 13, 70])

@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A poll generates more classes than the default cache holds, so every poll would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # A read of a few days names some dozens of folders. Listing them directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -34,6 +34,11 @@ def parse_document(text: Column) -> Column:
     return using(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))), first_if_whole)
 
 
+def rejection(text: Column) -> Column:
+    """Why `parse_document` gave null for a text: it may be valid but ``too_large``, or else it is ``bad_json``."""
+    return F.when(F.octet_length(text) > PARSER_LIMIT, "too_large").otherwise("bad_json")
+
+
 def outer_shape(text: Column, document: Column) -> Column:
     """``array``, ``object`` or ``scalar`` for JSON text and its parsed document; null if that is null."""
     opening = F.left(F.btrim(text, F.lit(" \t\r\n")), F.lit(1))

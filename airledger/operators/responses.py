@@ -33,8 +33,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     reason = (
         F.when(status.isNull(), "no_answer")
         .when(status != 200, "http_error")
-        .when(document.isNull() & (F.octet_length(body) > variants.PARSER_LIMIT), "too_large")
-        .when(document.isNull(), "bad_json")
+        .when(document.isNull(), variants.rejection(body))
         .when(variants.outer_shape(body, document) != expected_shape, "wrong_shape")
     )
     parsed = spread(responses).withColumn("document", once(variants.parse_document(F.when(status == 200, body))))

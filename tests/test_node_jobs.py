@@ -122,13 +122,22 @@ def test_tree_scan_keeps_children_of_every_shape(spark, data):
     ]
 
 
+def test_an_oversized_backup_is_not_reported_as_damaged(spark, store):
+    bodies = [(1, '{"key": "%s"}' % ("x" * 21_000_000)), (2, "[1]"), (3, "null"), (4, ""), (5, "{}")]
+    readable = jobs.readable_exports(spark.createDataFrame(bodies, "export_id long, body string"), store.folder)
+    unreadable = Table(spark, f"{store.folder}/unreadable_exports", jobs.UNREADABLE_EXPORTS).read()
+    assert tuples(readable, "export_id") == [(5,)]
+    reasons = dict(tuples(unreadable, "export_id", "reason"))
+    assert reasons == {1: "too_large", 2: "wrong_shape", 3: "wrong_shape", 4: "bad_json"}
+
+
 def test_restoring_sets_unreadable_backups_aside_and_adds_nothing_twice(spark, store):
     exports = frame(spark, "node_exports", EXPORTS)
     assert tuples(jobs.restore(exports, store), "node_key", "export_id") == [("K", 1)]
     assert jobs.restore(exports, store).isEmpty()
     assert tuples(store.readings.read(), "node_key", "humidity") == [("K", None), ("b", 8), ("x", 9)]
     unreadable = Table(spark, f"{store.folder}/unreadable_exports", jobs.UNREADABLE_EXPORTS)
-    assert tuples(unreadable.read()) == [(3, '{"cut": [1,'), (4, None)]
+    assert tuples(unreadable.read()) == [(3, '{"cut": [1,', "bad_json"), (4, None, "no_body")]
 
 
 def test_missing_table_is_an_error_rather_than_an_empty_stream(spark, tmp_path):

@@ -14,7 +14,8 @@ RULES = {
     r"|-----BEGIN [A-Z ]*PRIVATE KEY-----(?:\s+[A-Za-z0-9+/=]{20,})+)",
     "access_key_id": r"\b((?:AKIA|ASIA)[A-Z0-9]{16})\b",
     "prefixed_token": r"\b((?:gh[opsur]_|github_pat_|glpat-|xox[abpr]-|[sr]k_(?:live|test)_|sk-|AIza)[\w-]{16,})",
-    "web_token": r"\b(eyJ[\w-]{8,}\.[\w-]{8,}\.[\w-]{8,})",
+    # Every hyphen could start another token, so a header with any number of them would take quadratic time.
+    "web_token": r"\b(eyJ\w{8,}(?:-\w*){0,8}\.[\w-]{8,}\.[\w-]{8,})",
     "url_password": r"://[^\s:/@]+:([^\s/@]{4,})@",
     "authorization": r"\b(?:Bearer|Basic) ([\w+/=.-]{12,})",
     "assignment": r"(?i:secret|token|passw(?:or)?d|pwd|key|credentials?)"

@@ -1,6 +1,7 @@
 """Secret scanning. Every credential here is made up for the tests, from a seeded generator."""
 
 import string
+import time
 from random import Random
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 
 from airledger.llm.forest import fit_forest
+from airledger.llm.secret_candidates import find_candidates
 from airledger.llm.secret_examples import LABELLED_FINDINGS, seed_findings
 from airledger.llm.secret_scan import default_secret_filter, fit_secret_filter, scan_secrets
 from tests.comparing import tuples
@@ -24,6 +26,7 @@ LEAKS = {
     'mail a@mail.example.com token = "{}" now': HEX,
     "é😀 STRIPE_SECRET={}\nnext": drawn(30),
     "found {} in the log": "ghp_" + drawn(36),
+    "cookie sid-{}; path": f"eyJ{drawn(17)}-{drawn(9)}.eyJ{drawn(31)}.{drawn(20)}-{drawn(22)}",
     "id {}.": "AKIA" + drawn(16, string.ascii_uppercase + "234567"),
     "mysql://root:{}@10.0.0.1/shop": drawn(14),
     "key follows\n{}\nbye": f"-----BEGIN PRIVATE KEY-----\n{drawn(64)}\n{drawn(30)}==\n-----END PRIVATE KEY-----",
@@ -83,3 +86,10 @@ def test_odd_rows_no_rows_and_no_findings_to_learn_from(spark, model):
     assert scan_secrets(documents(spark, []), model).isEmpty()
     untrained = fit_secret_filter(table(spark, LABELLED_FINDINGS, []), ())
     assert tuples(scan_secrets(documents(spark, [(1, HARMLESS[0])]), untrained), "size(findings)") == [(1,)]
+
+
+@pytest.mark.parametrize("opening", ["eyJ-", "eyJabcdefgh-", "://a:b", "-----BEGIN PRIVATE KEY-----a"])
+def test_endless_false_starts_take_linear_time(opening):
+    started = time.process_time()
+    assert len(find_candidates(opening * 50_000)) <= 1
+    assert time.process_time() - started < 5

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.frames import with_fields
-from airledger.llm.html_blocks import HEADING_TAGS, Block, Element, Page
+from airledger.llm.html_blocks import ARTICLE_ROLES, HEADING_TAGS, Block, Element, Page
 from airledger.llm.min_cut import source_side
 from airledger.llm.texts import map_texts
 
@@ -38,6 +38,8 @@ FURNITURE_ODDS, ARTICLE_ODDS = -20.0, 3.0
 ADJACENT_WEIGHT, SIBLING_WEIGHT = 0.3, 0.7
 
 _CAPACITY_UNITS = 20
+# A longer page title is stuffed with keywords, and doesn't tell which heading is the headline.
+_LONGEST_TITLE = 1_000
 _CARD_TAGS, _NO_LABELS = {"article", "div", "li"}, HEADING_TAGS | {"li", "dt", "td", "th"}
 _SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 # Typical wording of legal, cookie and sign-up notices, and of the headings above comments and teasers.
@@ -110,7 +112,7 @@ class _Layout:
             density[self.container(block)] += len(block.text)
             density[self.container(block).parent or page.root] += len(block.text) // 2
         region = self._find_region(self._prose(paragraphs), density)
-        self._region, self.is_marked = self._within({region}), region.role in ("article", "main")
+        self._region, self.is_marked = self._within({region}), region.role in ARTICLE_ROLES
         densest = max((each for each in density if each in self._region), key=density.get, default=region)
         alike = (densest.parent, densest.tag, densest.names)
         sections = {each for each in self._region if (each.parent, each.tag, each.names) == alike}
@@ -201,20 +203,22 @@ class _Layout:
         return {card for group in alike.values() if len(group) > 1 and all(map(is_card, group)) for card in group}
 
     def _find_headline(self, content: list[Block]) -> Block | None:
+        title = self._page.title if len(self._page.title) <= _LONGEST_TITLE else ""
+
         def merit(block: Block) -> tuple:
-            return block.element.in_article, block.text in self._page.title, block.link_share < 0.5, len(block.text)
+            return block.element.in_article, block.text in title, block.link_share < 0.5, len(block.text)
 
         headings = [block for block in content if block.element.tag in HEADING_TAGS]
-        fitting = [block for block in headings if block.element.tag == "h1" or block.text in self._page.title]
+        fitting = [block for block in headings if block.element.tag == "h1" or block.text in title]
         return max(fitting, key=merit, default=None)
 
     def _find_region(self, prose: dict[Element, float], density: Counter) -> Element:
         """The marked article around the headline, or else the nearest element around it with enough prose."""
         densest = max(density, key=density.get, default=self._page.root)
-        marked = [element for element in self._page.elements if element.role in ("article", "main")]
+        marked = [element for element in self._page.elements if element.role in ARTICLE_ROLES]
         region = self._headline.element if self._headline else max(reversed(marked), key=prose.get, default=densest)
         enough = min(0.3 * density[densest], 600)
-        while region.parent and region not in marked and (region.in_article or prose[region] < enough):
+        while region.parent and region.role not in ARTICLE_ROLES and (region.in_article or prose[region] < enough):
             region = region.parent
         return region
 

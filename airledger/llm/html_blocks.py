@@ -27,6 +27,8 @@ FURNITURE_WORDS = ASIDE_WORDS | set(
 HEADER_WORDS = set("header masthead topbar".split())
 ARTICLE_WORDS = set("article entry post story".split())
 
+ARTICLE_ROLES = ("article", "main")
+
 # The open block that a start tag closes although its end tag is missing.
 _CLOSES = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 _CLOSES["tr"] = ("td", "th", "tr")
@@ -124,7 +126,7 @@ class Page:
         hidden = tag in UNSEEN_TAGS or ("hidden" in attributes or "none" in attributes) and _HIDDEN.search(attributes)
         element.unseen = parent.unseen or bool(hidden) or element.role == "furniture" and not is_block and tag != "a"
         element.in_link = parent.in_link or tag == "a" and "href" in attributes.lower()
-        element.in_article = parent.in_article or element.role in ("article", "main")
+        element.in_article = parent.in_article or element.role in ARTICLE_ROLES
         element.block = element if is_block else parent.block
         self.elements.append(element)
         self._open[tag] += 1
@@ -155,7 +157,7 @@ def _role(tag: str, names: str, in_article: bool) -> str:
     words = {word.lower() for word in _NAME_WORD.findall(_IDLE_NAME.sub("", names))} if names else set()
     if tag in ("html", "body"):
         return ""
-    if tag in ("article", "main"):
+    if tag in ARTICLE_ROLES:
         return "furniture" if words & ASIDE_WORDS else tag
     if tag in FURNITURE_TAGS or words & FURNITURE_WORDS:
         return "furniture"

@@ -1,5 +1,6 @@
 """Main-text extraction. The pages are made up for the tests."""
 
+import time
 from itertools import product
 from random import Random
 
@@ -75,6 +76,14 @@ def test_odd_pages(spark):
     assert fit_block_classifier(table(spark, "html string", [])) == BlockClassifier()
 
 
+def test_deep_page_of_many_articles_and_stuffed_title_take_linear_time(spark):
+    many_articles = "<article></article>" * 100_000 + "<div>" * 100_000 + H1 + BODY
+    stuffed = f"<title>{'ab ' * 500_000}</title><article>{H1}{BODY}</article>" + "<h2><a href=u>abc</a></h2>" * 50_000
+    started = time.monotonic()
+    assert [text.split("\n") for text in extracted(spark, [many_articles, stuffed])] == [[TITLE, *LINES]] * 2
+    assert time.monotonic() - started < 60
+
+
 @pytest.mark.parametrize("seed", range(30))
 def test_cut_is_the_smallest_of_the_cheapest_labellings(seed):
     dice = Random(seed)

@@ -4,10 +4,12 @@ An item that occurs with at most k edits, cut into k + 1 pieces, has one piece i
 therefore lead to every occurrence, and Myers' distance confirms or rejects each.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import chain, islice
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -32,24 +34,32 @@ class Matching:
     """An item of m characters may have ``error_rate * m`` edits, rounded down.
 
     Case is ignored, and any run of characters other than letters and digits counts as one space. An item of
-    under ``min_chars`` such characters occurs by chance and matches nothing. The benchmark travels to the tasks
-    in blocks of about ``block_chars``, and the documents are read once per block.
+    under ``min_chars`` such characters occurs by chance and matches nothing.
+
+    With ``excerpt_chars``, so long a part of an item is a leak too, such as a question without its answer. An
+    excerpt is a run of whole sections, which have up to 40 characters at the default rate, and may have one edit
+    fewer than it has pieces. So a copied stretch of ``excerpt_chars`` and two sections is never missed.
+
+    The benchmark travels to the tasks in blocks of about ``block_chars``, and the documents are read once per block.
     """
 
     error_rate: float = 0.1
     min_chars: int = 20
     block_chars: int = 2_000_000
+    excerpt_chars: int | None = None
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row for each document and each item (``item_id``, ``text``) that it holds. Clean documents have none.
 
     A row has the least ``distance``, and the ``start`` and ``end`` of the first such passage in code points of the
-    document. Null and empty texts match nothing on either side. Repeated documents each get their rows, repeated
-    items count once, and null ids are passed on. Other columns are ignored; an empty table gives no rows.
+    document. These describe the ``whole`` item if it is there, and otherwise its closest excerpt. Null and empty
+    texts match nothing on either side. Repeated documents each get their rows, repeated items count once, and null
+    ids are passed on. Other columns are ignored; an empty table gives no rows.
     """
-    found = [docs.select("doc_id", leaks.alias("leaks")) for leaks in _leak_columns(benchmark, matching)]
-    return reduce(DataFrame.union, found).select("doc_id", F.inline("leaks"))
+    # Each block's findings are written before the next block is read, so no plan holds the whole benchmark.
+    searched = (docs.select("doc_id", leaks.alias("leaks")) for leaks in _leak_columns(benchmark, matching))
+    return reduce(DataFrame.union, (materialize(rows.select("doc_id", F.inline("leaks"))) for rows in searched))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -62,7 +72,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def _leak_columns(benchmark: DataFrame, matching: Matching) -> Iterator[Column]:
     """For each block of the benchmark, and at least once, the list of its items that ``text`` holds."""
-    fields = f"item_id: {benchmark.schema['item_id'].dataType.simpleString()}, distance: long, start: long, end: long"
+    id_type = benchmark.schema["item_id"].dataType.simpleString()
+    fields = f"item_id: {id_type}, distance: long, start: long, end: long, whole: boolean"
 
     def leaks(items: list[tuple]) -> Column:
         return map_texts(lambda: ItemIndex(items, matching).search, f"array<struct<{fields}>>", "text")
@@ -89,11 +100,21 @@ class _Folded:
     origins: np.ndarray
 
 
+class _Target(NamedTuple):
+    """What is verified: the characters of an item from ``start`` to ``end``, within ``budget`` edits."""
+
+    item: int
+    start: int
+    end: int
+    budget: int
+
+
 class ItemIndex:
     """An automaton over the pieces of one block of items.
 
     Short pieces also occur by chance, so hits are screened first (Navarro and Baeza-Yates, 1998): pieces form
-    sections, and in a true occurrence some section of n pieces has fewer than n edits and an intact piece.
+    sections, and in a true occurrence some section of n pieces has fewer than n edits and an intact piece. That
+    holds for an excerpt as it does for its item, so both are reached from the same hits.
     """
 
     def __init__(self, items: list[tuple], matching: Matching):
@@ -101,22 +122,28 @@ class ItemIndex:
         folded = self._fold(pa.array([text for _, text in items], pa.string()))
         self._ids = pa.array([item_id for item_id, _ in items])
         self._items = [folded.text[start:end].strip() for start, end in zip(folded.offsets, folded.offsets[1:])]
-        self._lengths = np.array([len(item) for item in self._items], np.int64)
-        self._budgets = np.minimum((self._lengths * matching.error_rate).astype(np.int64), self._lengths - 1)
 
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        uses, sections = [], []
-        for number in np.flatnonzero(self._lengths >= max(matching.min_chars, 1)):
-            item = self._items[number]
-            for cuts in _sections(len(item), self._budgets[number] + 1):
+        uses, sections, targets, memberships = [], [], [], []
+        for number, item in enumerate(self._items):
+            if len(item) < max(matching.min_chars, 1):
+                continue
+            budget = min(int(len(item) * matching.error_rate), len(item) - 1)
+            layout = list(_sections(len(item), budget + 1))
+            for run in [range(len(layout)), *_excerpts(layout, matching.excerpt_chars)]:
+                memberships += [(len(sections) + section, len(targets)) for section in run]
+                pieces = sum(len(layout[section]) - 1 for section in run)
+                targets.append(_Target(number, layout[run[0]][0], layout[run[-1]][-1], pieces - 1))
+            for cuts in layout:
                 for start, end in zip(cuts, cuts[1:]):
                     piece = self._automaton.get(item[start:end], len(self._automaton))
                     self._automaton.add_word(item[start:end], piece)
-                    uses.append((piece, number, len(sections), end, end - cuts[0], len(cuts) - 2))
+                    uses.append((piece, len(sections), end, end - cuts[0], len(cuts) - 2))
                 sections.append(item[cuts[0] : cuts[-1]][:WORD_BITS])
         self._automaton.make_automaton()
-        self._uses = np.array(sorted(uses), np.int64).reshape(-1, 6)
-        self._use_offsets = offsets_of(np.bincount(self._uses[:, 0]))
+        self._uses, self._use_offsets = _indexed(uses, 5)
+        self._memberships, self._membership_offsets = _indexed(memberships, 2)
+        self._targets = np.array(targets, np.int64).reshape(-1, 4)
         self._section_lengths = np.array([len(section) for section in sections], np.int64)
         self._masks = np.zeros((len(sections), _SYMBOLS), np.uint64)
         for row, section in zip(self._masks, sections):
@@ -125,17 +152,24 @@ class ItemIndex:
 
     def search(self, texts: pa.Array) -> pa.Array:
         folded = self._fold(texts)
-        best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for text, item, low, high in self._windows(folded):
-            pattern, window = self._items[item], folded.text[low:high]
+        # A whole item beats any excerpt, and then the lesser distance wins.
+        best: dict[tuple[int, int], tuple[bool, int, int, int]] = {}
+        for text, number, low, high in self._windows(folded).tolist():
+            target = _Target(*self._targets[number].tolist())
+            pattern = self._items[target.item][target.start : target.end]
+            is_excerpt, known = len(pattern) < len(self._items[target.item]), best.get((text, target.item))
+            if known and known[:2] <= (is_excerpt, 0):
+                continue
+            window = folded.text[low:high]
             distance, end = best_match(pattern, window)
-            if distance < best.get((text, item), (self._budgets[item] + 1,))[0]:
-                start = end - best_match(pattern[::-1], window[:end][::-1])[1]
+            if distance <= target.budget and (not known or (is_excerpt, distance) < known[:2]):
+                start = end - best_match(pattern[::-1], window[max(end - len(pattern) - distance, 0) : end][::-1])[1]
                 first, last = folded.places[[low + start, low + end - 1]] - folded.origins[text]
-                best[text, item] = distance, first, last + 1
-        rows = np.array([(*key, *match) for key, match in best.items()], np.int64).reshape(-1, 5)
-        owners, items, distances, starts, ends = np.ascontiguousarray(rows.T)
-        leaks = record_array(item_id=self._ids.take(items), distance=distances, start=starts, end=ends)
+                best[text, target.item] = is_excerpt, distance, first, last + 1
+        rows = np.array([(*key, *match) for key, match in best.items()], np.int64).reshape(-1, 6)
+        owners, items, partly, distances, starts, ends = np.ascontiguousarray(rows.T)
+        ids = self._ids.take(items)
+        leaks = record_array(item_id=ids, distance=distances, start=starts, end=ends, whole=partly == 0)
         return list_array(offsets_of(np.bincount(owners, minlength=len(texts))), leaks)
 
     def _fold(self, texts: pa.Array) -> _Folded:
@@ -147,18 +181,21 @@ class ItemIndex:
         characters = characters[places]
         return _Folded(str(characters, "utf-32-le"), characters, np.searchsorted(places, origins), places, origins)
 
-    def _windows(self, folded: _Folded) -> Iterator[tuple[int, int, int, int]]:
-        """The parts of each text in which an item could lie, in order, with overlapping ones merged."""
-        hits = np.unique(np.vstack([np.empty((0, 3), np.int64), *self._screened_hits(folded)]), axis=0)
-        texts, items, starts = hits.T
-        lows = np.maximum(starts - self._budgets[items], folded.offsets[texts])
-        highs = np.minimum(starts + self._lengths[items] + self._budgets[items], folded.offsets[texts + 1])
-        opens = opens_run(texts, items)
-        opens[1:] |= lows[1:] > highs[:-1]
-        return zip(*(part.tolist() for part in (texts[opens], items[opens], lows[opens], highs[np.roll(opens, -1)])))
-
-    def _screened_hits(self, folded: _Folded) -> Iterator[np.ndarray]:
-        """Rows of (text, item, where the item would start) for the piece hits whose section matches too."""
+    def _windows(self, folded: _Folded) -> np.ndarray:
+        """Rows of (text, target, low, high) for the places where a target could lie, in order and without overlaps."""
+        windows, fan_outs = [np.empty((0, 4), np.int64)], np.diff(self._membership_offsets)
+        for texts, sections, item_starts in self._screened_hits(folded):
+            targets = self._memberships[ranges(self._membership_offsets[sections], fan_outs[sections]), 1]
+            texts, item_starts = np.repeat([texts, item_starts], fan_outs[sections], axis=1)
+            _, starts, ends, budgets = self._targets[targets].T
+            lows = np.maximum(item_starts + starts - budgets, folded.offsets[texts])
+            highs = np.minimum(item_starts + ends + budgets, folded.offsets[texts + 1])
+            # Merging on the way keeps a repetitive text, which is hit everywhere, from filling the memory.
+            windows.append(_merged(np.column_stack([texts, targets, lows, highs])))
+        return _merged(np.vstack(windows))
+
+    def _screened_hits(self, folded: _Folded) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The text, the section and where its item would start, for the piece hits whose section matches too."""
         if not len(self._uses):
             return
         symbols, fan_outs = (folded.characters % _SYMBOLS).astype(np.uint8), np.diff(self._use_offsets)
@@ -167,12 +204,35 @@ class ItemIndex:
             pieces = found[1::2]
             ends = np.repeat(found[::2] + 1, fan_outs[pieces])
             uses = self._uses[ranges(self._use_offsets[pieces], fan_outs[pieces])]
-            _, items, sections, in_item, in_section, edits = uses.T
+            _, sections, in_item, in_section, edits = uses.T
             lengths = self._section_lengths[sections]
             width = int((lengths + 2 * edits).max())
             passed = least_distances(self._masks, sections, lengths, symbols, ends - in_section - edits, width) <= edits
-            texts = np.searchsorted(folded.offsets, ends[passed]) - 1
-            yield np.unique(np.column_stack([texts, items[passed], (ends - in_item)[passed]]), axis=0)
+            yield np.searchsorted(folded.offsets, ends[passed]) - 1, sections[passed], (ends - in_item)[passed]
+
+
+def _indexed(rows: list[tuple], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows in order, and where those with each first value begin."""
+    table = np.array(sorted(rows), np.int64).reshape(-1, width)
+    return table, offsets_of(np.bincount(table[:, 0]))
+
+
+def _merged(windows: np.ndarray) -> np.ndarray:
+    texts, targets, lows, highs = windows[np.lexsort(windows.T[2::-1])].T
+    opens = opens_run(texts, targets)
+    apart = np.cumsum(opens) * (highs.max(initial=0) + 1)
+    reached = np.maximum.accumulate(highs + apart) - apart
+    opens[1:] |= lows[1:] > reached[:-1]
+    return np.column_stack([texts[opens], targets[opens], lows[opens], reached[np.roll(opens, -1)]])
+
+
+def _excerpts(layout: list[list[int]], least_chars: int | None) -> Iterator[range]:
+    """From each section of an item, the shortest run of sections that is long enough, unless it is the whole item."""
+    ends = [cuts[-1] for cuts in layout]
+    for first, cuts in enumerate(layout if least_chars else ()):
+        run = range(first, bisect_left(ends, cuts[0] + least_chars) + 1)
+        if run.stop <= len(layout) and len(run) < len(layout):
+            yield run
 
 
 def _sections(length: int, pieces: int) -> Iterator[list[int]]:

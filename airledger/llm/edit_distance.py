@@ -25,6 +25,8 @@ def best_match(pattern: str, text: str) -> tuple[int, int]:
         distance += bool(gained & last) - bool(lost & last)
         if distance < best:
             best, best_end = distance, end
+            if not best:
+                break
     return best, best_end
 
 

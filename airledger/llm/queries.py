@@ -10,6 +10,8 @@ from airledger.llm.suffix_dedup import remove_repeats
 from airledger.llm.vocabularies import Vocabulary
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
+# 80 characters are about the 13 words in a row that Brown et al. (2020) count as a leak.
+LEAK_MATCHING = decontamination.Matching(excerpt_chars=80)
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +107,6 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every benchmark item that a document holds, with its place and edit distance."""
+    """Every benchmark item that a document holds, whole or in part, with its place and edit distance."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return decontamination.find_contamination(docs, benchmark)
+    return decontamination.find_contamination(docs, benchmark, LEAK_MATCHING)

@@ -59,7 +59,40 @@ def test_reformatted_item_is_located_and_odd_rows_are_clean(spark):
     items = [(7, item + " "), (7, item + " "), (8, None), (9, ""), (10, "the"), (None, "?" * 99)]
     benchmark = with_clashes(table(spark, BENCHMARK, items))
     found = tuples(find_contamination(documents(spark, rows), benchmark))
-    assert found == [(1, 7, 3, text.index(leak), len(text) - 1)] * 2 + [(None, 7, 0, 0, len(item) - 1)]
+    assert found == [(1, 7, 3, text.index(leak), len(text) - 1, True)] * 2 + [(None, 7, 0, 0, len(item) - 1, True)]
     assert find_contamination(documents(spark, [(1, None)]), benchmark).isEmpty()
     assert find_contamination(documents(spark, []), benchmark).isEmpty()
     assert drop_contaminated(documents(spark, rows), table(spark, BENCHMARK, [])).count() == len(rows)
+
+
+def test_excerpts_are_found_exactly_within_their_budget(spark):
+    dice = Random(3)
+    item = "".join(dice.choices("abcdя", k=239))
+    # The item's 24 pieces form six sections. Each excerpt is given by its ends and its budget.
+    excerpts = [(0, 119, 11), (39, 119, 7), (79, 159, 7), (119, 199, 7), (159, 239, 7)]
+    copied = [item[start : start + dice.randint(60, 239)] for start in dice.choices(range(120), k=80)]
+    texts = [f"dcba{corrupted(text, dice.randint(0, len(text) // 6), dice)}abcd" for text in [item, *copied]]
+    expected = []
+    for doc_id, text in enumerate(texts):
+        close = [edits for start, end, budget in excerpts if (edits := plain_distance(item[start:end], text)) <= budget]
+        if (edits := plain_distance(item, text)) <= 23:
+            expected.append((doc_id, edits, True))
+        elif close:
+            expected.append((doc_id, min(close), False))
+    docs, benchmark = documents(spark, list(enumerate(texts))), table(spark, BENCHMARK, [(1, item)])
+    found = find_contamination(docs, benchmark, Matching(excerpt_chars=80))
+    assert tuples(found, "doc_id", "distance", "whole") == expected
+    assert {whole for *_, whole in expected} == {True, False} and len(expected) < len(texts)
+
+
+def test_any_long_stretch_is_a_leak_and_no_short_one_is(spark):
+    item, around = prose(7, 70), prose(8, 20, "east")
+    stretches = [(size, item[start : start + size]) for size in (60, 160) for start in range(len(item) - size)]
+    docs = documents(spark, [(size, f"{around} {text} {around}") for size, text in stretches])
+    kept = drop_contaminated(docs, table(spark, BENCHMARK, [(1, item)]), Matching(excerpt_chars=80))
+    assert tuples(kept, "doc_id") == [(60,)] * (len(item) - 60)
+
+
+def test_text_that_is_hit_everywhere_gives_one_row(spark):
+    docs, benchmark = documents(spark, [(1, "x" + "ab" * 20_000)]), table(spark, BENCHMARK, [(7, "ab" * 100)])
+    assert tuples(find_contamination(docs, benchmark, Matching(excerpt_chars=80))) == [(1, 7, 0, 1, 201, True)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airledger.llm.decontamination import drop_contaminated
 from airledger.llm.frames import read_table
-from airledger.llm.queries import pack_documents, with_learned_language
+from airledger.llm.queries import LEAK_MATCHING, pack_documents, with_learned_language
 from airledger.llm.secret_scan import default_secret_filter, scan_secrets
 from airledger.llm.simhash import drop_near_duplicates
 from airledger.session import materialize
@@ -33,8 +33,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds a benchmark item. Null and empty texts stay."""
-    return drop_contaminated(docs.select(DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark"))
+    """Drop every row that holds a benchmark item or an excerpt of one. Null and empty texts stay."""
+    return drop_contaminated(docs.select(DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark"), LEAK_MATCHING)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from airledger.functions.numbers import zero_to_null
 from airledger.functions.times import DAY_MS, HOUR_MS, floor_ms, hour_of_day, parse_iso, utc_day
-from airledger.operators.joins import union_labelled
+from airledger.operators.joins import attach, union_labelled
 from airledger.operators.station_rows import stored_ms
 from airledger.schemas import METRICS
+from airledger.session import materialize
 
 # The metrics in display order, under names that carry their units.
 UNIT_LABELS = {
@@ -22,6 +23,13 @@ UNIT_LABELS = {
 
 # Squares are summed in a high and a low part, so that both sums fit a bigint.
 _SQUARE_SPLIT = 10**8
+_SUMMED_TERMS = {
+    "n": "1",
+    "total": "cents",
+    "high": f"cents * cents DIV {_SQUARE_SPLIT}",
+    "low": f"cents * cents % {_SQUARE_SPLIT}",
+}
+_SERIES = ["sensor_id", "metric"]
 
 
 def _totals(metric: str) -> Column:
@@ -60,34 +68,63 @@ def _is_far(deviations: int) -> Column:
     return F.expr(f"{exceeds('double', '0.999999D')} AND {exceeds('decimal(19, 0)', '1')}")
 
 
-def profile_clipped(rows: DataFrame, deviations: int = 3, max_passes: int = 10) -> DataFrame:
+def profile_clipped(
+    rows: DataFrame, deviations: int = 3, max_passes: int = 10, values_per_task: int = 200_000
+) -> DataFrame:
     """Describe each sensor's positive values after repeatedly dropping those far from their mean.
 
-    The passes run over counts of distinct values, which two decimal places keep small however many
-    rows a sensor has, and they share one shuffle.
+    The passes run over counts of distinct values. A sensor's metric with at most ``values_per_task`` of them takes
+    all passes after one shuffle. A larger one stays spread over the cluster, with the same result.
     """
     cells = rows.unpivot("sensor_id", list(METRICS), "metric", "val")
-    counts = cells.where("val > 0").groupBy("sensor_id", "metric", "val").count()
-    values = counts.selectExpr("*", "bigint(val * 100) AS cents", "0 AS dropped_in")
+    counts = materialize(cells.where("val > 0").groupBy(*_SERIES, "val").count())
+    values = counts.withColumn("cents", F.expr("bigint(val * 100)"))
+    sizes = counts.groupBy(_SERIES).agg(F.count("*").alias("size"))
+    large = materialize(sizes.where(F.col("size") > values_per_task))
+    sized = attach(values, large, _SERIES, spread_by="cents", how="left")
+
+    kept = _clip_in_one_task(sized.where("size IS NULL"), _is_far(deviations), max_passes)
+    if not large.isEmpty():
+        spread_values = materialize(sized.where("size IS NOT NULL").drop("size"))
+        kept = kept.unionByName(_clip_across_tasks(spread_values, _is_far(deviations), max_passes))
+    described = "value_count", "n AS kept_count", "round_count", "min_val", "max_val", "total / (n * 100) AS mean_val"
+    return kept.selectExpr(*_SERIES, *described)
+
+
+def _sums(is_kept: Column) -> dict[str, Column]:
+    return {name: F.sum(F.when(is_kept, F.expr(f"count * ({term})"))) for name, term in _SUMMED_TERMS.items()}
 
-    def kept_sum(term: str) -> Column:
-        return F.sum(F.expr(f"if(dropped_in = 0, count * ({term}), 0)"))
 
-    high, low = (f"cents * cents {part} {_SQUARE_SPLIT}" for part in ("DIV", "%"))
-    terms = {"n": "1", "total": "cents", "high": high, "low": low}
-    sums = {name: kept_sum(term).over(Window.partitionBy("sensor_id", "metric")) for name, term in terms.items()}
-    is_kept, is_far = F.col("dropped_in") == 0, _is_far(deviations)
+def _describe_kept(values: DataFrame, is_kept: Column, round_count: Column) -> DataFrame:
+    kept = F.when(is_kept, F.col("val"))
+    return values.groupBy(_SERIES).agg(
+        F.sum("count").alias("value_count"),
+        F.max(round_count).alias("round_count"),
+        F.min(kept).alias("min_val"),
+        F.max(kept).alias("max_val"),
+        *(total.alias(name) for name, total in _sums(is_kept).items()),
+    )
+
+
+def _clip_in_one_task(values: DataFrame, is_far: Column, max_passes: int) -> DataFrame:
+    values, is_kept = values.withColumn("dropped_in", F.lit(0)), F.col("dropped_in") == 0
+    sums = {name: total.over(Window.partitionBy(_SERIES)) for name, total in _sums(is_kept).items()}
     for number in range(1, max_passes + 1):
         dropped_in = F.when(is_kept & is_far, number).otherwise(F.col("dropped_in"))
         values = values.withColumns(sums).withColumn("dropped_in", dropped_in).drop(*sums)
-    return values.groupBy("sensor_id", "metric").agg(
-        F.sum("count").alias("value_count"),
-        kept_sum("1").alias("kept_count"),
-        F.max("dropped_in").alias("round_count"),
-        F.min(F.when(is_kept, F.col("val"))).alias("min_val"),
-        F.max(F.when(is_kept, F.col("val"))).alias("max_val"),
-        (kept_sum("cents") / kept_sum("100")).alias("mean_val"),
-    )
+    return _describe_kept(values, is_kept, F.col("dropped_in"))
+
+
+def _clip_across_tasks(values: DataFrame, is_far: Column, max_passes: int) -> DataFrame:
+    """The kept values always form a range, so a pass only aggregates, and hands one row per series to the next."""
+    kept = materialize(_describe_kept(values, F.lit(True), F.lit(0)))
+    was_kept = F.expr("val BETWEEN min_val AND max_val")
+    for number in range(1, max_passes + 1):
+        round_count = F.when(was_kept & is_far, number).otherwise(F.col("round_count"))
+        kept = materialize(_describe_kept(attach(values, kept, _SERIES, "cents"), was_kept & ~is_far, round_count))
+        if kept.where(F.col("round_count") == number).isEmpty():
+            break
+    return kept
 
 
 def count_and_span() -> list[Column]:

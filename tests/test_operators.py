@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from airledger.operators.graph import connected_components
 from airledger.operators.joins import attach
 from airledger.operators.ordering import number_globally, running_totals, with_previous
+from airledger.operators.profiles import profile_clipped
 from tests.building import HOUR, T0, dataset, point, sensor, session, stored, streams
 from tests.comparing import PLANS, STATEMENTS, assert_matches_sql, tuples
 
@@ -90,6 +91,18 @@ def test_series_of_a_busy_sensor_with_bursts_and_lulls(spark, tmp_path, name):
     assert_matches_sql(PLANS[name](spark, folder), STATEMENTS[name], folder)
 
 
+@pytest.mark.parametrize("values_per_task", [0, 50])
+def test_clipping_across_tasks_gives_the_same_profile(spark, tmp_path, values_per_task):
+    random = Random(5)
+    values = [min(round(random.paretovariate(0.8), 2), 99_999) for _ in range(3_000)]
+    rows = [stored(n, T0 + n, "busy", pm25=value, pm1=n % 7, humidity=50) for n, value in enumerate(values)]
+    rows += [stored(n, T0 + n, "at_three_deviations", pm10=0.7 if n else 0.1) for n in range(10)]
+    rows += [stored(n, T0 + n, "low_outlier", pm10=0.7 if n else 0.1) for n in range(11)]
+    data = dataset(spark, tmp_path, station_readings=rows)
+    clipped = profile_clipped(data["station_readings"], values_per_task=values_per_task)
+    assert_matches_sql(clipped, STATEMENTS["clipped_metric_profile"], data.folder)
+
+
 @pytest.mark.parametrize("name", ["pivot_streams", "sync_archive"])
 def test_session_with_very_many_streams(spark, tmp_path, name):
     points = [point(seq, 100 + slot, T0, float(seq)) for seq, slot in enumerate([1, 64, 65, 129, 65, 2])]

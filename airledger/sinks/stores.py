@@ -15,9 +15,10 @@ from airledger.operators.station_rows import (
     continue_ids,
     match_stored,
     rejected_rows,
+    stored_ms,
 )
 from airledger.session import materialize
-from airledger.sinks.table import Table, TableSpec, by_day, by_hash
+from airledger.sinks.table import Located, Table, TableSpec, by_day, by_hash
 
 STATION_ROWS = TableSpec(schemas.STATION_READINGS, STATION_KEY, by_day("measured_at"))
 PROGRESS = TableSpec(schemas.DOWNLOAD_PROGRESS, ["session_id"])
@@ -70,14 +71,21 @@ class StationStore:
         checked = materialize(check_rows(candidates))
         return accepted_rows(checked), self.quarantine.upsert(rejected_rows(checked))
 
-    def upsert(self, rows: DataFrame, now: datetime) -> DataFrame:
-        """Insert or overwrite typed rows. Nulls overwrite too; a stored ``id`` and ``created_at`` stay."""
-        return self.write(match_stored(rows, self.rows.read_near(rows)), now)
+    def upsert(self, rows: DataFrame, now: datetime, marked_version: int | None = None) -> DataFrame:
+        """Insert or overwrite typed rows. Nulls overwrite too; a stored ``id`` and ``created_at`` stay.
 
-    def write(self, matched_rows: DataFrame, now: datetime) -> DataFrame:
+        Rows may carry their sensor's ``mark_ms`` at ``marked_version``. While the table is at that version, later
+        rows are known to be new, so a poll that brings only those reads no stored row.
+        """
+        is_marked = marked_version == self.rows.state().version
+        overlapping = rows.where(stored_ms() <= F.col("mark_ms")) if is_marked else rows
+        located = self.rows.locate(overlapping.select(STATION_KEY))
+        return self.write(match_stored(rows, located.rows), now, located)
+
+    def write(self, matched_rows: DataFrame, now: datetime, located: Located | None = None) -> DataFrame:
         """Upsert rows that carry their stored id, or null if they are new, and return them as stored."""
         marks = None if "max_id" in matched_rows.columns else self.marks()
-        return self.rows.upsert(continue_ids(matched_rows, marks, now))
+        return self.rows.upsert(continue_ids(matched_rows, marks, now), located=located)
 
     def reclaim(self) -> None:
         """Free what this process's writes have left behind in all the store's tables."""

@@ -66,6 +66,13 @@ class Piece(NamedTuple):
 Pieces = list[Piece]
 
 
+class Located(NamedTuple):
+    """Some folders of a table, and all their rows."""
+
+    pieces: Pieces
+    rows: DataFrame
+
+
 @dataclass(frozen=True)
 class TableState:
     """One journal record: the table after ``version`` changes."""
@@ -119,6 +126,12 @@ class Table:
         days = self._partitions_of(rows) if pieces else ()
         return self._load([piece for piece in pieces if days and piece.part >= min(days)])
 
+    def locate(self, keys: DataFrame) -> Located:
+        """Find the folders that hold any of the keys."""
+        pieces = self.state().pieces
+        hit = self._pieces_holding(keys, pieces and _within(pieces, self._partitions_of(keys)))
+        return Located(hit, self._load(hit))
+
     def written_since(self, version: int) -> DataFrame:
         """The rows given to all writes after a version, once for each time they were given."""
         later = range(version + 1, self.state().version + 1)
@@ -151,12 +164,17 @@ class Table:
         return self.append(rows)
 
     def upsert(
-        self, rows: DataFrame, delete: DataFrame | None = None, tags: dict | None = None, is_laid_out: bool = False
+        self,
+        rows: DataFrame,
+        delete: DataFrame | None = None,
+        tags: dict | None = None,
+        is_laid_out: bool = False,
+        located: Located | None = None,
     ) -> DataFrame:
         """Insert rows or overwrite them by key, and return them.
 
         Stored rows that equal a row of ``delete`` in all its columns are removed in the same step.
-        Only the folders that lose a row are rewritten.
+        Only the folders that lose a row are rewritten. They are searched for, unless the caller has ``located`` them.
         """
         state, written = self.state(), self._write(rows, is_laid_out)
         if delete is None:
@@ -165,7 +183,7 @@ class Table:
         else:
             stale = delete.unionByName(self._load(written).select(delete.columns))
             exposed = state.pieces and _within(state.pieces, self._partitions_of(stale))
-        hit = self._pieces_holding(stale, exposed)
+        hit = located.pieces if located else self._pieces_holding(stale, exposed)
         kept = self._write(self._load(hit).join(stale, stale.columns, "left_anti")) if hit else []
         if hit or written:
             last_removal = state.version + 1 if hit and delete is not None else state.last_removal
@@ -255,7 +273,9 @@ class Table:
 
     def _load(self, pieces: Pieces) -> DataFrame:
         if not pieces:
-            return self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in self.schema))
+            # Only the filter tells the optimizer that there are no rows, so that it drops the joins with them.
+            nothing = self.spark.range(0).where("false")
+            return nothing.select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in self.schema))
         return self.spark.read.schema(self.schema).parquet(*map(self._folder, pieces))
 
     def _write(self, rows: DataFrame, is_laid_out: bool = False) -> Pieces:

@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -97,6 +98,27 @@ def test_stop_between_write_and_progress_doubles_nothing(data, store):
     assert_caught_up(store)
 
 
+def test_poll_of_newer_points_reads_no_stored_row(data, store):
+    stations.sync(data, store, NOW)
+    land(data, "sessions", [session() | {"session_id": 2, "sensor_id": "idle"}])
+    land(data, "session_streams", [streams()[0] | {"session_id": 2, "stream_id": 201}])
+    land(data, "measurements", [point(8, 201, T0 + MINUTE, 3.0)])
+    stations.sync(data, store, NOW)
+    store.marks()
+    # The stored files are deliberately corrupted for the test, so that reading any of them fails.
+    for file in Path(store.rows.data_path).rglob("*.parquet"):
+        file.write_bytes(b"unreadable")
+    land(data, "measurements", [point(9, 201, T0 + 5 * MINUTE, 4.0)])
+    assert tuples(stations.sync(data, store, NOW), "sensor_id", "id", "pm10") == [("idle", 2, 4)]
+
+
+def test_write_that_fails_after_its_commit_is_retried_without_doubling(data, store):
+    with failing(store.rows, "compact", times=1) as compact:
+        stations.sync(data, store, NOW)
+    assert compact.call_count == 2
+    assert_caught_up(store)
+
+
 def test_legacy_loader_writes_once_or_not_at_all(data, store):
     version = store.rows.state().version
     with failing(store.rows, "upsert"), pytest.raises(Stop):

@@ -50,19 +50,26 @@ class ClassDensity:
 
 @dataclass(frozen=True)
 class Discriminant:
-    """The densities of the labels 0 and 1, as far as there were examples."""
+    """The densities of the labels 0 and 1, as far as there were examples.
+
+    Far from all examples the wider class wins, which would pass new kinds of junk. So label 0 also gets a flat
+    density, which outweighs label 1 beyond a Mahalanobis distance of ``max_distance`` from the good examples.
+    """
 
     classes: dict[int, ClassDensity]
+    max_distance: float = 20.0
 
     def probability(self, statistics: Column | str) -> Column:
         """The probability of label 1. With examples of one label only it is that label, and with none 0.5."""
         if len(self.classes) < 2:
             return F.lit(float(next(iter(self.classes), 0.5)))
         poor, good = self.classes[0], self.classes[1]
+        flat = good.log_scale - self.max_distance**2 / 2
 
         def score(lists: pa.Array) -> pa.Array:
             points = lists.flatten().to_numpy().reshape(-1, len(good.mean))
-            return pa.array((1 + np.tanh((good.log_density(points) - poor.log_density(points)) / 2)) / 2)
+            log_odds = good.log_density(points) - np.logaddexp(poor.log_density(points), flat)
+            return pa.array((1 + np.tanh(log_odds / 2)) / 2)
 
         return F.arrow_udf(score, "double")(statistics)
 

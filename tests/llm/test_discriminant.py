@@ -30,6 +30,14 @@ def test_scores_are_the_posterior_of_the_shrunken_densities(spark):
     assert scores == pytest.approx(densities[1] / sum(densities), abs=1e-4)
 
 
+def test_points_unlike_all_examples_are_poor_although_the_good_class_is_wider(spark):
+    rows = [([-1.0], 1), ([1.0], 1), ([1.9], 0), ([2.1], 0)]
+    model = fit_discriminant(table(spark, "statistics array<double>, label int", rows), width=1)
+    points = table(spark, "statistics array<double>", [([value],) for value in (-50.0, -10.0, 2.0, 50.0)])
+    scored = points.withColumn("score", model.probability("statistics"))
+    assert tuples(scored.where("score > 0.5"), "statistics[0]") == [(-10.0,)]
+
+
 def test_held_out_labels_are_predicted(spark, data_root):
     folder = data_root / "sf0.01"
     judged = quality_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")

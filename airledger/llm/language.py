@@ -56,10 +56,11 @@ class Training:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The sorted keys of each language's commonest words, and the language that uses each most."""
+    """The sorted keys of each language's commonest words, the language that uses each most, and all letters seen."""
 
     keys: np.ndarray
     languages: np.ndarray
+    alphabet: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -72,6 +73,12 @@ class Observed:
     keys: np.ndarray
     feature_entries: np.ndarray
     features: np.ndarray
+    letters: np.ndarray
+    letter_offsets: np.ndarray
+
+    def use_any(self, alphabet: np.ndarray) -> np.ndarray:
+        """Whether each word has one of these letters."""
+        return (sums_between(np.isin(self.letters, alphabet), self.letter_offsets) > 0)[self.codes]
 
 
 @dataclass(frozen=True)
@@ -121,7 +128,8 @@ class WordReader:
         kept = np.flatnonzero(sizes[words.codes] > 0)
         owners = owners_of(words.offsets)[kept]
         features = (hashes % self._buckets).view(np.int64)
-        return Observed(words.codes[kept], owners, kept - words.offsets[owners], keys, feature_entries, features)
+        places = kept - words.offsets[owners]
+        return Observed(words.codes[kept], owners, places, keys, feature_entries, features, letters, offsets)
 
 
 def fit_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
@@ -155,8 +163,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, its ``score`` and the ``spans`` of words in one language, from each whole ``text``.
 
     The score is the expected share of the words that are in that language; a tie goes to the first language by
-    name. Words are counted from 0, and those without a letter have no say. A text that is null or has no letter
-    is "und" with score 0, and so is every text if the model had nothing to learn from. Each row gives one row.
+    name. Words are counted from 0, and those without a letter have no say. A word wholly in letters that training
+    never saw is in no learned language: its span is "und" and it lowers the score. A text that is null or has no
+    letter is "und" with score 0, and so is every text if the model had nothing to learn from. Each row gives one row.
     """
     return with_fields(docs, map_texts(lambda: _labeller(model), _RESULT, "text"))
 
@@ -185,14 +194,15 @@ def _sample_passages(docs: DataFrame, training: Training) -> list[Row]:
 
 def _fit_lexicon(batches: list[tuple[Observed, np.ndarray]], count: int, size: int) -> Lexicon:
     if not batches:
-        return Lexicon(np.empty(0, np.uint64), np.empty(0, np.int64))
+        return Lexicon(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.uint64))
     keys, numbers = np.unique(np.concatenate([words.keys[words.codes] for words, _ in batches]), return_inverse=True)
     labels = np.concatenate([own[words.texts] for words, own in batches])
     uses = np.bincount(numbers * count + labels, minlength=len(keys) * count).reshape(-1, count)
     listed = np.unique(np.argsort(-uses, axis=0, kind="stable")[:size])
     # A word that was seen once would tell its own label in training and nothing afterwards.
     listed = listed[uses[listed].sum(axis=1) > 1]
-    return Lexicon(keys[listed], (uses[listed] / np.maximum(uses.sum(axis=0), 1)).argmax(axis=1))
+    alphabet = np.unique(np.concatenate([words.letters for words, _ in batches]))
+    return Lexicon(keys[listed], (uses[listed] / np.maximum(uses.sum(axis=0), 1)).argmax(axis=1), alphabet)
 
 
 def _labeller(model: LanguageModel) -> Kernel:
@@ -205,8 +215,9 @@ def _labeller(model: LanguageModel) -> Kernel:
         else:
             marginals = np.zeros((len(words.codes), 1))
         sizes = np.bincount(words.texts, minlength=len(texts))
-        mass = np.array([np.bincount(words.texts, column, len(texts)) for column in marginals.T])
-        best = marginals.argmax(axis=1)
+        familiar = words.use_any(model.lexicon.alphabet)
+        mass = np.array([np.bincount(words.texts, column * familiar, len(texts)) for column in marginals.T])
+        best = np.where(familiar, marginals.argmax(axis=1), len(model.languages))
         starts, lengths = runs(words.texts, best)
         first, last = words.places[starts], words.places[starts + lengths - 1]
         spans = record_array(lang=names.take(best[starts]), first_word=first, last_word=last)

@@ -45,6 +45,15 @@ def test_words_of_switching_text_are_labelled(spark, model):
     assert (model.transitions.argmax(axis=1) == np.arange(3)).all()
 
 
+def test_words_in_an_unseen_alphabet_belong_to_no_language(spark, model):
+    greek = "λόγος και πράξη " * 10
+    labelled = identify_language(documents(spark, [(1, greek), (2, greek + prose(100, 10, "south"))]), model)
+    foreign, mixed = labelled.orderBy("doc_id").collect()
+    assert foreign.lang_pred in SYLLABLES and foreign.score == 0
+    assert list(map(tuple, mixed.spans)) == [("und", 0, 29), ("south", 30, 39)]
+    assert (mixed.lang_pred, mixed.score) == ("south", pytest.approx(1 / 4, abs=0.02))
+
+
 def test_odd_rows_and_no_rows(spark, model):
     labelled = tuples(identify_language(documents(spark, odd_rows()), model), "doc_id", "lang_pred", "score")
     assert labelled[:4] == [(doc_id, "und", 0) for doc_id in range(900, 904)] and labelled[4][1] in SYLLABLES

@@ -133,7 +133,8 @@ def _signed(entries: DataFrame) -> DataFrame:
 def _verified(entries: DataFrame, max_distance: int) -> DataFrame:
     left, right = (entries.withColumnRenamed("fingerprint", name) for name in "ab")
     near = f"a < b AND bit_count(a ^ b) <= {max_distance} AND (a ^ b) & wildcard = wildcard"
-    return left.join(right, _SIGNATURE).where(near).select("a", "b")
+    # Spark sizes the entries as if each fingerprint had only one, and would try to broadcast them all.
+    return left.join(right.hint("merge"), _SIGNATURE).where(near).select("a", "b")
 
 
 def _split(entries: DataFrame, crowded: DataFrame, max_distance: int) -> DataFrame:

@@ -7,7 +7,9 @@ import pytest
 import xxhash
 
 from airledger.llm.simhash import drop_near_duplicates, group_near_duplicates, near_links
+from airledger.session import materialize
 from tests.comparing import tuples
+from tests.explaining import inputs_of
 from tests.llm.corpus import documents, odd_rows, prose, table
 
 
@@ -57,3 +59,10 @@ def test_groups_and_survivors(spark):
 
 def test_no_rows(spark):
     assert group_near_duplicates(documents(spark, [])).isEmpty()
+
+
+def test_signatures_of_stored_fingerprints_are_not_broadcast(spark):
+    fingerprints = materialize(table(spark, "fingerprint long", [(0,), (3,), (-1,)]))
+    links = near_links(fingerprints, 2)
+    assert "Generate" not in inputs_of("BroadcastExchange", links)
+    assert tuples(links) == [(0, 3)]

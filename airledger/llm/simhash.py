@@ -53,9 +53,9 @@ def near_links(fingerprints: DataFrame, max_distance: int, bucket_limit: int = B
     entries = _signatures(segments)
     # A bucket holds two values of a segment, so it is crowded only if one of them fills over half of it.
     values = segments.groupBy("segment", F.expr("fingerprint & segment").alias("fingerprint")).count()
-    common = materialize(values.where(2 * F.col("count") > bucket_limit))
+    common = values.where(2 * F.col("count") > bucket_limit)
     common = common.withColumn("variants", F.map_from_entries(_segments(max_distance))[F.col("segment")])
-    suspects = entries.join(_signatures(common), _SIGNATURE, "left_semi")
+    suspects = entries.join(materialize(_signatures(common).select(_SIGNATURE)), _SIGNATURE, "left_semi")
 
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
     links = []
@@ -142,8 +142,9 @@ def _split(entries: DataFrame, crowded: DataFrame, max_distance: int) -> DataFra
     places = f"filter(sequence(0, {BITS - 1}), place -> bit_get(varying, place) = 1)"
     dealt = f"filter({places}, (place, i) -> i % {max_distance + 1} = n)"
     block = f"aggregate({dealt}, 0L, (block, place) -> block | shiftleft(1L, place))"
-    blocks = crowded.selectExpr(*_SIGNATURE, f"explode(transform(sequence(0, {max_distance}), n -> {block})) AS block")
-    return _signed(entries.join(blocks, _SIGNATURE).withColumn("mask", F.expr("mask | block"))).distinct()
+    blocks = crowded.selectExpr(*_SIGNATURE, f"transform(sequence(0, {max_distance}), n -> {block}) AS blocks")
+    members = attach(entries, blocks, _SIGNATURE, "fingerprint").withColumn("block", F.explode_outer("blocks"))
+    return _signed(members.withColumn("mask", F.expr("mask | block"))).distinct()
 
 
 def _fingerprints(texts: pa.Array, settings: SimHash) -> pa.Array:

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 import xxhash
 
+from airledger.llm import simhash
 from airledger.llm.simhash import drop_near_duplicates, group_near_duplicates, near_links
 from airledger.session import materialize
 from tests.comparing import tuples
@@ -66,3 +67,16 @@ def test_signatures_of_stored_fingerprints_are_not_broadcast(spark):
     links = near_links(fingerprints, 2)
     assert "Generate" not in inputs_of("BroadcastExchange", links)
     assert tuples(links) == [(0, 3)]
+
+
+def test_splitting_crowded_buckets_broadcasts_no_multiplied_rows(spark, monkeypatch):
+    broadcast = []
+
+    def noting_broadcasts(rows):
+        broadcast.append(inputs_of("BroadcastExchange", rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(simhash, "materialize", noting_broadcasts)
+    links = near_links(materialize(spark.range(6).toDF("fingerprint")), 2, bucket_limit=4)
+    assert "Generate" not in "".join(broadcast)
+    assert tuples(links) == [pair for pair in combinations(range(6), 2) if distance(*pair) <= 2]

@@ -1,7 +1,10 @@
 """What is broadcast, shuffled and held in memory when a fleet is large. All rows are made up."""
 
 from airledger.operators.joins import attach
+from airledger.operators.repairs import move_by_period
+from airledger.schemas import METRICS
 from airledger.session import estimated_bytes, materialize
+from tests.building import T0, frame, stored
 from tests.comparing import tuples
 from tests.explaining import inputs_of
 
@@ -15,3 +18,13 @@ def test_copies_of_a_lookup_just_too_large_to_broadcast_are_not_broadcast(spark,
     joined = attach(facts, lookup, "key", "serial").select("serial", "label")
     assert not inputs_of("BroadcastExchange", joined)
     assert tuples(joined) == [(n, -n) for n in range(100)]
+
+
+def test_days_of_long_periods_are_measured_before_they_are_broadcast(spark):
+    bounds = "timestamp_millis(0) AS period_start", f"timestamp_millis({T0}) AS period_end"
+    sources = (f"'{source}' AS {metric}_from" for metric, source in zip(METRICS, reversed(METRICS)))
+    periods = materialize(spark.range(1).selectExpr("'s1' AS sensor_id", *bounds, *sources))
+    rows = frame(spark, "station_readings", [stored(1, T0, **dict(zip(METRICS, range(5))))])
+    moved = move_by_period(rows, periods)
+    assert "Generate" not in inputs_of("BroadcastExchange", moved)
+    assert tuples(moved, *METRICS) == [(4, 3, 2, 1, 0)]

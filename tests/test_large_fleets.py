@@ -1,14 +1,30 @@
 """What is broadcast, shuffled and held in memory when a fleet is large. All rows are made up."""
 
+import re
+
+import pytest
+
 from airledger.operators.joins import attach
 from airledger.operators.repairs import move_by_period
 from airledger.schemas import METRICS
 from airledger.session import estimated_bytes, materialize
-from tests.building import T0, frame, stored
-from tests.comparing import tuples
-from tests.explaining import inputs_of
+from tests.building import HOUR, T0, dataset, frame, point, sensor, session, stored, streams
+from tests.comparing import PLANS, STATEMENTS, assert_matches_sql, tuples
+from tests.explaining import inputs_of, plan_text
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
+SHUFFLED_PIVOT = r"Exchange .*\n.*partial_max_by\(val"
+
+
+@pytest.fixture
+def fleet(spark, tmp_path, set_conf):
+    """Two overlapping sessions whose points span several hours and come twice. No lookup may be broadcast."""
+    set_conf(THRESHOLD, "-1")
+    named = [row | {"sensor_name": f"Kit-{name}"} for n in (1, 2) for row, name in zip(streams(n), ("PM1", "RH"))]
+    sent = [(row["stream_id"], T0 + step * HOUR // 2) for row in named for step in range(5)] * 2
+    points = [point(seq, *instant, float(seq)) for seq, instant in enumerate(sent)]
+    tables = {"sensors": [sensor()], "sessions": [session(1), session(2)], "session_streams": named}
+    return dataset(spark, tmp_path, measurements=points + points[:3], **tables)
 
 
 def test_copies_of_a_lookup_just_too_large_to_broadcast_are_not_broadcast(spark, set_conf):
@@ -28,3 +44,9 @@ def test_days_of_long_periods_are_measured_before_they_are_broadcast(spark):
     moved = move_by_period(rows, periods)
     assert "Generate" not in inputs_of("BroadcastExchange", moved)
     assert tuples(moved, *METRICS) == [(4, 3, 2, 1, 0)]
+
+
+def test_shuffled_streams_meet_before_they_are_pivoted_by_name(spark, fleet):
+    rows = PLANS["pivot_by_stream_name"](spark, fleet.folder)
+    assert not re.search(SHUFFLED_PIVOT, plan_text(rows))
+    assert_matches_sql(rows, STATEMENTS["pivot_by_stream_name"], fleet.folder)

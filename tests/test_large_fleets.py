@@ -1,13 +1,16 @@
 """What is broadcast, shuffled and held in memory when a fleet is large. All rows are made up."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from airledger.operators.joins import attach
 from airledger.operators.repairs import move_by_period
+from airledger.operators.station_rows import route_to_stations
 from airledger.schemas import METRICS
 from airledger.session import estimated_bytes, materialize
+from airledger.sinks.station_folders import read_station_folders, write_station_folders
 from tests.building import HOUR, T0, dataset, frame, point, sensor, session, stored, streams
 from tests.comparing import PLANS, STATEMENTS, assert_matches_sql, tuples
 from tests.explaining import inputs_of, plan_text
@@ -50,3 +53,15 @@ def test_shuffled_streams_meet_before_they_are_pivoted_by_name(spark, fleet):
     rows = PLANS["pivot_by_stream_name"](spark, fleet.folder)
     assert not re.search(SHUFFLED_PIVOT, plan_text(rows))
     assert_matches_sql(rows, STATEMENTS["pivot_by_stream_name"], fleet.folder)
+
+
+def test_export_makes_only_data_files_and_keeps_every_name_and_value(spark, tmp_path, set_conf):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    names = ["", "007", "a/../b", "50%25 = #1?", "tab\t[x]{y}*\\:"]
+    sensors = frame(spark, "sensors", [sensor(f"s{n}", station=name) for n, name in enumerate(names)])
+    readings = [stored(n, T0 + n, f"s{n % 5}", pm1=n / 4, longitude="-179.12345678") for n in range(15)]
+    rows = route_to_stations(frame(spark, "station_readings", readings), sensors)
+    path = Path(write_station_folders(rows, str(tmp_path)))
+    assert len(list(path.iterdir())) == len(names)
+    assert {file.suffix for file in path.glob("*/*")} == {".parquet"}
+    assert tuples(read_station_folders(spark, str(tmp_path)), *rows.columns) == tuples(rows)

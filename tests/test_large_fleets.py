@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from airledger.operators.alignment import pivot_owned_history
 from airledger.operators.joins import attach
 from airledger.operators.repairs import move_by_period
 from airledger.operators.station_rows import route_to_stations
@@ -65,3 +66,9 @@ def test_export_makes_only_data_files_and_keeps_every_name_and_value(spark, tmp_
     assert len(list(path.iterdir())) == len(names)
     assert {file.suffix for file in path.glob("*/*")} == {".parquet"}
     assert tuples(read_station_folders(spark, str(tmp_path)), *rows.columns) == tuples(rows)
+
+
+def test_history_is_pivoted_and_settled_between_sessions_in_one_shuffle(fleet):
+    rows = pivot_owned_history(*(fleet[name] for name in ("measurements", "sensors", "sessions", "session_streams")))
+    assert plan_text(rows).count("Exchange") - inputs_of("SortMergeJoin", rows).count("Exchange") == 1
+    assert_matches_sql(rows, STATEMENTS["reload_all_sessions"], fleet.folder)

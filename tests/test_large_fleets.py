@@ -72,3 +72,9 @@ def test_history_is_pivoted_and_settled_between_sessions_in_one_shuffle(fleet):
     rows = pivot_owned_history(*(fleet[name] for name in ("measurements", "sensors", "sessions", "session_streams")))
     assert plan_text(rows).count("Exchange") - inputs_of("SortMergeJoin", rows).count("Exchange") == 1
     assert_matches_sql(rows, STATEMENTS["reload_all_sessions"], fleet.folder)
+
+
+def test_point_quality_reads_the_points_once_and_joins_nothing(spark, fleet):
+    rows = PLANS["point_quality_report"](spark, fleet.folder)
+    assert plan_text(rows).count("FileScan") == 1 and "Join" not in plan_text(rows)
+    assert tuples(rows) == [("s1", 43, 3, 0, 0, 20, 20, 20, 0)]

@@ -177,21 +177,20 @@ def daily_health(rows: DataFrame, sensors: DataFrame) -> DataFrame:
 def roll_up(rows: DataFrame) -> DataFrame:
     """Hourly and daily summaries of the positive values, per sensor and for the fleet.
 
-    The rows are aggregated once, by sensor and hour; the three coarser levels come from that result.
+    The rows are aggregated once, by sensor and hour; the three coarser levels come from that result. Metrics
+    stay side by side until all levels are done, so no aggregation holds a group for each of them.
     """
+
+    def combined(metric: str) -> Column:
+        merges = {"value_count": F.sum, "min_val": F.min, "max_val": F.max, "total": F.sum}
+        return F.struct(*(merge(f"{metric}.{name}").alias(name) for name, merge in merges.items())).alias(metric)
+
     hourly = rows.groupBy("sensor_id", floor_ms(stored_ms(), HOUR_MS).alias("hour_ms")).agg(*map(_totals, METRICS))
-    finest = one_row_per_metric(hourly, ["sensor_id", "hour_ms"], METRICS).where("value_count > 0")
-    levels = [[*sensor, period, "metric"] for period in ("hour_ms", "day_ms") for sensor in (["sensor_id"], [])]
-    totals = (
-        finest.withColumn("day_ms", floor_ms(F.col("hour_ms"), DAY_MS))
-        .groupingSets(levels, "sensor_id", "hour_ms", "day_ms", "metric")
-        .agg(
-            F.sum("value_count").alias("value_count"),
-            F.min("min_val").alias("min_val"),
-            F.max("max_val").alias("max_val"),
-            F.sum("total").alias("total"),
-        )
-    )
+    hourly = hourly.withColumn("day_ms", floor_ms(F.col("hour_ms"), DAY_MS))
+    keys = ["sensor_id", "hour_ms", "day_ms"]
+    coarser = hourly.groupingSets([["sensor_id", "day_ms"], ["hour_ms"], ["day_ms"]], *keys)
+    levels = hourly.unionByName(coarser.agg(*map(combined, METRICS)))
+    totals = one_row_per_metric(levels, keys).where("value_count > 0")
     return _with_mean(totals).selectExpr(
         "if(hour_ms IS NULL, 'day', 'hour') AS grain",
         "timestamp_millis(coalesce(hour_ms, day_ms)) AS period_start",

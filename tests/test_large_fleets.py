@@ -7,6 +7,7 @@ import pytest
 
 from airledger.operators.alignment import pivot_owned_history
 from airledger.operators.joins import attach
+from airledger.operators.profiles import roll_up
 from airledger.operators.repairs import move_by_period
 from airledger.operators.station_rows import route_to_stations
 from airledger.schemas import METRICS
@@ -78,3 +79,14 @@ def test_point_quality_reads_the_points_once_and_joins_nothing(spark, fleet):
     rows = PLANS["point_quality_report"](spark, fleet.folder)
     assert plan_text(rows).count("FileScan") == 1 and "Join" not in plan_text(rows)
     assert tuples(rows) == [("s1", 43, 3, 0, 0, 20, 20, 20, 0)]
+
+
+def test_rollups_hold_no_group_per_metric(spark):
+    readings = [stored(1, T0, pm1=1), stored(2, T0 + 1, pm1=2), stored(3, T0 + HOUR, pm1=6, pm10=0)]
+    rows = roll_up(frame(spark, "station_readings", [*readings, stored(1, T0, "s2", pm1=3)]))
+    assert not re.search(r"Aggregate\(keys=\[[^]]*metric", plan_text(rows))
+    assert tuples(rows, "grain", "sensor_id", "value_count", "mean_val") == [
+        *[("day", "", 4, 3.0), ("day", "s1", 3, 3.0), ("day", "s2", 1, 3.0)],
+        *[("hour", "", 1, 6.0), ("hour", "", 3, 2.0)],
+        *[("hour", "s1", 1, 6.0), ("hour", "s1", 2, 1.5), ("hour", "s2", 1, 3.0)],
+    ]

@@ -19,3 +19,16 @@ def inputs_of(operator: str, rows: DataFrame) -> str:
         if operator in line
         for _, below in takewhile(lambda step: step[0] > depth, steps[at + 1 :])
     )
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run the plan, and count the rows that all its shuffles wrote."""
+
+    def written_below(step) -> int:
+        if step.nodeName().endswith("QueryStage"):
+            return written_below(step.plan())
+        own = step.metrics().apply("shuffleRecordsWritten").value() if step.nodeName() == "Exchange" else 0
+        return own + sum(written_below(step.children().apply(n)) for n in range(step.children().size()))
+
+    rows.collect()
+    return written_below(rows._jdf.queryExecution().executedPlan().executedPlan())

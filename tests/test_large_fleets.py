@@ -15,7 +15,7 @@ from airledger.session import estimated_bytes, materialize
 from airledger.sinks.station_folders import read_station_folders, write_station_folders
 from tests.building import HOUR, T0, dataset, frame, point, sensor, session, stored, streams
 from tests.comparing import PLANS, STATEMENTS, assert_matches_sql, tuples
-from tests.explaining import inputs_of, plan_text
+from tests.explaining import inputs_of, plan_text, shuffled_rows
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 SHUFFLED_PIVOT = r"Exchange .*\n.*partial_max_by\(val"
@@ -32,6 +32,15 @@ def fleet(spark, tmp_path, set_conf):
     return dataset(spark, tmp_path, measurements=points + points[:3], **tables)
 
 
+@pytest.fixture
+def quiet_streams(spark, tmp_path, set_conf):
+    """3,000 streams with one point each. No lookup may be broadcast."""
+    set_conf(THRESHOLD, "-1")
+    many = streams(count=3000)
+    points = [point(row["slot"], row["stream_id"], T0, 1.0) for row in many]
+    return dataset(spark, tmp_path, sensors=[sensor()], sessions=[session()], session_streams=many, measurements=points)
+
+
 def test_copies_of_a_lookup_just_too_large_to_broadcast_are_not_broadcast(spark, set_conf):
     lookup = materialize(spark.range(100).selectExpr("id AS key", "-id AS label", "string(id) AS unused"))
     set_conf(THRESHOLD, str(estimated_bytes(lookup) - 1))
@@ -90,3 +99,9 @@ def test_rollups_hold_no_group_per_metric(spark):
         *[("hour", "", 1, 6.0), ("hour", "", 3, 2.0)],
         *[("hour", "s1", 1, 6.0), ("hour", "s1", 2, 1.5), ("hour", "s2", 1, 3.0)],
     ]
+
+
+def test_verdicts_of_quiet_streams_are_shuffled_once(spark, quiet_streams):
+    rows = PLANS["explain_unloaded_points"](spark, quiet_streams.folder)
+    assert 6_000 <= shuffled_rows(rows) < 13_000
+    assert tuples(rows) == [("s1", "eligible", 5), ("s1", "extra_slot", 2995)]

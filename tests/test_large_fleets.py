@@ -4,8 +4,9 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from airledger.operators.alignment import pivot_owned_history
+from airledger.operators.alignment import pivot_owned_history, points_of
 from airledger.operators.joins import attach
 from airledger.operators.profiles import roll_up
 from airledger.operators.repairs import move_by_period
@@ -105,3 +106,18 @@ def test_verdicts_of_quiet_streams_are_shuffled_once(spark, quiet_streams):
     rows = PLANS["explain_unloaded_points"](spark, quiet_streams.folder)
     assert 6_000 <= shuffled_rows(rows) < 13_000
     assert tuples(rows) == [("s1", "eligible", 5), ("s1", "extra_slot", 2995)]
+
+
+def test_labels_of_quiet_streams_are_shuffled_once(spark, quiet_streams):
+    rows = PLANS["enrich_measurements"](spark, quiet_streams.folder)
+    assert 6_000 <= shuffled_rows(rows) <= 9_000
+    assert_matches_sql(rows, STATEMENTS["enrich_measurements"], quiet_streams.folder)
+
+
+def test_busy_stream_among_quiet_ones_is_shared_out(spark, set_conf):
+    set_conf(THRESHOLD, "-1")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    points = spark.range(9000).selectExpr("id AS seq", "if(id < 1000, id, 7) AS stream_id", "1 AS time_ms", "1 AS val")
+    labelled = points_of(points, spark.range(1000).toDF("stream_id"))
+    sizes = [size for _, size in tuples(labelled.select(F.spark_partition_id().alias("task")).groupBy("task").count())]
+    assert sum(sizes) == 9000 and max(sizes) < 3000

@@ -1,7 +1,7 @@
 """Gaps, frozen channels, spikes, resampling and rolling means of the station series.
 
-None of these sorts a whole sensor in one task. The rows are worked on hour by hour, and only a
-bounded number of rows per hour is compared across hours.
+None of these sorts a whole sensor in one task. The rows are worked on by hour or by day, and only a
+bounded number of rows from each is compared with the others.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from airledger.functions.evaluation import once
 from airledger.functions.numbers import positive
-from airledger.functions.times import HOUR_MS, MINUTE_MS, period_number
+from airledger.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, period_number
 from airledger.operators.alignment import measured_at
+from airledger.operators.joins import may_be_common
 from airledger.operators.ordering import with_previous
 from airledger.operators.profiles import one_row_per_metric
 from airledger.operators.station_rows import stored_ms
@@ -62,50 +63,55 @@ def find_gaps(rows: DataFrame, min_gap_ms: int = MINUTE_MS, factor: int = 3) ->
     )
 
 
-def _hourly_stretches(rows: DataFrame) -> DataFrame:
-    """Each metric's stretches of equal values within an hour, numbered from 0 to the hour's ``last_stretch``."""
-    hour = Window.partitionBy("sensor_id", "hour").orderBy("measured_at")
-    frame_ends = -1, Window.currentRow, Window.unboundedFollowing
-    earlier, so_far, whole = (hour.rowsBetween(Window.unboundedPreceding, end) for end in frame_ends)
-    changes = {f"{name}_changes": F.col(name) != F.last(name, ignorenulls=True).over(earlier) for name in METRICS}
+def _stretches(rows: DataFrame, min_length: int) -> DataFrame:
+    """Each metric's stretches of equal values within a ``period`` that are long enough, or ``at_edge`` of it.
 
-    def numbered(metric: str) -> Column:
-        count = F.count_if(f"{metric}_changes")
+    A period is an hour of a busy sensor. Of any other it is a day, since nearly all its values lie at an hour's edge.
+    """
+    period = Window.partitionBy("sensor_id", "period").orderBy("measured_at")
+    frame_ends = -1, Window.currentRow, Window.unboundedFollowing
+    earlier, so_far, whole = (period.rowsBetween(Window.unboundedPreceding, end) for end in frame_ends)
+    places = {f"{name}_place": F.count(name).over(so_far) for name in METRICS}
+    starts = {
+        f"{name}_starts": F.isnotnull(name) & ~F.last(name, ignorenulls=True).over(earlier).eqNullSafe(F.col(name))
+        for name in METRICS
+    }
+
+    def stretch_so_far(metric: str) -> Column:
+        place, is_start = F.col(f"{metric}_place"), F.col(f"{metric}_starts")
+        latest_start = F.max(F.when(is_start, place))
         return F.struct(
-            F.col(metric).alias("val"), count.over(so_far).alias("stretch"), count.over(whole).alias("last_stretch")
+            F.col(metric).alias("val"),
+            place.alias("place"),
+            latest_start.over(so_far).alias("start"),
+            latest_start.over(whole).alias("last_start"),
+            F.max(F.when(is_start, F.col("measured_at"))).over(so_far).alias("run_start"),
         )
 
+    hour, day = (period_number(stored_ms(), length) for length in (HOUR_MS, DAY_MS))
     return (
-        rows.withColumn("hour", period_number(stored_ms(), HOUR_MS))
-        .withColumns(changes)
-        .withColumns({metric: numbered(metric) for metric in METRICS})
-        .transform(one_row_per_metric, ["sensor_id", "hour", "measured_at"])
-        .where("val IS NOT NULL")
-        .groupBy("sensor_id", "metric", "hour", "stretch", "last_stretch", "val")
-        .agg(
-            F.min("measured_at").alias("run_start"),
-            F.max("measured_at").alias("run_end"),
-            F.count("*").alias("value_count"),
-        )
+        rows.withColumn("period", F.when(may_be_common(rows, "sensor_id"), hour).otherwise(day))
+        .withColumns(places | starts)
+        .withColumns({metric: stretch_so_far(metric) for metric in METRICS})
+        .transform(one_row_per_metric, ["sensor_id", "period", "measured_at"])
+        .withColumns({"at_edge": F.expr("start IN (1, last_start)"), "length": F.expr("place - start + 1")})
+        .where(F.isnotnull("val") & (F.col("at_edge") | (F.col("length") >= min_length)))
+        .groupBy("sensor_id", "metric", "period", "start", "at_edge", "val", "run_start")
+        .agg(F.max("measured_at").alias("run_end"), F.max("length").alias("value_count"))
     )
 
 
 def find_stuck_runs(rows: DataFrame, min_length: int = 10) -> DataFrame:
     """Maximal runs of one repeated value per sensor and metric. Nulls and pauses don't break a run."""
     series = ["sensor_id", "metric"]
-    # Only the stretches at the two edges of each hour can go on in another hour.
-    at_edge = F.expr("stretch IN (0, last_stretch)")
-    stretches = (
-        _hourly_stretches(rows)
-        .where(at_edge | (F.col("value_count") >= min_length))
-        .withColumn("inner_hour", F.when(~at_edge, F.col("hour")))
-    )
-    across = Window.partitionBy(*series, "inner_hour").orderBy("run_start")
-    goes_on = (F.col("stretch") == 0) & F.lag("val").over(across).eqNullSafe(F.col("val"))
+    # Only the stretches at the two edges of each period can go on in another period.
+    stretches = _stretches(rows, min_length).withColumn("inner_period", F.when(~F.col("at_edge"), F.col("period")))
+    across = Window.partitionBy(*series, "inner_period").orderBy("run_start")
+    goes_on = (F.col("start") == 1) & F.lag("val").over(across).eqNullSafe(F.col("val"))
     runs = (
         stretches.withColumn("starts_run", ~goes_on)
         .withColumn("run", F.count_if("starts_run").over(across.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*series, "inner_hour", "run", "val")
+        .groupBy(*series, "inner_period", "run", "val")
         .agg(
             F.min("run_start").alias("run_start"),
             F.max("run_end").alias("run_end"),

@@ -10,6 +10,7 @@ from airledger.operators.alignment import pivot_owned_history, points_of
 from airledger.operators.joins import attach
 from airledger.operators.profiles import roll_up
 from airledger.operators.repairs import move_by_period
+from airledger.operators.series import find_stuck_runs
 from airledger.operators.station_rows import route_to_stations
 from airledger.schemas import METRICS
 from airledger.session import estimated_bytes, materialize
@@ -121,3 +122,18 @@ def test_busy_stream_among_quiet_ones_is_shared_out(spark, set_conf):
     labelled = points_of(points, spark.range(1000).toDF("stream_id"))
     sizes = [size for _, size in tuples(labelled.select(F.spark_partition_id().alias("task")).groupBy("task").count())]
     assert sum(sizes) == 9000 and max(sizes) < 3000
+
+
+def test_changing_values_of_quiet_sensors_are_shuffled_once(spark):
+    def reading(n: int, hour: int) -> dict:
+        frozen = {"pm1": None if hour == 24 else -1} if 18 <= hour <= 28 else {"pm10": -2} if 3 <= hour <= 12 else {}
+        return stored(hour, T0 + hour * HOUR, f"s{n}", **dict.fromkeys(METRICS, hour) | frozen)
+
+    readings = [reading(n, hour) for n in range(1005) for hour in range(48)]
+    runs = find_stuck_runs(materialize(frame(spark, "station_readings", readings)))
+    assert shuffled_rows(runs) < 4 * len(readings)
+    alike = runs.groupBy("metric", F.unix_millis("run_start"), F.unix_millis("run_end"), "value_count", "val").count()
+    assert tuples(alike) == [
+        ("pm1", T0 + 18 * HOUR, T0 + 28 * HOUR, 10, -1, 1005),
+        ("pm10", T0 + 3 * HOUR, T0 + 12 * HOUR, 10, -2, 1005),
+    ]

@@ -15,6 +15,7 @@ from airledger.operators.station_rows import route_to_stations
 from airledger.schemas import METRICS
 from airledger.session import estimated_bytes, materialize
 from airledger.sinks.station_folders import read_station_folders, write_station_folders
+from airledger.sources import archive_folder
 from tests.building import HOUR, T0, dataset, frame, point, sensor, session, stored, streams
 from tests.comparing import PLANS, STATEMENTS, assert_matches_sql, tuples
 from tests.explaining import inputs_of, plan_text, shuffled_rows
@@ -137,3 +138,20 @@ def test_changing_values_of_quiet_sensors_are_shuffled_once(spark):
         ("pm1", T0 + 18 * HOUR, T0 + 28 * HOUR, 10, -1, 1005),
         ("pm10", T0 + 3 * HOUR, T0 + 12 * HOUR, 10, -2, 1005),
     ]
+
+
+def test_small_archives_share_their_tasks(spark, tmp_path, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    files = 64 * cores
+    for n in range(files):
+        (tmp_path / f"{n}.csv").write_bytes(b"first\r\nsecond\r\n")
+    tasks = []
+
+    def noting_tasks(rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return materialize(rows)
+
+    monkeypatch.setattr(archive_folder, "materialize", noting_tasks)
+    lines = archive_folder.scan_archive(spark, str(tmp_path)).lines
+    assert tasks[0] == cores
+    assert tuples(lines.groupBy("line_no", "line").count()) == [(1, "first", files), (2, "second", files)]

@@ -4,6 +4,7 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from airledger.operators.alignment import pivot_owned_history, points_of
@@ -44,6 +45,19 @@ def quiet_streams(spark, tmp_path, set_conf):
     return dataset(spark, tmp_path, sensors=[sensor()], sessions=[session()], session_streams=many, measurements=points)
 
 
+@pytest.fixture
+def writes(monkeypatch):
+    """The DataFrames that are written as Parquet during a test."""
+    written, parquet = [], DataFrameWriter.parquet
+
+    def noting_rows(writer, path):
+        written.append(writer._df)
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_rows)
+    return written
+
+
 def test_copies_of_a_lookup_just_too_large_to_broadcast_are_not_broadcast(spark, set_conf):
     lookup = materialize(spark.range(100).selectExpr("id AS key", "-id AS label", "string(id) AS unused"))
     set_conf(THRESHOLD, str(estimated_bytes(lookup) - 1))
@@ -155,3 +169,10 @@ def test_small_archives_share_their_tasks(spark, tmp_path, monkeypatch):
     lines = archive_folder.scan_archive(spark, str(tmp_path)).lines
     assert tasks[0] == cores
     assert tuples(lines.groupBy("line_no", "line").count()) == [(1, "first", files), (2, "second", files)]
+
+
+@pytest.mark.parametrize("name", ["archive_all_sessions"])
+def test_shuffled_streams_meet_before_a_sync_pivots_them(spark, fleet, writes, name):
+    assert_matches_sql(PLANS[name](spark, fleet.folder), STATEMENTS[name], fleet.folder)
+    plans = "\n".join(map(plan_text, writes))
+    assert "max_by(val" in plans and not re.search(SHUFFLED_PIVOT, plans)

@@ -171,7 +171,7 @@ def test_small_archives_share_their_tasks(spark, tmp_path, monkeypatch):
     assert tuples(lines.groupBy("line_no", "line").count()) == [(1, "first", files), (2, "second", files)]
 
 
-@pytest.mark.parametrize("name", ["archive_all_sessions"])
+@pytest.mark.parametrize("name", ["archive_all_sessions", "run_ingest_service"])
 def test_shuffled_streams_meet_before_a_sync_pivots_them(spark, fleet, writes, name):
     assert_matches_sql(PLANS[name](spark, fleet.folder), STATEMENTS[name], fleet.folder)
     plans = "\n".join(map(plan_text, writes))

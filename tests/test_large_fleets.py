@@ -17,7 +17,7 @@ from airledger.schemas import METRICS
 from airledger.session import estimated_bytes, materialize
 from airledger.sinks.station_folders import read_station_folders, write_station_folders
 from airledger.sources import archive_folder
-from tests.building import HOUR, T0, dataset, frame, point, sensor, session, stored, streams
+from tests.building import HOUR, T0, dataset, frame, land, point, sensor, session, stored, streams
 from tests.comparing import PLANS, STATEMENTS, assert_matches_sql, tuples
 from tests.explaining import inputs_of, plan_text, shuffled_rows
 
@@ -176,3 +176,10 @@ def test_shuffled_streams_meet_before_a_sync_pivots_them(spark, fleet, writes, n
     assert_matches_sql(PLANS[name](spark, fleet.folder), STATEMENTS[name], fleet.folder)
     plans = "\n".join(map(plan_text, writes))
     assert "max_by(val" in plans and not re.search(SHUFFLED_PIVOT, plans)
+
+
+def test_sync_looks_stored_rows_up_once(spark, fleet, writes):
+    land(fleet, "station_readings", [stored(7, T0, pm1=1), stored(9, T0 + HOUR, pm1=2)])
+    land(fleet, "download_progress", [{"session_id": 1, "sensor_id": "s1", "next_start_ms": T0}])
+    assert_matches_sql(PLANS["sync_stations"](spark, fleet.folder), STATEMENTS["sync_stations"], fleet.folder)
+    assert len(re.findall(r"Join .*measured_at.*LeftOuter", "\n".join(map(plan_text, writes)))) == 1
